@@ -1,0 +1,81 @@
+"""A dataset folder: one ``<table>.parquet`` file or folder per input table."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewlake import schemas
+from reviewlake.cleaning.reviews import clean_reviews, union_sources
+from reviewlake.sources import files
+from reviewlake.warehouse.models import valid_reviews
+
+TABLES = {
+    "shopee_raw": schemas.RAW[schemas.SHOPEE],
+    "lazada_raw": schemas.RAW[schemas.LAZADA],
+    "staged_reviews": schemas.STAGED,
+    "payloads": schemas.PAYLOADS,
+    "fetch_ledger": schemas.FETCH_LEDGER,
+    "label_requests": schemas.LABEL_REQUESTS,
+    "label_responses": schemas.LABEL_RESPONSES,
+    "lake_files": schemas.LAKE_FILES,
+    "target_brands": schemas.TARGET_BRANDS,
+    "sentiment_lexicon": schemas.SENTIMENT_LEXICON,
+    "topic_keywords": schemas.TOPIC_KEYWORDS,
+}
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a dataset keeps ``table``."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One input table, with its declared schema."""
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+
+
+def read_sources(
+    spark: SparkSession, paths: Mapping[str, str], declared: Mapping[str, StructType]
+) -> dict[str, DataFrame]:
+    """Each source whose path or glob exists, with its declared schema.
+
+    A missing source is skipped, because one collector may not have run. An unreadable one fails
+    the job that scans it, and it is an error if no source exists at all.
+    """
+    found = {
+        source: spark.read.schema(declared[source]).parquet(path)
+        for source, path in paths.items()
+        if files.matching(spark, path)
+    }
+    if not found:
+        raise FileNotFoundError(f"No raw reviews at any of {sorted(paths.values())}")
+    return found
+
+
+def read_raw_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw reviews of each platform that has any, in the platform's own schema."""
+    paths = {platform: table_path(data_dir, f"{platform}_raw") for platform in schemas.PLATFORMS}
+    return read_sources(spark, paths, schemas.RAW)
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reviews of all platforms as one table."""
+    return union_sources(*read_raw_sources(spark, data_dir).values())
+
+
+def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reviews of all platforms, cleaned but neither filtered nor de-duplicated."""
+    return clean_reviews(read_raw(spark, data_dir))
+
+
+def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged reviews as the staging view shows them, with their lineage."""
+    return valid_reviews(read_table(spark, data_dir, "staged_reviews"))
+
+
+def latest_arrival_day(rows: DataFrame) -> date | None:
+    """The last date of ``ingest_ts``, or None without rows."""
+    return rows.agg(F.max("ingest_ts").cast("date")).first()[0]
