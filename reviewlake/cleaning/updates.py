@@ -10,14 +10,12 @@ from reviewlake.cleaning.reviews import good_rows, trim_reviews
 from reviewlake.functions.times import month_of
 from reviewlake.operators.grouping import last_per_key
 from reviewlake.operators.merging import INSERTED, UNCHANGED, UPDATED, action_in, pair_versions
-from reviewlake.schemas import PLATFORMS, REVIEW_KEY, STAGED, TEXT, conform, declare
+from reviewlake.schemas import PLATFORMS, REVIEW_KEY, STAGED, TEXT, conform, declare, pick
 from reviewlake.sources.tables import LakeTable
 
 EDITABLE = ("rating", "comment", "total_like", "price")
 
-_REVIEW = declare(
-    **{name: STAGED[name].dataType for name in (*REVIEW_KEY, *ARRIVAL_ORDER, *EDITABLE)}
-)
+_REVIEW = pick(STAGED, *REVIEW_KEY, *ARRIVAL_ORDER, *EDITABLE)
 # Stray platform values, which a folder name could not hold faithfully, share one folder.
 _FOLDERS = declare(platform_folder=TEXT, review_month=TEXT)
 

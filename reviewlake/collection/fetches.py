@@ -59,7 +59,7 @@ def fruitful_fetches(payloads: DataFrame) -> DataFrame:
 def payload_reviews(payloads: DataFrame) -> DataFrame:
     """One row per review in each distinct payload; ``pos`` is its place in the payload's list."""
     fetch = ["payload_id", "platform", "item_id", "fetched_at"]
-    distinct = review_fetches(payloads).select(*fetch, "reviews").distinct()
+    distinct = review_fetches(payloads).dropDuplicates(["payload_id"])
     return distinct.select(*fetch, F.inline("reviews"))
 
 

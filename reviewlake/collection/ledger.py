@@ -36,7 +36,7 @@ def due_fetches(
     """Per listed product, its first due fetch that has reviews, with the listing's name and brand."""
     products = _listed_products(payloads, ledger).drop("payload_id", "pos", "fetched_at")
     asked_for = payloads.where((F.col("kind") == REVIEWS) & F.col("item_id").isNotNull())
-    fetches = fruitful_fetches(asked_for).drop("returned").distinct()
+    fetches = fruitful_fetches(asked_for).drop("returned").dropDuplicates(["payload_id"])
     due = (
         Salting.measure(asked_for, PRODUCT_KEY)
         .join(fetches, products, spread_by=["payload_id"])

@@ -41,12 +41,12 @@ def percentage(part: Column, whole: Column) -> Column:
 
 
 def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
-    """An exact number over a count, rounded half away from zero.
+    """An integer over a count, rounded half away from zero.
 
     The rounding is done on integers: as a double, 201/200 lies just under 1.005.
     """
     scale = 10**places
-    steps = quotient(F.abs(part) * (2 * scale) + whole, F.nullif(whole * 2, F.lit(0)))
+    steps = quotient(F.abs(part) * scale + quotient(whole, 2), F.nullifzero(whole))
     return F.when(part < 0, -steps).otherwise(steps) / scale
 
 

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.numbers import percentage, ratio
+from reviewlake.functions.numbers import percentage
 from reviewlake.functions.text import fold
+from reviewlake.operators.grouping import sums
 from reviewlake.operators.phrases import find_phrases
 from reviewlake.schemas import LABELS, LAZADA, PLATFORMS, PRODUCT_KEY, SHOPEE
 from reviewlake.warehouse.figures import (
     combine,
+    mean_score,
     per_product,
     per_product_and,
     product_figures,
@@ -63,28 +65,26 @@ def inferred_brands(reviews: DataFrame, brands: DataFrame) -> DataFrame:
 
 def platform_gap(reviews: DataFrame, brands: DataFrame) -> DataFrame:
     """Each brand's monthly sentiment on the two platforms, by the brand in each review's title."""
-
-    def total_on(platform: str, figure: str) -> Column:
-        return F.sum(F.when(F.col("platform") == platform, F.col(figure)))
-
     grain = ["product_name", "platform", "year_month"]
+    figures = ["total_reviews", "score_sum", "scored"]
     dated = reviews.where(F.col("platform").isin(*PLATFORMS) & F.isnotnull("year_month"))
-    titles = combine(review_figures(dated), grain).select(
-        *grain, "total_reviews", "score_sum", "scored"
-    )
-    volumes = [
-        F.coalesce(total_on(platform, "total_reviews"), F.lit(0)).alias(f"{platform}_reviews")
-        for platform in PLATFORMS
-    ]
-    means = [
-        ratio(total_on(name, "score_sum"), total_on(name, "scored")).alias(f"{name}_sentiment")
-        for name in PLATFORMS
-    ]
+    titles = combine(review_figures(dated), grain).select(*grain, *figures)
+
+    def side_by_side(name: str, value: Column) -> list[Column]:
+        return [
+            F.max(F.when(F.col("platform") == platform, value)).alias(f"{platform}_{name}")
+            for platform in PLATFORMS
+        ]
+
+    volumes = side_by_side("reviews", F.col("total_reviews"))
     return (
         _with_title_brand(titles, brands, grain)
         .where(F.isnotnull("title_brand"))
-        .groupBy(F.col("title_brand").alias("brand"), "year_month")
-        .agg(*volumes, *means)
+        .groupBy(F.col("title_brand").alias("brand"), "year_month", "platform")
+        .agg(*sums(*figures))
+        .groupBy("brand", "year_month")
+        .agg(*volumes, *side_by_side("sentiment", mean_score()))
+        .fillna(0, [f"{platform}_reviews" for platform in PLATFORMS])
         .withColumn("sentiment_gap", F.col(f"{SHOPEE}_sentiment") - F.col(f"{LAZADA}_sentiment"))
     )
 

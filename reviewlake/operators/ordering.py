@@ -24,7 +24,9 @@ def number_rows(
     pieces = sliced.groupBy(*_PIECE).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(_across_slices()) - F.col("size")
     shifts = pieces.select(*_PIECE, (before + 1 - F.col("first")).alias("_shift"))
-    return sliced.join(broadcast_if_small(shifts), _PIECE).select(
+    # Without groups there is one shift per slice, so at most one per shuffle partition.
+    shifts = broadcast_if_small(shifts) if within else F.broadcast(shifts)
+    return sliced.join(shifts, _PIECE).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )
 

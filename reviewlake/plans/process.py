@@ -48,8 +48,11 @@ def process_new(
 def append_reviews(
     lake: Lakehouse, reviews: DataFrame, labeller: Labeller, batch: str | None = None
 ) -> None:
-    """Label stored ``reviews`` and add them to the lake and the staging table."""
-    if not reviews.isEmpty():
+    """Label stored ``reviews`` and add them to the lake and the staging table.
+
+    The very first load is written even if it is empty, so that there is a table to build on.
+    """
+    if not (lake.processed.current() and reviews.isEmpty()):
         lake.processed.append(with_sentiment(reviews, labeller), batch)
     sync_staging(lake)
 

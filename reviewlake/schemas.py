@@ -28,6 +28,11 @@ def declare(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def pick(schema: T.StructType, *names: str) -> T.StructType:
+    """Some columns of ``schema``, in the order given."""
+    return T.StructType([schema[name] for name in names])
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, cast to its types, with typed nulls for absent ones."""
     present = set(rows.columns)
@@ -117,6 +122,41 @@ STAGING_LENGTHS = {
     "year_month": 7,
 }
 
+DIM_PRODUCT = declare(
+    declare(product_key=TEXT),
+    pick(STAGING, "item_id", "platform", "brand", "product_name", "skin_type", "formula"),
+    first_seen_date=DATE,
+    last_seen_date=DATE,
+)
+FACT_REVIEWS = declare(
+    declare(review_key=TEXT, product_key=TEXT),
+    pick(STAGING, "platform", "item_id", "rating", "sentiment_score", "sentiment_label"),
+    pick(STAGING, "total_like", "time_delivery", "price", "flash_sale"),
+    pick(STAGING, "review_time", "review_date", "year_month", "reviewer_name", "comment"),
+)
+_MEASURES = declare(
+    total_reviews=BIGINT,
+    avg_rating=DOUBLE,
+    avg_sentiment=DOUBLE,
+    positive_count=BIGINT,
+    negative_count=BIGINT,
+    neutral_count=BIGINT,
+    positive_pct=DOUBLE,
+)
+MART_DAILY_SENTIMENT = declare(
+    declare(report_date=DATE, platform=TEXT, product_name=TEXT), _MEASURES
+)
+MART_PRODUCT_SUMMARY = declare(
+    declare(product_name=TEXT, platform=TEXT),
+    _MEASURES,
+    first_review_date=DATE,
+    last_review_date=DATE,
+    total_helpful_votes=BIGINT,
+)
+MART_RATING_DISTRIBUTION = declare(
+    product_name=TEXT, platform=TEXT, rating=SMALLINT, review_count=BIGINT, pct_of_total=DOUBLE
+)
+
 PAYLOADS = declare(
     payload_id=BIGINT,
     platform=TEXT,

@@ -55,11 +55,11 @@ def as_classifier(lexicon: DataFrame, max_terms: int = MAX_CLASSIFIER_TERMS) ->
 
 def _mark_inline(rows: DataFrame, terms: list) -> DataFrame:
     def mark(word: Column) -> Column:
-        cases = [
-            F.when(word.isin([term for term, of_kind in terms if of_kind == kind]), symbol)
-            for kind, symbol in _MARKS.items()
-        ]
-        return F.coalesce(*cases, F.lit(_OTHER_WORD))
+        # Most words are in no list, so that is tested first.
+        case = F.when(~word.isin([term for term, _ in terms]), _OTHER_WORD)
+        for kind, symbol in _MARKS.items():
+            case = case.when(word.isin([term for term, its in terms if its == kind]), symbol)
+        return case.otherwise(_OTHER_WORD)
 
     return rows.withColumn("_marks", F.array_join(F.transform(_comment_words(), mark), ""))
 

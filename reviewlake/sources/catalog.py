@@ -3,19 +3,21 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlake.sources import files
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace, unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {_at(spark, location)}")
 
 
 def publish_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Point ``name`` at the Parquet files in ``location``; readers switch over in one step."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        spark.sql(f"ALTER TABLE {name} SET {_at(spark, location)}")
     else:
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(location)}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {_at(spark, location)}")
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
@@ -23,6 +25,6 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _at(spark: SparkSession, location: str) -> str:
+    escaped = files.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -35,7 +35,7 @@ class StagingDatabase:
     """The 18-column staging ``table`` at a JDBC ``url``, over at most ``connections`` at once.
 
     Spark commits JDBC writes task by task, so a lost executor could repeat or drop rows. Rows
-    therefore go to a landing table first; once its count is right, one transaction moves them
+    are therefore numbered and sent to a landing table, and one transaction moves one copy of each
     into place. Rows that do not fit are kept under ``rejects_path``. One writer is assumed.
     """
 
@@ -54,6 +54,8 @@ class StagingDatabase:
         self.connections = connections
         self.properties = dict(properties or {})
         self.rejects = ArrivalFolder(spark, rejects_path, STAGED, ROW_KEY)
+        # Derby has no TEXT, NaN or infinity, and counts up to two UTF-16 units per code point.
+        self._is_derby = url.startswith("jdbc:derby")
 
     def overwrite(self, staged: DataFrame) -> None:
         """Replace the table's rows, keeping its definition, indexes and grants."""
@@ -103,17 +105,22 @@ class StagingDatabase:
 
     def _load(self, rows: DataFrame, replace: bool) -> None:
         self._create_table()
-        rows = materialize(conform(rows, STAGING))
+        if self._is_derby:
+            finite = F.abs("sentiment_score") < float("inf")
+            rows = rows.withColumn("sentiment_score", F.when(finite, F.col("sentiment_score")))
+        numbered = conform(rows, STAGING).withColumn("row_id", F.monotonically_increasing_id())
+        numbered = materialize(numbered)
         landing = f"{self.table}_landing_{unique_name()}"
-        self._execute(f"CREATE TABLE {landing} ({self._definition(limited=False)})")
+        bookkeeping = '"row_id" BIGINT, "copy_id" BIGINT GENERATED ALWAYS AS IDENTITY'
+        self._execute(f"CREATE TABLE {landing} ({self._definition(limited=False)}, {bookkeeping})")
         try:
             options = {"numPartitions": self.connections, "batchsize": 10_000, **self.properties}
-            rows.write.options(**options).jdbc(self.url, landing, mode="append")
-            landed = self.query(f"SELECT COUNT(*) AS n FROM {landing}").first()[0]
-            if landed != rows.count():
-                raise RuntimeError(f"A retried task repeated rows; {self.table} is unchanged")
+            numbered.write.options(**options).jdbc(self.url, landing, mode="append")
             columns = ", ".join(f'"{name}"' for name in STAGING.names)
             insert = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {landing}"
+            if self.query(f"SELECT COUNT(*) AS n FROM {landing}").first()[0] > numbered.count():
+                first_copies = f'SELECT MIN("copy_id") FROM {landing} GROUP BY "row_id"'
+                insert += f' WHERE "copy_id" IN ({first_copies})'
             self._execute(*([f"DELETE FROM {self.table}"] if replace else []), insert)
         finally:
             self._execute(f"DROP TABLE {landing}")
@@ -128,8 +135,7 @@ class StagingDatabase:
             self._execute(f"CREATE TABLE {self.table} ({self._definition(limited=True)})")
 
     def _definition(self, limited: bool) -> str:
-        # Derby has no TEXT type, and measures lengths in UTF-16 units, up to two per code point.
-        long_text, units = ("CLOB", 2) if self.url.startswith("jdbc:derby") else ("TEXT", 1)
+        long_text, units = ("CLOB", 2) if self._is_derby else ("TEXT", 1)
 
         def sql_type(field) -> str:
             if limited and field.name in STAGING_LENGTHS:

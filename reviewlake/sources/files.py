@@ -11,6 +11,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which means the same to a catalog as it does here."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     system, path = _resolve(spark, folder)

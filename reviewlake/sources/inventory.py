@@ -13,10 +13,10 @@ from reviewlake.sources import files
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """A listing of the non-empty data files under ``root``, made without opening any of them."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    (qualified_root,) = files.matching(spark, root)
+    key_start = len(files.qualified(spark, root).rstrip("/")) + 2
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return listing.select(
-        F.substr("path", F.lit(len(qualified_root.rstrip("/")) + 2)).alias("object_key"),
+        F.substr("path", F.lit(key_start)).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
     )

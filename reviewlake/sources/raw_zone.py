@@ -25,6 +25,7 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.platforms = {
             platform: ArrivalFolder(
                 spark, f"{root}/{platform}", schemas.declare(schema, ORIGIN), ["ingest_seq"]

@@ -89,6 +89,20 @@ class Deduplicator:
         self.output.append(new_reviews(checkpoint(best_copies(good)), known), batch)
 
 
+def drop_recent_copies(cleaned: DataFrame, horizon: timedelta) -> DataFrame:
+    """A stream without the copies that arrive within ``horizon`` of their review's first.
+
+    This needs only bounded streaming state and suits sinks that cannot be read back. Files must
+    come in arrival order, give or take ``horizon``: Spark drops rows that are later than that.
+    """
+    return (
+        cleaned.withColumn("_arrived", F.col("ingest_ts").cast("timestamp"))
+        .withWatermark("_arrived", f"{horizon.total_seconds()} seconds")
+        .dropDuplicatesWithinWatermark(list(REVIEW_KEY))
+        .drop("_arrived")
+    )
+
+
 class ArrivalMonitor:
     """Keeps ``counts`` of arriving, rejected and late rows per platform and hour.
 

@@ -54,7 +54,7 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating mart of a warehouse that was refreshed whenever raw files arrived."""
     lake = scratch_lakehouse(spark)
     _replay_raw(spark, data_dir, lambda raw: refresh_as_files_arrive(lake, raw))
-    return lake.warehouse.read("mart_rating_distribution")
+    return lake.warehouse.tables["mart_rating_distribution"].read()
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Data assertions over the built models. A check passes when it has no violations."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,11 +31,6 @@ class Check:
         """One row per violation."""
         raise NotImplementedError
 
-    def identity(self) -> Column:
-        """The columns that name this check in a report, as a struct."""
-        names = {"table_name": self.table, "column_name": self.column, "check_name": self.name}
-        return F.struct(*[F.lit(value).alias(column) for column, value in names.items()])
-
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -117,23 +113,24 @@ WAREHOUSE_CHECKS = (
 
 def quality_report(tables: Tables, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """One row per check, whatever the others find. A table's row-by-row checks share one scan."""
-    by_row: dict[str, list] = {}
+    by_row: dict[str, dict[int, NotNull | AcceptedValues]] = defaultdict(dict)
     counts = []
-    for check in checks:
+    for number, check in enumerate(checks):
         if isinstance(check, NotNull | AcceptedValues):
-            by_row.setdefault(check.table, []).append(check)
+            by_row[check.table][number] = check
         elif isinstance(check, Relationship):
-            counts.append(check.missing_values(tables).select(check.identity(), "count"))
+            counts.append(check.missing_values(tables).select(F.lit(number), "count"))
         else:
-            counts.append(check.violations(tables).select(check.identity(), F.lit(1)))
+            counts.append(check.violations(tables).select(F.lit(number), F.lit(1)))
     counts += [_count_in_one_scan(tables[table], group) for table, group in by_row.items()]
-    every_check = F.explode(F.array(*[check.identity() for check in checks]))
-    counts.append(counts[0].sparkSession.range(1, numPartitions=1).select(every_check, F.lit(0)))
+    counts.append(counts[0].sparkSession.range(len(checks), numPartitions=1).select("id", F.lit(0)))
+    names = F.lit([[check.table, check.column, check.name] for check in checks])[F.col("number")]
     return (
-        union_all(part.toDF("check", "violations") for part in counts)
-        .groupBy("check")
+        union_all(part.toDF("number", "violations") for part in counts)
+        .groupBy("number")
         .agg(*sums("violations"))
-        .selectExpr("check.*", "violations", "violations = 0 AS passed")
+        .select(names[0], names[1], names[2], "violations", F.col("violations") == 0)
+        .toDF(*REPORT.names)
     )
 
 
@@ -159,23 +156,19 @@ def failing_rows(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _count_in_one_scan(table: DataFrame, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
+def _count_in_one_scan(table: DataFrame, checks: Mapping[int, NotNull | AcceptedValues]) -> DataFrame:
     """Violations by check and value: each null row counts, any other value counts once."""
+    fails = {number: check.fails() for number, check in checks.items()}
     failures = [
-        F.when(
-            check.fails(),
-            F.struct(
-                check.identity().alias("check"), F.col(check.column).cast("string").alias("value")
-            ),
-        )
-        for check in checks
+        F.when(fails[number], F.expr(f"({number} AS number, string(`{check.column}`) AS value)"))
+        for number, check in checks.items()
     ]
     return (
-        table.where(reduce(or_, [check.fails() for check in checks]))
+        table.where(reduce(or_, fails.values()))
         .select(F.inline(F.array_compact(F.array(*failures))))
-        .groupBy("check", "value")
+        .groupBy("number", "value")
         .count()
-        .select("check", F.when(F.isnull("value"), F.col("count")).otherwise(1))
+        .select("number", F.when(F.isnull("value"), F.col("count")).otherwise(1))
     )
 
 

@@ -15,21 +15,23 @@ from reviewlake.schemas import LABELS, PRODUCT_KEY, RATINGS
 
 PRODUCT_ATTRIBUTES = ("brand", "product_name", "skin_type", "formula")
 
-# Scores are summed as decimals, which no row order can change; NaN and infinities become null.
-_SCORE = "try_cast(sentiment_score AS DECIMAL(18, 4))"
+# Scores are summed as whole ten-thousandths, so that row order cannot change a mean. NaN and the
+# infinities become null.
+SCORE_UNITS = 10_000
+_SCORE = f"bigint(try_cast(sentiment_score AS DECIMAL(18, 4)) * {SCORE_UNITS})"
 
 # Each figure's value for one review, and how values merge.
 _FIGURES = {
-    "total_reviews": ("1", F.sum),
-    "rating_sum": ("rating", F.sum),
-    "score_sum": (_SCORE, F.sum),
-    "scored": (f"int({_SCORE} IS NOT NULL)", F.sum),
-    **{f"{label}_count": (f"int(sentiment_label <=> '{label}')", F.sum) for label in LABELS},
-    **{f"stars_{rating}": (f"int(rating = {rating})", F.sum) for rating in RATINGS},
-    "helpful_votes": ("total_like", F.sum),
-    "first_date": ("review_date", F.min),
-    "last_date": ("review_date", F.max),
-    "last_arrival": ("ingest_ts", F.max),
+    "total_reviews": ("1", "sum"),
+    "rating_sum": ("rating", "sum"),
+    "score_sum": (_SCORE, "sum"),
+    "scored": (f"int({_SCORE} IS NOT NULL)", "sum"),
+    **{f"{label}_count": (f"int(sentiment_label <=> '{label}')", "sum") for label in LABELS},
+    **{f"stars_{rating}": (f"int(rating = {rating})", "sum") for rating in RATINGS},
+    "helpful_votes": ("total_like", "sum"),
+    "first_date": ("review_date", "min"),
+    "last_date": ("review_date", "max"),
+    "last_arrival": ("ingest_ts", "max"),
 }
 
 
@@ -57,7 +59,7 @@ def of_products(rows: DataFrame) -> DataFrame:
 
 def combine(figures: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
     """Merge ``figures`` per ``keys``. Spark computes only those that the caller goes on to use."""
-    merged = [merge(name).alias(name) for name, (_, merge) in _FIGURES.items()]
+    merged = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _FIGURES.items()]
     return figures.groupBy(*keys).agg(*merged, F.max("latest").alias("latest"), *extra)
 
 
@@ -78,10 +80,11 @@ def per_product_and(period: str, figures: DataFrame, attribute: str) -> DataFram
 def sentiment_measures() -> list[Column]:
     """The measures that all sentiment marts show, rounded exactly."""
     total = F.col("total_reviews")
+    score_units = rounded_ratio(F.col("score_sum"), F.col("scored"), 0)
     return [
         total,
         rounded_ratio(F.col("rating_sum"), total, 2).alias("avg_rating"),
-        rounded_ratio(F.col("score_sum"), F.col("scored"), 4).alias("avg_sentiment"),
+        (score_units / SCORE_UNITS).alias("avg_sentiment"),
         *[F.col(f"{label}_count") for label in LABELS],
         rounded_ratio(F.col("positive_count") * 100, total, 2).alias("positive_pct"),
     ]
@@ -94,4 +97,4 @@ def mean_rating() -> Column:
 
 def mean_score() -> Column:
     """The unrounded mean of the scores there are."""
-    return ratio(F.col("score_sum"), F.col("scored"))
+    return ratio(F.col("score_sum"), F.col("scored") * SCORE_UNITS)

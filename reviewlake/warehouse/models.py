@@ -5,29 +5,12 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.keys import product_key, review_key
 from reviewlake.operators.joins import salted_join
-from reviewlake.schemas import PRODUCT_KEY, STAGING
+from reviewlake.schemas import FACT_REVIEWS, PRODUCT_KEY, STAGING
 from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, per_product
 
 _TRIMMED = ("product_name", "comment", "reviewer_name")
 _IS_VALID = "rating BETWEEN 1 AND 5 AND length(trim(comment)) > 3"
 
-_FACT_COLUMNS = (
-    "platform",
-    "item_id",
-    "rating",
-    "sentiment_score",
-    "sentiment_label",
-    "total_like",
-    "time_delivery",
-    "price",
-    "flash_sale",
-    "review_time",
-    "review_date",
-    "year_month",
-    "reviewer_name",
-    "comment",
-)
-
 
 def valid_reviews(staged: DataFrame) -> DataFrame:
     """The staging view, lineage included: trimmed rows with a usable rating and comment."""
@@ -56,11 +39,8 @@ def review_facts(reviews: DataFrame) -> DataFrame:
     The dimension is built from the same rows and its key is a hash, so no join is needed.
     """
     has_product = F.expr("item_id IS NOT NULL AND platform IS NOT NULL")
-    return reviews.select(
-        review_key().alias("review_key"),
-        F.when(has_product, product_key()).alias("product_key"),
-        *_FACT_COLUMNS,
-    )
+    keys = {"review_key": review_key(), "product_key": F.when(has_product, product_key())}
+    return reviews.withColumns(keys).select(FACT_REVIEWS.names)
 
 
 def with_product(facts: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -1,23 +1,18 @@
 """Building the six models as tables and publishing them for SQL users and dashboards."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake import schemas
 from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
 from reviewlake.session import concurrently
 from reviewlake.sources import catalog
 from reviewlake.sources.staging import Staging
 from reviewlake.sources.tables import LakeTable, up_to
-from reviewlake.warehouse import assertions, marts
+from reviewlake.warehouse import assertions, marts, models
 from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, combine, review_figures
-from reviewlake.warehouse.models import (
-    product_dimension,
-    review_facts,
-    staging_view_sql,
-    valid_reviews,
-)
 
 # Each model's layer, and the SQL for the number of reviews that it stands for.
 MODELS = {
@@ -29,28 +24,30 @@ MODELS = {
     "mart_rating_distribution": ("marts", "coalesce(sum(review_count), 0)"),
 }
 
-
-def _product_days(reviews: DataFrame) -> DataFrame:
-    figures = review_figures(reviews.where("item_id IS NOT NULL"), PRODUCT_ATTRIBUTES)
-    return combine(figures, [*PRODUCT_KEY, "review_date"])
-
-
-# Only these two read reviews, and both can grow by appending. The rest is built from the second.
-_FROM_REVIEWS = {"fact_reviews": review_facts, "product_days": _product_days}
-_DIMENSION = {"dim_product": product_dimension}
-_MARTS = {
+# The schema of each stored model, and the columns that its files are sorted by.
+_STORED = {
+    "dim_product": (schemas.DIM_PRODUCT, ()),
+    "fact_reviews": (schemas.FACT_REVIEWS, ("review_date", "item_id")),
+    "mart_daily_sentiment": (schemas.MART_DAILY_SENTIMENT, ("report_date",)),
+    "mart_product_summary": (schemas.MART_PRODUCT_SUMMARY, ()),
+    "mart_rating_distribution": (schemas.MART_RATING_DISTRIBUTION, ()),
+}
+_FROM_PRODUCT_DAYS = {
+    "dim_product": models.product_dimension,
     "mart_daily_sentiment": marts.daily_sentiment,
     "mart_product_summary": marts.product_summary,
     "mart_rating_distribution": marts.rating_distribution,
 }
-_SORTED_BY = {"fact_reviews": ("review_date", "item_id"), "mart_daily_sentiment": ("report_date",)}
+
+Derivation = Callable[[DataFrame], DataFrame]
 
 
 class Warehouse:
-    """Models stored under ``root``, in the namespaces ``<prefix>staging``, ``warehouse``, ``marts``.
+    """Models stored under ``root`` and named ``<prefix><layer>.<model>`` in the catalog.
 
-    Tables are built in dependency order and published only after all have been built, so after a
-    failure their names still lead to the last complete build.
+    Only two tables read reviews, and both can grow by appending: the fact, and the figures per
+    product and day from which the dimension and the marts are built. Names are published once
+    everything is built, so after a failure they still lead to the last complete build.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -60,7 +57,16 @@ class Warehouse:
         self.root = root
         self.prefix = prefix
         self.reports = LakeTable(spark, f"{root}/quality_report", assertions.REPORT)
-        self._tables: dict[str, LakeTable] = {}
+        self.tables = {
+            model: LakeTable(spark, f"{root}/{model}", schema, sort_by=order)
+            for model, (schema, order) in _STORED.items()
+        }
+
+    @cached_property
+    def product_days(self) -> LakeTable:
+        """Review figures per product and review date, with one such row for each load."""
+        schema = _product_days(no_rows(self.spark, STAGED)).schema
+        return LakeTable(self.spark, f"{self.root}/product_days", schema)
 
     def name(self, model: str) -> str:
         """A model's name in the catalog."""
@@ -79,6 +85,18 @@ class Warehouse:
         """Catch up with ``staging``, reading only its new rows if it has merely grown."""
         self._build(staging.locations(), staging.version(), staging.added_since)
 
+    def publish(self, locations: Mapping[str, str]) -> None:
+        """Name the built tables in this session's catalog, and the view over ``locations``."""
+        for layer in {layer for layer, _ in MODELS.values()}:
+            catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}.db")
+        sources = {f"{self.prefix}staging.{name}": path for name, path in locations.items()}
+        for name, path in sources.items():
+            catalog.publish_table(self.spark, name, STAGED, path)
+        view = " UNION ALL ".join(map(models.staging_view_sql, sources))
+        catalog.publish_view(self.spark, self.name("stg_reviews"), view)
+        for model, table in self.tables.items():
+            catalog.publish_table(self.spark, self.name(model), table.schema, table.location())
+
     def check(self) -> bool:
         """Run every assertion on the published models, store the report and say if all passed."""
         tables = {check.table for check in assertions.WAREHOUSE_CHECKS}
@@ -104,38 +122,29 @@ class Warehouse:
             raise FileNotFoundError("Nothing is staged yet; process some reviews first")
         staged = self.spark.read.schema(STAGED).parquet(*locations.values())
 
-        def take_in(name: str) -> None:
-            derive = _FROM_REVIEWS[name]
-            table = self._table(name, derive(no_rows(self.spark, STAGED)))
+        def take_in(table: LakeTable, derive: Derivation) -> None:
             seen = table.source_version()
             added = added_since(seen)
             if added is None:
-                table.replace(derive(valid_reviews(staged)), up_to(version))
+                table.replace(derive(models.valid_reviews(staged)), up_to(version))
             elif seen < version:
-                table.append(derive(valid_reviews(added)), up_to(version))
+                table.append(derive(models.valid_reviews(added)), up_to(version))
 
-        def summarize(name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-            rows = derive(self._tables["product_days"].read())
-            self._table(name, rows).replace(rows, up_to(version))
+        concurrently(
+            self.spark,
+            partial(take_in, self.tables["fact_reviews"], models.review_facts),
+            partial(take_in, self.product_days, _product_days),
+        )
+        concurrently(self.spark, *[partial(self._summarize, model) for model in _FROM_PRODUCT_DAYS])
+        self.publish(locations)
 
-        concurrently(self.spark, *[partial(take_in, name) for name in _FROM_REVIEWS])
-        for models in (_DIMENSION, _MARTS):
-            concurrently(self.spark, *[partial(summarize, *model) for model in models.items()])
-        self._publish(locations)
+    def _summarize(self, model: str) -> None:
+        loads, table = self.product_days.current(), self.tables[model]
+        if table.source_version() < loads[-1].number:
+            rows = _FROM_PRODUCT_DAYS[model](self.product_days.read(loads))
+            table.replace(rows, up_to(loads[-1].number))
 
-    def _table(self, name: str, rows: DataFrame) -> LakeTable:
-        path, order = f"{self.root}/{name}", _SORTED_BY.get(name, ())
-        self._tables[name] = LakeTable(self.spark, path, rows.schema, sort_by=order)
-        return self._tables[name]
 
-    def _publish(self, locations: Mapping[str, str]) -> None:
-        for layer in {layer for layer, _ in MODELS.values()}:
-            catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}.db")
-        sources = {f"{self.prefix}staging.{name}": path for name, path in locations.items()}
-        for name, path in sources.items():
-            catalog.publish_table(self.spark, name, STAGED, path)
-        view = " UNION ALL ".join(map(staging_view_sql, sources))
-        catalog.publish_view(self.spark, self.name("stg_reviews"), view)
-        for name, table in self._tables.items():
-            if name in MODELS:
-                catalog.publish_table(self.spark, self.name(name), table.schema, table.location())
+def _product_days(reviews: DataFrame) -> DataFrame:
+    figures = review_figures(reviews.where("item_id IS NOT NULL"), PRODUCT_ATTRIBUTES)
+    return combine(figures, [*PRODUCT_KEY, "review_date"])
