@@ -13,7 +13,7 @@ from reviewlake.schemas import REVIEW_KEY, STAGING_LENGTHS
 
 
 def run_counts(reviews: DataFrame) -> DataFrame:
-    """Per platform, from de-duplicated reviews: raw rows read, and reviews accepted and rejected."""
+    """From de-duplicated reviews: each platform's rows read and reviews accepted and rejected."""
     return reviews.groupBy("platform").agg(
         F.sum("copies").alias("rows_read"),
         F.count_if(is_good()).alias("accepted"),

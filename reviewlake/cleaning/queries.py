@@ -59,7 +59,7 @@ def only_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged reviews, merge the raw ones with their edits into them, and read them back."""
+    """Store the staged reviews, merge in the raw ones with their edits, and read them back."""
     current = CurrentReviews(spark, scratch_folder(spark, "current_reviews"))
     current.rebuild(read_table(spark, data_dir, "staged_reviews"))
     current.merge(read_raw(spark, data_dir), batch="raw")

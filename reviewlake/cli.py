@@ -14,6 +14,7 @@ from reviewlake.cleaning.audits import staging_health
 from reviewlake.learning.local_classifier import saved_model_labeller
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.lakehouse import Lakehouse
+from reviewlake.plans.process import adopt_staged, sync_staging
 from reviewlake.plans.run import ALL, INCREMENTAL, MODES, STEPS, Run
 from reviewlake.sentiment import labellers
 from reviewlake.sentiment.classifier import label_store
@@ -67,11 +68,31 @@ def _import_uploads(args: Namespace) -> None:
     import_run_folders(_lakehouse(args).raw, args.uploads, args.day)
 
 
+def _adopt(args: Namespace) -> None:
+    """Start the lake and the staging table from reviews that were staged elsewhere."""
+    lake = _lakehouse(args)
+    adopt_staged(lake, lake.spark.read.schema(schemas.STAGED).parquet(args.staged))
+
+
 def _archive(args: Namespace) -> None:
     """Move staged rows that arrived long ago to the archive."""
     _lakehouse(args).staging.archive_old(args.day, args.keep_days)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the lake's loads into one; staging follows now, and the models at their next run."""
+    lake = _lakehouse(args)
+    lake.processed.compact()
+    sync_staging(lake)
+
+
+def _export(args: Namespace) -> None:
+    """Copy the lake to a new folder, in any format that the session has a connector for."""
+    processed = _lakehouse(args).processed
+    writer = processed.read().write.format(args.format).partitionBy(*processed.partition_by)
+    writer.save(args.target)
+
+
 def _status(args: Namespace) -> None:
     """Show the staged row counts, the stored files and the latest runs."""
     lake = _lakehouse(args)
@@ -108,7 +129,7 @@ def _session() -> SparkSession:
 def _lakehouse(args: Namespace) -> Lakehouse:
     spark, database = _session(), None
     if url := getattr(args, "jdbc_url", None):
-        login = {key: os.environ[name] for key, name in JDBC_VARIABLES.items() if name in os.environ}
+        login = {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
         rejects = f"{args.root}/quarantine_database"
         database = StagingDatabase(spark, url, rejects, args.jdbc_table, login)
     return Lakehouse(spark, args.root, args.prefix, database)
@@ -145,15 +166,17 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--root", required=True, help="the lakehouse folder, any Hadoop URI")
     lake.add_argument("--prefix", default="", help="put before the catalog namespaces")
 
-    loading = ArgumentParser(add_help=False, parents=[lake])
-    loading.add_argument("--jdbc-url", help="also stage the reviews in this database")
-    loading.add_argument("--jdbc-table", default="staging.reviews")
+    staging = ArgumentParser(add_help=False, parents=[lake])
+    staging.add_argument("--jdbc-url", help="also stage the reviews in this database")
+    staging.add_argument("--jdbc-table", default="staging.reviews")
+
+    loading = ArgumentParser(add_help=False, parents=[staging])
     label = loading.add_mutually_exclusive_group()
     label.add_argument("--lexicon", help="label with this Parquet table of terms and kinds")
     label.add_argument("--saved-model", help="label with the local classifier saved here")
     label.add_argument("--classifier", type=resolve_name, help="module:function, texts to labels")
     label.add_argument("--model", type=resolve_name, help="module:function, prompt to answer")
-    loading.add_argument("--pause", type=_seconds, default=HOSTED.pause, help="seconds between calls")
+    loading.add_argument("--pause", type=_seconds, default=HOSTED.pause, help="seconds per call")
     loading.add_argument("--calls-per-day", type=int, default=HOSTED.calls_per_day)
 
     result = ArgumentParser(add_help=False)
@@ -182,9 +205,14 @@ def _parser() -> ArgumentParser:
     uploads = command("import-uploads", _import_uploads, lake)
     uploads.add_argument("uploads", help="the folder that holds <platform>/<yyyyMMdd_HHmmss>")
     uploads.add_argument("--day", type=date.fromisoformat, help="import only this day")
+    command("adopt", _adopt, lake).add_argument("staged", help="Parquet table of staged reviews")
     archive = command("archive", _archive, lake)
     archive.add_argument("--day", help="the last day to count from (default: today, UTC)", **today)
     archive.add_argument("--keep-days", type=int, default=RETENTION_DAYS)
+    command("compact", _compact, staging)
+    export = command("export", _export, lake)
+    export.add_argument("target")
+    export.add_argument("--format", default="parquet", help="for example orc, json or delta")
     command("status", _status, lake)
     command("sql", _sql, lake, result).add_argument("text")
     query = command("query", _query, result)

@@ -33,7 +33,7 @@ def due_products(
 def due_fetches(
     payloads: DataFrame, ledger: DataFrame, fresh_for: timedelta = FRESH_FOR
 ) -> DataFrame:
-    """Per listed product, its first due fetch that has reviews, with the listing's name and brand."""
+    """Each listed product's first due fetch with reviews, under its listing's name and brand."""
     products = _listed_products(payloads, ledger).drop("payload_id", "pos", "fetched_at")
     asked_for = payloads.where((F.col("kind") == REVIEWS) & F.col("item_id").isNotNull())
     fetches = fruitful_fetches(asked_for).drop("returned").dropDuplicates(["payload_id"])

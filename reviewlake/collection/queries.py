@@ -83,7 +83,8 @@ def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = scratch_lakehouse(spark).bad_payloads
     quarantine.add(checkpoint(bad_payloads(read_table(spark, data_dir, "payloads"))))
     length = F.length("body").alias("body_length")
-    return quarantine.read().select("payload_id", "platform", "kind", "fetched_at", "reason", length)
+    capture = ["payload_id", "platform", "kind", "fetched_at"]
+    return quarantine.read().select(*capture, "reason", length)
 
 
 def collection_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,10 +55,10 @@ def topic_breakdown(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
 def telling_terms(reviews: DataFrame, top: int = 20, min_negative: int = 3) -> DataFrame:
     """Per brand, the ``top`` words that are most frequent in negative against positive reviews."""
     label = F.col("sentiment_label")
-    polar = reviews.where(label.isin(NEGATIVE, POSITIVE)).select(brand_or_unknown(), label, "comment")
+    polar = reviews.where(label.isin(NEGATIVE, POSITIVE)).withColumn("brand", brand_or_unknown())
 
     def counts(suffix: str) -> list:
-        return [F.count_if(label == name).alias(f"{name}_{suffix}") for name in (NEGATIVE, POSITIVE)]
+        return [F.count_if(label == one).alias(f"{one}_{suffix}") for one in (NEGATIVE, POSITIVE)]
 
     # Counts are smoothed by one. A brand's totals scale all its lifts alike, so ranks omit them.
     negative, positive = F.col("negative_reviews") + 1, F.col("positive_reviews") + 1
@@ -74,7 +74,8 @@ def telling_terms(reviews: DataFrame, top: int = 20, min_negative: int = 3) -> D
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )
-    lift = ratio(negative, F.col("negative_total") + 2) / ratio(positive, F.col("positive_total") + 2)
+    negative_rate = ratio(negative, F.col("negative_total") + 2)
+    lift = negative_rate / ratio(positive, F.col("positive_total") + 2)
     return leaders.join(polar.groupBy("brand").agg(*counts("total")), "brand").select(
         "brand", "place", "term", "negative_reviews", "positive_reviews", lift.alias("lift")
     )

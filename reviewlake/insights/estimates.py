@@ -32,7 +32,7 @@ def reviewer_sketches(reviews: DataFrame) -> DataFrame:
 
 
 def distinct_reviewers(sketches: DataFrame) -> DataFrame:
-    """Reviewers per brand and month, and with a null month over all time, from any loads' sketches."""
+    """Reviewers per brand and month, and over all time under a null month, from any sketches."""
     monthly_and_overall = [["brand", "year_month"], ["brand"]]
     return sketches.groupingSets(monthly_and_overall, "brand", "year_month").agg(
         *sums("total_reviews"),

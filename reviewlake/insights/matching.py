@@ -46,7 +46,9 @@ def families(reviews: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT_KEY, "product_name")
         .count()
         .select(
-            F.struct(*PRODUCT_KEY).alias("node"), fold(F.col("product_name")).alias("title"), "count"
+            F.struct(*PRODUCT_KEY).alias("node"),
+            fold(F.col("product_name")).alias("title"),
+            "count",
         )
     )
     # A title's products are linked to just one of them, not to each other.

@@ -53,7 +53,7 @@ def flash_sale_effect(reviews: DataFrame) -> DataFrame:
 
 
 def price_changes(reviews: DataFrame, days: int = 14) -> DataFrame:
-    """Each change in a product's regular price, with its ratings in the ``days`` before and after."""
+    """Each change in a product's regular price, with the ratings ``days`` before and after."""
     regular = reviews.where((F.col("flash_sale") == REGULAR) & F.isnotnull("review_date"))
     day_price = F.max(price_amount(F.col("price"))).alias("new_price")
     earlier_days = (

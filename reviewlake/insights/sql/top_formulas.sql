@@ -1,5 +1,6 @@
 -- uses: product_rows
-SELECT (row_number() OVER (ORDER BY positive_pct DESC, total_reviews DESC, formula))::INT AS place, *
+SELECT (row_number() OVER (ORDER BY positive_pct DESC, total_reviews DESC, formula))::INT AS place,
+       formula, total_reviews, positive_pct
 FROM (
     SELECT trim(latest_formula, ' ') AS formula, count(*) AS total_reviews,
            100 * count(*) FILTER (sentiment_label = 'positive') / count(*) AS positive_pct

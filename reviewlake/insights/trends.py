@@ -21,7 +21,7 @@ def sum_over_days(column: str, first: int, last: int) -> Column:
 
 
 def daily_by_platform(reviews: DataFrame) -> DataFrame:
-    """Volume and mean sentiment per platform and day, and the change from the day observed before."""
+    """Volume and mean sentiment per platform and day, with the change since the last such day."""
     grain = ["platform", "review_date"]
     by_day = Window.partitionBy("platform").orderBy("review_date")
     return combine(review_figures(_having(reviews, *grain)), grain).select(
@@ -60,7 +60,7 @@ def drop_alerts(
     min_reviews: int = 5,
     min_drop_points: int = 20,
 ) -> DataFrame:
-    """The product-days on which the recent positive share lies well below that of the weeks before."""
+    """The days on which a product's recent positive share lies well below its earlier one."""
     labelled = _having(reviews, "review_date").where(F.col("sentiment_label").isin(*LABELS))
     periods = {
         "recent": (1 - recent_days, 0),

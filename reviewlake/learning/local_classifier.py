@@ -49,7 +49,7 @@ def train(reviews: DataFrame, path: str) -> None:
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_label`` and its probability, ``confidence``, by the model saved at ``path``."""
+    """Add ``predicted_label`` and its probability, ``confidence``, by the model at ``path``."""
     scored = PipelineModel.load(path).transform(with_terms(rows))
     return scored.select(
         *rows.columns,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.learning import local_classifier, negative_odds, ratings, themes
 from reviewlake.session import materialize, scratch_folder
-from reviewlake.sources.dataset import latest_arrival_day, read_table, read_valid_reviews
+from reviewlake.sources.dataset import latest_arrival_day, read_table, read_valid_reviews, spread
 from reviewlake.warehouse.models import valid_reviews
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,8 @@ def learn_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = valid_reviews(staged).select("ingest_seq", "ingest_ts", "sentiment_label", "comment")
     reviews = local_classifier.with_split(reviews.distinct(), latest_arrival_day(staged))
     folder = scratch_folder(spark, "classifier")
-    local_classifier.train(reviews.where(F.col("split") == local_classifier.TRAIN), f"{folder}/model")
+    examples = reviews.where(F.col("split") == local_classifier.TRAIN)
+    local_classifier.train(examples, f"{folder}/model")
     predictions = materialize(
         local_classifier.predict(reviews, f"{folder}/model").select(
             "ingest_seq", "split", "sentiment_label", "predicted_label", "confidence"
@@ -49,4 +50,4 @@ def discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that negative comments fall into, each with its terms, size and an example."""
     reviews = read_valid_reviews(spark, data_dir)
     needed = reviews.select("comment", "sentiment_label", "rating", "review_date")
-    return themes.describe_themes(themes.assign_themes(needed))
+    return themes.describe_themes(themes.assign_themes(spread(needed)))

@@ -4,55 +4,75 @@ The model is ``rating = overall mean + product effect + reviewer bias``, fitted
 between the two sides. Each estimate is shrunk towards zero by some imagined average ratings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.collection.fetches import ANONYMOUS
 from reviewlake.operators.grouping import sums
 from reviewlake.operators.joins import Salting
 from reviewlake.schemas import PRODUCT_KEY
-from reviewlake.session import materialize
+from reviewlake.session import materialize, shuffle_partitions
 from reviewlake.warehouse.figures import mean_rating, of_products
 
-_PASSES_PER_LINEAGE_CUT = 2
+_REVIEWER_KEY = ("reviewer_name", "platform")
+_TOTALS = ("total_reviews", "rating_sum")
+_PASSES_PER_LINEAGE_CUT = 3
 
 
 def adjusted_ratings(reviews: DataFrame, passes: int = 10, shrinkage: float = 5) -> DataFrame:
     """Each product's plain and adjusted mean rating. Anonymous and masked names have no bias."""
     name = F.col("reviewer_name")
-    identifiable = ~name.isin("", ANONYMOUS) & ~name.contains("*")
+    identified = F.when(~name.isin("", ANONYMOUS) & ~name.contains("*"), name)
     pairs = materialize(
         of_products(reviews)
-        .groupBy(
-            F.struct(*PRODUCT_KEY).alias("product"),
-            F.when(identifiable, F.struct(name, "platform")).alias("reviewer"),
-        )
+        .groupBy(*PRODUCT_KEY, identified.alias("reviewer_name"))
         .agg(F.count("*").alias("total_reviews"), F.sum("rating").alias("rating_sum"))
     )
-    totals = sums("total_reviews", "rating_sum")
-    overall = pairs.agg(*totals).select(mean_rating()).first()[0] or 0.0
-    saltings = {side: Salting.measure(pairs, [side]) for side in ("product", "reviewer")}
-
-    def estimate(side: str, other_side: str, others: DataFrame | None) -> DataFrame:
-        if others is None:
-            rated = pairs.withColumn("offset", F.lit(0.0))
-        else:
-            offsets = others.select(other_side, "offset")
-            rated = saltings[other_side].join(pairs, offsets, "left", spread_by=[side])
-        expected = overall + F.coalesce("offset", F.lit(0.0))
-        residual = F.sum(F.col("rating_sum") - F.col("total_reviews") * expected)
-        offset = residual / (F.sum("total_reviews") + shrinkage)
-        return rated.groupBy(side).agg(*totals, offset.alias("offset"))
-
-    effects = estimate("product", "reviewer", None)
-    for number in range(1, passes):
-        effects = estimate("product", "reviewer", estimate("reviewer", "product", effects))
-        if number % _PASSES_PER_LINEAGE_CUT == 0:
-            effects = materialize(effects)
+    overall = pairs.agg(*sums(*_TOTALS)).select(mean_rating()).first()[0] or 0.0
+
+    def offset_given(other_side: Column) -> Column:
+        residual = F.col("rating_sum") - F.col("total_reviews") * (overall + other_side)
+        return (F.sum(residual) / (F.sum("total_reviews") + shrinkage)).alias("offset")
+
+    offset, totals = offset_given(F.zeroifnull("offset")), sums(*_TOTALS)
+    effects = pairs.groupBy(*PRODUCT_KEY).agg(offset_given(F.lit(0)), *totals)
+    with (
+        _Arranged(pairs, PRODUCT_KEY) as by_product,
+        _Arranged(pairs, _REVIEWER_KEY) as by_reviewer,
+    ):
+        for remaining in reversed(range(passes - 1)):
+            biases = by_product.with_offsets(effects).groupBy(*_REVIEWER_KEY).agg(offset)
+            effects = by_reviewer.with_offsets(biases).groupBy(*PRODUCT_KEY).agg(offset, *totals)
+            if remaining % _PASSES_PER_LINEAGE_CUT == 0:
+                effects = materialize(effects)
     return effects.select(
-        "product.platform",
-        "product.item_id",
+        "platform",
+        "item_id",
         "total_reviews",
         mean_rating().alias("avg_rating"),
         (overall + F.col("offset")).alias("adjusted_rating"),
     )
+
+
+class _Arranged:
+    """The pairs salted, partitioned and sorted for one side, so that a pass moves only offsets."""
+
+    def __init__(self, pairs: DataFrame, key: tuple[str, ...]):
+        self.key = key
+        self.salting = Salting.measure(pairs, key)
+        self.pairs = (
+            self.salting.salt(pairs, spread_by=["item_id", "reviewer_name"])
+            .repartition(shuffle_partitions(pairs.sparkSession), *self.salting.columns)
+            .sortWithinPartitions(self.salting.columns)
+        )
+
+    def __enter__(self) -> "_Arranged":
+        self.pairs.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.pairs.unpersist()
+
+    def with_offsets(self, estimates: DataFrame) -> DataFrame:
+        offsets = self.salting.copy(estimates.select(*self.key, "offset"))
+        return self.pairs.join(offsets, self.salting.columns, "left")

@@ -1,4 +1,4 @@
-"""Themes among negative comments, found without keywords by k-means over telling terms."""
+"""Themes among negative comments, found without keywords by spherical k-means."""
 
 import math
 
@@ -19,10 +19,11 @@ NO_THEME = 0
 MAX_VOCABULARY = 4096
 _MIN_COMMENTS = 3
 _MIN_LIFT = 2
+_MAX_PASSES = 12
 _TERMS_PER_THEME = 6
 
 
-def assign_themes(reviews: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
+def assign_themes(reviews: DataFrame, themes: int = 24, seed: int = 1) -> DataFrame:
     """Every negative review with its ``theme`` number, the theme's ``top_terms`` and its ``fit``.
 
     ``fit`` is the share of the comment's terms that are among those. A comment that has no term
@@ -30,21 +31,18 @@ def assign_themes(reviews: DataFrame, themes: int = 12, seed: int = 1) -> DataFr
     """
     weights = _complaint_vocabulary(reviews)
     complaints = with_terms(reviews.where(F.col("sentiment_label") == NEGATIVE))
-    names: list[list[str]] = [[]]
-    if weights:
-        vectors = materialize(_vectorizer(weights).transform(complaints).drop("present", "weighted"))
-        telling = F.exists("terms", lambda term: term.isin(list(weights)))
-        clusters = KMeans(k=themes, seed=seed, maxIter=15).fit(vectors.where(telling))
-        names += [_top_terms(centre, list(weights)) for centre in clusters.clusterCenters()]
-        theme = F.when(telling, F.col("prediction") + 1).otherwise(NO_THEME)
-        complaints = clusters.transform(vectors).withColumn("theme", theme)
-    else:
-        complaints = complaints.withColumn("theme", F.lit(NO_THEME))
-    top_terms = F.lit(names).cast("array<array<string>>")[F.col("theme")]
-    fit = F.try_divide(F.size(F.array_intersect("terms", top_terms)), F.size("terms"))
-    return complaints.select(
-        *reviews.columns, "theme", top_terms.alias("top_terms"), fit.alias("fit")
-    )
+    if not weights:
+        return _named(complaints.withColumn("theme", F.lit(NO_THEME)), [], reviews.columns)
+
+    vectors = _vectorizer(weights).transform(complaints).drop("present", "weighted")
+    telling = F.exists("terms", lambda term: term.isin(list(weights)))
+    vectors = materialize(vectors.withColumn("telling", telling))
+    k_means = KMeans(k=themes, seed=seed, maxIter=_MAX_PASSES, distanceMeasure="cosine")
+    clusters = k_means.fit(vectors.where("telling"))
+    themed = clusters.transform(vectors.where("telling")).selectExpr("*", "prediction + 1 AS theme")
+    rest = vectors.where("NOT telling").withColumn("theme", F.lit(NO_THEME))
+    names = [_top_terms(centre, list(weights)) for centre in clusters.clusterCenters()]
+    return _named(themed.unionByName(rest, allowMissingColumns=True), names, reviews.columns)
 
 
 def describe_themes(assigned: DataFrame) -> DataFrame:
@@ -68,7 +66,10 @@ def _complaint_vocabulary(reviews: DataFrame) -> dict[str, float]:
     Filler words and product names are as common in praise, so they drop out with no stop list.
     """
     is_complaint = F.col("sentiment_label") == NEGATIVE
-    counts = [F.count_if(is_complaint).alias("complaints"), F.count_if(~is_complaint).alias("others")]
+    counts = [
+        F.count_if(is_complaint).alias("complaints"),
+        F.count_if(~is_complaint).alias("others"),
+    ]
     labelled = reviews.where(F.isnotnull("sentiment_label"))
     complaints, others = labelled.agg(*counts).first()
     typical = F.col("complaints") / (complaints + 1) >= _MIN_LIFT * F.col("others") / (others + 1)
@@ -81,7 +82,13 @@ def _complaint_vocabulary(reviews: DataFrame) -> dict[str, float]:
         .orderBy(F.desc("complaints"), "term")
         .take(MAX_VOCABULARY)
     )
-    return {term: math.log(1 + complaints / count) for term, count, _ in terms}
+    weights = {term: math.log(1 + complaints / count) for term, count, _ in terms}
+
+    def is_padded(term: str) -> bool:
+        """A telling word beside an ordinary one says no more than that word alone."""
+        return len({word in weights for word in term.split(" ")}) > 1
+
+    return {term: weight for term, weight in weights.items() if not is_padded(term)}
 
 
 def _vectorizer(weights: dict[str, float]) -> PipelineModel:
@@ -95,6 +102,12 @@ def _vectorizer(weights: dict[str, float]) -> PipelineModel:
     )
 
 
+def _named(complaints: DataFrame, names: list[list[str]], columns: list[str]) -> DataFrame:
+    top_terms = F.lit([[], *names]).cast("array<array<string>>")[F.col("theme")]
+    fit = F.try_divide(F.size(F.array_intersect("terms", top_terms)), F.size("terms"))
+    return complaints.select(*columns, "theme", top_terms.alias("top_terms"), fit.alias("fit"))
+
+
 def _top_terms(centre, vocabulary: list[str]) -> list[str]:
     strongest = (-centre).argsort(kind="stable")[:_TERMS_PER_THEME]
     return [vocabulary[index] for index in strongest if centre[index] > 0]

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reviewlake.session import checkpoint, shuffle_partitions
 
@@ -26,7 +27,7 @@ _SALTS_PER_PARTITION = 8
 class Salting:
     """How to join on ``keys`` so that the rows of the ``hot`` ones spread over many tasks."""
 
-    keys: tuple[str, ...]
+    keys: Mapping[str, DataType]
     hot: tuple[int, ...]
     salts: int
 
@@ -49,7 +50,7 @@ class Salting:
         threshold = max(partition_rows / 2, total / MAX_HOT_KEYS, 1)
         hot = {key_hash: count for key_hash, count in counts.items() if count > threshold}
         salts = math.ceil(max(hot.values()) / partition_rows * _SALTS_PER_PARTITION) if hot else 1
-        return cls(tuple(keys), tuple(sorted(hot)), salts)
+        return cls({key: rows.schema[key].dataType for key in keys}, tuple(sorted(hot)), salts)
 
     def join(
         self,
@@ -59,20 +60,33 @@ class Salting:
         *,
         spread_by: Sequence[Column | str],
     ) -> DataFrame:
-        """An inner, left, semi or anti join; only the lookup rows of hot keys are copied.
+        """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with few rows per key."""
+        return self.salt(rows, spread_by).join(self.copy(lookup), self.columns, how).drop("_salt")
 
-        The salt is a hash of ``spread_by``, which should tell the rows of one key apart. It is
-        not random, so a task that is run again sends every row to the same place.
+    @property
+    def columns(self) -> list[str]:
+        """The columns on which salted rows meet the copied lookup."""
+        return [*self.keys, "_salt"] if self.hot else list(self.keys)
+
+    def salt(self, rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
+        """Salt the rows of hot keys by a hash of ``spread_by``, which should tell them apart.
+
+        The salt is not random, so a task that is run again sends every row to the same place.
         """
         if not self.hot:
-            return rows.join(lookup, list(self.keys), how)
-        is_hot = F.xxhash64(*self.keys).isin(*self.hot)
-        salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(self.salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.salts - 1).otherwise(0)))
-        # Hashes depend on the type, so both sides must hash the same types.
-        alike = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
-        copies = lookup.withColumns(alike).withColumn("_salt", every_salt)
-        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), self._salts_of_key()))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the lookup rows of hot keys once per salt."""
+        if not self.hot:
+            return lookup
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def _salts_of_key(self) -> Column:
+        # A hash depends on its input's type, so both sides are cast to the measured types.
+        typed = [F.col(key).cast(data_type) for key, data_type in self.keys.items()]
+        return F.when(F.xxhash64(*typed).isin(*self.hot), self.salts).otherwise(1)
 
 
 def salted_join(

@@ -50,9 +50,12 @@ def catch_up(lake: Lakehouse, labeller: Labeller = all_neutral) -> DataFrame:
 
 
 def _daily_first_copies(backlog: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Each review's first good copy of each day, its ``copies``, and if it was ``known`` by then."""
+    """Each review's first good copy per day, with its ``copies`` and if it was ``known`` before."""
     daily = first_per_key(
-        good_rows(backlog), [*REVIEW_KEY, "arrival_date"], ARRIVAL_ORDER, F.count("*").alias("copies")
+        good_rows(backlog),
+        [*REVIEW_KEY, "arrival_date"],
+        ARRIVAL_ORDER,
+        F.count("*").alias("copies"),
     )
     first_day = F.min("arrival_date").over(Window.partitionBy(NULL_SAFE_KEY))
     return (

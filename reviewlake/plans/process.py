@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from reviewlake.cleaning.audits import run_counts
 from reviewlake.cleaning.dedup import best_copies, new_reviews
 from reviewlake.cleaning.reviews import clean_reviews, quality_split
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.sentiment.labellers import Labeller, all_neutral, with_sentiment
-from reviewlake.session import concurrently, materialize, unique_name
+from reviewlake.session import checkpoint, concurrently, materialize, unique_name
 from reviewlake.sources.tables import REPLACE, Load, up_to
 
 log = logging.getLogger(__name__)
@@ -27,22 +28,22 @@ def process_all(lake: Lakehouse, raw: DataFrame, labeller: Labeller = all_neutra
 
 def process_day(lake: Lakehouse, day: date, labeller: Labeller = all_neutral) -> list[Row]:
     """Daily run: append the reviews in one arrival day's raw files that are not loaded yet."""
-    return process_new(lake, lake.raw.read(day), labeller, day_batch(day))
+    reviews, counts = _screen(lake, lake.raw.read(day))
+    append_unknown(lake, reviews, labeller, day_batch(day))
+    return counts
 
 
-def process_new(
-    lake: Lakehouse, raw: DataFrame, labeller: Labeller = all_neutral, batch: str | None = None
-) -> list[Row]:
-    """Append the reviews in ``raw`` that the lake lacks. Returns each platform's row counts.
+def append_unknown(
+    lake: Lakehouse, reviews: DataFrame, labeller: Labeller, batch: str | None = None
+) -> None:
+    """Of stored, de-duplicated ``reviews``, append those that the lake lacks.
 
     Known reviews are dropped before labelling, so nobody pays for them twice and a rerun
     appends nothing.
     """
-    reviews, counts = _screen(lake, raw)
     if lake.processed.current():
-        reviews = materialize(new_reviews(reviews, lake.processed.read()))
+        reviews = checkpoint(new_reviews(reviews, lake.processed.read()))
     append_reviews(lake, reviews, labeller, batch)
-    return counts
 
 
 def append_reviews(
@@ -58,9 +59,17 @@ def append_reviews(
 
 
 def adopt_staged(lake: Lakehouse, staged: DataFrame) -> None:
-    """Start the lake and the staging table from reviews that were loaded elsewhere."""
-    lake.processed.replace(staged)
-    sync_staging(lake)
+    """Start the lake and the staging table from reviews that were loaded elsewhere.
+
+    Staging takes them as they are. In the lake, a platform or month that is no usable folder
+    name becomes null.
+    """
+    usable = {
+        name: F.when(F.col(name).rlike(r"\A[\w-]{1,64}\z"), F.col(name))
+        for name in lake.processed.partition_by
+    }
+    lake.processed.replace(staged.withColumns(usable))
+    lake.staging.hot.replace(staged, up_to(lake.processed.current()[-1].number))
 
 
 def sync_staging(lake: Lakehouse) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -45,14 +46,18 @@ class Run:
         """
         if self.mode not in MODES or step not in (*STEPS, ALL):
             raise ValueError(f"Expected a mode in {MODES} and a step in {(*STEPS, ALL)}")
-        return all(self._run_step(name) for name in (STEPS if step == ALL else [step]))
+        actions = {COLLECT: self._collect, PROCESS: self._process, MODEL: self._model}
+        return all(self._run_step(name, actions[name]) for name in STEPS if step in (name, ALL))
 
-    def _run_step(self, step: str) -> bool:
+    def test(self) -> bool:
+        """Only run the assertions on the published models, and log whether they passed."""
+        return self._run_step("test", self._test)
+
+    def _run_step(self, step: str, action: Callable[[], tuple[str, str]]) -> bool:
         done = f"{self.name}_{step}"
         if self.lake.run_log.has(done):
             log.info("Step %s of run %s has already passed", step, self.name)
             return True
-        action = {COLLECT: self._collect, PROCESS: self._process, MODEL: self._model}[step]
         try:
             status, detail = action()
         except Exception as error:
@@ -80,6 +85,10 @@ class Run:
             warehouse.rebuild(staging.locations(), staging.version())
         else:
             warehouse.refresh(staging)
+        return self._test()
+
+    def _test(self) -> tuple[str, str]:
+        warehouse = self.lake.warehouse
         return (PASSED if warehouse.check() else CHECKS_FAILED), warehouse.reports.location()
 
     def _record(self, step: str, status: str, detail: str, batch: str | None = None) -> None:

@@ -11,7 +11,7 @@ from reviewlake.sentiment.calls import CALL_STATUSES, COUNT_MISMATCH, ERROR, OK,
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
-    """Per request with a response: the ``labels`` in its latest answer, null if all calls failed."""
+    """Per request with responses: the ``labels`` in its latest answer, null if all failed."""
     recency = F.when(F.col("response").isNotNull(), F.struct("received_at", "response_id"))
     lines = non_blank_lines(F.lower(F.max_by("response", recency)))
     return responses.groupBy("request_id").agg(F.transform(lines, _label_in).alias("labels"))

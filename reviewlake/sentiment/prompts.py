@@ -16,7 +16,9 @@ from reviewlake.sentiment.limits import HOSTED, CallLimits
 INSTRUCTION = "Answer positive, negative or neutral for each review, one per line."
 
 
-def pack_prompts(lines: DataFrame, call: Sequence[str], instruction: str = INSTRUCTION) -> DataFrame:
+def pack_prompts(
+    lines: DataFrame, call: Sequence[str], instruction: str = INSTRUCTION
+) -> DataFrame:
     """One row per ``call`` with its ``prompt`` and the keys of its ``members``, by ``line_no``."""
     text = F.concat_ws(". ", "line_no", on_one_line(F.col("comment")))
     line = F.struct("line_no", F.struct(*ROW_KEY).alias("member"), text.alias("text"))

@@ -6,7 +6,13 @@ from reviewlake.cleaning.reviews import good_rows
 from reviewlake.sentiment import answers, classifier, lexicon, monitoring, prompts
 from reviewlake.sentiment.limits import UNPACED
 from reviewlake.session import scratch_folder
-from reviewlake.sources.dataset import read_cleaned, read_raw, read_table, read_valid_reviews
+from reviewlake.sources.dataset import (
+    read_cleaned,
+    read_raw,
+    read_table,
+    read_valid_reviews,
+    spread,
+)
 
 _ROW = ("platform", "ingest_seq")
 _LABEL = ("sentiment_label", "label_status")
@@ -15,7 +21,7 @@ _LABEL = ("sentiment_label", "label_status")
 def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score and a label for every raw comment, from the word list."""
     terms = read_table(spark, data_dir, "sentiment_lexicon")
-    return lexicon.score_comments(read_raw(spark, data_dir), terms).select(
+    return lexicon.score_comments(spread(read_raw(spark, data_dir)), terms).select(
         *_ROW, "positive_hits", "negative_hits", "sentiment_score", "sentiment_label"
     )
 

@@ -140,7 +140,9 @@ class StagingDatabase:
         def sql_type(field) -> str:
             if limited and field.name in STAGING_LENGTHS:
                 return f"VARCHAR({STAGING_LENGTHS[field.name] * units})"
-            return long_text if field.dataType == TEXT else _SQL_TYPES[field.dataType.simpleString()]
+            if field.dataType == TEXT:
+                return long_text
+            return _SQL_TYPES[field.dataType.simpleString()]
 
         return ", ".join(f'"{field.name}" {sql_type(field)}' for field in STAGING)
 

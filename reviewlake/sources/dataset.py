@@ -76,6 +76,12 @@ def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_reviews(read_table(spark, data_dir, "staged_reviews"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to keep all cores busy, ahead of costly per-row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def latest_arrival_day(rows: DataFrame) -> date | None:
     """The last date of ``ingest_ts``, or None without rows."""
     return rows.agg(F.max("ingest_ts").cast("date")).first()[0]

@@ -11,6 +11,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which means the same to a catalog as it does here."""
     system, path = _resolve(spark, location)

@@ -16,7 +16,7 @@ JDBC_URL_SETTING = "spark.reviewlake.jdbc.url"
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the raw tables' own schemas, land them by platform and day, and describe the folders."""
+    """Check the raw tables' schemas, land them by platform and day, and describe the folders."""
     paths = {platform: table_path(data_dir, f"{platform}_raw") for platform in PLATFORMS}
     zone = RawZone(spark, scratch_folder(spark, "raw"))
     zone.land({platform: spark.read.parquet(path) for platform, path in paths.items()})

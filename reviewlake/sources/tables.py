@@ -63,11 +63,11 @@ class LakeTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self._seen_finished: set[Load] = set()
 
     def history(self) -> list[Load]:
         """All finished loads, oldest first."""
-        markers = files.matching(self.spark, f"{self.path}/load=*/_SUCCESS")
-        return sorted(Load.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return [load for load in self._attempts() if self._is_finished(load)]
 
     def current(self) -> list[Load]:
         """The loads that make up the table now: the last replacement and all after it."""
@@ -81,7 +81,7 @@ class LakeTable:
 
     def has(self, batch: str) -> bool:
         """Whether a write under this batch name has finished."""
-        return any(load.batch == batch for load in self.history())
+        return any(load.batch == batch and self._is_finished(load) for load in self._attempts())
 
     def source_version(self) -> int:
         """How far this table has followed its source, by its ``up_to`` batches; 0 if not at all."""
@@ -92,7 +92,8 @@ class LakeTable:
         """One glob over the folders of an unpartitioned table, for a catalog or another reader."""
         loads = self.current() if loads is None else loads
         names = [load.folder.rpartition("/")[2] for load in loads]
-        return f"{self.path}/{names[0]}" if len(names) == 1 else f"{self.path}/{{{','.join(names)}}}"
+        pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+        return f"{self.path}/{pattern}"
 
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The table's rows now, or only those of ``loads``."""
@@ -130,6 +131,19 @@ class LakeTable:
         stored = self.read().where(partition.isin([name for (name,) in touched]))
         self._write(PATCH, merge(stored, changes), batch)
 
+    def compact(self) -> None:
+        """Rewrite many loads as one, so that readers open fewer and larger files."""
+        if len(self.current()) > 1:
+            self.replace(self.read())
+
+    def _attempts(self) -> list[Load]:
+        return sorted(map(Load.at, files.matching(self.spark, f"{self.path}/load=*")))
+
+    def _is_finished(self, load: Load) -> bool:
+        if load not in self._seen_finished and files.exists(self.spark, f"{load.folder}/_SUCCESS"):
+            self._seen_finished.add(load)
+        return load in self._seen_finished
+
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
         if batch is None:
             batch = unique_name()
@@ -143,8 +157,7 @@ class LakeTable:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        attempts = files.matching(self.spark, f"{self.path}/load=*")
-        number = 1 + max((Load.at(folder).number for folder in attempts), default=0)
+        number = 1 + max((load.number for load in self._attempts()), default=0)
         (
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)

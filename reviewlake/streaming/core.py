@@ -46,7 +46,8 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(rows, f"{query_id}_{number}")
 
-    pace = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    polling = every and f"{every.total_seconds()} seconds"
+    pace = {"processingTime": polling} if polling else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write_named)

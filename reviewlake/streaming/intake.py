@@ -10,7 +10,7 @@ from reviewlake.cleaning.dedup import best_copies, new_reviews
 from reviewlake.cleaning.reviews import clean_reviews, good_rows, is_good, quality_split
 from reviewlake.functions.times import hour_of, interval
 from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.plans.process import process_new
+from reviewlake.plans.process import append_unknown
 from reviewlake.plans.run import MODEL, Run
 from reviewlake.schemas import (
     BIGINT,
@@ -143,8 +143,13 @@ def refresh_as_files_arrive(
 ) -> StreamingQuery:
     """Load each batch's new reviews, bring the models up to date and log the assertions' result."""
 
-    def refresh(rows: DataFrame, batch: str) -> None:
-        process_new(lake, rows, labeller, batch)
+    def refresh(cleaned: DataFrame, batch: str) -> None:
+        good, rejected = quality_split(cleaned)
+        concurrently(
+            lake.spark,
+            lambda: append_unknown(lake, checkpoint(best_copies(good)), labeller, batch),
+            lambda: lake.quarantine.add(rejected),
+        )
         Run(lake, name=batch).execute(MODEL)
 
-    return for_each_batch(raw, refresh, f"{lake.root}/_progress", every)
+    return for_each_batch(clean_reviews(raw), refresh, f"{lake.root}/_progress", every)

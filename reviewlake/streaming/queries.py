@@ -15,7 +15,12 @@ from reviewlake.schemas import LABEL_REQUESTS, LABEL_RESPONSES, STAGED
 from reviewlake.session import scratch_folder
 from reviewlake.sources.dataset import read_raw_sources, read_table
 from reviewlake.streaming.core import watch, watch_raw
-from reviewlake.streaming.intake import ArrivalMonitor, Deduplicator, Router, refresh_as_files_arrive
+from reviewlake.streaming.intake import (
+    ArrivalMonitor,
+    Deduplicator,
+    Router,
+    refresh_as_files_arrive,
+)
 from reviewlake.streaming.replay import replay
 from reviewlake.streaming.sentiment import IncidentTracker, LiveDailyMart
 from reviewlake.streaming.timeouts import TimeoutWatcher
@@ -40,7 +45,8 @@ def stream_dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, "staged_reviews")
     deduplicator = Deduplicator(spark, scratch_folder(spark, "deduplicator"), staged)
     _replay_raw(spark, data_dir, deduplicator.start)
-    return deduplicator.output.read().select("platform", *_REVIEW, "ingest_seq", "rating", "comment")
+    passed_on = deduplicator.output.read()
+    return passed_on.select("platform", *_REVIEW, "ingest_seq", "rating", "comment")
 
 
 def stream_arrival_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def replay(
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     concurrently(
         spark,
-        *[partial(_split, *table, instalments, f"{waiting}/{name}") for name, table in tables.items()],
+        *[partial(_split, *tables[name], instalments, f"{waiting}/{name}") for name in tables],
     )
     for number in range(instalments):
         for name in tables:

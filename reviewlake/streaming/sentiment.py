@@ -1,7 +1,7 @@
 """Streaming jobs over labelled reviews: the daily mart and counterfeit incidents.
 
 A review fetched today can be a year old, so these jobs have no watermark. Their totals live in
-lake tables, of which a batch rewrites only the partitions that it touches.
+lake tables rather than in streaming state, which could then never be evicted.
 """
 
 from datetime import timedelta
@@ -35,7 +35,7 @@ class LiveDailyMart:
 
     def start(self, staged: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume on a stream of staged reviews."""
-        return for_each_batch(staged, self.mart.add, self.progress, every)
+        return for_each_batch(staged, self.mart.append, self.progress, every)
 
 
 class IncidentTracker:
@@ -51,7 +51,7 @@ class IncidentTracker:
         return for_each_batch(staged, self._track, self.progress, every)
 
     def read(self, min_hits: int = 2) -> DataFrame:
-        """The incidents so far. Smaller ones are stored too, since a late hit can make them grow."""
+        """The incidents so far. Smaller ones are stored too, as a late hit can make them grow."""
         return self.table.read().where(F.col("hits") >= min_hits).drop("bucket")
 
     def _track(self, staged: DataFrame, batch: str) -> None:

@@ -156,7 +156,9 @@ def failing_rows(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _count_in_one_scan(table: DataFrame, checks: Mapping[int, NotNull | AcceptedValues]) -> DataFrame:
+def _count_in_one_scan(
+    table: DataFrame, checks: Mapping[int, NotNull | AcceptedValues]
+) -> DataFrame:
     """Violations by check and value: each null row counts, any other value counts once."""
     fails = {number: check.fails() for number, check in checks.items()}
     failures = [

@@ -15,7 +15,7 @@ from reviewlake.operators.merging import (
     product_bucket,
 )
 from reviewlake.schemas import PRODUCT_KEY, STAGED, TEXT, conform, declare, no_rows
-from reviewlake.sources.tables import LakeTable
+from reviewlake.sources.tables import APPEND, LakeTable
 from reviewlake.warehouse.figures import (
     PRODUCT_ATTRIBUTES,
     combine,
@@ -25,6 +25,8 @@ from reviewlake.warehouse.figures import (
 from reviewlake.warehouse.marts import daily_sentiment
 from reviewlake.warehouse.models import valid_reviews
 
+MAX_UNMERGED_LOADS = 50
+
 
 class DailyMart:
     """Figures per product and review date, by month. Old dates stay open for late reviews."""
@@ -39,7 +41,7 @@ class DailyMart:
         """Start over from ``staged`` rows."""
         self.table.replace(self._summarize(staged))
 
-    def add(self, staged: DataFrame, batch: str) -> None:
+    def upsert(self, staged: DataFrame, batch: str) -> None:
         """Count a batch of newly staged rows, once, rewriting only the months they belong to."""
         self.table.upsert(
             self._summarize(staged),
@@ -47,9 +49,23 @@ class DailyMart:
             batch,
         )
 
+    def append(self, staged: DataFrame, batch: str, max_loads: int = MAX_UNMERGED_LOADS) -> None:
+        """Count a batch, once, by storing its figures beside the others for readers to merge.
+
+        That costs only as much as the batch, which suits frequent small ones. Beyond
+        ``max_loads`` the stored figures are merged for good.
+        """
+        self.table.append(self._summarize(staged), batch)
+        if len(self.table.current()) > max_loads:
+            self.table.replace(combine(self.table.read(), self._GRAIN))
+
     def by_item(self) -> DataFrame:
         """The measures per date and product, with the arrival day that last changed them."""
-        return self.table.read().select(
+        loads = self.table.current()
+        days = self.table.read(loads)
+        if any(load.kind == APPEND for load in loads):
+            days = combine(days, self._GRAIN)
+        return days.select(
             F.col("review_date").alias("report_date"),
             "platform",
             "item_id",

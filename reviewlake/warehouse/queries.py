@@ -1,12 +1,12 @@
 """The warehouse models and their assertions over a dataset folder."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions.times import day_of
-from reviewlake.plans.lakehouse import scratch_lakehouse
+from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
+from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import STAGING
 from reviewlake.session import scratch_folder
 from reviewlake.sources.dataset import (
@@ -20,9 +20,6 @@ from reviewlake.sources.dataset import (
 from reviewlake.warehouse import assertions, marts, models
 from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, product_figures, review_figures
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension
-from reviewlake.warehouse.publishing import Warehouse
-
-log = logging.getLogger(__name__)
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +60,14 @@ def mart_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all six models, and count them through their published names."""
-    return _built_warehouse(spark, data_dir).counts()
+    return _with_models(spark, data_dir).warehouse.counts()
 
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models, run every assertion on them, and return the stored report."""
-    warehouse = _built_warehouse(spark, data_dir)
-    if not warehouse.check():
-        log.info("The run failed its assertions; see %s", warehouse.reports.location())
-    return warehouse.reports.read()
+    """Build the models, run every assertion, log if the run passed, and return the report."""
+    lake = _with_models(spark, data_dir)
+    Run(lake, FULL).test()
+    return lake.warehouse.reports.read()
 
 
 def assertion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +96,7 @@ def refresh_daily_mart(spark: SparkSession, data_dir: str, last_days: int = 3) -
     mart = DailyMart(spark, scratch_folder(spark, "daily_mart"))
     mart.rebuild(staged.where(day_of("ingest_ts") < days[0]))
     for day in days:
-        mart.add(staged.where(day_of("ingest_ts") == day), batch=str(day))
+        mart.upsert(staged.where(day_of("ingest_ts") == day), batch=str(day))
     return mart.by_item()
 
 
@@ -108,7 +104,7 @@ def _named_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_figures(read_valid_reviews(spark, data_dir), "product_name")
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = scratch_lakehouse(spark).warehouse
-    warehouse.rebuild({"reviews": table_path(data_dir, "staged_reviews")})
-    return warehouse
+def _with_models(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake = scratch_lakehouse(spark)
+    lake.warehouse.rebuild({"reviews": table_path(data_dir, "staged_reviews")})
+    return lake

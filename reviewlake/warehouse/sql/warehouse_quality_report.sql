@@ -17,13 +17,15 @@ FROM (VALUES
     ('dim_product', 'item_id', 'not_null', (SELECT count(*) - count(item_id) FROM dim_product)),
     ('dim_product', 'platform', 'not_null', (SELECT count(*) - count(platform) FROM dim_product)),
     ('dim_product', 'product_key', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM dim_product GROUP BY product_key HAVING count(*) > 1))),
+        (SELECT count(*)
+         FROM (SELECT product_key FROM dim_product GROUP BY ALL HAVING count(*) > 1))),
     ('fact_reviews', 'review_key', 'not_null',
         (SELECT count(*) - count(review_key) FROM fact_reviews)),
     ('fact_reviews', 'product_key', 'not_null',
         (SELECT count(*) - count(product_key) FROM fact_reviews)),
     ('fact_reviews', 'review_key', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM fact_reviews GROUP BY review_key HAVING count(*) > 1))),
+        (SELECT count(*)
+         FROM (SELECT review_key FROM fact_reviews GROUP BY ALL HAVING count(*) > 1))),
     ('fact_reviews', 'product_key', 'relationships',
         (SELECT count(product_key) FROM fact_reviews ANTI JOIN dim_product USING (product_key))),
     ('mart_daily_sentiment', 'report_date', 'not_null',

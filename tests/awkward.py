@@ -172,17 +172,19 @@ def _sparse(rng: random.Random, **fields) -> dict:
 
 def _review_body(rng: random.Random, platform: str) -> str:
     def element() -> dict | None:
-        text = rng.choice([_comment(rng)] * 4 + ["　 \n", " padded\x85"])
+        text = rng.choice([_comment(rng)] * 4 + ["\u3000 \n", "\u2003padded\x85"])
         name = rng.choice(NAMES)
         if platform == "shopee":
             stars, time = rng.choice(RATINGS), rng.choice([0, -1, 1_772_937_000])
             fields = {"comment": text, "author_username": name, "rating_star": stars, "ctime": time}
             return _sparse(rng, **fields, liked_count=2)
         stars = rng.choice([5, 1, "4", " +3 ", "-1", "4.7", 4.5, "n/a", "", True, 10**12])
-        return rng.choice([_sparse(rng, reviewContent=text, buyerName=name, rating=stars)] * 9 + [None])
+        fields = _sparse(rng, reviewContent=text, buyerName=name, rating=stars)
+        return rng.choice([fields] * 9 + [None])
 
     elements = [element() for _ in range(rng.choice([0, 1, 2, 3, 4, 52]))]
-    listed = {"data": {"ratings": elements}} if platform == "shopee" else {"model": {"items": elements}}
+    outer, inner = ("data", "ratings") if platform == "shopee" else ("model", "items")
+    listed = {outer: {inner: elements}}
     return json.dumps({"data": "unrelated"} | listed, ensure_ascii=rng.random() < 0.5)
 
 
@@ -192,7 +194,8 @@ def _search_body(rng: random.Random, platform: str) -> str:
         if platform == "lazada":
             return _sparse(rng, itemId=str(item), name=title)
         fields = _sparse(rng, itemid=item, shopid=9, name=title)
-        return rng.choice([fields, {"item_basic": None} | fields, {"itemid": 99, "item_basic": fields}])
+        nested = {"itemid": 99, "item_basic": fields}
+        return rng.choice([fields, {"item_basic": None} | fields, nested])
 
     results = [result() for _ in range(rng.choice([0, 2, 13]))]
     body = rng.choice([{"data": {"items": results}}, {"data": {"items": []}, "items": results}])
@@ -201,7 +204,8 @@ def _search_body(rng: random.Random, platform: str) -> str:
 
 def _checkpoint(rng: random.Random, payload: dict) -> dict:
     age = timedelta(hours=23, microseconds=rng.choice([-1, 0, 1]))
-    return payload | {"item_id": payload["item_id"] or "None", "fetched_at": payload["fetched_at"] - age}
+    item = payload["item_id"] or "None"
+    return payload | {"item_id": item, "fetched_at": payload["fetched_at"] - age}
 
 
 def _requests(rng: random.Random, size: int) -> list[dict]:
@@ -209,7 +213,8 @@ def _requests(rng: random.Random, size: int) -> list[dict]:
     for request in range(size // 10):
         sent += timedelta(seconds=rng.choice([0, 2, 4.099999, 4.1, 4.1, 9, 900 * (request > 12)]))
         for line in rng.choice([[1], [1, 2], [1, 2, 3], [-1, 0, 1], [2, 60]]):
-            member = {"platform": rng.choice(["shopee", "lazada"]), "ingest_seq": rng.randint(-9, 30)}
+            platform = rng.choice(["shopee", "lazada"])
+            member = {"platform": platform, "ingest_seq": rng.randint(-9, 30)}
             rows.append({"request_id": request, "line_no": line, "sent_at": sent, **member})
     return rows
 

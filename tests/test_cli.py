@@ -1,9 +1,9 @@
 import pytest
 
 from reviewlake import cli
-from reviewlake.schemas import COLLECTED, SENTIMENT_LEXICON
+from reviewlake.schemas import COLLECTED, RAW, SENTIMENT_LEXICON, STAGED
 from reviewlake.session import unique_name
-from tests.builders import review, rows_of, write_file
+from tests.builders import review, rows_of, table, values_of, write_file
 from tests.comparison import assert_matches, stated
 
 
@@ -36,6 +36,21 @@ def test_uploads_become_marts_step_by_step(spark, tmp_path, capsys):
     assert "archive" in shown and "checks_failed" in shown
 
 
+def test_adopted_reviews_are_caught_up_compacted_and_exported(spark, lake, tmp_path, capsys):
+    root = ["--root", lake.root]
+    write_file(tmp_path / "staged.parquet", STAGED, [review(1), review(2, platform="x" * 300)])
+    assert cli.main(["adopt", *root, str(tmp_path / "staged.parquet")]) == 0
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], [review(1), review(3)])})
+    assert cli.main(["catch-up", *root]) == 0
+    assert "2026-03-01" in capsys.readouterr().out
+    assert values_of(lake.staging.read(), "platform") == ["shopee", "shopee", "x" * 300]
+
+    assert cli.main(["compact", *root]) == 0
+    assert len(lake.processed.current()) == len(lake.staging.hot.current()) == 1
+    assert cli.main(["export", *root, str(tmp_path / "copy"), "--format", "orc"]) == 0
+    assert values_of(spark.read.orc(str(tmp_path / "copy")), "ingest_seq") == [1, 2, 3]
+
+
 def test_a_query_can_be_listed_and_written(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "data_health: " in capsys.readouterr().out

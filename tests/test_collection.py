@@ -20,7 +20,7 @@ def captured(spark):
         return {"data": {"ratings": [{"comment": text, "rating_star": 5} for text in comments]}}
 
     responses = [
-        ("shopee", "search_json", None, 0, {"items": [{"itemid": n, "name": "gel"} for n in (1, 2, 3)]}),
+        ("shopee", "search_json", None, 0, {"items": [{"itemid": n} for n in (1, 2, 3)]}),
         ("shopee", "reviews", "1", 0, shopee("")),
         ("shopee", "reviews", "1", 1, shopee("first", "", "second")),
         ("shopee", "reviews", "1", 24, shopee("a day later")),

@@ -5,11 +5,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reviewlake.plans.process import process_all, process_new
-from reviewlake.schemas import RAW_UNION, STAGED, STAGING
+from reviewlake.plans.process import process_all, process_day
+from reviewlake.schemas import RAW, RAW_UNION, STAGED, STAGING
 from reviewlake.session import unique_name
 from reviewlake.sources.database import StagingDatabase
-from tests.builders import WRITTEN, review, rows_of, table, values_of
+from tests.builders import ARRIVED, WRITTEN, review, rows_of, table, values_of
 
 
 @pytest.fixture
@@ -60,6 +60,7 @@ def test_rows_repeated_by_a_retried_task_never_reach_the_table(spark, database,
 def test_loads_stage_in_the_database_too(spark, lake, database):
     lake.database = database
     process_all(lake, table(spark, RAW_UNION, [review(1)]))
-    process_new(lake, table(spark, RAW_UNION, [review(1), review(2)]))
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], [review(1), review(2)])})
+    process_day(lake, ARRIVED.date())
     assert rows_of(database.read()) == rows_of(lake.staging.read(), *STAGING.names)
     assert database.read().count() == 2

@@ -1,4 +1,4 @@
-"""Sketch-based answers against exact ones, on given tables and on data too large to count exactly."""
+"""Sketch-based answers against exact ones, also on data that overflows the sketches."""
 
 from bisect import bisect_left, bisect_right
 

@@ -62,7 +62,7 @@ def test_sortable_ratios_tell_apart_what_doubles_cannot(evaluate):
 
 
 @few_examples
-@given(st.lists(st.text(" \t\n\x1c\x85\xa0 　​aĐỐố"), min_size=50))
+@given(st.lists(st.text(" \t\n\x1c\x85\xa0\u2003\u3000\u200baĐỐo\u0302\u0301"), min_size=50))
 def test_stripping_and_folding_agree_with_python(evaluate, texts):
     assert evaluate(text.strip_whitespace, texts) == [one.strip() for one in texts]
     assert evaluate(text.fold, texts) == [unicodedata.normalize("NFC", t.lower()) for t in texts]
@@ -82,8 +82,9 @@ def test_a_mention_is_literal_and_bounded_by_non_letters(evaluate):
 
 def test_only_one_complete_json_object_is_accepted(evaluate):
     # Bodies that are broken on purpose, made up for the test.
-    invalid = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]', '{"a":1,}', "{'a':1}", '{"a":NaN}']
-    invalid += ['[{"a":1}]', '{"a":1', '{"b":"\\x"}', '{"b":"\t"}', '{"b":01}', "null", "1", "", None]
+    invalid = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]', '[{"a":1}]', '{"a":1']
+    invalid += ['{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":"\\x"}', '{"b":"\t"}', '{"b":01}']
+    invalid += ["null", "1", "", None]
     valid = {' {"a": 1}\n': "1", "{}": None, '{"n": [], "a": "x"}': "x", '{"n": 3, "a": "y"}': "y"}
     assert all(isinstance(json.loads(body), dict) for body in valid)
 

@@ -38,7 +38,8 @@ def test_bad_answers_spoil_only_their_own_call_and_failures_are_retried(spark, t
             raise ConnectionError("no route")
         return {"short": [], "long": ["negative"] * 2, "": ["Positive "], "odd": ["?"]}[texts[0]]
 
-    rows, store = comments(spark, "fails", "short", "long", None, "odd"), label_store(spark, str(tmp_path))
+    rows = comments(spark, "fails", "short", "long", None, "odd")
+    store = label_store(spark, str(tmp_path))
     others = [
         (1, "neutral", "count_mismatch"),
         (2, "negative", "count_mismatch"),

@@ -97,7 +97,8 @@ def test_every_distinct_review_gets_one_split_and_one_prediction(spark, awkward_
     predictions = queries.learn_sentiment_classifier(spark, awkward_dir)
     expected = {(row["ingest_seq"], split(row), row["sentiment_label"]) for row in valid}
     assert rows_of(predictions, "ingest_seq", "split", "sentiment_label") == sorted(expected)
-    assert all(r.predicted_label in LABELS and 0 <= r.confidence <= 1 for r in predictions.collect())
+    assert set(values_of(predictions, "predicted_label")) <= set(LABELS)
+    assert all(0 <= confidence <= 1 for confidence in values_of(predictions, "confidence"))
 
 
 def test_a_saved_classifier_ignores_case_and_form_and_needs_not_every_label(spark, tmp_path):

@@ -70,7 +70,8 @@ def test_values_are_carried_across_empty_slices(spark):
 
 def test_runs_continue_across_slices(spark):
     rng = random.Random(1)
-    values = [v for _ in range(30) for v in [rng.choice(["a", "b", None])] * rng.choice([1, 2, 150])]
+    stretches = [[rng.choice(["a", "b", None])] * rng.choice([1, 2, 150]) for _ in range(30)]
+    values = [value for stretch in stretches for value in stretch]
     rows = [(None if i < 40 else i // 900, i, value, 2) for i, value in enumerate(values)]
     expected = [
         (key, number, value, run[0][1], 2 * len(run))
@@ -78,7 +79,8 @@ def test_runs_continue_across_slices(spark):
         for number, (value, members) in enumerate(groupby(group, lambda row: row[2]), start=1)
         for run in [list(members)]
     ]
-    found = ordering.runs_of_equal(frame(spark, "key i value w", rows), ["key"], ["i"], "value", "w")
+    weighted = frame(spark, "key i value weight", rows)
+    found = ordering.runs_of_equal(weighted, ["key"], ["i"], "value", "weight")
     assert rows_of(found, "key", "run_no", "value", "run_start.i", "run_weight") == expected
 
 

@@ -36,7 +36,8 @@ def landed(spark, lake):
 
 def loaded(lake) -> list[int]:
     """The rows in the lake, which must be those in staging."""
-    assert rows_of(lake.staging.read(), *STAGED.names) == rows_of(lake.processed.read(), *STAGED.names)
+    staged = rows_of(lake.staging.read(), *STAGED.names)
+    assert staged == rows_of(lake.processed.read(), *STAGED.names)
     return values_of(lake.processed.read(), "ingest_seq")
 
 

@@ -10,7 +10,16 @@ from reviewlake.sources import inventory
 from reviewlake.sources.dataset import read_raw
 from reviewlake.sources.run_folders import import_run_folders, read_run_folders, summarize_runs
 from reviewlake.sources.tables import LakeTable
-from tests.builders import ARRIVED, WRITTEN, files_under, review, rows_of, table, values_of, write_file
+from tests.builders import (
+    ARRIVED,
+    WRITTEN,
+    files_under,
+    review,
+    rows_of,
+    table,
+    values_of,
+    write_file,
+)
 
 DAY = timedelta(days=1)
 NUMBERS = declare(n=BIGINT, part=TEXT)
@@ -66,6 +75,11 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(stored, numbers):
     assert rows_of(stored.read()) == [(1, "a"), (16, "b/*"), (23, None), (30, "c")]
     assert values_of(stored.read(stored.current()[-1:]), "part") == [None, "b/*", "c"]
 
+    before = rows_of(stored.read())
+    stored.compact()
+    assert rows_of(stored.read()) == before
+    assert len(stored.current()) == 1 and stored.has("more")
+
 
 def test_landing_a_day_again_adds_only_what_is_missing(spark, lake):
     rows = [review(1), review(2), review(3, ingest_ts=ARRIVED + DAY)]

@@ -11,7 +11,16 @@ from reviewlake.streaming import intake
 from reviewlake.streaming.core import for_each_batch, watch, watch_raw
 from reviewlake.streaming.sentiment import IncidentTracker, LiveDailyMart
 from reviewlake.streaming.timeouts import TimeoutWatcher
-from tests.builders import ARRIVED, WRITTEN, files_under, review, rows_of, table, values_of, write_file
+from tests.builders import (
+    ARRIVED,
+    WRITTEN,
+    files_under,
+    review,
+    rows_of,
+    table,
+    values_of,
+    write_file,
+)
 
 MINUTE, HOUR, YEAR = timedelta(minutes=1), timedelta(hours=1), timedelta(days=365)
 SCHEMAS = {**RAW, "staged": STAGED, "requests": LABEL_REQUESTS, "responses": LABEL_RESPONSES}
@@ -75,7 +84,7 @@ def test_a_replayed_batch_is_routed_once(spark, inbox, root, run_twice):
     ]
 
 
-def test_copies_are_dropped_however_far_apart_and_old_reviews_are_kept(spark, inbox, root, run_twice):
+def test_distant_copies_are_dropped_and_old_reviews_are_kept(spark, inbox, root, run_twice):
     job = intake.Deduplicator(spark, root, table(spark, STAGED, [review(1)]))
     inbox.drop("shopee", review(1), review(2, review_time=None, ingest_ts=ARRIVED + YEAR))
     run_twice(lambda: job.start(inbox.raw()), job.output, "append")
@@ -111,7 +120,7 @@ def test_the_live_mart_takes_late_reviews_and_renames(spark, inbox, root, run_tw
     live = LiveDailyMart(spark, root)
     columns = ["report_date", "product_name", "total_reviews"]
     inbox.drop("staged", review(1))
-    run_twice(lambda: live.start(inbox.stream("staged")), live.mart.table, "upsert")
+    run_twice(lambda: live.start(inbox.stream("staged")), live.mart.table, "append")
     assert rows_of(live.mart.by_name(), *columns) == [(WRITTEN.date(), "gel", 1)]
 
     inbox.drop("staged", review(2, product_name="new"), review(3, review_time=WRITTEN - YEAR))

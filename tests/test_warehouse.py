@@ -1,7 +1,5 @@
 from datetime import timedelta
 
-import pytest
-
 from reviewlake.cleaning.updates import CurrentReviews
 from reviewlake.schemas import STAGED
 from reviewlake.sources.dataset import latest_arrival_day, read_table
@@ -92,7 +90,7 @@ def test_a_late_review_is_counted_once_and_rewrites_only_its_month(spark, tmp_pa
     mart.rebuild(table(spark, STAGED, [review(1), review(2, review_time=a_year_ago)]))
     late = review(3, review_time=a_year_ago, rating=2, ingest_ts=ARRIVED + DAY)
     for _ in range(2):
-        mart.add(table(spark, STAGED, [late]), "next-day")
+        mart.upsert(table(spark, STAGED, [late]), "next-day")
     assert rows_of(mart.by_item(), "report_date", "avg_rating", "last_changed_on") == [
         (a_year_ago.date(), 3.5, (ARRIVED + DAY).date()),
         (WRITTEN.date(), 5, ARRIVED.date()),
@@ -100,6 +98,14 @@ def test_a_late_review_is_counted_once_and_rewrites_only_its_month(spark, tmp_pa
     assert values_of(mart.table.read(mart.table.current()[1:]), "review_month") == ["2025-02"]
 
 
+def test_appended_figures_read_the_same_before_and_after_they_are_merged(spark, tmp_path):
+    mart = DailyMart(spark, str(tmp_path))
+    for number, loads in [(1, 1), (2, 2), (3, 1), (3, 1)]:
+        mart.append(table(spark, STAGED, [review(number)]), f"batch-{number}", max_loads=2)
+        assert values_of(mart.by_item(), "total_reviews") == [number]
+        assert len(mart.table.current()) == loads
+
+
 def test_a_late_review_does_not_undo_newer_product_attributes(spark, tmp_path):
     dimension = ProductDimension(spark, str(tmp_path))
     dimension.rebuild(table(spark, STAGED, [review(n, item_id=n) for n in (1, 2, 3)]))
