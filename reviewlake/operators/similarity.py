@@ -16,6 +16,9 @@ from reviewlake.session import checkpoint
 # Targets that share a token are split into this many blocks, which different tasks compare.
 BLOCKS = 32
 
+_SHAPE = ["tokens", "size"]
+_BLOCK = ["token", "target_size", "target_rest", "block"]
+
 
 def best_matches(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """Per probe ``id``, the ``match_id`` and ``similarity`` of its best target at the threshold.
@@ -32,13 +35,12 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: Fraction) ->
     unmatched = probes.where(F.isnull("match_id")).selectExpr("id", "tokens", "true AS is_probe")
     sets = _shareable(unmatched.unionByName(targets.withColumn("is_probe", F.lit(False))))
     # Sets that differ only in tokens the other side lacks are interchangeable: compare just one.
-    shape = ["tokens", "size"]
     nearest = _nearest(
-        sets.where("is_probe").select(shape).distinct(),
-        sets.where("NOT is_probe").groupBy(shape).agg(F.min("id").alias("match_id")),
+        sets.where("is_probe").select(_SHAPE).distinct(),
+        sets.where("NOT is_probe").groupBy(_SHAPE).agg(F.min("id").alias("match_id")),
         threshold,
     )
-    similar = salted_join(sets.where("is_probe"), nearest, shape, spread_by=["id"])
+    similar = salted_join(sets.where("is_probe"), nearest, _SHAPE, spread_by=["id"])
     result = ["id", "match_id", "similarity"]
     return identical.select(result).unionByName(similar.select(result))
 
@@ -59,38 +61,62 @@ def _shareable(sets: DataFrame) -> DataFrame:
 
 
 def _nearest(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
-    def enough(shared: Column, either: Column) -> Column:
-        return shared * threshold.denominator >= either * threshold.numerator
-
-    def prefixes(sets: DataFrame) -> DataFrame:
-        """Tokens that can be the first shared one; ``rest`` is then the most that can be shared."""
-        return (
-            sets.select("*", F.posexplode("tokens").alias("pos", "token"))
-            .withColumn("rest", F.size("tokens") - F.col("pos"))
-            .where(enough(F.col("rest"), F.col("size")))
-            .drop("pos")
-        )
-
-    index = (
-        prefixes(targets)
+    """Try each probe's rarest token first; its other tokens must then promise as good a match."""
+    index = checkpoint(
+        _prefixes(targets, threshold)
         .withColumnsRenamed({name: f"target_{name}" for name in ("tokens", "size", "rest")})
         .withColumn("block", F.pmod(F.xxhash64("match_id"), F.lit(BLOCKS)))
     )
-    block = ["token", "target_size", "target_rest", "block"]
-    both = F.col("size") + F.col("target_size")
+    blocks = index.groupBy(_BLOCK).agg(F.min("match_id").alias("lowest_id"))
     at_most = F.least("rest", "target_rest")
     visits = checkpoint(
-        salted_join(
-            prefixes(probes), index.select(block).distinct(), ["token"], spread_by=["tokens"]
-        ).where(enough(at_most, both - at_most))
+        salted_join(_prefixes(probes, threshold), blocks, ["token"], spread_by=["tokens"])
+        .where(_reaches(threshold, at_most, _in_either(at_most)))
+        .withColumn("promise", _standing(at_most, F.col("lowest_id")))
     )
 
-    shared = F.col("shared")
+    def compare(chosen: DataFrame) -> DataFrame:
+        shared = F.col("shared")
+        return (
+            salted_join(chosen, index, _BLOCK, spread_by=["tokens"])
+            .withColumn("shared", F.size(F.array_intersect("tokens", "target_tokens")))
+            .where(_reaches(threshold, shared, _in_either(shared)))
+            .select(*_SHAPE, _standing(shared, F.col("match_id")).alias("best"))
+        )
+
+    def best(standings: DataFrame) -> DataFrame:
+        return standings.groupBy(_SHAPE).agg(F.min("best").alias("best"))
+
+    rarest = F.col("rest") == F.size("tokens")
+    so_far = checkpoint(best(compare(visits.where(rarest))))
+    promising = (
+        visits.where(~rarest)
+        .join(so_far, _SHAPE, "left")
+        .where(F.isnull("best") | (F.col("promise") < F.col("best")))
+    )
+    return best(so_far.unionByName(compare(promising))).select(
+        *_SHAPE, "best.match_id", (-F.col("best.rank")).alias("similarity")
+    )
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each token that can be the first shared one; ``rest`` is then the most that can be shared."""
     return (
-        salted_join(visits, index, block, spread_by=["tokens"])
-        .withColumn("shared", F.size(F.array_intersect("tokens", "target_tokens")))
-        .where(enough(shared, both - shared))
-        .groupBy("tokens", "size")
-        .agg(F.min(F.struct((-shared / (both - shared)).alias("rank"), "match_id")).alias("best"))
-        .select("tokens", "size", "best.match_id", (-F.col("best.rank")).alias("similarity"))
+        sets.select("*", F.posexplode("tokens").alias("pos", "token"))
+        .withColumn("rest", F.size("tokens") - F.col("pos"))
+        .where(_reaches(threshold, F.col("rest"), F.col("size")))
+        .drop("pos")
     )
+
+
+def _in_either(shared: Column) -> Column:
+    return F.col("size") + F.col("target_size") - shared
+
+
+def _reaches(threshold: Fraction, part: Column, whole: Column) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
+def _standing(shared: Column, match_id: Column) -> Column:
+    """A struct that is least for the most similar target, and among those for the lowest id."""
+    return F.struct((-shared / _in_either(shared)).alias("rank"), match_id.alias("match_id"))

@@ -65,16 +65,17 @@ def _mark_inline(rows: DataFrame, terms: list) -> DataFrame:
 
 
 def _mark_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    tokens = rows.select(*ROW_KEY, F.posexplode_outer(_comment_words()).alias("pos", "term"))
+    keyed = rows.withColumn("_row", F.struct(*ROW_KEY))
+    tokens = keyed.select("_row", F.posexplode_outer(_comment_words()).alias("pos", "term"))
     cases = [F.when(F.col("kind") == kind, symbol) for kind, symbol in _MARKS.items()]
     mark = F.coalesce(*cases, F.lit(_OTHER_WORD)).alias("mark")
     in_order = F.sort_array(F.collect_set(F.struct("pos", mark)))
     marks = (
-        salted_join(tokens, lexicon, ["term"], "left", spread_by=ROW_KEY)
-        .groupBy(*ROW_KEY)
+        salted_join(tokens, lexicon, ["term"], "left", spread_by=["_row"])
+        .groupBy("_row")
         .agg(F.array_join(in_order["mark"], "").alias("_marks"))
     )
-    return rows.join(marks, list(ROW_KEY)).select(*rows.columns, "_marks")
+    return keyed.join(marks, "_row").select(*rows.columns, "_marks")
 
 
 def _comment_words() -> Column:

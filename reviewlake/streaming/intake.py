@@ -23,12 +23,13 @@ from reviewlake.schemas import (
     declare,
 )
 from reviewlake.sentiment.labellers import Labeller, all_neutral
-from reviewlake.session import checkpoint, concurrently
+from reviewlake.session import checkpoint, concurrently, overriding
 from reviewlake.sources.arrivals import ArrivalFolder
 from reviewlake.sources.tables import LakeTable
 from reviewlake.streaming.core import for_each_batch
 
 LATE_AFTER = timedelta(hours=24)
+STATE_PARTITIONS = 8
 
 ARRIVAL_COUNTS = declare(
     platform=TEXT,
@@ -128,7 +129,9 @@ class ArrivalMonitor:
                 F.max("ingest_ts").alias("last_ingest"),
             )
         )
-        return for_each_batch(hours, self._publish, self.progress, every, "complete")
+        # A stream keeps the settings it starts with, and writes files for every state partition.
+        with overriding(raw.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return for_each_batch(hours, self._publish, self.progress, every, "complete")
 
     def _publish(self, hours: DataFrame, batch: str) -> None:
         # Written even if the batch is a replay: state is only saved for a batch that is consumed.

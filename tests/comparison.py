@@ -24,8 +24,12 @@ def stated(data_dir: str, name: str) -> pa.Table:
 
 
 def assert_matches(actual: DataFrame, expected: pa.Table) -> None:
+    """Compute ``actual`` and require it to equal ``expected``."""
+    assert_same_table(actual.toArrow(), expected)
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any order; doubles may differ by rounding."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for row, wanted in zip(found_rows, expected_rows):

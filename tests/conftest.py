@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.session import session_builder, unique_name
+from reviewlake.session import overriding, session_builder, unique_name
 from tests.awkward import write_dataset
 
 
@@ -43,12 +43,8 @@ def like_a_cluster(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with overriding(spark, settings):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

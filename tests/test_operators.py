@@ -115,6 +115,17 @@ def test_best_matches_equal_those_of_comparing_all_pairs(spark, threshold):
     assert rows_of(best_matches(*sides, threshold)) == expected
 
 
+def test_a_crowd_of_near_duplicates_is_matched_without_forming_its_pairs(spark):
+    """All 900 million pairs reach the threshold, so comparing them would not finish."""
+
+    def crowd(*extra: str):
+        tokens = F.concat(F.lit([*"abcdefghijklmnop", *extra]), F.array(F.col("id").cast("string")))
+        return spark.range(30_000).withColumn("tokens", F.sort_array(tokens))
+
+    matches = best_matches(crowd("z"), crowd(), Fraction(3, 4))
+    assert matches.where(F.col("id") == F.col("match_id")).count() == 30_000
+
+
 @pytest.mark.parametrize("whole_words", [True, False])
 def test_a_joined_phrase_list_finds_what_an_inlined_one_does(spark, awkward_dir, whole_words):
     rows = read_table(spark, awkward_dir, "staged_reviews")

@@ -1,9 +1,12 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from reviewlake import queries, statements
-from tests.comparison import assert_matches, stated
+from tests.comparison import assert_matches, assert_same_table, stated
 
 QUERIES = queries.by_name()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -15,10 +18,28 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Per dataset, the futures of all selected queries; they mostly wait, so they run together."""
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    @cache
+    def run_all(data_dir: str):
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in reversed(selected)}
+
+    return run_all
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statements.names()])
-def test_query_matches_its_statement(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches(result, stated(data_dir, name))
+def test_query_matches_its_statement(outcomes, data_dir, name, capsys):
+    result, rows = outcomes(data_dir)[name].result()
+    assert_same_table(rows, stated(data_dir, name))
     plan = plan_of(result, capsys)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
