@@ -11,11 +11,11 @@ from reviewlake.collection.fetches import ANONYMOUS
 from reviewlake.operators.grouping import sums
 from reviewlake.operators.joins import Salting
 from reviewlake.schemas import PRODUCT_KEY
-from reviewlake.session import materialize, shuffle_partitions
+from reviewlake.session import materialize, task_count
 from reviewlake.warehouse.figures import mean_rating, of_products
 
 _REVIEWER_KEY = ("reviewer_name", "platform")
-_TOTALS = ("total_reviews", "rating_sum")
+_PAIRS_PER_TASK = 1_000_000
 _PASSES_PER_LINEAGE_CUT = 3
 
 
@@ -28,17 +28,20 @@ def adjusted_ratings(reviews: DataFrame, passes: int = 10, shrinkage: float = 5)
         .groupBy(*PRODUCT_KEY, identified.alias("reviewer_name"))
         .agg(F.count("*").alias("total_reviews"), F.sum("rating").alias("rating_sum"))
     )
-    overall = pairs.agg(*sums(*_TOTALS)).select(mean_rating()).first()[0] or 0.0
+    totals = sums("total_reviews", "rating_sum")
+    everything = pairs.agg(F.count("*").alias("size"), *totals)
+    size, overall = everything.select("size", F.zeroifnull(mean_rating())).first()
+    tasks = task_count(pairs.sparkSession, size, _PAIRS_PER_TASK)
 
     def offset_given(other_side: Column) -> Column:
         residual = F.col("rating_sum") - F.col("total_reviews") * (overall + other_side)
         return (F.sum(residual) / (F.sum("total_reviews") + shrinkage)).alias("offset")
 
-    offset, totals = offset_given(F.zeroifnull("offset")), sums(*_TOTALS)
+    offset = offset_given(F.zeroifnull("offset"))
     effects = pairs.groupBy(*PRODUCT_KEY).agg(offset_given(F.lit(0)), *totals)
     with (
-        _Arranged(pairs, PRODUCT_KEY) as by_product,
-        _Arranged(pairs, _REVIEWER_KEY) as by_reviewer,
+        _Arranged(pairs, PRODUCT_KEY, tasks) as by_product,
+        _Arranged(pairs, _REVIEWER_KEY, tasks) as by_reviewer,
     ):
         for remaining in reversed(range(passes - 1)):
             biases = by_product.with_offsets(effects).groupBy(*_REVIEWER_KEY).agg(offset)
@@ -57,12 +60,12 @@ def adjusted_ratings(reviews: DataFrame, passes: int = 10, shrinkage: float = 5)
 class _Arranged:
     """The pairs salted, partitioned and sorted for one side, so that a pass moves only offsets."""
 
-    def __init__(self, pairs: DataFrame, key: tuple[str, ...]):
+    def __init__(self, pairs: DataFrame, key: tuple[str, ...], tasks: int):
         self.key = key
         self.salting = Salting.measure(pairs, key)
         self.pairs = (
             self.salting.salt(pairs, spread_by=["item_id", "reviewer_name"])
-            .repartition(shuffle_partitions(pairs.sparkSession), *self.salting.columns)
+            .repartition(tasks, *self.salting.columns)
             .sortWithinPartitions(self.salting.columns)
         )
 

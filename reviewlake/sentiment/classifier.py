@@ -1,5 +1,6 @@
 """Labelling through a user-supplied batch classifier, spread over the cluster."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def label_store(spark: SparkSession, path: str) -> LakeTable:
 
 def classify(rows: DataFrame, classifier: Classifier, limits: CallLimits = HOSTED) -> DataFrame:
     """One label per row. Every action on the result calls the classifier again."""
-    workers = limits.workers(rows.sparkSession)
+    workers = limits.workers(rows.sparkSession, math.ceil(rows.count() / limits.batch_size))
     call = partial(
         classify_batches,
         classifier=classifier,

@@ -69,9 +69,11 @@ class HostedLabeller:
         lines = schedule_calls(backlog, self.limits).where(F.col("call_no") <= allowed)
         prompts = checkpoint(pack_prompts(lines, ["call_no"], self.instruction))
         request_id = (F.col("call_no") + last_id).alias("request_id")
-        for done in range(0, prompts.count(), CALLS_PER_SAVE):
+        calls = prompts.count()
+        workers = self.limits.workers(prompts.sparkSession, min(calls, CALLS_PER_SAVE))
+        for done in range(0, calls, CALLS_PER_SAVE):
             next_up = prompts.where(F.col("call_no").between(done + 1, done + CALLS_PER_SAVE))
-            self.calls.append(self._call(next_up.select(request_id, "members", "prompt")))
+            self.calls.append(self._call(next_up.select(request_id, "members", "prompt"), workers))
 
     def requests(self) -> DataFrame:
         """One row per comment sent."""
@@ -84,8 +86,9 @@ class HostedLabeller:
             "request_id AS response_id", "request_id", "received_at", "response"
         )
 
-    def _call(self, prompts: DataFrame) -> DataFrame:
-        workers = self.limits.workers(prompts.sparkSession)
+    def _call(self, prompts: DataFrame, workers: int) -> DataFrame:
         pause = self.limits.pause.total_seconds()
         send = partial(send_prompts, model=self.model, workers=workers, pause=pause)
-        return prompts.repartition(workers, "request_id").mapInArrow(send, CALLS)
+        # Dealt out in turn, so that no worker's time slots go unused while another has calls left.
+        in_turn = (F.col("request_id") % workers).cast("int")
+        return prompts.repartitionById(workers, in_turn).mapInArrow(send, CALLS)

@@ -5,7 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
-from reviewlake.session import shuffle_partitions
+from reviewlake.session import task_count
+
+_CALLS_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -20,9 +22,10 @@ class CallLimits:
     calls_per_day: int = 1500
     paced_workers: int = 4
 
-    def workers(self, spark: SparkSession) -> int:
+    def workers(self, spark: SparkSession, calls: int) -> int:
         """The number of calling tasks; without a pause the whole cluster calls at once."""
-        return self.paced_workers if self.pause else shuffle_partitions(spark)
+        unpaced = task_count(spark, calls, _CALLS_PER_TASK)
+        return min(unpaced, self.paced_workers) if self.pause else unpaced
 
 
 HOSTED = CallLimits()

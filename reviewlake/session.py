@@ -1,5 +1,6 @@
 """The Spark session, shared scratch space and lineage cuts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -36,6 +37,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, items: int, per_task: int) -> int:
+    """A partition count for steps that Spark cannot size by itself.
+
+    It keeps all cores busy, and grows with ``items`` up to the session's shuffle partitions.
+    """
+    by_size = min(math.ceil(items / per_task), shuffle_partitions(spark))
+    return max(1, min(items, max(by_size, spark.sparkContext.defaultParallelism)))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's SQL settings for the length of a block."""

@@ -71,6 +71,18 @@ class StagingDatabase:
         new = new_reviews(reviews, self.read())
         self._load(new.withColumn("reviewer_name", F.col("stored_name")), replace=False)
 
+    def summary(self) -> DataFrame:
+        """Rows, stars and the newest review per platform and month, to reconcile with the lake."""
+        return (
+            self.read()
+            .groupBy("platform", "year_month")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum("rating").alias("rating_sum"),
+                F.max("review_time").alias("last_review_time"),
+            )
+        )
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database evaluates."""
         return self._reader().format("jdbc").options(url=self.url, query=sql).load()

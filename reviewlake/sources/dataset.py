@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ TABLES = {
     "topic_keywords": schemas.TOPIC_KEYWORDS,
 }
 
+# A smaller Parquet file is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 64 * 2**20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a dataset keeps ``table``."""
@@ -38,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], declared: Mapping[str, StructType]
+    spark: SparkSession, paths: Mapping[str, str], declared: Mapping[str, StructType], **options
 ) -> dict[str, DataFrame]:
     """Each source whose path or glob exists, with its declared schema.
 
@@ -46,9 +50,9 @@ def read_sources(
     the job that scans it, and it is an error if no source exists at all.
     """
     found = {
-        source: spark.read.schema(declared[source]).parquet(path)
+        source: spark.read.schema(declared[source]).options(**options).parquet(*matches)
         for source, path in paths.items()
-        if files.matching(spark, path)
+        if (matches := files.matching(spark, path))
     }
     if not found:
         raise FileNotFoundError(f"No raw reviews at any of {sorted(paths.values())}")
@@ -78,8 +82,11 @@ def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to keep all cores busy, ahead of costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    spark, inputs = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if len(inputs) < cores and all(files.size(spark, path) < _ROW_GROUP_BYTES for path in inputs):
+        return scan.repartition(cores)
+    return scan
 
 
 def latest_arrival_day(rows: DataFrame) -> date | None:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The length of a file in bytes."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).getLen()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which means the same to a catalog as it does here."""
     system, path = _resolve(spark, location)

@@ -31,7 +31,8 @@ def archive_old_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.hot.replace(staged)
     if as_of := latest_arrival_day(staged):
         staging.archive_old(as_of)
-    return staging.read().groupBy("tier", "platform", "year_month").agg(
+    stored = staging.read()
+    return stored.groupBy("tier", "platform", "year_month").agg(
         F.count("*").alias("row_count"),
         F.min("ingest_ts").alias("first_ingest"),
         F.max("ingest_ts").alias("last_ingest"),
@@ -55,11 +56,7 @@ def load_staging_database(spark: SparkSession, data_dir: str, url: str | None =
     of_last_day = day_of("ingest_ts") == F.lit(latest_arrival_day(staged))
     database.overwrite(staged.where(~of_last_day))
     database.append_new(staged.where(of_last_day))
-    return database.read().groupBy("platform", "year_month").agg(
-        F.count("*").alias("row_count"),
-        F.sum("rating").alias("rating_sum"),
-        F.max("review_time").alias("last_review_time"),
-    )
+    return database.summary()
 
 
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

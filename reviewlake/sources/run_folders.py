@@ -26,7 +26,7 @@ def read_run_folders(
     """
     runs = f"{day:%Y%m%d}*" if day else "[0-9]" * 8 + "*"
     paths = {source: f"{root}/{source}/{runs}" for source in declared}
-    sources = read_sources(spark, paths, declared)
+    sources = read_sources(spark, paths, declared, pathGlobFilter="*.parquet")
     return {source: _with_lineage(rows) for source, rows in sources.items()}
 
 

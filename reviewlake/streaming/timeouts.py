@@ -49,8 +49,8 @@ class TimeoutWatcher:
 
     def close(self) -> None:
         """Declare both streams ended, and give the calls that are still open their verdict."""
-        for load in self.waiting.current():
-            events, batch = self.waiting.read(), f"closing_{load.number}"
+        if loads := self.waiting.current():
+            events, batch = self.waiting.read(loads), f"closing_{loads[-1].number}"
             self.outcomes.append(self._verdicts(events), batch)
             self.waiting.replace(events.limit(0), batch)
 

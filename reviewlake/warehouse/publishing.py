@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake import schemas
 from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
 from reviewlake.session import concurrently
-from reviewlake.sources import catalog
+from reviewlake.sources import catalog, files
 from reviewlake.sources.staging import Staging
 from reviewlake.sources.tables import LakeTable, up_to
 from reviewlake.warehouse import assertions, marts, models
@@ -87,6 +87,8 @@ class Warehouse:
 
     def publish(self, locations: Mapping[str, str]) -> None:
         """Name the built tables in this session's catalog, and the view over ``locations``."""
+        if not (locations and all(table.current() for table in self.tables.values())):
+            raise FileNotFoundError(f"No models have been built under {self.root} yet")
         for layer in {layer for layer, _ in MODELS.values()}:
             catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}.db")
         sources = {f"{self.prefix}staging.{name}": path for name, path in locations.items()}
@@ -118,9 +120,10 @@ class Warehouse:
         version: int,
         added_since: Callable[[int], DataFrame | None],
     ) -> None:
-        if not locations:
+        paths = [path for glob in locations.values() for path in files.matching(self.spark, glob)]
+        if not paths:
             raise FileNotFoundError("Nothing is staged yet; process some reviews first")
-        staged = self.spark.read.schema(STAGED).parquet(*locations.values())
+        staged = self.spark.read.schema(STAGED).parquet(*paths)
 
         def take_in(table: LakeTable, derive: Derivation) -> None:
             seen = table.source_version()

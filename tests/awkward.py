@@ -21,6 +21,8 @@ def decomposed(text: str) -> str:
 # In New York the clocks skip this hour, so code that consults a time zone will move it.
 SKIPPED_HOUR = datetime(2026, 3, 8, 2, 30)
 
+BEFORE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+ODD_TIMES = [None, SKIPPED_HOUR, BEFORE_EPOCH] * 5 + [datetime.min, datetime.max]
 ITEMS = [7, 7, 7, 7, 1, 12, 0, -5, 2**63 - 1, None, *range(20, 24)]
 TEXT_ITEMS = ["7", "7", "007", "1", "12", "20", "31", "x", "12.0", "12\n", "", "9" * 19, "٣", None]
 NAMES = ["an", "an ", " an", "An", "anon", "k***a", "23x", "3x", "", "n" * 201, "👍" * 200, None]
@@ -114,7 +116,6 @@ def _comment(rng: random.Random) -> str | None:
 
 
 def _raw_row(rng: random.Random, number: int, platform: str | None, items: list) -> dict:
-    special_times = [None, SKIPPED_HOUR, datetime(1969, 12, 31, 23, 59, 59, 500_000)]
     ordinary_time = datetime(2026, 1, 31, 23, 59, 59) + timedelta(hours=12 * rng.randint(-40, 40))
     return {
         "ingest_seq": number - 5,
@@ -132,7 +133,7 @@ def _raw_row(rng: random.Random, number: int, platform: str | None, items: list)
         "rating": rng.choice(RATINGS),
         "comment": _comment(rng),
         "reviewer_name": rng.choice(NAMES),
-        "review_time": rng.choice(special_times) if rng.random() < 0.4 else ordinary_time,
+        "review_time": rng.choice(ODD_TIMES) if rng.random() < 0.4 else ordinary_time,
     }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas, session
 from reviewlake.schemas import BIGINT, COLLECTED, RAW, STAGED, TEXT, declare
 from reviewlake.sources import inventory
-from reviewlake.sources.dataset import read_raw
+from reviewlake.sources.dataset import read_raw, spread
 from reviewlake.sources.run_folders import import_run_folders, read_run_folders, summarize_runs
 from reviewlake.sources.tables import LakeTable
 from tests.builders import (
@@ -117,9 +117,18 @@ def test_a_missing_source_is_skipped_but_not_all_of_them(spark, tmp_path):
     assert rows_of(raw, "item_id", "brand") == [(12, None)]
 
 
+def test_only_a_scan_of_few_small_files_is_dealt_out(spark, tmp_path):
+    folder, cores = tmp_path / "some files", spark.sparkContext.defaultParallelism
+    for number in range(cores):
+        write_file(folder / f"{number}.parquet", NUMBERS, [{"n": number}])
+        scan = spark.read.schema(NUMBERS).parquet(str(folder))
+        assert (spread(scan) is scan) == (number + 1 == cores)
+
+
 def test_run_folders_give_rows_their_arrival_time(spark, tmp_path):
     for run, rows in {"20260301_101500": [review(1), review(2)], "20260302": [review(3)]}.items():
         write_file(tmp_path / f"shopee/{run}/item.parquet", COLLECTED["shopee"], rows)
+    (tmp_path / "shopee/20260302/unfinished.parquet.tmp").write_text("half an upload")
     assert rows_of(summarize_runs(read_run_folders(spark, str(tmp_path)))) == [
         ("shopee", datetime(2026, 3, 1, 10, 15), 2, 1, WRITTEN),
         ("shopee", datetime(2026, 3, 2), 1, 1, WRITTEN),

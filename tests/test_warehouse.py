@@ -1,5 +1,7 @@
 from datetime import timedelta
 
+import pytest
+
 from reviewlake.cleaning.updates import CurrentReviews
 from reviewlake.schemas import STAGED
 from reviewlake.sources.dataset import latest_arrival_day, read_table
@@ -53,6 +55,13 @@ def test_a_failed_model_stops_the_build_and_a_retry_counts_nothing_twice(spark,
     assert values_of(warehouse.counts(), "review_total") == [None, 2, 2, 2, 2, 2]
 
 
+def test_an_empty_lakehouse_can_be_neither_modelled_nor_published(lake):
+    with pytest.raises(FileNotFoundError, match="Nothing is staged"):
+        lake.warehouse.refresh(lake.staging)
+    with pytest.raises(FileNotFoundError, match="No models"):
+        lake.warehouse.publish(lake.staging.locations())
+
+
 def test_namesakes_merge_and_a_rename_moves_all_history(spark):
     rows = [
         review(1, item_id=1, product_name="old"),
