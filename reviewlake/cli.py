@@ -15,6 +15,7 @@ from reviewlake.learning.local_classifier import saved_model_labeller
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.process import adopt_staged, sync_staging
+from reviewlake.plans.relabel import relabel
 from reviewlake.plans.run import ALL, INCREMENTAL, MODES, STEPS, Run
 from reviewlake.sentiment import labellers
 from reviewlake.sentiment.classifier import label_store
@@ -63,6 +64,12 @@ def _watch(args: Namespace) -> None:
     refresh_as_files_arrive(lake, raw, _labeller(lake, args), args.every).awaitTermination()
 
 
+def _relabel(args: Namespace) -> None:
+    """Try again to label the reviews that were loaded as neutral."""
+    lake = _lakehouse(args)
+    print(f"{relabel(lake, _labeller(lake, args))} reviews relabelled")
+
+
 def _import_uploads(args: Namespace) -> None:
     """Copy the run folders of stand-alone collectors into the raw zone."""
     import_run_folders(_lakehouse(args).raw, args.uploads, args.day)
@@ -202,6 +209,7 @@ def _parser() -> ArgumentParser:
     command("catch-up", _catch_up, loading, result)
     watch = command("watch", _watch, loading)
     watch.add_argument("--every", type=_seconds, help="seconds between polls (default: poll once)")
+    command("relabel", _relabel, loading)
     uploads = command("import-uploads", _import_uploads, lake)
     uploads.add_argument("uploads", help="the folder that holds <platform>/<yyyyMMdd_HHmmss>")
     uploads.add_argument("--day", type=date.fromisoformat, help="import only this day")

@@ -13,7 +13,7 @@ from reviewlake.cleaning.reviews import clean_reviews, quality_split
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.sentiment.labellers import Labeller, all_neutral, with_sentiment
 from reviewlake.session import checkpoint, concurrently, materialize, unique_name
-from reviewlake.sources.tables import REPLACE, Load, up_to
+from reviewlake.sources.tables import APPEND, Load, up_to
 
 log = logging.getLogger(__name__)
 
@@ -73,20 +73,22 @@ def adopt_staged(lake: Lakehouse, staged: DataFrame) -> None:
 
 
 def sync_staging(lake: Lakehouse) -> None:
-    """Copy to staging what the lake has gained, also during a run that stopped before this."""
+    """Bring staging up to the lake, including what a run wrote before it stopped."""
     seen = lake.staging.hot.source_version()
     unseen = [load for load in lake.processed.current() if load.number > seen]
     if not unseen:
         return
-    rows, batch = lake.processed.read(unseen), up_to(unseen[-1].number)
-    if unseen[0].kind == REPLACE:
+    batch = up_to(unseen[-1].number)
+    if all(load.kind == APPEND for load in unseen):
+        added = lake.processed.read(unseen)
         if lake.database:
-            lake.database.overwrite(rows)
-        lake.staging.hot.replace(rows, batch)
+            lake.database.append_new(added)
+        lake.staging.hot.append(added, batch)
     else:
+        everything = lake.processed.read()
         if lake.database:
-            lake.database.append_new(rows)
-        lake.staging.hot.append(rows, batch)
+            lake.database.overwrite(everything)
+        lake.staging.hot.replace(everything, batch)
 
 
 def day_batch(day: date) -> str:

@@ -6,9 +6,10 @@ from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.collect import collect
 from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
 from reviewlake.plans.process import adopt_staged, loads_of, process_all, process_day
+from reviewlake.plans.relabel import relabel
 from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import LAZADA, SHOPEE, STAGING
-from reviewlake.sentiment.labellers import Labeller, lexicon_labeller
+from reviewlake.sentiment.labellers import Labeller, lexicon_labeller, recorded_labeller
 from reviewlake.session import concurrently
 from reviewlake.sources.dataset import read_raw, read_raw_sources, read_table
 
@@ -52,6 +53,16 @@ def catch_up_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(_with_backlog(spark, data_dir))
 
 
+def relabel_loaded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw reviews unlabelled, then correct them with the model's recorded answers."""
+    lake = scratch_lakehouse(spark)
+    process_all(lake, read_raw(spark, data_dir))
+    requests = read_table(spark, data_dir, "label_requests")
+    relabel(lake, recorded_labeller(requests, read_table(spark, data_dir, "label_responses")))
+    sentiment = ["sentiment_score", "sentiment_label"]
+    return lake.staging.read().select("platform", "ingest_seq", "year_month", *sentiment)
+
+
 def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, process, model and test in one full run, and return the product mart's measures."""
     lake = scratch_lakehouse(spark)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.schemas import NEGATIVE, NEUTRAL, POSITIVE
+from reviewlake.sentiment.answers import attach_best_labels
 from reviewlake.sentiment.calls import Classifier
 from reviewlake.sentiment.classifier import label_rows
 from reviewlake.sentiment.lexicon import score_comments
@@ -37,6 +38,11 @@ def classifier_labeller(
     return partial(label_rows, classifier=classifier, store=store, limits=limits)
 
 
+def recorded_labeller(requests: DataFrame, responses: DataFrame) -> Labeller:
+    """Label from a log of model calls that something else has made."""
+    return partial(attach_best_labels, requests=requests, responses=responses)
+
+
 def with_sentiment(reviews: DataFrame, labeller: Labeller) -> DataFrame:
     """Label ``reviews`` and score them +1, -1 or 0, so that all labellers share one scale."""
     label = F.col("sentiment_label")

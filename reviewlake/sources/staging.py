@@ -34,6 +34,7 @@ class _Move(NamedTuple):
 class Staging:
     """Staged reviews in two stores that read as one table.
 
+    Rows have the 18 staging columns and keep their lineage, by which the models break ties.
     Loads write to ``hot``. Replacing it also supersedes all that was moved to ``archive`` before.
     """
 

@@ -19,7 +19,8 @@ def watch(
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, oldest first, as a stream."""
     files.make_folder(spark, folder)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files}
+    # By default Spark would pass over a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -8,10 +8,11 @@ from reviewlake.cleaning.dedup import CONTENT_KEY, best_copies
 from reviewlake.cleaning.reviews import clean_reviews, quality_split, union_sources
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.process import adopt_staged, process_all, process_day
+from reviewlake.plans.relabel import relabel
 from reviewlake.plans.run import FULL, Run
-from reviewlake.schemas import PAYLOADS, RAW, RAW_UNION, STAGED, TEXT, declare
+from reviewlake.schemas import PAYLOADS, RAW, RAW_UNION, SENTIMENT_LEXICON, STAGED, TEXT, declare
 from reviewlake.sentiment.classifier import label_store
-from reviewlake.sentiment.labellers import classifier_labeller
+from reviewlake.sentiment.labellers import classifier_labeller, lexicon_labeller
 from reviewlake.sentiment.limits import UNPACED
 from tests.builders import ARRIVED, files_under, review, rows_of, table, values_of
 
@@ -100,6 +101,27 @@ def test_only_new_reviews_are_sent_to_a_classifier(spark, landed, tmp_path):
     assert rows_of(landed.staging.read(), "ingest_seq", "sentiment_score") == [(5, -1), (99, None)]
 
 
+def test_late_labels_reach_the_marts_and_leave_earlier_labels_alone(spark, lake, stops_at):
+    rows = [
+        review(1, sentiment_label="negative", sentiment_score=-0.5, review_time=LATER),
+        review(2, sentiment_label="neutral"),
+        review(3, sentiment_label=None, review_time=None),
+        review(4, sentiment_label="neutral", comment="it arrived"),
+    ]
+    adopt_staged(lake, table(spark, STAGED, rows))
+    lake.warehouse.refresh(lake.staging)
+    terms = table(spark, SENTIMENT_LEXICON, [{"term": "good", "kind": "positive"}])
+    with stops_at(lake.staging.hot, "replace"):
+        relabel(lake, lexicon_labeller(terms))
+    assert relabel(lake, lexicon_labeller(terms)) == 0
+
+    assert loaded(lake) == [1, 2, 3, 4]
+    assert values_of(lake.processed.read(lake.processed.current()[1:]), "ingest_seq") == [2, 3, 4]
+    lake.warehouse.refresh(lake.staging)
+    measures = ["positive_count", "negative_count", "neutral_count", "avg_sentiment"]
+    assert rows_of(lake.warehouse.read("mart_product_summary"), *measures) == [(2, 1, 1, 0.5)]
+
+
 def test_a_stop_before_a_day_is_logged_changes_no_count(landed, stops_at):
     with stops_at(landed.day_log, "append"):
         catch_up(landed)

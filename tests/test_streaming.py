@@ -1,5 +1,6 @@
 """Streams under stops, replayed batches and files that come out of order."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -84,6 +85,16 @@ def test_a_replayed_batch_is_routed_once(spark, inbox, root, run_twice):
     ]
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, inbox, root):
+    router = intake.Router(spark, root)
+    inbox.drop("shopee", review(1))
+    router.start(inbox.raw()).awaitTermination()
+    inbox.drop("shopee", review(2))
+    os.utime(inbox.folder / "shopee/1.parquet", (10**9, 10**9))
+    router.start(inbox.raw()).awaitTermination()
+    assert values_of(router.read(), "ingest_seq") == [1, 2]
+
+
 def test_distant_copies_are_dropped_and_old_reviews_are_kept(spark, inbox, root, run_twice):
     job = intake.Deduplicator(spark, root, table(spark, STAGED, [review(1)]))
     inbox.drop("shopee", review(1), review(2, review_time=None, ingest_ts=ARRIVED + YEAR))
