@@ -1 +1 @@
-"""From raw rows to reviews: union, cleaning, the quality gate, de-duplication and audits."""
+"""From raw rows to reviews: cleaning, the quality gate, de-duplication and audits."""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from reviewlake.cleaning import audits, dedup, reviews
 from reviewlake.cleaning.updates import CurrentReviews
+from reviewlake.dataset import read_cleaned, read_raw, read_table
 from reviewlake.functions.keys import review_key
 from reviewlake.plans.lakehouse import scratch_lakehouse
 from reviewlake.schemas import LINEAGE, RAW_UNION
 from reviewlake.session import checkpoint, scratch_folder
-from reviewlake.sources.dataset import read_cleaned, read_raw, read_table
+from reviewlake.sources import scans
 
 _ROW_AND_REVIEW = ("platform", "ingest_seq", "item_id", "reviewer_name", "review_time")
 
@@ -30,7 +31,7 @@ def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_refetched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazada reviews told apart by their text, since each new fetch gives them a new time."""
-    cleaned = reviews.trim_reviews(reviews.union_sources(read_table(spark, data_dir, "lazada_raw")))
+    cleaned = reviews.trim_reviews(scans.union_sources(read_table(spark, data_dir, "lazada_raw")))
     history = ["first_fetched", "last_fetched", "copies", "fetch_times"]
     return dedup.collapse_refetches(cleaned).select(
         "ingest_seq", "item_id", "reviewer_name", "comment", "rating", *history

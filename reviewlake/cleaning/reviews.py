@@ -5,10 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.numbers import item_number, whole_number
 from reviewlake.functions.times import day_of, month_of
-from reviewlake.operators.grouping import union_all
-from reviewlake.schemas import RAW_UNION, conform
 
 # The reason given to a rejected row, and the condition that a cleaned row must meet.
 QUALITY_RULES = {
@@ -18,12 +15,6 @@ QUALITY_RULES = {
 }
 
 TRIMMED = ("comment", "reviewer_name")
-_NUMBERS_SENT_AS_TEXT = {"item_id": item_number, "rating": whole_number}
-
-
-def union_sources(*sources: DataFrame) -> DataFrame:
-    """Every row of every source in one schema; what a source lacks or garbles is null."""
-    return union_all(conform(_read_numbers(source), RAW_UNION) for source in sources)
 
 
 def trim_reviews(rows: DataFrame) -> DataFrame:
@@ -64,11 +55,3 @@ def quality_split(
 ) -> tuple[DataFrame, DataFrame]:
     """The good and the rejected rows; every row is in exactly one of the two."""
     return good_rows(cleaned, rules), rejected_rows(cleaned, rules)
-
-
-def _read_numbers(source: DataFrame) -> DataFrame:
-    types = dict(source.dtypes)
-    for name, read in _NUMBERS_SENT_AS_TEXT.items():
-        if types.get(name) == "string":
-            source = source.withColumn(name, read(F.col(name)))
-    return source

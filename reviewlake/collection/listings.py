@@ -1,10 +1,12 @@
 """The products that captured search responses list."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.collection.payloads import SEARCH_HTML, SEARCH_JSON, SEARCHES, captured_from
-from reviewlake.functions.documents import json_object
+from reviewlake.collection.payloads import SEARCHES, SEARCH_HTML, SEARCH_JSON, captured_from
+from reviewlake.functions.documents import json_object, once
 from reviewlake.functions.text import WHITESPACE
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.schemas import LAZADA, PRODUCT_KEY, SHOPEE
@@ -65,8 +67,7 @@ def _shopee_json_results() -> Column:
         item = F.coalesce(element["item_basic"], element.dropFields("item_basic"))
         return _result(item["itemid"], item["shopid"], item["name"], F.lit(False))
 
-    document = F.array(json_object(F.col("body"), _SHOPEE_SEARCH))
-    return F.transform(F.flatten(F.transform(document, items)), result)
+    return F.transform(once(json_object(F.col("body"), _SHOPEE_SEARCH), items), result)
 
 
 def _shopee_page_results() -> Column:
@@ -84,7 +85,9 @@ def _lazada_results() -> Column:
     return _paired_matches(LAZADA_ITEM_ID, LAZADA_NAME, result)
 
 
-def _paired_matches(first_pattern: str, second_pattern: str, result) -> Column:
+def _paired_matches(
+    first_pattern: str, second_pattern: str, result: Callable[..., Column]
+) -> Column:
     """``result`` of the body's nth matches of two patterns, for as long as both have one."""
 
     def pair(found: Column) -> Column:
@@ -97,7 +100,7 @@ def _paired_matches(first_pattern: str, second_pattern: str, result) -> Column:
         F.regexp_extract_all("body", F.lit(first_pattern)).alias("first"),
         F.regexp_extract_all("body", F.lit(second_pattern)).alias("second"),
     )
-    return F.flatten(F.transform(F.array(found), pair))
+    return once(found, pair)
 
 
 def _result(item_id: Column, shop_id: Column, name: Column, counts_differ: Column) -> Column:

@@ -7,16 +7,16 @@ from reviewlake.collection import fetches, ledger, throttle
 from reviewlake.collection.listings import product_listings
 from reviewlake.collection.payloads import (
     REVIEWS,
+    SEARCHES,
     SEARCH_HTML,
     SEARCH_JSON,
-    SEARCHES,
     bad_payloads,
     captured_from,
 )
+from reviewlake.dataset import read_raw, read_table
 from reviewlake.plans.lakehouse import scratch_lakehouse
 from reviewlake.schemas import LAZADA, SHOPEE
 from reviewlake.session import checkpoint
-from reviewlake.sources.dataset import read_raw, read_table
 
 
 def shopee_products_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """A dataset folder: one ``<table>.parquet`` file or folder per input table."""
 
-from collections.abc import Mapping
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewlake import schemas
-from reviewlake.cleaning.reviews import clean_reviews, union_sources
-from reviewlake.sources import files
+from reviewlake.cleaning.reviews import clean_reviews
+from reviewlake.sources.scans import read_sources, union_sources
 from reviewlake.warehouse.models import valid_reviews
 
 TABLES = {
@@ -27,9 +24,6 @@ TABLES = {
     "topic_keywords": schemas.TOPIC_KEYWORDS,
 }
 
-# A smaller Parquet file is usually one row group, which only one task can read.
-_ROW_GROUP_BYTES = 64 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a dataset keeps ``table``."""
@@ -41,24 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def read_sources(
-    spark: SparkSession, paths: Mapping[str, str], declared: Mapping[str, StructType], **options
-) -> dict[str, DataFrame]:
-    """Each source whose path or glob exists, with its declared schema.
-
-    A missing source is skipped, because one collector may not have run. An unreadable one fails
-    the job that scans it, and it is an error if no source exists at all.
-    """
-    found = {
-        source: spark.read.schema(declared[source]).options(**options).parquet(*matches)
-        for source, path in paths.items()
-        if (matches := files.matching(spark, path))
-    }
-    if not found:
-        raise FileNotFoundError(f"No raw reviews at any of {sorted(paths.values())}")
-    return found
-
-
 def read_raw_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The raw reviews of each platform that has any, in the platform's own schema."""
     paths = {platform: table_path(data_dir, f"{platform}_raw") for platform in schemas.PLATFORMS}
@@ -80,15 +56,6 @@ def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_reviews(read_table(spark, data_dir, "staged_reviews"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to keep all cores busy, ahead of costly per-row work."""
-    spark, inputs = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    if len(inputs) < cores and all(files.size(spark, path) < _ROW_GROUP_BYTES for path in inputs):
-        return scan.repartition(cores)
-    return scan
-
-
 def latest_arrival_day(rows: DataFrame) -> date | None:
     """The last date of ``ingest_ts``, or None without rows."""
     return rows.agg(F.max("ingest_ts").cast("date")).first()[0]

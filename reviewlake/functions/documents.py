@@ -5,6 +5,8 @@ merely starts like an object would pass. Decoding the text inside an envelope cl
 the envelope's last field is reached only if the text was exactly one well-formed value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,14 @@ _STRICT = {
 }
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing a costly ``value`` only once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete, valid JSON object; false for null."""
-    return F.exists(_envelope(text, "_unused STRING"), _is_intact)
+    return once(_envelope(text, "_unused STRING"), _is_intact)
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -31,14 +38,13 @@ def json_object(text: Column, fields: str) -> Column:
         nothing = F.from_json(F.lit("{}"), f"STRUCT<{fields}>")
         return F.when(valid, F.coalesce(F.get(envelope["content"], 0), nothing))
 
-    return F.get(F.transform(_envelope(text, fields), content), 0)
+    return once(_envelope(text, fields), content)
 
 
 def _envelope(text: Column, fields: str) -> Column:
-    """The decoded envelope in a one-element array, so that a lambda can reuse the one parse."""
     wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
     schema = f"content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, error STRING"
-    return F.array(F.from_json(wrapped, schema, _STRICT))
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def _is_intact(envelope: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.dataset import read_raw, read_table, read_valid_reviews
 from reviewlake.insights import (
     brands,
     complaints,
@@ -13,7 +14,6 @@ from reviewlake.insights import (
     trends,
 )
 from reviewlake.session import scratch_folder
-from reviewlake.sources.dataset import read_raw, read_table, read_valid_reviews
 from reviewlake.sources.tables import LakeTable
 
 

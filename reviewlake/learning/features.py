@@ -12,9 +12,9 @@ def with_terms(rows: DataFrame) -> DataFrame:
     Pairs matter twice over: they carry negation, and most Vietnamese words have two syllables.
     """
     following = F.slice("_words", 2, F.size("_words"))
-    pairs = F.zip_with("_words", following, lambda word, after: F.concat(word, F.lit(" "), after))
+    pairs = F.transform(following, lambda word, i: F.concat_ws(" ", F.get("_words", i), word))
     return (
         rows.withColumn("_words", words(fold(F.col("comment"))))
-        .withColumn("terms", F.concat("_words", F.array_compact(pairs)))
+        .withColumn("terms", F.concat("_words", pairs))
         .drop("_words")
     )

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.dataset import latest_arrival_day, read_table, read_valid_reviews
 from reviewlake.learning import local_classifier, negative_odds, ratings, themes
 from reviewlake.session import materialize, scratch_folder
-from reviewlake.sources.dataset import latest_arrival_day, read_table, read_valid_reviews, spread
+from reviewlake.sources.scans import spread
 from reviewlake.warehouse.models import valid_reviews
 
 log = logging.getLogger(__name__)

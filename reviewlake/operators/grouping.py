@@ -1,6 +1,6 @@
 """Grouping patterns that reduce rows before they are shuffled."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,13 @@ def with_total(groups: DataFrame, counts: Sequence[str], *aggregates: Column) ->
     return detail.unionByName(overall, allowMissingColumns=True)
 
 
-def _pick(choose, rows, keys, order, aggregates) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     others = F.struct(*[name for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row"), *aggregates)
     return picked.select("*", "_row.*").drop("_row")

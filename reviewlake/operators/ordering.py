@@ -7,7 +7,7 @@ has one row per slice and group. ``order`` must tell all rows of a group apart.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import broadcast_if_small
@@ -101,5 +101,5 @@ def _sorted_slices(
     )
 
 
-def _across_slices():
+def _across_slices() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice")

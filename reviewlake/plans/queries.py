@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.dataset import read_raw, read_raw_sources, read_table
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.collect import collect
 from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
@@ -11,7 +12,6 @@ from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import LAZADA, SHOPEE, STAGING
 from reviewlake.sentiment.labellers import Labeller, lexicon_labeller, recorded_labeller
 from reviewlake.session import concurrently
-from reviewlake.sources.dataset import read_raw, read_raw_sources, read_table
 
 _REVIEW = ("rating", "comment", "reviewer_name", "review_time")
 

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.cleaning.reviews import good_rows
+from reviewlake.dataset import read_cleaned, read_raw, read_table, read_valid_reviews
 from reviewlake.sentiment import answers, classifier, lexicon, monitoring, prompts
 from reviewlake.sentiment.limits import UNPACED
 from reviewlake.session import scratch_folder
-from reviewlake.sources.dataset import (
-    read_cleaned,
-    read_raw,
-    read_table,
-    read_valid_reviews,
-    spread,
-)
+from reviewlake.sources.scans import spread
 
 _ROW = ("platform", "ingest_seq")
 _LABEL = ("sentiment_label", "label_status")

@@ -1 +1 @@
-"""Readers and writers: input tables, the raw zone, lake tables, the catalog and JDBC."""
+"""Readers and writers: scans, the raw zone, lake tables, the catalog and JDBC."""

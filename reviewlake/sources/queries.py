@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.dataset import latest_arrival_day, read_table, table_path
 from reviewlake.functions.times import day_of
 from reviewlake.schemas import PLATFORMS
 from reviewlake.session import scratch_folder, unique_name
 from reviewlake.sources import inventory
 from reviewlake.sources.database import StagingDatabase
-from reviewlake.sources.dataset import latest_arrival_day, read_table, table_path
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.staging import Staging
 

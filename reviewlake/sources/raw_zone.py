@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.cleaning.reviews import union_sources
 from reviewlake.functions.times import day_of
 from reviewlake.operators.grouping import union_all
 from reviewlake.operators.ordering import number_rows
 from reviewlake.session import concurrently
 from reviewlake.sources.arrivals import ArrivalFolder
-from reviewlake.sources.dataset import read_sources
+from reviewlake.sources.scans import read_sources, union_sources
 
 # Where a row that the zone numbered itself came from: a position in a payload or in a file.
 ORIGIN = schemas.declare(payload_id=schemas.BIGINT, source_file=schemas.TEXT, pos=schemas.INT)

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from reviewlake import schemas
 from reviewlake.operators.grouping import union_all
-from reviewlake.sources.dataset import read_sources
 from reviewlake.sources.raw_zone import RawZone
+from reviewlake.sources.scans import read_sources
 
 
 def read_run_folders(

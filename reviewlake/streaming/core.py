@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reviewlake.cleaning.reviews import union_sources
 from reviewlake.schemas import RAW
 from reviewlake.sources import files
+from reviewlake.sources.scans import union_sources
 
 MAX_FILES_PER_BATCH = 10_000
 

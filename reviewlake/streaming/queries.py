@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlake.dataset import read_raw_sources, read_table
 from reviewlake.plans.lakehouse import scratch_lakehouse
 from reviewlake.schemas import LABEL_REQUESTS, LABEL_RESPONSES, STAGED
 from reviewlake.session import scratch_folder
-from reviewlake.sources.dataset import read_raw_sources, read_table
 from reviewlake.streaming.core import watch, watch_raw
 from reviewlake.streaming.intake import (
     ArrivalMonitor,

@@ -1,5 +1,6 @@
 """Data assertions over the built models. A check passes when it has no violations."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,26 +21,37 @@ REPORT = declare(table_name=TEXT, column_name=TEXT, check_name=TEXT, violations=
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """An assertion about one column of one table."""
 
     name: ClassVar[str]
     table: str
     column: str
 
+    @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """One row per violation."""
-        raise NotImplementedError
+
+    def tally(self, tables: Tables) -> DataFrame:
+        """A column ``count`` that sums to the number of violations."""
+        return self.violations(tables).select(F.lit(1).alias("count"))
+
+
+class RowCheck(Check):
+    """A check that looks at one row at a time, so that several can share a scan."""
+
+    @abstractmethod
+    def fails(self) -> Column:
+        """Whether a row breaks the check."""
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """Every row with a null is a violation."""
 
     name = "not_null"
 
     def fails(self) -> Column:
-        """Whether a row breaks the check."""
         return F.isnull(self.column)
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -47,14 +59,13 @@ class NotNull(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """Every distinct value outside ``values`` is a violation; null passes."""
 
     name = "accepted_values"
     values: tuple
 
     def fails(self) -> Column:
-        """Whether a row breaks the check."""
         return ~F.col(self.column).isin(*self.values)
 
     def violations(self, tables: Tables) -> DataFrame:
@@ -79,14 +90,14 @@ class Relationship(Check):
     name = "relationships"
     parent: str
 
-    def missing_values(self, tables: Tables) -> DataFrame:
+    def tally(self, tables: Tables) -> DataFrame:
         """The values that the parent lacks, each with the ``count`` of its rows."""
         values = tables[self.table].where(F.isnotnull(self.column)).groupBy(self.column).count()
         known = tables[self.parent].select(self.column).distinct()
         return values.join(known, self.column, "left_anti")
 
     def violations(self, tables: Tables) -> DataFrame:
-        rows, missing = tables[self.table], self.missing_values(tables)
+        rows, missing = tables[self.table], self.tally(tables)
         salting = Salting.measure(rows, [self.column])
         return salting.join(rows, missing, "left_semi", spread_by=rows.columns)
 
@@ -113,15 +124,13 @@ WAREHOUSE_CHECKS = (
 
 def quality_report(tables: Tables, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """One row per check, whatever the others find. A table's row-by-row checks share one scan."""
-    by_row: dict[str, dict[int, NotNull | AcceptedValues]] = defaultdict(dict)
+    by_row: dict[str, dict[int, RowCheck]] = defaultdict(dict)
     counts = []
     for number, check in enumerate(checks):
-        if isinstance(check, NotNull | AcceptedValues):
+        if isinstance(check, RowCheck):
             by_row[check.table][number] = check
-        elif isinstance(check, Relationship):
-            counts.append(check.missing_values(tables).select(F.lit(number), "count"))
         else:
-            counts.append(check.violations(tables).select(F.lit(number), F.lit(1)))
+            counts.append(check.tally(tables).select(F.lit(number), "count"))
     counts += [_count_in_one_scan(tables[table], group) for table, group in by_row.items()]
     counts.append(counts[0].sparkSession.range(len(checks), numPartitions=1).select("id", F.lit(0)))
     names = F.lit([[check.table, check.column, check.name] for check in checks])[F.col("number")]
@@ -156,9 +165,7 @@ def failing_rows(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _count_in_one_scan(
-    table: DataFrame, checks: Mapping[int, NotNull | AcceptedValues]
-) -> DataFrame:
+def _count_in_one_scan(table: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
     """Violations by check and value: each null row counts, any other value counts once."""
     fails = {number: check.fails() for number, check in checks.items()}
     failures = [

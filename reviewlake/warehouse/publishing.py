@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
 from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
-from reviewlake.session import concurrently
+from reviewlake.session import checkpoint, concurrently
 from reviewlake.sources import catalog, files
 from reviewlake.sources.staging import Staging
 from reviewlake.sources.tables import LakeTable, up_to
@@ -32,12 +32,6 @@ _STORED = {
     "mart_product_summary": (schemas.MART_PRODUCT_SUMMARY, ()),
     "mart_rating_distribution": (schemas.MART_RATING_DISTRIBUTION, ()),
 }
-_FROM_PRODUCT_DAYS = {
-    "dim_product": models.product_dimension,
-    "mart_daily_sentiment": marts.daily_sentiment,
-    "mart_product_summary": marts.product_summary,
-    "mart_rating_distribution": marts.rating_distribution,
-}
 
 Derivation = Callable[[DataFrame], DataFrame]
 
@@ -138,14 +132,32 @@ class Warehouse:
             partial(take_in, self.tables["fact_reviews"], models.review_facts),
             partial(take_in, self.product_days, _product_days),
         )
-        concurrently(self.spark, *[partial(self._summarize, model) for model in _FROM_PRODUCT_DAYS])
+        self._summarize()
         self.publish(locations)
 
-    def _summarize(self, model: str) -> None:
-        loads, table = self.product_days.current(), self.tables[model]
-        if table.source_version() < loads[-1].number:
-            rows = _FROM_PRODUCT_DAYS[model](self.product_days.read(loads))
-            table.replace(rows, up_to(loads[-1].number))
+    def _summarize(self) -> None:
+        """Rebuild the dimension and the marts, unless they have all seen the latest figures."""
+        loads = self.product_days.current()
+        version = loads[-1].number
+        summaries = [table for model, table in self.tables.items() if model != "fact_reviews"]
+        if all(table.source_version() == version for table in summaries):
+            return
+
+        def store(model: str, derive: Derivation, figures: DataFrame) -> None:
+            self.tables[model].replace(derive(figures), up_to(version))
+
+        def store_product_models() -> None:
+            products = checkpoint(combine(days, PRODUCT_KEY))
+            concurrently(
+                self.spark,
+                partial(store, "dim_product", models.product_dimension, products),
+                partial(store, "mart_product_summary", marts.product_summary, products),
+                partial(store, "mart_rating_distribution", marts.rating_distribution, products),
+            )
+
+        days = self.product_days.read(loads)
+        store_daily_mart = partial(store, "mart_daily_sentiment", marts.daily_sentiment, days)
+        concurrently(self.spark, store_daily_mart, store_product_models)
 
 
 def _product_days(reviews: DataFrame) -> DataFrame:

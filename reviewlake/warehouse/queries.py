@@ -4,12 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.functions.times import day_of
-from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
-from reviewlake.plans.run import FULL, Run
-from reviewlake.schemas import STAGING
-from reviewlake.session import scratch_folder
-from reviewlake.sources.dataset import (
+from reviewlake.dataset import (
     latest_arrival_day,
     read_cleaned,
     read_raw,
@@ -17,6 +12,11 @@ from reviewlake.sources.dataset import (
     read_valid_reviews,
     table_path,
 )
+from reviewlake.functions.times import day_of
+from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
+from reviewlake.plans.run import FULL, Run
+from reviewlake.schemas import STAGING
+from reviewlake.session import scratch_folder
 from reviewlake.warehouse import assertions, marts, models
 from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, product_figures, review_figures
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension

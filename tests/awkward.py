@@ -10,7 +10,7 @@ import unicodedata
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from reviewlake.sources.dataset import TABLES
+from reviewlake.dataset import TABLES
 from tests.builders import write_file
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reviewlake.sources.dataset import TABLES, table_path
+from reviewlake.dataset import TABLES, table_path
 from reviewlake.statements import statement
 
 

@@ -4,9 +4,9 @@ from datetime import timedelta
 import pytest
 
 from reviewlake.collection.throttle import replay_throttle
+from reviewlake.dataset import read_raw
 from reviewlake.plans.collect import collect
 from reviewlake.schemas import FETCH_LEDGER, PAYLOADS
-from reviewlake.sources.dataset import read_raw
 from tests.builders import ARRIVED, files_under, rows_of, table, values_of
 from tests.comparison import assert_matches, stated
 

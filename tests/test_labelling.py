@@ -5,13 +5,13 @@ from itertools import pairwise
 
 import pytest
 
+from reviewlake.dataset import read_raw, read_table
 from reviewlake.schemas import RAW_UNION
 from reviewlake.sentiment import calls, lexicon
 from reviewlake.sentiment.classifier import classify, label_rows, label_store
 from reviewlake.sentiment.hosted import HostedLabeller
 from reviewlake.sentiment.limits import UNPACED, CallLimits
 from reviewlake.sentiment.prompts import schedule_calls
-from reviewlake.sources.dataset import read_raw, read_table
 from tests.builders import review, rows_of, table, values_of
 from tests.comparison import assert_matches, stated
 

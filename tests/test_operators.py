@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.dataset import read_table
 from reviewlake.operators import joins, ordering
 from reviewlake.operators.components import connected_components
 from reviewlake.operators.phrases import find_phrases
 from reviewlake.operators.similarity import best_matches
-from reviewlake.sources.dataset import read_table
 from tests.builders import rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")

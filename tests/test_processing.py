@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from reviewlake.cleaning.dedup import CONTENT_KEY, best_copies
-from reviewlake.cleaning.reviews import clean_reviews, quality_split, union_sources
+from reviewlake.cleaning.reviews import clean_reviews, quality_split
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.process import adopt_staged, process_all, process_day
 from reviewlake.plans.relabel import relabel
@@ -14,6 +14,7 @@ from reviewlake.schemas import PAYLOADS, RAW, RAW_UNION, SENTIMENT_LEXICON, STAG
 from reviewlake.sentiment.classifier import label_store
 from reviewlake.sentiment.labellers import classifier_labeller, lexicon_labeller
 from reviewlake.sentiment.limits import UNPACED
+from reviewlake.sources.scans import union_sources
 from tests.builders import ARRIVED, files_under, review, rows_of, table, values_of
 
 LATER = ARRIVED + timedelta(days=1)

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas, session
+from reviewlake.dataset import read_raw
 from reviewlake.schemas import BIGINT, COLLECTED, RAW, STAGED, TEXT, declare
 from reviewlake.sources import inventory
-from reviewlake.sources.dataset import read_raw, spread
 from reviewlake.sources.run_folders import import_run_folders, read_run_folders, summarize_runs
+from reviewlake.sources.scans import spread
 from reviewlake.sources.tables import LakeTable
 from tests.builders import (
     ARRIVED,

@@ -3,8 +3,8 @@ from datetime import timedelta
 import pytest
 
 from reviewlake.cleaning.updates import CurrentReviews
+from reviewlake.dataset import latest_arrival_day, read_table
 from reviewlake.schemas import STAGED
-from reviewlake.sources.dataset import latest_arrival_day, read_table
 from reviewlake.warehouse import marts
 from reviewlake.warehouse.assertions import (
     AcceptedValues,
