@@ -13,7 +13,7 @@ from reviewlake.cleaning.reviews import TRIMMED, good_rows, is_good
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import NULL_SAFE_KEY, prune_to_keys, salted_join, with_null_safe_key
 from reviewlake.operators.ordering import fill_forward
-from reviewlake.schemas import REVIEW_KEY
+from reviewlake.schemas import RAW_UNION, REVIEW_KEY, conform, pick
 
 ARRIVAL_ORDER = ("ingest_ts", "ingest_seq")
 
@@ -50,7 +50,8 @@ def loaded_keys(
     A caller that only asks about the rows ``among`` spares the shuffle of the whole history
     whenever they are few; some other keys may still be returned.
     """
-    parts = loaded.withColumns({name: F.trim(name) for name in TRIMMED if name in key})
+    typed = conform(loaded.select(*key), pick(RAW_UNION, *key))
+    parts = typed.withColumns({name: F.trim(name) for name in TRIMMED if name in key})
     if among is not None:
         parts = prune_to_keys(parts, among, key)
     return with_null_safe_key(parts, key).select(NULL_SAFE_KEY).distinct()

@@ -108,7 +108,7 @@ def with_null_safe_key(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Add ``NULL_SAFE_KEY``, on which a plain join treats null parts as equal.
 
     Unlike with ``eqNullSafe``, a join after grouping on this key needs no second shuffle, and the
-    leading hash decides almost every comparison in its sort.
+    leading hash decides almost every comparison in its sort. Both sides need the same types.
     """
     return rows.withColumns(dict(zip(NULL_SAFE_KEY, [F.xxhash64(*parts), F.struct(*parts)])))
 
@@ -129,5 +129,6 @@ def prune_to_keys(
     """
     if probe.count() > max_rows:
         return table
-    hashes = probe.select(F.xxhash64(*keys).alias("_probe_hash"))
+    typed = [F.col(key).cast(table.schema[key].dataType) for key in keys]
+    hashes = probe.select(F.xxhash64(*typed).alias("_probe_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_probe_hash"), "left_semi")

@@ -40,9 +40,10 @@ def catch_up(lake: Lakehouse, labeller: Labeller = all_neutral) -> DataFrame:
         reviews = arrivals.where(of_day & ~F.col("known"))
         if begun:
             reviews = materialize(new_reviews(reviews, lake.processed.read(begun)))
+        rejected = rejected_rows(clean_reviews(lake.raw.read(day)))
         concurrently(
             lake.spark,
-            partial(lake.quarantine.add, rejected_rows(clean_reviews(lake.raw.read(day)))),
+            partial(lake.quarantine.add, rejected, [day]),
             partial(append_reviews, lake, reviews, labeller, day_batch(day)),
         )
         lake.day_log.append(accounts.where(of_day), str(day))

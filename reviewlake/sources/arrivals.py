@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlake.functions.times import day_of
+from reviewlake.operators.joins import NULL_SAFE_KEY, with_null_safe_key
 from reviewlake.schemas import no_rows
 from reviewlake.sources import files
 
@@ -51,15 +52,17 @@ class ArrivalFolder:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder, wanted))
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Write the rows that the folder lacks, so that a retry neither repeats nor loses any.
 
-        ``rows`` are read twice and must be unique by key. Without rows nothing is written.
+        ``rows`` must be unique by key, and are read twice unless their ``days`` are given.
+        Without any day, nothing is written.
         """
-        days = self.days_of(rows)
+        days = self.days_of(rows) if days is None else days
         if not days:
             return
-        missing = rows.join(self.read(days).select(*self.key), self.key, "left_anti")
+        stored = with_null_safe_key(self.read(days), self.key).select(NULL_SAFE_KEY)
+        missing = with_null_safe_key(rows, self.key).join(stored, NULL_SAFE_KEY, "left_anti")
         (
             missing.select(*[name for name in self.schema.names if name in rows.columns])
             .withColumn(DAY, day_of(self.arrived))

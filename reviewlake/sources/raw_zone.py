@@ -61,9 +61,10 @@ class RawZone:
         )
         schemas.require_schema(rows, declared, f"Collected {platform} reviews")
         folder = self.platforms[platform]
-        landed = folder.read(folder.days_of(rows)).select(*origin)
+        days, last = concurrently(self.spark, partial(folder.days_of, rows), self._last_number)
+        landed = folder.read(days).select(*origin)
         numbered = number_rows(rows.join(landed, list(origin), "left_anti"), origin, "ingest_seq")
-        folder.add(numbered.withColumn("ingest_seq", F.col("ingest_seq") + self._last_number()))
+        folder.add(numbered.withColumn("ingest_seq", F.col("ingest_seq") + last), days)
 
     def describe(self) -> DataFrame:
         """What each platform's folder of each day holds."""

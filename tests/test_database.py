@@ -44,10 +44,12 @@ def test_appending_adds_one_copy_of_each_unknown_review(spark, database):
         review(2, reviewer_name=" an", review_time=None),
         review(4, reviewer_name="bo"),
         review(3, reviewer_name=" bo"),
+        review(5, platform=None, price="9" * 51),
     ]
     for _ in range(2):
         database.append_new(table(spark, STAGED, more))
     assert values_of(database.read(), "reviewer_name") == [" bo", "an "]
+    assert values_of(database.rejects.read(), "ingest_seq") == [5]
 
 
 def test_rows_repeated_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from reviewlake.dataset import read_raw, read_table
-from reviewlake.schemas import RAW_UNION
+from reviewlake.schemas import RAW_UNION, SENTIMENT_LEXICON
 from reviewlake.sentiment import calls, lexicon
 from reviewlake.sentiment.classifier import classify, label_rows, label_store
 from reviewlake.sentiment.hosted import HostedLabeller
@@ -32,6 +32,11 @@ def test_a_joined_lexicon_scores_like_an_inlined_one(spark, awkward_dir):
         lexicon.as_classifier(terms, max_terms=2)
 
 
+def test_an_empty_lexicon_finds_everything_neutral(spark):
+    scored = lexicon.score_comments(comments(spark, "good"), table(spark, SENTIMENT_LEXICON, []))
+    assert rows_of(scored, "sentiment_score", "sentiment_label") == [(0, "neutral")]
+
+
 def test_bad_answers_spoil_only_their_own_call_and_failures_are_retried(spark, tmp_path):
     def unreliable(texts):
         if texts == ["fails"]:

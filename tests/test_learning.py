@@ -70,8 +70,9 @@ def test_known_odds_are_recovered_despite_a_garbled_delivery_time(spark):
     assert fit == pytest.approx({"intercept": 0.25, "delivery_days": 2, "flash_sale": 3})
 
 
-def test_a_regression_without_a_unique_fit_still_returns(spark):
-    fit = negative_odds(reviews_with_odds(spark, {(3, "No"): (1, 4)}))
+@pytest.mark.parametrize("cells", [{(3, "No"): (1, 4)}, {(1, "No"): (0, 4), (9, "Yes"): (4, 0)}])
+def test_a_regression_without_a_unique_finite_fit_still_returns(spark, cells):
+    fit = negative_odds(reviews_with_odds(spark, cells))
     assert all(map(math.isfinite, values_of(fit, "coefficient")))
 
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from reviewlake.cleaning.dedup import CONTENT_KEY, best_copies
+from reviewlake.cleaning.dedup import CONTENT_KEY, best_copies, new_reviews, new_rows
 from reviewlake.cleaning.reviews import clean_reviews, quality_split
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.process import adopt_staged, process_all, process_day
@@ -65,6 +65,14 @@ def test_reviews_can_be_told_apart_by_text_instead_of_time(spark):
     assert rows_of(best_copies(raw, CONTENT_KEY), "ingest_seq", "copies") == [(1, 2)]
 
 
+def test_a_known_review_is_recognised_whatever_number_type_its_store_uses(spark):
+    incoming = table(spark, RAW_UNION, [review(1), review(2)])
+    stored = table(spark, STAGED, [review(1)])
+    stored = stored.withColumn("item_id", stored["item_id"].cast("decimal(19,0)"))
+    assert values_of(new_reviews(incoming, stored), "ingest_seq") == [2]
+    assert values_of(new_rows(incoming, stored), "ingest_seq") == [2]
+
+
 def test_a_backfill_can_be_rerun_and_reports_its_counts(landed, tmp_path):
     for _ in range(2):
         assert process_all(landed, landed.raw.read()) == [("shopee", 6, 2, 1)]
