@@ -50,8 +50,8 @@ class Policy:
 MINIMAL = Policy("1", fatal=("too_short", "repeated_words"))
 STANDARD = Policy(
     "2",
-    fatal=(*MINIMAL.fatal, "symbols", "few_letters", "upper_case"),
-    minor=("repeated_lines", "word_length", "too_long"),
+    fatal=(*MINIMAL.fatal, "symbols", "upper_case"),
+    minor=("repeated_lines", "few_letters", "word_length", "too_long"),
     tolerance=1,
 )
 
