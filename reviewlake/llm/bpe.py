@@ -4,14 +4,11 @@ No merge can join two neighbouring bytes that stand side by side in no token. A
 such places; its fragments are encoded independently, once each, and their ids concatenated.
 """
 
-import heapq
 import json
 import re
 import string
-from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +19,23 @@ from tokenizers import Tokenizer
 
 from reviewlake.llm import arrays
 from reviewlake.llm.blocks import Texts, annotate
+from reviewlake.llm.merges import MergeTable
 from reviewlake.llm.words import Words
 
-ID_BYTES = 4
+ID = np.dtype("<u4")
+
+_CACHE_BYTES = 32 << 20
+_NEW_CHUNK_BYTES = 128 << 10
+_CHUNKS_PER_CALL = 100
 
-_CACHED_BYTES = 3 << 20
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip")
 
+# Byte-level vocabularies spell the 68 invisible Latin-1 bytes as U+0100 onwards.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_OF_LETTER = dict(enumerate(_INVISIBLE, 0x100))
+_LETTERS = 0x100 + len(_INVISIBLE)
+
 _ASCII_SPACE = bytes(chr(byte) in string.whitespace for byte in range(256))
 _LAST_BYTES_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _ENDS_NO_SPACE = bytes(byte not in _LAST_BYTES_OF_SPACES for byte in range(256))
@@ -39,73 +45,97 @@ class Encoder:
     """The encoding half of a byte-level BPE file in the JSON format of ``tokenizers``.
 
     That library supplies only the file's normaliser and word splitter, whose results depend on
-    its Unicode tables.
+    its Unicode tables. They see each distinct *chunk*, some white space and what follows it, once.
     """
 
     def __init__(self, path: str):
         spec, tokenizer = _read_spec(path), Tokenizer.from_file(path)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._word_end = spec["model"].get("end_of_word_suffix") or ""
-        ids = spec["model"]["vocab"]
-        self._symbols = {
-            token: ids[token] for token in ids if len(token.removesuffix(self._word_end)) == 1
-        }
-        self._merges = {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self._merges[ids[left], ids[right]] = rank, ids[left + right]
-        self._joinable = {pair for token in ids for pair in pairwise(token)}
-        self._added = {token["content"]: pack("<I", token["id"]) for token in spec["added_tokens"]}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._chunks, self._fragments = _Cache(), _Cache()
+        ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        endings = ("", spec["model"].get("end_of_word_suffix") or "")
+        self._symbols = np.array(
+            [[ids.get(chr(letter) + ending, 0) for letter in range(_LETTERS)] for ending in endings]
+        )
+        self._joinable = np.zeros((_LETTERS, _LETTERS), bool)
+        for left, right in {pair for token in ids for pair in pairwise(token)}:
+            self._joinable[ord(left), ord(right)] = True
+
+        added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._added = re.compile(b"|".join(longest_first) or b"(?!)")
+        self._known_chunks = pa.array(added, pa.large_binary())
+        self._known_ids = _pack(np.arange(len(added) + 1), np.array(list(added.values())))
 
     def encode(self, texts: Texts) -> tuple:
-        """Each text's ids, packed as little-endian unsigned 32-bit integers."""
-        chunks = _split_before_spaces(texts)
-        packed = self._chunks.map(self._encode_chunk, chunks.vocabulary.to_pylist())
-        return (chunks.substitute(packed).to_arrow(),)
-
-    def fragments(self, word: str) -> list[tuple[str, str]]:
-        """A word in the byte alphabet cut at its forced boundaries, each part with its ending."""
-        if self._joinable.issuperset(pairwise(word)):
-            return [(word, self._word_end)]
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        inner = [(word[start:end], "") for start, end in pairwise([0, *cuts])]
-        return [*inner, (word[cuts[-1] :], self._word_end)]
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        packed = []
-        for number, part in enumerate(self._added_pattern.split(chunk.decode(errors="replace"))):
-            if number % 2:
-                packed.append(self._added[part])
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                packed += self._fragments.map(self._encode_fragment, self.fragments(word))
-        return b"".join(packed)
-
-    def _encode_fragment(self, fragment: tuple[str, str]) -> bytes:
-        """Apply merges by rank, then from the left, on a linked list: n log n for any length."""
-        letters, ending = fragment
-        merges = self._merges
-        ids = [self._symbols[symbol] for symbol in (*letters[:-1], letters[-1] + ending)]
-        queue = [(merges[pair], at, pair) for at, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapq.heapify(queue)
-        ids.append(None)
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
-        while queue:
-            (_, merged), at, pair = heapq.heappop(queue)
-            if (ids[at], ids[after[at]]) != pair:
-                continue
-            ids[at], ids[after[at]] = merged, None
-            left, right = before[at], after[after[at]]
-            after[at], before[right] = right, at
-            for place, pair in ((left, (ids[left], merged)), (at, (merged, ids[right]))):
-                if pair in merges:
-                    heapq.heappush(queue, (merges[pair], place, pair))
-        kept = [token for token in ids if token is not None]
-        return pack(f"<{len(kept)}I", *kept)
+        """Each text's packed ids. The first ``_CACHE_BYTES`` of chunks are remembered."""
+        chunks = self._split_chunks(texts)
+        slots = pc.index_in(chunks.vocabulary, self._known_chunks).fill_null(-1).to_numpy().copy()
+        new = chunks.vocabulary.filter(slots < 0)
+        slots[slots < 0] = len(self._known_chunks) + np.arange(len(new))
+        parts = Texts.from_arrow(new).blocks(_NEW_CHUNK_BYTES)
+        ids = pa.concat_arrays([self._known_ids, *(self._encode_chunks(part) for _, part in parts)])
+        if ids.nbytes + self._known_chunks.nbytes + new.nbytes <= _CACHE_BYTES:
+            self._known_chunks, self._known_ids = pa.concat_arrays([self._known_chunks, new]), ids
+        return (chunks.substitute(ids.take(slots)).to_arrow(),)
+
+    def _split_chunks(self, texts: Texts) -> Words:
+        """Cut before white space and around added tokens; no normaliser or word reaches across."""
+        cuts = np.zeros(len(texts.data) + 1, bool)
+        ends_no_space = texts.translate(_ENDS_NO_SPACE).data
+        cuts[1:-1] = ends_no_space[:-1] & texts.translate(_ASCII_SPACE).data[1:]
+        cuts[texts.bounds] = True
+        for first, end in pairwise(texts.bounds.tolist()):
+            for match in self._added.finditer(texts.data, first, end):
+                cuts[match.start() : match.end()] = False
+                cuts[list(match.span())] = True
+        places = np.flatnonzero(cuts)
+        chunks = Texts(texts.data, places).to_arrow()
+        return Words.from_arrow(chunks, np.searchsorted(places, texts.bounds))
+
+    def _encode_chunks(self, chunks: Texts) -> pa.Array:
+        """Cut all words at their forced boundaries and encode each distinct fragment once."""
+        words, bounds = self._split_words(self._normalise(chunks))
+        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        word_bounds = arrays.bounds_of(np.fromiter(map(len, words), np.int64))
+        cuts = np.zeros(len(letters) + 1, bool)
+        cuts[word_bounds] = True
+        symbols = self._symbols[cuts[1:].astype(np.intp), letters]
+        cuts[1:-1] |= ~self._joinable[letters[:-1], letters[1:]]
+
+        places = np.flatnonzero(cuts)
+        fragments = Words.from_arrow(_pack(places, symbols), places.searchsorted(word_bounds[bounds]))
+        distinct = Texts.from_arrow(fragments.vocabulary)
+        merged = self._merges.apply(distinct.bounds // ID.itemsize, distinct.data.view(ID))
+        return fragments.substitute(_pack(*merged)).to_arrow()
+
+    def _normalise(self, chunks: Texts) -> list[str]:
+        """One call serves all chunks, kept apart by a private-use character that none has."""
+        strings = [chunk.decode(errors="replace") for chunk in chunks.to_arrow().to_pylist()]
+        if self._normalizer is None:
+            return strings
+        used = "".join(strings)
+        apart = next(mark for mark in map(chr, count(0xF0000)) if mark not in used)
+        return self._normalizer.normalize_str(apart.join(strings)).split(apart)
+
+    def _split_words(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words, in the byte alphabet, and each chunk's bounds among them.
+
+        Chunks share a call where joining them makes the same kind of cut that parted them.
+        """
+        offsets = arrays.bounds_of(np.fromiter(map(len, chunks), np.int64))
+        breaks = [
+            number
+            for number, (last, chunk) in enumerate(pairwise(chunks), 1)
+            if number % _CHUNKS_PER_CALL == 0 or not last[-1:].strip() or chunk[:1] != " "
+        ]
+        words, starts = [], []
+        for first, end in pairwise([0, *breaks, len(chunks)]):
+            found, offset = self._splitter.pre_tokenize_str("".join(chunks[first:end])), offsets[first]
+            words += [word for word, _ in found]
+            starts.append(np.array([start for _, (start, _) in found], np.int64) + offset)
+        return words, np.searchsorted(np.concatenate(starts), offsets)
 
 
 class Decoder:
@@ -116,19 +146,20 @@ class Decoder:
         to_bytes = spec["decoder"] is not None
         if to_bytes and spec["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"Unsupported decoder: {spec['decoder']['type']}")
-        alphabet = _byte_alphabet()
-        spelling = {
-            number: token.translate(alphabet).encode("latin-1") if to_bytes else token.encode()
-            for token, number in spec["model"]["vocab"].items()
-        } | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+
+        def spell(token: str) -> bytes:
+            return token.translate(_BYTE_OF_LETTER).encode("latin-1") if to_bytes else token.encode()
+
+        spelling = {number: spell(token) for token, number in spec["model"]["vocab"].items()}
+        spelling |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self._tokens = pa.array(map(spelling.get, range(max(spelling) + 2)), pa.large_binary())
         self._separator = b"" if to_bytes else b" "
 
     def decode(self, packed: Texts) -> tuple:
         """The text of each row of packed ids; ids that the vocabulary lacks are left out."""
-        ids = np.minimum(packed.data.view("<u4"), len(self._tokens) - 1)
+        ids = np.minimum(packed.data.view(ID), len(self._tokens) - 1)
         known = np.flatnonzero(self._tokens.is_valid().to_numpy(zero_copy_only=False)[ids])
-        bounds = np.searchsorted(known, packed.bounds // ID_BYTES)
+        bounds = np.searchsorted(known, packed.bounds // ID.itemsize)
         tokens = arrays.as_lists(bounds, self._tokens.take(ids[known]))
         return (pc.binary_join(tokens, pa.scalar(self._separator, pa.large_binary())),)
 
@@ -143,7 +174,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text"
     ones get equal results. Input columns named like a result are replaced.
     """
     encoded = annotate(docs, F.col(text_col), "token_ids binary", Encoder(tokenizer_path).encode)
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_BYTES).cast("long"))
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID.itemsize).cast("long"))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_path: str, *, ids_col: str = "token_ids") -> DataFrame:
@@ -152,31 +183,8 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, *, ids_col: str = "token
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-class _Cache:
-    """Packed ids by key, all forgotten whenever they outgrow ``_CACHED_BYTES``."""
-
-    def __init__(self):
-        self._known, self._size = {}, 0
-
-    def map(self, compute: Callable[..., bytes], keys: list) -> list[bytes]:
-        if self._size > _CACHED_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        for key in keys:
-            if key not in known:
-                known[key] = packed = compute(key)
-                self._size += len(packed) + 1
-        return [known[key] for key in keys]
-
-
-def _split_before_spaces(texts: Texts) -> Words:
-    """Chunks of leading white space and what follows; no normaliser or word reaches across."""
-    cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[1:-1] = texts.translate(_ENDS_NO_SPACE).data[:-1] & texts.translate(_ASCII_SPACE).data[1:]
-    cuts[texts.bounds] = True
-    places = np.flatnonzero(cuts)
-    chunks = Texts(texts.data, places).to_arrow()
-    return Words.from_arrow(chunks, np.searchsorted(places, texts.bounds))
+def _pack(bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+    return Texts(ids.astype(ID).view(np.uint8), bounds * ID.itemsize).to_arrow()
 
 
 def _read_spec(path: str) -> dict:
@@ -192,9 +200,3 @@ def _read_spec(path: str) -> dict:
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return spec
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies spell the invisible Latin-1 bytes as U+0100 onwards."""
-    invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return dict(enumerate(invisible, 0x100))

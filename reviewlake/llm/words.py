@@ -39,9 +39,9 @@ class Words:
         """Each word's place in ``known``, or -1."""
         return pc.index_in(self.vocabulary, known).fill_null(-1).to_numpy()[self.codes]
 
-    def substitute(self, replacements: list[bytes]) -> Texts:
+    def substitute(self, replacements: pa.Array) -> Texts:
         """Per text, its words' replacements concatenated; these are in vocabulary order."""
-        replaced = Texts.from_arrow(pa.array(replacements, pa.large_binary()).take(self.codes))
+        replaced = Texts.from_arrow(replacements.take(self.codes))
         return Texts(replaced.data, replaced.bounds[self.bounds])
 
 
