@@ -23,3 +23,13 @@ def default_tokenizer(folder: str | None = None) -> str:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``; false if null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def label_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for testing."""
+    return in_fold(2, 4)
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~label_held_out())

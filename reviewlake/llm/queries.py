@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import bpe, chat, quality, secret_scan
-from reviewlake.llm.corpus import default_tokenizer, in_fold, read_table
+from reviewlake.llm.corpus import (
+    default_tokenizer,
+    in_fold,
+    label_held_out,
+    read_table,
+    read_training_labels,
+)
 from reviewlake.llm.decontamination import mark_contamination
 from reviewlake.llm.language import fit_languages, identify_languages
 from reviewlake.llm.license_templates import PHRASE
@@ -13,6 +19,18 @@ from reviewlake.llm.minhash import MinHash
 from reviewlake.llm.near_duplicates import near_duplicate_groups
 from reviewlake.llm.repeats import remove_repeats
 from reviewlake.llm.spans import TEXT, attach_lists
+from reviewlake.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the quarter that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, read_training_labels(spark, data_dir))).select(
+        "doc_id",
+        label_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+    )
 
 
 def digest_conversations(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCT) -> DataFrame:
