@@ -13,7 +13,7 @@ _BITS = 21
 _SEED_BYTES = 5
 _LANE = 32
 
-MAX_SHARD_BYTES = (1 << _BITS) - 1
+MAX_SHARD_BYTES = (1 << _BITS) - _SEED_BYTES
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -27,15 +27,16 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     if size > MAX_SHARD_BYTES:
         raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes")
     order = np.arange(size)
-    group = np.zeros(size + 1, np.int32)
+    # Places past the end rank lowest, so that a shorter suffix goes first even among zero bytes.
+    group = np.append(np.zeros(size, np.int32), np.arange(_SEED_BYTES, dtype=np.int32)[::-1])
     slots, suffixes = order.copy(), order.copy()
     keys = (arrays.eight_bytes(data)[:size].byteswap() >> 8 * (8 - _SEED_BYTES)).view(np.int64)
     depth = _SEED_BYTES
     while len(slots):
         packed = np.sort(keys << _BITS | suffixes)
-        order[slots] = suffixes = packed & MAX_SHARD_BYTES
+        order[slots] = suffixes = packed & (1 << _BITS) - 1
         heads = arrays.run_heads(packed >> _BITS)
-        group[suffixes] = np.maximum.accumulate(slots * heads) + 1
+        group[suffixes] = np.maximum.accumulate(slots * heads) + _SEED_BYTES
         unsorted = np.flatnonzero(~(heads & np.append(heads[1:], True)))
         slots, suffixes = slots[unsorted], suffixes[unsorted]
         keys = group[suffixes].astype(np.int64) << _BITS | group.take(suffixes + depth, mode="clip")
