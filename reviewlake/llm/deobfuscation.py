@@ -38,14 +38,14 @@ LOOK_ALIKES = {
 SEPARATORS = " *-./_~"
 
 # The channel's costs. Most words are not disguised at all, so a word's first change costs extra.
-_FIRST_CHANGE = 3 * NAT
+FIRST_CHANGE = 3 * NAT
 _LOOK_ALIKE = NAT
 _SEPARATOR = NAT // 2
 _DOUBLED = 3 * NAT
 _STRETCHED = NAT // 2
 _IMPOSSIBLE = -1
 
-_AS_TYPED, _FIRST_LETTER, _SECOND_LETTER, _LEFT_OUT = range(4)
+AS_TYPED, FIRST_LETTER, SECOND_LETTER, LEFT_OUT = range(4)
 _LATTICE_LENGTH = 48
 _VOCABULARY_BYTES = 256 << 10
 
@@ -97,26 +97,26 @@ def _join_spaced_letters(words: Words) -> Words:
 
 def _restore_words(words: pa.Array, model: CharacterModel) -> pa.Array:
     typed, bounds = characters.spell_out(words)
-    readings, penalties = _lattice(typed, bounds)
+    readings, penalties = lattice(typed, bounds)
 
     # A very long word is decoded in pieces, and a piece without alternatives not at all.
     depths = np.arange(len(typed)) - np.repeat(bounds[:-1], np.diff(bounds))
     cuts = np.append(np.flatnonzero(depths % _LATTICE_LENGTH == 0), len(typed))
-    has_choice = (penalties[_FIRST_LETTER] != _IMPOSSIBLE) | (penalties[_LEFT_OUT] != _IMPOSSIBLE)
+    has_choice = (penalties[FIRST_LETTER] != _IMPOSSIBLE) | (penalties[LEFT_OUT] != _IMPOSSIBLE)
     open_pieces = np.flatnonzero(np.logical_or.reduceat(has_choice, cuts[:-1]))
-    arcs = _viterbi(readings, penalties, cuts[open_pieces], cuts[open_pieces + 1], model)
+    arcs = viterbi(readings, penalties, cuts[open_pieces], cuts[open_pieces + 1], model)
 
-    chosen = readings[arcs, np.arange(len(typed))][arcs != _LEFT_OUT]
+    chosen = readings[arcs, np.arange(len(typed))][arcs != LEFT_OUT]
     data = np.frombuffer(chosen.tobytes().decode("utf-32-le").encode(), np.uint8)
     ends = np.flatnonzero(data == characters.WORD_END)
     return Texts(np.delete(data, ends), np.append(0, ends - np.arange(len(ends)))).to_arrow()
 
 
-def _lattice(typed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lattice(typed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of the four arcs of every character, what it reads as and what that costs."""
     readings = np.tile(typed, (4, 1))
     penalties = np.full(readings.shape, _IMPOSSIBLE, np.int8)
-    penalties[_AS_TYPED] = 0
+    penalties[AS_TYPED] = 0
 
     letter = characters.is_letter(characters.symbols_of(typed))
     in_worded = np.repeat(np.logical_or.reduceat(letter, bounds[:-1]), np.diff(bounds))
@@ -126,18 +126,18 @@ def _lattice(typed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     for sign, letters in LOOK_ALIKES.items():
         places = signs[typed[signs] == ord(sign)]
         letter[places] = True
-        for arc, meant in zip((_FIRST_LETTER, _SECOND_LETTER), letters):
+        for arc, meant in zip((FIRST_LETTER, SECOND_LETTER), letters):
             readings[arc, places], penalties[arc, places] = ord(meant), _LOOK_ALIKE
 
     repeat = letter & (typed == np.roll(typed, 1))
-    penalties[_LEFT_OUT, repeat] = _DOUBLED
-    penalties[_LEFT_OUT, repeat & (np.roll(repeat, 1) | np.roll(repeat, -1))] = _STRETCHED
+    penalties[LEFT_OUT, repeat] = _DOUBLED
+    penalties[LEFT_OUT, repeat & (np.roll(repeat, 1) | np.roll(repeat, -1))] = _STRETCHED
     between = signs[letter[signs - 1] & letter[signs + 1]]
-    penalties[_LEFT_OUT, between[np.isin(typed[between], list(SEPARATORS.encode()))]] = _SEPARATOR
+    penalties[LEFT_OUT, between[np.isin(typed[between], list(SEPARATORS.encode()))]] = _SEPARATOR
     return readings, penalties
 
 
-def _viterbi(
+def viterbi(
     readings: np.ndarray,
     penalties: np.ndarray,
     starts: np.ndarray,
@@ -158,10 +158,10 @@ def _viterbi(
         arc, parent = np.nonzero(penalties[:, place[live]] != _IMPOSSIBLE)
         parent = live[parent]
         place, context, changed = place[parent], context[parent], changed[parent]
-        symbol, spoken = characters.symbols_of(readings[arc, place]), arc != _LEFT_OUT
-        gram, first_change = context * SYMBOLS + symbol, (arc != _AS_TYPED) & ~changed
+        symbol, spoken = characters.symbols_of(readings[arc, place]), arc != LEFT_OUT
+        gram, first_change = context * SYMBOLS + symbol, (arc != AS_TYPED) & ~changed
         cost = cost[parent] + penalties[arc, place] + spoken * model.costs[gram]
-        cost += first_change * _FIRST_CHANGE
+        cost += first_change * FIRST_CHANGE
         context = np.where(spoken, gram % CONTEXTS * (symbol != BOUNDARY), context)
         changed |= first_change
 
@@ -172,7 +172,7 @@ def _viterbi(
         live = np.flatnonzero(~is_last[place[best]])
         place, context, changed, cost = place[best] + 1, context[best], changed[best], cost[best]
 
-    arcs = np.full(readings.shape[1], _AS_TYPED)
+    arcs = np.full(readings.shape[1], AS_TYPED)
     for place, arc, parent in reversed(trail):
         live = np.append(live, np.flatnonzero(is_last[place]))
         arcs[place[live]], live = arc[live], parent[live]
