@@ -1,7 +1,7 @@
 """Joins on keys that may be hot or null, and broadcasts behind a size check."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,41 +16,46 @@ MAX_BROADCAST_ROWS = 2_000_000
 # The columns that ``with_null_safe_key`` adds.
 NULL_SAFE_KEY = ["_key_hash", "_key"]
 
-# A key with under 1/MAX_HOT_KEYS of the rows is never salted; adaptive execution evens those out.
-MAX_HOT_KEYS = 500
-_SKETCH_SIZE = 4096
 _SKETCHES = 64
+_SKETCH_SLOTS_PER_PARTITION = 32
+_SMALLEST_SKETCH, _LARGEST_SKETCH = 4096, 1_000_000
 _SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How to join on ``keys`` so that the rows of the ``hot`` ones spread over many tasks."""
+    """How to join on ``keys`` so that the rows of the ``hot`` ones spread over many tasks.
+
+    ``hot`` holds their hashes, and ``salts`` the number of parts that each is split into.
+    """
 
     keys: Mapping[str, DataType]
     hot: tuple[int, ...]
-    salts: int
+    salts: tuple[int, ...]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the keys that would fill over half a shuffle partition, in one narrow scan.
 
-        Only fixed-size sketches of key hashes are shuffled. Their error can change which keys
-        are salted, but never the result of a join.
+        Only sketches of key hashes are shuffled, sized by the number of partitions. Their error
+        can change which keys are salted, but never the result of a join.
         """
-        top = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {_SKETCH_SIZE})")
+        partitions = shuffle_partitions(rows.sparkSession)
+        slots = _SKETCH_SLOTS_PER_PARTITION * partitions
+        slots = min(max(slots, _SMALLEST_SKETCH), _LARGEST_SKETCH)
+        top = F.expr(f"approx_top_k(key_hash, {min(4 * partitions, slots)}, {slots})")
         sketch = (F.spark_partition_id() % _SKETCHES).alias("sketch")
         hashed = rows.select(F.xxhash64(*keys).alias("key_hash"), sketch)
         summaries = hashed.groupBy("sketch").agg(F.count("*").alias("size"), top.alias("top"))
+        notable = F.filter("top", lambda key: key["count"] * 4 * partitions > F.col("size"))
         total, counts = 0, Counter()
-        for size, hashes, estimates in summaries.select("size", "top.item", "top.count").collect():
+        for size, estimates in summaries.select("size", notable).collect():
             total += size
-            counts.update(dict(zip(hashes, estimates)))
-        partition_rows = total / shuffle_partitions(rows.sparkSession)
-        threshold = max(partition_rows / 2, total / MAX_HOT_KEYS, 1)
-        hot = {key_hash: count for key_hash, count in counts.items() if count > threshold}
-        salts = math.ceil(max(hot.values()) / partition_rows * _SALTS_PER_PARTITION) if hot else 1
-        return cls({key: rows.schema[key].dataType for key in keys}, tuple(sorted(hot)), salts)
+            counts.update(dict(estimates))
+        fills = {key: count * partitions / total for key, count in counts.items() if count > 1}
+        hot = sorted(key for key, filled in fills.items() if filled > 0.5)
+        salts = [2 ** math.ceil(math.log2(fills[key] * _SALTS_PER_PARTITION)) for key in hot]
+        return cls({key: rows.schema[key].dataType for key in keys}, tuple(hot), tuple(salts))
 
     def join(
         self,
@@ -85,8 +90,12 @@ class Salting:
 
     def _salts_of_key(self) -> Column:
         # A hash depends on its input's type, so both sides are cast to the measured types.
-        typed = [F.col(key).cast(data_type) for key, data_type in self.keys.items()]
-        return F.when(F.xxhash64(*typed).isin(*self.hot), self.salts).otherwise(1)
+        typed = ", ".join(f"CAST(`{key}` AS {self.keys[key].simpleString()})" for key in self.keys)
+        by_salts = defaultdict(list)
+        for key_hash, salts in zip(self.hot, self.salts):
+            by_salts[salts].append(f"{key_hash}L")
+        cases = [f"WHEN xxhash64({typed}) IN ({', '.join(by_salts[n])}) THEN {n}" for n in by_salts]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def salted_join(

@@ -89,7 +89,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select([f"`{c}`" for c in rows.columns])
 
 
 def unique_name() -> str:

@@ -1,20 +1,20 @@
 """Comparing Spark results with SQL that DuckDB runs over the same tables."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reviewlake.dataset import TABLES, table_path
 from reviewlake.statements import statement
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view over each table of a dataset folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -13,6 +13,7 @@ from reviewlake.operators import joins, ordering
 from reviewlake.operators.components import connected_components
 from reviewlake.operators.phrases import find_phrases
 from reviewlake.operators.similarity import best_matches
+from reviewlake.session import overriding
 from tests.builders import rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -43,6 +44,14 @@ def test_a_salted_join_gives_no_task_the_whole_hot_key(spark, skewed):
     assert max(values_of(per_task, "count")) < 9000 / 4
 
 
+def test_a_rare_key_is_salted_once_partitions_are_small_enough(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 1000 = 0, -1, id) AS key")
+    assert joins.Salting.measure(rows, ["key"]).hot == ()
+    coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with overriding(spark, {"spark.sql.shuffle.partitions": "20000", **coalescing}):
+        assert joins.Salting.measure(rows, ["key"]).salts == (256,)
+
+
 def test_even_keys_are_not_salted(spark):
     assert joins.Salting.measure(spark.range(9000).selectExpr("id % 100 AS key"), ["key"]).hot == ()
 
