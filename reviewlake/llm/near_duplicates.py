@@ -1,14 +1,15 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
 Documents with equal shingle sets count as one *node*. In each bucket every node is compared with
-one hub, so a bucket of any size costs one pair per member. A hub can be unlike members that are
-like each other. Buckets that still hold several groups therefore get further hubs, until no link
-inside a bucket can have been missed.
-"""
+one hub, so a bucket of any size costs one pair per member.
 
-from itertools import count
+A hub can be unlike members that are like each other. The members of buckets that still hold several
+groups are therefore settled exactly: they are dealt out again by their rarest shingles (Xiao et al.,
+"Efficient similarity joins for near duplicate detection", 2008), and get further stars until no
+two groups can be linked.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.blocks import annotate
@@ -18,8 +19,8 @@ from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import Salting, prune_to_keys, salted_join
 from reviewlake.session import materialize
 
-# Each further pass gives a bucket this many times the hubs of the pass before.
-_HUB_GROWTH = 8
+# Hubs per bucket and side in the further passes. Up to 1,000, Spark picks them before the shuffle.
+_FIRST_HUBS, _HUB_GROWTH, _MOST_HUBS = 3, 8, 1000
 
 
 def near_duplicate_groups(
@@ -87,20 +88,17 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, minhash: MinHash, percent: i
     stars = materialize(by_bucket.join(members, hubs.where("size > 1"), spread_by=["node"]))
     sets = _shingle_sets(texts, materialize(stars.select("node").distinct()), minhash)
 
-    spokes = stars.where("node <> hub")
-    roots = connected_components(_confirmed(spokes, sets, percent))
-    waiting = spokes.where("size > 2").select("bucket", "node")
-    for attempt in count(1):
-        waiting = _still_open(waiting, roots, sets, percent)
-        if waiting.isEmpty():
-            return roots
-        is_hub = (F.col("root") != F.col("main_root")) & (
-            F.pmod(F.xxhash64("node", F.lit(attempt)), F.col("others")) < _HUB_GROWTH**attempt
-        )
-        links = _confirmed(_further_spokes(waiting, is_hub, percent), sets, percent)
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-        waiting = waiting.where(~is_hub).select("bucket", "node")
+    # Copies meet in many large buckets, so one hub of those is enough for a first try.
+    spokes, crowds = stars.where("node <> hub"), stars.where("size > 2")
+    one_each = spokes.where("size > 2").groupBy("node").agg(F.min("hub").alias("hub"))
+    edges = spokes.where("size = 2").select("node", "hub").union(one_each)
+    roots = connected_components(_confirmed(edges, sets, percent))
+
+    rooted = _with_root(crowds, roots)
+    mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+    unsettled = by_bucket.join(crowds, mixed.where("mixed"), "left_semi", spread_by=["node"])
+    own_sets = materialize(sets.join(unsettled.select("node").distinct(), "node", "left_semi"))
+    return _settle(_rarest_shingles(own_sets, percent), own_sets, roots, percent)
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -117,63 +115,68 @@ def _confirmed(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     hub_sets = sets.toDF("hub", "n_hub_shingles", "hub_shingles")
     by_hub = Salting.measure(pairs, ["hub"])
     both = by_hub.join(pairs.join(sets, "node"), hub_sets, spread_by=["node"])
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    return materialize(both.where(_similar(common, percent)).select("node", "hub").toDF("a", "b"))
-
-
-def _similar(common: Column, percent: int) -> Column:
+    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.col("n_shingles").cast("long") + F.col("n_hub_shingles")
-    return (100 + percent) * common.cast("long") >= percent * sizes
+    linked = both.where((100 + percent) * common >= percent * sizes)
+    return materialize(linked.select("node", "hub").toDF("a", "b"))
 
 
-def _still_open(waiting: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The waiting members of those buckets in which two groups could still be linked.
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` in a ``bucket`` per shingle that can be the rarest it shares with a link.
 
-    A node with too many shingles that no other waiting node has cannot be linked, which empties
-    the buckets that mere boilerplate fills. The others get ``n_shared``, a bound on any overlap.
+    Only commoner shingles can then overlap too, which limits the other set's size to ``reach``.
+    Boilerplate is common, so a text with much wording of its own never gets that far.
     """
-    mixed = _in_mixed_buckets(materialize(_with_root(waiting, roots)))
-    if mixed.isEmpty():
-        return mixed
-    own_sets = sets.join(mixed, "node", "left_semi")
-    private = (
-        own_sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *[F.min(c).alias(c) for c in ("node", "n_shingles")])
-        .where("holders = 1")
-        .select("node", "n_shingles", F.lit(1).alias("private"))
-    )
-    bounds = (
-        private.unionByName(own_sets.select("node", "n_shingles", F.lit(0).alias("private")))
-        .groupBy("node", "n_shingles")
-        .agg((F.col("n_shingles") - F.sum("private")).alias("n_shared"))
-        .where(100 * F.col("n_shared") >= percent * F.col("n_shingles").cast("long"))
+    held = sets.select("node", "n_shingles", F.explode("shingles").alias("bucket"))
+    holders = held.groupBy("bucket").count().where("count > 1")
+    commonest = Window.partitionBy("node", "n_shingles").orderBy(F.desc("count"), "bucket")
+    overlap, size = F.col("overlap").cast("long"), F.col("n_shingles").cast("long")
+    reach = F.floor((100 + percent) * overlap / percent) - size
+    return materialize(
+        salted_join(held, holders, ["bucket"], spread_by=["node"])
+        .withColumn("overlap", F.row_number().over(commonest))
+        .where(100 * overlap >= percent * size)
+        .select("bucket", "node", "n_shingles", reach.alias("reach"))
     )
-    return _in_mixed_buckets(materialize(mixed.drop("main_root", "others").join(bounds, "node")))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets with several groups: the largest, ``main_root``, and some ``others``."""
-    mixed = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            (F.sum("count") - F.max("count")).alias("others"),
+def _settle(waiting: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Add to ``roots`` every link between members of a bucket, a few hubs at a time."""
+    by_bucket, count = Salting.measure(waiting, ["bucket"]), _FIRST_HUBS
+    while not (members := _within_reach(_with_root(waiting, roots), by_bucket)).isEmpty():
+        farthest = Window.partitionBy("bucket", "leading").orderBy(F.desc("reach"), "node")
+        ranked = members.withColumn("place", F.row_number().over(farthest))
+        hub = F.struct("node", "root", "n_shingles", "reach").alias("hub")
+        hubs = ranked.where(F.col("place") <= count)
+        spokes = by_bucket.join(members, hubs.select("bucket", hub), spread_by=["node"]).where(
+            "root <> hub.root AND n_shingles <= hub.reach AND hub.n_shingles <= reach"
         )
-        .where("others > 0")
-    )
-    return materialize(salted_join(members, mixed, ["bucket"], spread_by=["node"]))
+        links = _confirmed(spokes.withColumn("hub", F.col("hub.node")), sets, percent)
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots))
+        waiting = members.join(hubs, ["bucket", "node", "n_shingles"], "left_anti").drop("root")
+        count = min(count * _HUB_GROWTH, _MOST_HUBS)
+    return roots
 
 
-def _further_spokes(waiting: DataFrame, is_hub: Column, percent: int) -> DataFrame:
-    """Edges from the new hubs to the members of other groups that they could be linked with."""
-    hubs = waiting.where(is_hub).select("bucket", "node", "root", "n_shingles", "n_shared")
-    hubs = hubs.toDF("bucket", "hub", "hub_root", "n_hub_shingles", "n_hub_shared")
-    possible = _similar(F.least("n_shared", "n_hub_shared"), percent)
-    spokes = salted_join(waiting, hubs, ["bucket"], spread_by=["node"])
-    return spokes.where((F.col("root") != F.col("hub_root")) & possible)
+def _within_reach(members: DataFrame, by_bucket: Salting) -> DataFrame:
+    """The members that another group reaches; the ``leading`` group is the one that reaches most."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "root"))
+    best_two = (
+        members.groupBy("bucket", "root")
+        .agg(F.max("reach").alias("reach"))
+        .withColumn("place", place)
+        .where("place <= 2")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "root", "reach"))).alias("best"))
+        .where(F.size("best") == 2)
+    )
+    return materialize(
+        by_bucket.join(members, best_two, spread_by=["node"])
+        .withColumn("leading", F.expr("root = best[0].root"))
+        .where("n_shingles <= best[int(leading)].reach")
+        .drop("best")
+    )
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
