@@ -1,8 +1,8 @@
 """Strict decoding of JSON response bodies.
 
 ``from_json`` stops after the first value and keeps what it read before an error, so a page that
-merely starts like an object would pass. Decoding the text inside an envelope closes that gap:
-the envelope's last field is reached only if the text was exactly one well-formed value.
+merely starts like an object would pass. So the text is decoded in an array, between two seals that
+hold its own hash. It cannot forge them, and both survive only if it is one well-formed value.
 """
 
 from collections.abc import Callable
@@ -24,7 +24,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is one complete, valid JSON object; false for null."""
-    return once(_envelope(text, "_unused STRING"), _is_intact)
+    return _unsealed(text, "_unused: STRING")["intact"]
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -33,20 +33,28 @@ def json_object(text: Column, fields: str) -> Column:
     A field of the wrong shape is null and does not spoil its object.
     """
 
-    def content(envelope: Column) -> Column:
-        valid = _is_intact(envelope) | is_json_object(text)
+    def content(decoded: Column) -> Column:
+        valid = decoded["intact"] | is_json_object(text)
         nothing = F.from_json(F.lit("{}"), f"STRUCT<{fields}>")
-        return F.when(valid, F.coalesce(F.get(envelope["content"], 0), nothing))
+        return F.when(valid, F.coalesce(decoded["content"], nothing))
 
-    return once(_envelope(text, fields), content)
+    return once(_unsealed(text, fields), content)
 
 
-def _envelope(text: Column, fields: str) -> Column:
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    schema = f"content ARRAY<STRUCT<{fields}>>, closed BOOLEAN, error STRING"
-    return F.from_json(wrapped, schema, _STRICT)
+def _unsealed(text: Column, fields: str) -> Column:
+    """The decoded ``content`` of ``text``, and whether it came through ``intact``."""
+    schema = f"values ARRAY<STRUCT<{fields}, _seal: STRING>>, error STRING"
 
+    def decode(digest: Column) -> Column:
+        def inspect(envelope: Column) -> Column:
+            values, content = envelope["values"], F.get(envelope["values"], 1)
+            first, last = (F.get(values, at)["_seal"] == digest for at in (0, 2))
+            alone = (F.size(values) == 3) & first & last & content.isNotNull()
+            intact = (alone & envelope["error"].isNull()).eqNullSafe(True)
+            return F.struct(intact.alias("intact"), content.dropFields("_seal").alias("content"))
 
-def _is_intact(envelope: Column) -> Column:
-    one_object = (F.size(envelope["content"]) == 1) & F.get(envelope["content"], 0).isNotNull()
-    return envelope["closed"].isNotNull() & envelope["error"].isNull() & one_object
+        seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+        return once(F.from_json(wrapped, schema, _STRICT), inspect)
+
+    return once(F.sha2(text, 256), decode)

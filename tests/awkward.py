@@ -72,6 +72,8 @@ BROKEN_BODIES = [
     '{"data": [], "model": "down"}',
     '{"data": {"ratings": [{"comment": "cut off"}',
     '{"data": {"ratings": [{"comment": "then a page"}]}} <html>',
+    '{"data": {"ratings": [{"comment": "then more"}]}}],"x":[1',
+    '{"data": {"ratings": [{"comment": "then an end"}]}}],"closed":true}<html>',
     '[{"data": {"ratings": [{"comment": "in an array"}]}}]',
     "{'data': {'ratings': [{'comment': 'single quotes'}]}}",
     None,

@@ -2,6 +2,7 @@ import json
 import unicodedata
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -96,6 +97,23 @@ def test_only_one_complete_json_object_is_accepted(evaluate):
     assert [document["a"] for document in evaluate(decode, valid)] == list(valid.values())
 
 
+def test_no_ending_lets_a_body_escape_strict_parsing(evaluate):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    # Endings that try to close whatever surrounds the body, made up for the test.
+    pieces = ["", " ", "]", "}", ",", "{}", '],"x":[1', '],"closed":true}', "<html>", '{"_seal":""}']
+    pieces += ['],"values":[{},{}', ',{"a":"', ',{"b":[1']
+    bodies = ['{"a":"1"}' + "".join(ending) for ending in product(pieces, repeat=3)]
+    expected = list(map(is_object, bodies))
+    assert evaluate(documents.is_json_object, bodies) == expected
+    decoded = evaluate(lambda body: documents.json_object(body, "a: STRING"), bodies)
+    assert decoded == [{"a": "1"} if valid else None for valid in expected]
+
+
 def test_time_arithmetic_ignores_the_session_time_zone(evaluate, like_a_cluster):
     skipped_hour = datetime(2026, 3, 8, 2, 30)
     assert evaluate(lambda _: times.hour_of("c0"), [skipped_hour]) == [datetime(2026, 3, 8, 2)]
