@@ -5,6 +5,8 @@ counts, and the logistic regression is fitted on those. It uses Newton steps rat
 whose solvers lose precision or stall when one garbled delivery time runs to millions of days.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,18 @@ from reviewlake.insights.pricing import ON_SALE, REGULAR
 from reviewlake.schemas import LABELS, NEGATIVE
 from reviewlake.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 TERMS = ("intercept", "delivery_days", "flash_sale")
 
-_MAX_STEPS = 100
 _TOLERANCE = 1e-10
 
 
-def negative_odds(reviews: DataFrame) -> DataFrame:
-    """One row per term of the unpenalised fit, with its coefficient and odds ratio."""
+def negative_odds(reviews: DataFrame, max_steps: int = 100) -> DataFrame:
+    """One row per term of the unpenalised fit, with its coefficient and odds ratio.
+
+    A fit that has not converged within ``max_steps`` is returned with a warning in the log.
+    """
     usable = F.col("sentiment_label").isin(*LABELS) & F.col("flash_sale").isin(ON_SALE, REGULAR)
     cells = checkpoint(
         reviews.where(usable)
@@ -37,7 +43,7 @@ def negative_odds(reviews: DataFrame) -> DataFrame:
     ).dropna()
     fitted = [
         F.struct(F.lit(term).alias("term"), F.lit(float(value)).alias("coefficient"))
-        for term, value in zip(TERMS, _fit(cells))
+        for term, value in zip(TERMS, _fit(cells, max_steps))
     ]
     return (
         cells.agg(F.coalesce(F.sum("reviews"), F.lit(0)).alias("training_rows"))
@@ -46,11 +52,11 @@ def negative_odds(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _fit(cells: DataFrame) -> np.ndarray:
+def _fit(cells: DataFrame, max_steps: int) -> np.ndarray:
     """Maximise the likelihood by Newton steps, halving any step that overshoots."""
     weights, step = np.zeros(len(TERMS)), np.zeros(len(TERMS))
     best = -np.inf
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         likelihood, gradient, curvature = _likelihood_at(cells, weights + step)
         if likelihood < best - _TOLERANCE * abs(best):
             step /= 2
@@ -59,8 +65,9 @@ def _fit(cells: DataFrame) -> np.ndarray:
         scale = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1))
         step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
         if np.abs(step).max() < _TOLERANCE or gradient @ step < _TOLERANCE**2:
-            break
-    return weights + step
+            return weights + step
+    log.warning("The regression has not converged after %d steps", max_steps)
+    return weights
 
 
 def _likelihood_at(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

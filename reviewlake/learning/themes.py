@@ -1,48 +1,50 @@
 """Themes among negative comments, found without keywords by spherical k-means."""
 
-import math
+import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import percentage
 from reviewlake.learning.features import with_terms
+from reviewlake.operators.joins import salted_join
 from reviewlake.schemas import NEGATIVE
 from reviewlake.session import checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 NO_THEME = 0
 
-MAX_VOCABULARY = 4096
+_VECTOR_WIDTH = 1 << 14
 _MIN_COMMENTS = 3
 _MIN_LIFT = 2
-_MAX_PASSES = 12
+_WEIGHT_STEPS_PER_NAT = 3
 _TERMS_PER_THEME = 6
 
 
-def assign_themes(reviews: DataFrame, themes: int = 24, seed: int = 1) -> DataFrame:
+def assign_themes(
+    reviews: DataFrame, themes: int = 24, seed: int = 1, max_passes: int = 50
+) -> DataFrame:
     """Every negative review with its ``theme`` number, the theme's ``top_terms`` and its ``fit``.
 
-    ``fit`` is the share of the comment's terms that are among those. A comment that has no term
-    typical of complaints gets ``NO_THEME``.
+    All terms that are typical of complaints count, however many there are: they are joined to the
+    comments and hashed into vectors of one width. A comment without any gets ``NO_THEME``. ``fit``
+    is the share of a comment's terms that are among the top terms. Clusters that still move after
+    ``max_passes`` are used with a warning in the log.
     """
-    weights = _complaint_vocabulary(reviews)
-    complaints = with_terms(reviews.where(F.col("sentiment_label") == NEGATIVE))
-    if not weights:
+    negative = with_terms(reviews.where(F.col("sentiment_label") == NEGATIVE))
+    complaints = materialize(negative.withColumn("_id", F.monotonically_increasing_id()))
+    terms = complaints.select("_id", F.explode(F.array_distinct("terms")).alias("term"))
+    weighted = materialize(salted_join(terms, _term_weights(reviews), ["term"], spread_by=["_id"]))
+    if weighted.isEmpty():
         return _named(complaints.withColumn("theme", F.lit(NO_THEME)), [], reviews.columns)
 
-    vectors = _vectorizer(weights).transform(complaints).drop("present", "weighted")
-    telling = F.exists("terms", lambda term: term.isin(list(weights)))
-    vectors = materialize(vectors.withColumn("telling", telling))
-    k_means = KMeans(k=themes, seed=seed, maxIter=_MAX_PASSES, distanceMeasure="cosine")
-    clusters = k_means.fit(vectors.where("telling"))
-    themed = clusters.transform(vectors.where("telling")).selectExpr("*", "prediction + 1 AS theme")
-    rest = vectors.where("NOT telling").withColumn("theme", F.lit(NO_THEME))
-    names = [_top_terms(centre, list(weights)) for centre in clusters.clusterCenters()]
-    return _named(themed.unionByName(rest, allowMissingColumns=True), names, reviews.columns)
+    assigned = materialize(_cluster(weighted, themes, seed, max_passes))
+    names = _top_terms(weighted.join(assigned, "_id"), themes)
+    themed = complaints.join(assigned, "_id", "left").fillna({"theme": NO_THEME})
+    return _named(themed, names, reviews.columns)
 
 
 def describe_themes(assigned: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def describe_themes(assigned: DataFrame) -> DataFrame:
     return themes.withColumn("pct_of_negative", percentage(F.col("complaints"), total))
 
 
-def _complaint_vocabulary(reviews: DataFrame) -> dict[str, float]:
-    """The commonest terms that complaints use far more than other reviews, with their IDF.
+def _term_weights(reviews: DataFrame) -> DataFrame:
+    """Each ``term`` that complaints use far more than other reviews, with its IDF as ``weight``.
 
     Filler words and product names are as common in praise, so they drop out with no stop list.
     """
@@ -73,41 +75,58 @@ def _complaint_vocabulary(reviews: DataFrame) -> dict[str, float]:
     labelled = reviews.where(F.isnotnull("sentiment_label"))
     complaints, others = labelled.agg(*counts).first()
     typical = F.col("complaints") / (complaints + 1) >= _MIN_LIFT * F.col("others") / (others + 1)
-    terms = (
+    weights = checkpoint(
         with_terms(labelled)
         .withColumn("term", F.explode(F.array_distinct("terms")))
         .groupBy("term")
         .agg(*counts)
         .where((F.col("complaints") >= _MIN_COMMENTS) & typical)
-        .orderBy(F.desc("complaints"), "term")
-        .take(MAX_VOCABULARY)
+        .select("term", F.log1p(complaints / F.col("complaints")).alias("weight"))
     )
-    weights = {term: math.log(1 + complaints / count) for term, count, _ in terms}
-
-    def is_padded(term: str) -> bool:
-        """A telling word beside an ordinary one says no more than that word alone."""
-        return len({word in weights for word in term.split(" ")}) > 1
 
-    return {term: weight for term, weight in weights.items() if not is_padded(term)}
+    # A telling word beside an ordinary one says no more than that word alone.
+    words = weights.withColumn("word", F.explode(F.split("term", " ")))
+    telling = weights.select(F.col("term").alias("word"), F.lit(True).alias("telling"))
+    return (
+        salted_join(words, telling, ["word"], "left", spread_by=["term"])
+        .groupBy("term", "weight")
+        .agg(F.count("telling").between(1, F.count("*") - 1).alias("padded"))
+        .where("NOT padded")
+        .drop("padded")
+    )
 
 
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    scale = Vectors.dense(list(weights.values()))
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), "terms", "present", binary=True),
-            ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
+def _cluster(weighted: DataFrame, themes: int, seed: int, max_passes: int) -> DataFrame:
+    """Each comment's ``theme``, and the ``norm`` of its weights."""
+    # Hashing counts terms, so a term is weighted by repeating it.
+    times = F.ceil(F.col("weight") * _WEIGHT_STEPS_PER_NAT).cast("int")
+    bags = weighted.groupBy("_id").agg(
+        F.flatten(F.collect_list(F.array_repeat("term", times))).alias("bag"),
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
     )
+    hashed = HashingTF(numFeatures=_VECTOR_WIDTH, inputCol="bag", outputCol="counts").transform(bags)
+    unit = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+    vectors = materialize(unit.select("_id", "norm", "features").sortWithinPartitions("_id"))
+    clusters = KMeans(k=themes, seed=seed, maxIter=max_passes, distanceMeasure="cosine").fit(vectors)
+    if clusters.summary.numIter >= max_passes:
+        log.warning("The themes may not have converged after %d passes", max_passes)
+    return clusters.transform(vectors).selectExpr("_id", "norm", "prediction + 1 AS theme")
+
+
+def _top_terms(themed_terms: DataFrame, themes: int) -> list[list[str]]:
+    """Per theme, the terms that weigh most in its centre."""
+    strongest = Window.partitionBy("theme").orderBy(F.desc("strength"), "term")
+    top = (
+        themed_terms.groupBy("theme", "term")
+        .agg(F.round(F.sum(F.col("weight") / F.col("norm")), 6).alias("strength"))
+        .select("theme", F.row_number().over(strongest).alias("place"), "term")
+        .where(F.col("place") <= _TERMS_PER_THEME)
+        .collect()
+    )
+    return [[row.term for row in sorted(top) if row.theme == n] for n in range(1, themes + 1)]
 
 
 def _named(complaints: DataFrame, names: list[list[str]], columns: list[str]) -> DataFrame:
     top_terms = F.lit([[], *names]).cast("array<array<string>>")[F.col("theme")]
     fit = F.try_divide(F.size(F.array_intersect("terms", top_terms)), F.size("terms"))
     return complaints.select(*columns, "theme", top_terms.alias("top_terms"), fit.alias("fit"))
-
-
-def _top_terms(centre, vocabulary: list[str]) -> list[str]:
-    strongest = (-centre).argsort(kind="stable")[:_TERMS_PER_THEME]
-    return [vocabulary[index] for index in strongest if centre[index] > 0]

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -76,6 +77,13 @@ def test_a_regression_without_a_unique_finite_fit_still_returns(spark, cells):
     assert all(map(math.isfinite, values_of(fit, "coefficient")))
 
 
+def test_a_regression_that_is_cut_short_says_so(spark, caplog):
+    reviews = reviews_with_odds(spark, {(0, "No"): (1, 4), (1, "No"): (2, 4), (0, "Yes"): (3, 4)})
+    for max_steps, warned in [(100, False), (1, True)]:
+        negative_odds(reviews, max_steps)
+        assert ("not converged" in caplog.text) == warned
+
+
 def test_the_classifier_is_accurate_on_the_latest_loads(spark, sample_dir):
     predictions = queries.learn_sentiment_classifier(spark, sample_dir)
     recall = rows_of(local_classifier.evaluate(predictions.where("split = 'test'")))
@@ -136,6 +144,15 @@ def test_planted_themes_are_recovered_without_their_filler(spark):
     assert not {term for row in assigned for term in row.top_terms} & set(filler)
 
 
+def test_a_rare_complaint_is_clustered_among_thousands_of_commoner_terms(spark, caplog):
+    common = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=3)]
+    comments = [" ".join(common[start::50]) for start in range(50)] * 6 + ["mouldy smell"] * 5
+    rows = [review(0, comment=comment, sentiment_label="negative") for comment in comments]
+    assigned = themes.assign_themes(table(spark, STAGED, rows), themes=4, max_passes=1)
+    assert themes.NO_THEME not in values_of(assigned, "theme")
+    assert "converged" in caplog.text
+
+
 def test_themes_account_for_every_negative_review(spark, data_dir):
     labels = stated(data_dir, "valid_rows")["sentiment_label"].to_pylist()
     found = queries.discover_complaint_themes(spark, data_dir).collect()
