@@ -14,7 +14,7 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     """Per request with responses: the ``labels`` in its latest answer, null if all failed."""
     recency = F.when(F.col("response").isNotNull(), F.struct("received_at", "response_id"))
     lines = non_blank_lines(F.lower(F.max_by("response", recency)))
-    return responses.groupBy("request_id").agg(F.transform(lines, _label_in).alias("labels"))
+    return responses.groupBy("request_id").agg(F.transform(lines, label_in).alias("labels"))
 
 
 def line_labels(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def unanswered_rows(rows: DataFrame, requests: DataFrame, responses: DataFrame)
     return rows.join(answered.select(*ROW_KEY).distinct(), list(ROW_KEY), "left_anti")
 
 
-def _label_in(line: Column) -> Column:
+def label_in(line: Column) -> Column:
+    """The label that a lower-case text names; positive goes first, and neutral is the default."""
     return (
         F.when(line.contains(POSITIVE), POSITIVE)
         .when(line.contains(NEGATIVE), NEGATIVE)

@@ -1,6 +1,7 @@
 """Labelling through a user-supplied batch classifier, spread over the cluster."""
 
 import math
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from reviewlake.operators.grouping import first_per_key
 from reviewlake.schemas import BIGINT, INT, NEUTRAL, ROW_KEY, TEXT, declare
 from reviewlake.sentiment.calls import DISABLED, ERROR, Classifier, classify_batches
 from reviewlake.sentiment.limits import HOSTED, CallLimits
+from reviewlake.session import materialize
 from reviewlake.sources.tables import LakeTable
 
 LABELS = declare(
@@ -41,13 +43,26 @@ def label_rows(
 ) -> DataFrame:
     """Add ``sentiment_label``, ``label_status`` and ``batch_size`` to every row.
 
-    Answers are stored before they are used, and only rows without one are sent, so a rerun pays
-    just for new rows and for those whose call failed. Without a classifier all rows are neutral.
+    Answers are stored slice by slice before they are used, and only rows without one are sent. So
+    a rerun pays just for new rows, failed calls and the slice at which a job stopped. Without a
+    classifier all rows are neutral.
     """
     if classifier is None:
         unlabelled = {"sentiment_label": F.lit(NEUTRAL), "label_status": F.lit(DISABLED)}
         return rows.withColumns({**unlabelled, "batch_size": F.lit(None).cast("int")})
     failed = F.col("label_status") == ERROR
     unanswered = rows.join(store.read().where(~failed), list(ROW_KEY), "left_anti")
-    store.append(classify(unanswered, classifier, limits))
+    for comments in _slices(unanswered, limits.calls_per_save * limits.batch_size):
+        store.append(classify(comments, classifier, limits))
     return rows.join(first_per_key(store.read(), ROW_KEY, [failed]), list(ROW_KEY))
+
+
+def _slices(rows: DataFrame, size: int) -> Iterable[DataFrame]:
+    """The keys and comments of ``rows``, computed once and stored in parts of about ``size``."""
+    comments = materialize(rows.select(*ROW_KEY, "comment"))
+    slices = math.ceil(comments.count() / size)
+    if slices <= 1:
+        return [comments] * slices
+    dealt = comments.withColumn("slice", F.pmod(F.xxhash64(*ROW_KEY), F.lit(slices)))
+    stored = materialize(dealt.hint("rebalance", "slice"), ["slice"])
+    return (stored.where(F.col("slice") == number) for number in range(slices))

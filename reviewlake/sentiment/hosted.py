@@ -20,9 +20,6 @@ from reviewlake.sentiment.prompts import INSTRUCTION, pack_prompts, schedule_cal
 from reviewlake.session import checkpoint
 from reviewlake.sources.tables import LakeTable
 
-# Answers are saved after this many calls, so that a failure wastes little of the quota.
-CALLS_PER_SAVE = 300
-
 CALLS = declare(
     request_id=BIGINT,
     members=ArrayType(declare(ingest_seq=BIGINT, platform=TEXT)),
@@ -69,10 +66,10 @@ class HostedLabeller:
         lines = schedule_calls(backlog, self.limits).where(F.col("call_no") <= allowed)
         prompts = checkpoint(pack_prompts(lines, ["call_no"], self.instruction))
         request_id = (F.col("call_no") + last_id).alias("request_id")
-        calls = prompts.count()
-        workers = self.limits.workers(prompts.sparkSession, min(calls, CALLS_PER_SAVE))
-        for done in range(0, calls, CALLS_PER_SAVE):
-            next_up = prompts.where(F.col("call_no").between(done + 1, done + CALLS_PER_SAVE))
+        calls, per_save = prompts.count(), self.limits.calls_per_save
+        workers = self.limits.workers(prompts.sparkSession, min(calls, per_save))
+        for done in range(0, calls, per_save):
+            next_up = prompts.where(F.col("call_no").between(done + 1, done + per_save))
             self.calls.append(self._call(next_up.select(request_id, "members", "prompt"), workers))
 
     def requests(self) -> DataFrame:

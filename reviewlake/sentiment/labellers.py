@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.schemas import NEGATIVE, NEUTRAL, POSITIVE
 from reviewlake.sentiment.answers import attach_best_labels
-from reviewlake.sentiment.calls import Classifier
+from reviewlake.sentiment.calls import DISABLED, OK, UNSENT, Classifier
 from reviewlake.sentiment.classifier import label_rows
 from reviewlake.sentiment.lexicon import score_comments
 from reviewlake.sentiment.limits import HOSTED, CallLimits
@@ -23,7 +23,7 @@ Labeller = Callable[[DataFrame], DataFrame]
 
 def all_neutral(reviews: DataFrame) -> DataFrame:
     """The labeller to use when there is neither a lexicon nor a classifier."""
-    return reviews.withColumn("sentiment_label", F.lit(NEUTRAL))
+    return reviews.withColumns({"sentiment_label": F.lit(NEUTRAL), "label_status": F.lit(DISABLED)})
 
 
 def lexicon_labeller(lexicon: DataFrame) -> Labeller:
@@ -44,7 +44,14 @@ def recorded_labeller(requests: DataFrame, responses: DataFrame) -> Labeller:
 
 
 def with_sentiment(reviews: DataFrame, labeller: Labeller) -> DataFrame:
-    """Label ``reviews`` and score them +1, -1 or 0, so that all labellers share one scale."""
-    label = F.col("sentiment_label")
-    score = F.when(label == POSITIVE, 1.0).when(label == NEGATIVE, -1.0).otherwise(0.0)
-    return labeller(reviews).withColumn("sentiment_score", score)
+    """Label ``reviews`` and score them +1, -1 or 0, so that all labellers share one scale.
+
+    A review whose ``label_status`` is unsent has neither yet, so no mart takes it for neutral.
+    """
+    labelled = labeller(reviews)
+    status = F.col("label_status") if "label_status" in labelled.columns else F.lit(OK)
+    label = F.when(status != UNSENT, F.col("sentiment_label"))
+    score = F.when(label == POSITIVE, 1.0).when(label == NEGATIVE, -1.0).when(label.isNotNull(), 0.0)
+    return labelled.withColumns(
+        {"sentiment_label": label, "sentiment_score": score, "label_status": status}
+    )

@@ -14,7 +14,6 @@ from reviewlake.schemas import NEGATIVE, NEUTRAL, POSITIVE, ROW_KEY
 from reviewlake.sentiment.calls import Classifier, LexiconClassifier
 
 MAX_INLINE_TERMS = 10_000
-MAX_CLASSIFIER_TERMS = 200_000
 
 _MARKS = {POSITIVE: "p", NEGATIVE: "n", "negator": "!"}
 _OTHER_WORD = "."
@@ -45,12 +44,21 @@ def score_comments(
     )
 
 
-def as_classifier(lexicon: DataFrame, max_terms: int = MAX_CLASSIFIER_TERMS) -> Classifier:
-    """The lexicon as a batch classifier. It is sent to every task, so its size is checked."""
-    terms = lexicon.select("term", "kind").take(max_terms + 1)
-    if len(terms) > max_terms:
-        raise ValueError(f"Over {max_terms} terms: use score_comments, which joins a long lexicon")
-    return LexiconClassifier(dict(terms))
+def offline_classifier(
+    rows: DataFrame, lexicon: DataFrame, max_inline: int = MAX_INLINE_TERMS
+) -> tuple[DataFrame, Classifier]:
+    """The lexicon as a batch classifier, and the rows to send to it.
+
+    Up to ``max_inline`` terms travel with every task. A longer lexicon is joined to the words
+    first: each comment is then sent as the kinds of its words, which is all that its call needs.
+    """
+    terms = lexicon.select("term", "kind").take(max_inline + 1)
+    if len(terms) <= max_inline:
+        return rows, LexiconClassifier(dict(terms))
+    kinds = F.create_map(*[F.lit(part) for kind, mark in _MARKS.items() for part in (mark, kind)])
+    spelled = F.transform(F.split("_marks", ""), lambda mark: kinds[mark])
+    marked = _mark_by_join(rows, lexicon).withColumn("comment", F.array_join(spelled, " ", "other"))
+    return marked.drop("_marks"), LexiconClassifier({kind: kind for kind in _MARKS})
 
 
 def _mark_inline(rows: DataFrame, terms: list) -> DataFrame:

@@ -15,12 +15,14 @@ class CallLimits:
     """Comments per call, the pause between any two calls of a job, and calls per UTC day.
 
     ``paced_workers`` tasks share a paced job, so that one slow answer does not hold up the rest.
+    Answers are stored after about ``calls_per_save`` calls, which is all that a failure can waste.
     """
 
     batch_size: int = 50
     pause: timedelta = timedelta(milliseconds=4100)
     calls_per_day: int = 1500
     paced_workers: int = 4
+    calls_per_save: int = 300
 
     def workers(self, spark: SparkSession, calls: int) -> int:
         """The number of calling tasks; without a pause the whole cluster calls at once."""
@@ -29,4 +31,4 @@ class CallLimits:
 
 
 HOSTED = CallLimits()
-UNPACED = CallLimits(pause=timedelta(0))
+UNPACED = CallLimits(pause=timedelta(0), calls_per_save=1_000_000)

@@ -23,9 +23,10 @@ def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_sentiment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every raw comment in batches, through a classifier made from the word list."""
-    offline = lexicon.as_classifier(read_table(spark, data_dir, "sentiment_lexicon"))
+    terms = read_table(spark, data_dir, "sentiment_lexicon")
+    rows, offline = lexicon.offline_classifier(read_raw(spark, data_dir), terms)
     store = classifier.label_store(spark, scratch_folder(spark, "labels"))
-    labelled = classifier.label_rows(read_raw(spark, data_dir), offline, store, UNPACED)
+    labelled = classifier.label_rows(rows, offline, store, UNPACED)
     return labelled.select(*_ROW, *_LABEL, "batch_size")
 
 

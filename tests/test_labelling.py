@@ -28,8 +28,32 @@ def test_a_joined_lexicon_scores_like_an_inlined_one(spark, awkward_dir):
     expected = stated(awkward_dir, "score_sentiment_lexicon")
     scored = lexicon.score_comments(read_raw(spark, awkward_dir), terms, max_inline=2)
     assert_matches(scored.select(expected.column_names), expected)
-    with pytest.raises(ValueError, match="Over 2 terms"):
-        lexicon.as_classifier(terms, max_terms=2)
+
+
+def test_a_very_long_lexicon_still_serves_as_a_classifier(spark, awkward_dir):
+    unused = spark.range(250_000).selectExpr("concat('unused', id) AS term", "'negative' AS kind")
+    terms = read_table(spark, awkward_dir, "sentiment_lexicon").union(unused)
+    labels = classify(*lexicon.offline_classifier(read_raw(spark, awkward_dir), terms), UNPACED)
+    columns = ["platform", "ingest_seq", "sentiment_label"]
+    expected = stated(awkward_dir, "score_sentiment_lexicon").select(columns)
+    assert_matches(labels.select(columns), expected)
+
+
+def test_a_job_that_stops_keeps_the_slices_it_has_paid_for(spark, tmp_path, monkeypatch):
+    def store_once(labels):
+        if store.current():
+            raise RuntimeError("stopped by the test")
+        append(labels)
+
+    rows, store = comments(spark, *"abcdefghijkl"), label_store(spark, str(tmp_path))
+    limits, append = CallLimits(batch_size=2, pause=timedelta(0), calls_per_save=2), store.append
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(store, "append", store_once)
+        label_rows(rows, lambda texts: ["positive"] * len(texts), store, limits)
+    paid = store.read().count()
+    labelled = label_rows(rows, lambda texts: ["negative"] * len(texts), store, limits)
+    assert 0 < paid < 12
+    assert values_of(labelled, "sentiment_label") == ["negative"] * (12 - paid) + ["positive"] * paid
 
 
 def test_an_empty_lexicon_finds_everything_neutral(spark):
