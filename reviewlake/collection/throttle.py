@@ -2,7 +2,7 @@
 
 Whether an upload is due depends on the last due one, so a product's uploads must be walked in
 order. A product with few uploads is walked inside one expression. The uploads of a busy product
-stay spread over the cluster and are walked one period at a time.
+stay spread over the cluster, and its chain of due ones is followed by pointer doubling.
 """
 
 from datetime import timedelta
@@ -11,76 +11,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.collection.ledger import FRESH_FOR, is_due
-from reviewlake.functions.times import period_number
-from reviewlake.operators.joins import Salting
+from reviewlake.functions.documents import once
+from reviewlake.functions.times import interval
+from reviewlake.operators.joins import Salting, salted_join
+from reviewlake.operators.ordering import fill_forward
 from reviewlake.schemas import PRODUCT_KEY
 from reviewlake.session import checkpoint, materialize
 
 MAX_UPLOADS_IN_ONE_ROW = 10_000
 
+_UPLOAD = [*PRODUCT_KEY, "ingest_ts"]
+
 
 def replay_throttle(
     raw: DataFrame, fresh_for: timedelta = FRESH_FOR, max_in_one_row: int = MAX_UPLOADS_IN_ONE_ROW
 ) -> DataFrame:
     """Each upload of a product, whether it was ``due``, and the checkpoint that it met."""
     uploads = checkpoint(
-        raw.where(F.col("item_id").isNotNull())
-        .groupBy(*PRODUCT_KEY, "ingest_ts")
-        .agg(F.count("*").alias("row_count"))
+        raw.where(F.col("item_id").isNotNull()).groupBy(_UPLOAD).agg(F.count("*").alias("row_count"))
     )
-    salting = Salting.measure(uploads, PRODUCT_KEY)
     counts = uploads.groupBy(*PRODUCT_KEY).count()
     busy = checkpoint(counts.where(F.col("count") > max_in_one_row).drop("count"))
-    quiet_uploads = salting.join(uploads, busy, "left_anti", spread_by=["ingest_ts"])
-    due_times = _walk_in_one_row(quiet_uploads, fresh_for)
-    if not busy.isEmpty():
-        due_times = due_times.unionByName(_walk_by_period(uploads, busy, salting, fresh_for))
-
-    earlier = F.filter("due_times", lambda time: time < F.col("ingest_ts"))
-    return salting.join(uploads, due_times, spread_by=["ingest_ts"]).select(
-        "platform",
-        "item_id",
-        "ingest_ts",
-        "row_count",
-        F.array_contains("due_times", F.col("ingest_ts")).alias("due"),
-        F.array_max(earlier).alias("checkpoint_at"),
-    )
+    if busy.isEmpty():
+        walked = _walk_in_one_row(uploads, fresh_for)
+    else:
+        salting = Salting.measure(uploads, PRODUCT_KEY)
+        few, many = (
+            salting.join(uploads, busy, how, spread_by=["ingest_ts"])
+            for how in ("left_anti", "left_semi")
+        )
+        walked = _walk_in_one_row(few, fresh_for)
+        walked = walked.unionByName(_walk_by_doubling(materialize(many), fresh_for))
+    due = is_due(F.col("ingest_ts"), F.col("checkpoint_at"), fresh_for).alias("due")
+    return walked.select("platform", "item_id", "ingest_ts", "row_count", due, "checkpoint_at")
 
 
 def _walk_in_one_row(uploads: DataFrame, fresh_for: timedelta) -> DataFrame:
     def step(due_times: Column, time: Column) -> Column:
-        due = is_due(time, _last(due_times), fresh_for)
+        due = is_due(time, F.try_element_at(due_times, F.lit(-1)), fresh_for)
         return F.when(due, F.array_append(due_times, time)).otherwise(due_times)
 
-    times = F.sort_array(F.collect_list("ingest_ts"))
-    walk = F.aggregate(times, _no_times(), step)
-    return uploads.groupBy(*PRODUCT_KEY).agg(walk.alias("due_times"))
-
-
-def _walk_by_period(
-    uploads: DataFrame, products: DataFrame, salting: Salting, fresh_for: timedelta
-) -> DataFrame:
-    """A period as long as ``fresh_for`` holds one due upload at most: a minimum finds it."""
-    own = salting.join(uploads, products, "left_semi", spread_by=["ingest_ts"])
-    dated = materialize(own.withColumn("period", period_number("ingest_ts", fresh_for)), ["period"])
-    walked = products.withColumn("due_times", _no_times())
-    for (period,) in sorted(dated.select("period").distinct().collect()):
-        last_due = walked.select(*PRODUCT_KEY, _last(F.col("due_times")).alias("last_due"))
-        next_due = (
-            salting.join(dated.where(F.col("period") == period), last_due, spread_by=["ingest_ts"])
-            .where(is_due(F.col("ingest_ts"), F.col("last_due"), fresh_for))
-            .groupBy(*PRODUCT_KEY)
-            .agg(F.min("ingest_ts").alias("next_due"))
-        )
-        extended = F.array_compact(F.array_append("due_times", F.col("next_due")))
-        stepped = walked.join(next_due, list(PRODUCT_KEY), "left")
-        walked = materialize(stepped.select(*PRODUCT_KEY, extended.alias("due_times")))
-    return walked
-
-
-def _no_times() -> Column:
-    return F.array().cast("array<timestamp_ntz>")
-
-
-def _last(times: Column) -> Column:
-    return F.try_element_at(times, F.lit(-1))
+    def with_checkpoints(due_times: Column) -> Column:
+        def met(upload: Column) -> Column:
+            earlier = F.filter(due_times, lambda time: time < upload["ingest_ts"])
+            return upload.withField("checkpoint_at", F.array_max(earlier))
+
+        return F.transform("uploads", met)
+
+    in_order = F.sort_array(F.collect_list(F.struct("ingest_ts", "row_count"))).alias("uploads")
+    walk = F.aggregate("uploads.ingest_ts", F.array().cast("array<timestamp_ntz>"), step)
+    products = uploads.groupBy(*PRODUCT_KEY).agg(in_order)
+    return products.select(*PRODUCT_KEY, F.inline(once(walk, with_checkpoints)))
+
+
+def _walk_by_doubling(uploads: DataFrame, fresh_for: timedelta) -> DataFrame:
+    """Each pass doubles both the due uploads that are known and the length of every jump."""
+    times, expiry = uploads.select(_UPLOAD), F.col("ingest_ts") + interval(fresh_for)
+    successors = _nearest(times, expiry, times, [F.desc("at"), F.desc_nulls_last("found")])
+    jumps = materialize(successors.where(F.col("found") > F.col("ingest_ts")))
+    due = materialize(times.groupBy(*PRODUCT_KEY).agg(F.min("ingest_ts").alias("ingest_ts")))
+    known, landing = 0, [*PRODUCT_KEY, "found"]
+    while known < (known := due.count()):
+        due = materialize(due.union(jumps.join(due, _UPLOAD, "left_semi").select(landing)))
+        onward = jumps.toDF(*landing, "onward")
+        twice = salted_join(jumps, onward, landing, spread_by=["ingest_ts"])
+        jumps = materialize(twice.select(*_UPLOAD, F.col("onward").alias("found")))
+    met = _nearest(uploads, F.col("ingest_ts"), due, ["at", F.asc_nulls_first("found")])
+    return met.withColumnRenamed("found", "checkpoint_at")
+
+
+def _nearest(probes: DataFrame, at: Column, marks: DataFrame, order: list) -> DataFrame:
+    """Add ``found``: the time of the product's last mark before the probe ``at``, in ``order``."""
+    product = F.struct(*PRODUCT_KEY).alias("product")
+    marked = marks.withColumns({"at": F.col("ingest_ts"), "found": F.struct(product, "ingest_ts")})
+    asking = probes.withColumns({"at": at, "is_probe": F.lit(True)})
+    timeline = asking.unionByName(marked, allowMissingColumns=True)
+    own = F.when(F.col("found.product") == product, F.col("found.ingest_ts")).alias("found")
+    filled = fill_forward(timeline, [*PRODUCT_KEY, *order], "found")
+    return filled.where("is_probe").select(*probes.columns, own)
