@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.cleaning.reviews import TRIMMED, good_rows, is_good
+from reviewlake.functions.times import month_of
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import NULL_SAFE_KEY, prune_to_keys, salted_join, with_null_safe_key
 from reviewlake.operators.ordering import fill_forward
@@ -42,6 +43,18 @@ def collapse_refetches(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def in_periods_of(reviews: DataFrame, column: str = "review_time") -> str:
+    """A condition on ``column``, in plain SQL, that every stored copy of ``reviews`` meets.
+
+    It has one range per month in which they were written, so a file or database scan can skip
+    the rest of history.
+    """
+    first, last = (bound("review_time").cast("string") for bound in (F.min, F.max))
+    periods = reviews.groupBy(month_of("review_time")).agg(first, last).collect()
+    ranges = [f"BETWEEN '{start}' AND '{end}'" if start else "IS NULL" for _, start, end in periods]
+    return " OR ".join(f"{column} {condition}" for condition in sorted(ranges)) or "1 = 0"
+
+
 def loaded_keys(
     loaded: DataFrame, key: Sequence[str] = REVIEW_KEY, among: DataFrame | None = None
 ) -> DataFrame:

@@ -11,23 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import queries, schemas
 from reviewlake.cleaning.audits import staging_health
+from reviewlake.cleaning.reconciling import reconcile
 from reviewlake.learning.local_classifier import saved_model_labeller
+from reviewlake.plans.adopt import adopt_database, adopt_staged
 from reviewlake.plans.catch_up import catch_up
-from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.plans.process import adopt_staged, sync_staging
+from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
+from reviewlake.plans.process import process_all
 from reviewlake.plans.relabel import relabel
+from reviewlake.plans.repair import repair
 from reviewlake.plans.run import ALL, INCREMENTAL, MODES, STEPS, Run
+from reviewlake.plans.sync import compact
 from reviewlake.sentiment import labellers
 from reviewlake.sentiment.classifier import label_store
 from reviewlake.sentiment.hosted import HostedLabeller
 from reviewlake.sentiment.limits import HOSTED, CallLimits
+from reviewlake.sentiment.prompts import INSTRUCTION
 from reviewlake.session import session_builder, unique_name
 from reviewlake.sources.database import StagingDatabase
 from reviewlake.sources.inventory import list_files, zone_inventory
+from reviewlake.sources.jdbc import Database
+from reviewlake.sources.published import with_safe_partitions
 from reviewlake.sources.run_folders import import_run_folders
 from reviewlake.sources.staging import RETENTION_DAYS
 from reviewlake.streaming.core import watch_raw
 from reviewlake.streaming.intake import refresh_as_files_arrive
+from reviewlake.warehouse.serving import ServedWarehouse
 
 # Database credentials come from the environment, where process listings do not show them.
 JDBC_VARIABLES = {"user": "REVIEWLAKE_JDBC_USER", "password": "REVIEWLAKE_JDBC_PASSWORD"}
@@ -76,9 +84,34 @@ def _import_uploads(args: Namespace) -> None:
 
 
 def _adopt(args: Namespace) -> None:
-    """Start the lake and the staging table from reviews that were staged elsewhere."""
+    """Start the lake and the staging table from a Parquet table, or else the database's."""
     lake = _lakehouse(args)
-    adopt_staged(lake, lake.spark.read.schema(schemas.STAGED).parquet(args.staged))
+    if args.staged:
+        adopt_staged(lake, lake.spark.read.schema(schemas.STAGED).parquet(args.staged))
+    elif lake.database:
+        adopt_database(lake, lake.database)
+    else:
+        raise SystemExit("adopt needs a Parquet table or --jdbc-url")
+
+
+def _repair(args: Namespace) -> int:
+    """Mend or set aside the rows that fail the assertions, and rebuild the models."""
+    return 0 if repair(_lakehouse(args)) else ASSERTIONS_FAILED
+
+
+def _compare(args: Namespace) -> None:
+    """List the reviews that a backfill would add, lose or change, without making one."""
+    lake = _lakehouse(args)
+    trial = scratch_lakehouse(lake.spark)
+    process_all(trial, lake.raw.read(), _labeller(lake, args))
+    _deliver(reconcile(trial.staging.read(), lake.staging.read()), args)
+
+
+def _serve(args: Namespace) -> None:
+    """Replace the dimension, the fact and the marts in a database with the latest build."""
+    lake = _lakehouse(args)
+    lake.warehouse.publish(lake.staging.locations())
+    ServedWarehouse(lake.warehouse, _database(args.url)).publish()
 
 
 def _archive(args: Namespace) -> None:
@@ -87,17 +120,15 @@ def _archive(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge the lake's loads into one; staging follows now, and the models at their next run."""
-    lake = _lakehouse(args)
-    lake.processed.compact()
-    sync_staging(lake)
+    """Merge the many loads of the lake and of hot staging."""
+    compact(_lakehouse(args))
 
 
 def _export(args: Namespace) -> None:
     """Copy the lake to a new folder, in any format that the session has a connector for."""
     processed = _lakehouse(args).processed
-    writer = processed.read().write.format(args.format).partitionBy(*processed.partition_by)
-    writer.save(args.target)
+    writer = with_safe_partitions(processed.read()).write.partitionBy(*processed.partition_by)
+    writer.format(args.format).save(args.target)
 
 
 def _status(args: Namespace) -> None:
@@ -133,19 +164,22 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _database(url: str) -> Database:
+    login = {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
+    return Database(_session(), url, login)
+
+
 def _lakehouse(args: Namespace) -> Lakehouse:
-    spark, database = _session(), None
-    if url := getattr(args, "jdbc_url", None):
-        login = {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
-        rejects = f"{args.root}/quarantine_database"
-        database = StagingDatabase(spark, url, rejects, args.jdbc_table, login)
-    return Lakehouse(spark, args.root, args.prefix, database)
+    rejects = f"{args.root}/quarantine_database"
+    staging = args.jdbc_url and StagingDatabase(_database(args.jdbc_url), rejects, args.jdbc_table)
+    return Lakehouse(_session(), args.root, args.prefix, staging, args.publish_as, args.table_format)
 
 
 def _labeller(lake: Lakehouse, args: Namespace) -> labellers.Labeller:
     limits = CallLimits(pause=args.pause, calls_per_day=args.calls_per_day)
     if args.model:
-        return HostedLabeller(lake.spark, f"{lake.root}/label_calls", args.model, limits)
+        calls = f"{lake.root}/label_calls"
+        return HostedLabeller(lake.spark, calls, args.model, limits, args.instruction)
     if args.classifier:
         store = label_store(lake.spark, f"{lake.root}/labels")
         return labellers.classifier_labeller(args.classifier, store, limits)
@@ -176,6 +210,8 @@ def _parser() -> ArgumentParser:
     staging = ArgumentParser(add_help=False, parents=[lake])
     staging.add_argument("--jdbc-url", help="also stage the reviews in this database")
     staging.add_argument("--jdbc-table", default="staging.reviews")
+    staging.add_argument("--publish-as", help="also keep the lake readable under this table name")
+    staging.add_argument("--table-format", default="parquet", help="that table's format")
 
     loading = ArgumentParser(add_help=False, parents=[staging])
     label = loading.add_mutually_exclusive_group()
@@ -183,6 +219,7 @@ def _parser() -> ArgumentParser:
     label.add_argument("--saved-model", help="label with the local classifier saved here")
     label.add_argument("--classifier", type=resolve_name, help="module:function, texts to labels")
     label.add_argument("--model", type=resolve_name, help="module:function, prompt to answer")
+    loading.add_argument("--instruction", default=INSTRUCTION, help="what a prompt starts with")
     loading.add_argument("--pause", type=_seconds, default=HOSTED.pause, help="seconds per call")
     loading.add_argument("--calls-per-day", type=int, default=HOSTED.calls_per_day)
 
@@ -191,6 +228,7 @@ def _parser() -> ArgumentParser:
     result.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
     parser = ArgumentParser(prog="reviewlake", description=__doc__)
+    parser.set_defaults(jdbc_url=None, publish_as=None, table_format=None)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, function, *parents: ArgumentParser) -> ArgumentParser:
@@ -213,7 +251,11 @@ def _parser() -> ArgumentParser:
     uploads = command("import-uploads", _import_uploads, lake)
     uploads.add_argument("uploads", help="the folder that holds <platform>/<yyyyMMdd_HHmmss>")
     uploads.add_argument("--day", type=date.fromisoformat, help="import only this day")
-    command("adopt", _adopt, lake).add_argument("staged", help="Parquet table of staged reviews")
+    adopt = command("adopt", _adopt, staging)
+    adopt.add_argument("staged", nargs="?", help="Parquet table of staged reviews with lineage")
+    command("repair", _repair, staging)
+    command("compare", _compare, loading, result)
+    command("publish-database", _serve, lake).add_argument("url", help="the JDBC address")
     archive = command("archive", _archive, lake)
     archive.add_argument("--day", help="the last day to count from (default: today, UTC)", **today)
     archive.add_argument("--keep-days", type=int, default=RETENTION_DAYS)

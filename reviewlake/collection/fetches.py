@@ -22,29 +22,37 @@ _REVIEW_RESPONSE = """
 """
 
 
+def review_document() -> Column:
+    """The decoded body of a review payload, or null if it is undecodable."""
+    return json_object(F.col("body"), _REVIEW_RESPONSE)
+
+
+def reviews_in(document: Column, per_fetch: int = REVIEWS_PER_FETCH) -> Column:
+    """Those of a document's first ``per_fetch`` reviews that have a comment, with defaults."""
+    shopee = F.transform(F.slice(document["data"]["ratings"], 1, per_fetch), _shopee_review)
+    lazada = F.transform(F.slice(document["model"]["items"], 1, per_fetch), _lazada_review)
+    reviews = F.when(F.col("platform") == SHOPEE, shopee).otherwise(lazada)
+    return F.filter(F.coalesce(reviews, F.array()), lambda review: review["comment"] != "")
+
+
 def review_fetches(payloads: DataFrame, per_fetch: int = REVIEWS_PER_FETCH) -> DataFrame:
-    """Each review payload row, decoded.
+    """Each review payload row with its ``reviews``.
 
-    ``returned`` is the length of its list, or null if the body is undecodable. ``reviews`` holds
-    those of the first ``per_fetch`` elements that have a comment, with defaults filled in.
+    ``returned`` is the length of its list, or null if the body is undecodable.
     """
     document, on_shopee = F.col("document"), F.col("platform") == SHOPEE
     shopee, lazada = document["data"]["ratings"], document["model"]["items"]
     length = F.when(on_shopee, F.array_size(shopee)).otherwise(F.array_size(lazada))
-    reviews = F.when(
-        on_shopee, F.transform(F.slice(shopee, 1, per_fetch), _shopee_review)
-    ).otherwise(F.transform(F.slice(lazada, 1, per_fetch), _lazada_review))
-    commented = F.filter(F.coalesce(reviews, F.array()), lambda review: review["comment"] != "")
     return (
         payloads.where((F.col("kind") == REVIEWS) & F.col("platform").isin(*PLATFORMS))
-        .withColumn("document", json_object(F.col("body"), _REVIEW_RESPONSE))
+        .withColumn("document", review_document())
         .select(
             "payload_id",
             "platform",
             "item_id",
             "fetched_at",
             F.when(document.isNotNull(), F.coalesce(length, F.lit(0))).alias("returned"),
-            commented.alias("reviews"),
+            reviews_in(document, per_fetch).alias("reviews"),
         )
     )
 

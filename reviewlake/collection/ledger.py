@@ -5,9 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.collection.fetches import fruitful_fetches
 from reviewlake.collection.listings import first_listings
-from reviewlake.collection.payloads import REVIEWS
 from reviewlake.functions.times import interval
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import Salting
@@ -31,14 +29,14 @@ def due_products(
 
 
 def due_fetches(
-    payloads: DataFrame, ledger: DataFrame, fresh_for: timedelta = FRESH_FOR
+    decoded: DataFrame, ledger: DataFrame, fresh_for: timedelta = FRESH_FOR
 ) -> DataFrame:
-    """Each listed product's first due fetch with reviews, under its listing's name and brand."""
-    products = _listed_products(payloads, ledger).drop("payload_id", "pos", "fetched_at")
-    asked_for = payloads.where((F.col("kind") == REVIEWS) & F.col("item_id").isNotNull())
-    fetches = fruitful_fetches(asked_for).drop("returned").dropDuplicates(["payload_id"])
+    """Of decoded payloads, each listed product's first due fetch with reviews, and its listing."""
+    products = _listed_products(decoded, ledger).drop("payload_id", "pos", "fetched_at")
+    fruitful = decoded.where(F.col("item_id").isNotNull() & (F.size("reviews") > 0))
+    fetches = fruitful.select("payload_id", *PRODUCT_KEY, "fetched_at", "reviews")
     due = (
-        Salting.measure(asked_for, PRODUCT_KEY)
+        Salting.measure(fetches, PRODUCT_KEY)
         .join(fetches, products, spread_by=["payload_id"])
         .where(is_due(F.col("fetched_at"), F.col("last_fetched_at"), fresh_for))
     )

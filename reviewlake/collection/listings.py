@@ -34,7 +34,10 @@ def product_listings(payloads: DataFrame) -> DataFrame:
 
 
 def first_listings(payloads: DataFrame, per_search: int = PRODUCTS_PER_SEARCH) -> DataFrame:
-    """Where each product first appears among the top ``per_search`` results of a search."""
+    """Where each product first appears among the top ``per_search`` results of a search.
+
+    The payloads may be as captured, or decoded into a column ``results`` already.
+    """
     top = (
         _listings_with_repeats(payloads)
         .where((F.col("pos") < per_search) & F.col("item_id").isNotNull())
@@ -43,13 +46,23 @@ def first_listings(payloads: DataFrame, per_search: int = PRODUCTS_PER_SEARCH) -
     return first_per_key(top, PRODUCT_KEY, ["payload_id", "pos"])
 
 
-def _listings_with_repeats(payloads: DataFrame) -> DataFrame:
-    """Decode all formats in one scan; bodies are large, so they are never shuffled."""
-    results = (
-        F.when(captured_from(SHOPEE, SEARCH_JSON), _shopee_json_results())
+def search_document() -> Column:
+    """The decoded body of a Shopee JSON search, or null if it is undecodable."""
+    return json_object(F.col("body"), _SHOPEE_SEARCH)
+
+
+def search_results(document: Column) -> Column:
+    """What a search payload of any format lists; ``document`` is needed only for JSON."""
+    return (
+        F.when(captured_from(SHOPEE, SEARCH_JSON), _shopee_json_results(document))
         .when(captured_from(SHOPEE, SEARCH_HTML), _shopee_page_results())
         .when(captured_from(LAZADA, *SEARCHES), _lazada_results())
     )
+
+
+def _listings_with_repeats(payloads: DataFrame) -> DataFrame:
+    """Decode all formats in one scan; bodies are large, so they are never shuffled."""
+    results = "results" if "results" in payloads.columns else search_results(search_document())
     search = ["payload_id", "platform", "brand", "fetched_at"]
     return (
         payloads.where(F.col("kind").isin(*SEARCHES))
@@ -58,7 +71,7 @@ def _listings_with_repeats(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _shopee_json_results() -> Column:
+def _shopee_json_results(decoded: Column) -> Column:
     def items(document: Column) -> Column:
         nested = document["data"]["items"]
         return F.when(F.size(nested) > 0, nested).otherwise(document["items"])
@@ -67,7 +80,7 @@ def _shopee_json_results() -> Column:
         item = F.coalesce(element["item_basic"], element.dropFields("item_basic"))
         return _result(item["itemid"], item["shopid"], item["name"], F.lit(False))
 
-    return F.transform(once(json_object(F.col("body"), _SHOPEE_SEARCH), items), result)
+    return F.transform(once(decoded, items), result)
 
 
 def _shopee_page_results() -> Column:

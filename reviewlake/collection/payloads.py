@@ -16,13 +16,18 @@ def captured_from(platform: str, *kinds: str) -> Column:
     return (F.col("platform") == platform) & F.col("kind").isin(*kinds)
 
 
-def bad_payloads(payloads: DataFrame) -> DataFrame:
-    """Each unusable payload once, with its ``reason``. A valid error message is not unusable."""
-    body, of_reviews = F.col("body"), F.col("kind") == REVIEWS
-    reason = (
-        F.when(is_blank(body), "empty_body")
-        .when((of_reviews | captured_from(SHOPEE, SEARCH_JSON)) & ~is_json_object(body), "not_json")
+def rejection_reason(is_object: Column) -> Column:
+    """Why a payload is unusable, given whether its body ``is_object`` in JSON; else null."""
+    of_reviews = F.col("kind") == REVIEWS
+    return (
+        F.when(is_blank(F.col("body")), "empty_body")
+        .when((of_reviews | captured_from(SHOPEE, SEARCH_JSON)) & ~is_object, "not_json")
         .when(of_reviews & F.isnull("item_id"), "no_item")
     )
+
+
+def bad_payloads(payloads: DataFrame) -> DataFrame:
+    """Each unusable payload once, with its ``reason``. A valid error message is not unusable."""
+    reason = rejection_reason(is_json_object(F.col("body")))
     bad = payloads.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return bad.dropDuplicates(["payload_id"])

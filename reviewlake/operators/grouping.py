@@ -34,6 +34,13 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A name for exactly these rows, in whatever order: their count and the sum of their hashes."""
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}_{int(total or 0) % 2**64:x}"
+
+
 def with_total(groups: DataFrame, counts: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groups`` and one overall row, told apart by ``is_total``.
 

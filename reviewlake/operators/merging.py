@@ -5,18 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.schemas import PRODUCT_KEY
-
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
-# Stored tables depend on this number: rebuild them after changing it.
-PRODUCT_BUCKETS = 16
-
-
-def product_bucket() -> Column:
-    """``bucket``: a partition column for tables that are upserted product by product."""
-    return F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(PRODUCT_BUCKETS)).alias("bucket")
-
 
 def pair_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either side, with the structs ``old`` and ``new`` (null if absent).

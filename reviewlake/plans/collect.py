@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.collection.decoding import decode_payloads
 from reviewlake.collection.fetches import with_source_columns
 from reviewlake.collection.ledger import due_fetches, merge_ledger
-from reviewlake.collection.payloads import bad_payloads
+from reviewlake.operators.grouping import fingerprint
 from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.schemas import COLLECTED, PLATFORMS
-from reviewlake.session import checkpoint, concurrently, materialize
+from reviewlake.schemas import BAD_PAYLOADS, COLLECTED, PAYLOADS, PLATFORMS
+from reviewlake.session import concurrently, materialize
 
 
 def collect(lake: Lakehouse, payloads: DataFrame, platforms: Sequence[str] = PLATFORMS) -> None:
     """Land the reviews of each listed product that is due, and quarantine undecodable payloads.
 
     The ledger is written last. So a restart finds the same products due and lands only their
-    missing rows, and once the ledger has recorded these payloads the job does nothing.
+    missing rows, and once the ledger has recorded these very payloads the job does nothing.
     """
     payloads = payloads.where(F.col("platform").isin(*platforms))
-    span = payloads.agg(F.min("payload_id"), F.max("payload_id"), F.count("*")).first()
-    capture = "_".join(map(str, [*platforms, *span]))
-    if span[-1] == 0 or lake.ledger.has(capture):
+    capture = fingerprint(payloads.select(PAYLOADS.names))
+    if lake.ledger.has(capture):
         return
-    ledger = lake.ledger.read()
+    ledger, decoded = lake.ledger.read(), materialize(decode_payloads(payloads))
+    rejected = decoded.where(F.isnotnull("reason")).select(BAD_PAYLOADS.names).distinct()
     fetches, _ = concurrently(
         lake.spark,
-        lambda: materialize(due_fetches(payloads, ledger)),
-        lambda: lake.bad_payloads.add(checkpoint(bad_payloads(payloads))),
+        lambda: materialize(due_fetches(decoded, ledger)),
+        lambda: lake.bad_payloads.add(rejected),
     )
     for platform in platforms:
         lake.raw.land_unnumbered(platform, _raw_rows(fetches, platform), ["payload_id", "pos"])

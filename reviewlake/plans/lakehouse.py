@@ -7,6 +7,7 @@ from reviewlake.schemas import BIGINT, DATE, TEXT, TIME, declare
 from reviewlake.session import scratch_folder, unique_name
 from reviewlake.sources.arrivals import ArrivalFolder
 from reviewlake.sources.database import StagingDatabase
+from reviewlake.sources.published import PublishedLake
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.staging import Staging
 from reviewlake.sources.tables import LakeTable
@@ -23,12 +24,20 @@ DAY_LOG = declare(
     loaded=BIGINT,
 )
 RUN_LOG = declare(run=TEXT, step=TEXT, mode=TEXT, status=TEXT, detail=TEXT, ended_at=TIME)
+REPAIR_REJECTS = declare(schemas.PROCESSED, reason=TEXT)
+
+# A review's folder follows from its key, whatever month or stray platform an adopted row states.
+LAKE_FOLDERS = {
+    "platform": f"if(platform IN {schemas.PLATFORMS}, platform, 'other')",
+    "year_month": "date_format(date(review_time), 'yyyy-MM')",
+}
 
 
 class Lakehouse:
     """The stores under ``root``, any Hadoop URI.
 
     ``prefix`` goes before the catalog namespaces. With a ``database``, loads stage there as well.
+    With ``publish_as``, they keep the lake readable under that name, in ``table_format``.
     """
 
     def __init__(
@@ -37,6 +46,8 @@ class Lakehouse:
         root: str,
         prefix: str = "",
         database: StagingDatabase | None = None,
+        publish_as: str | None = None,
+        table_format: str = "parquet",
     ):
         self.spark = spark
         self.root = root
@@ -44,24 +55,29 @@ class Lakehouse:
         self.ledger = LakeTable(spark, f"{root}/checkpoints", LEDGER)
         self.raw = RawZone(spark, f"{root}/raw")
         self.bad_payloads = ArrivalFolder(
-            spark, f"{root}/quarantine_payloads", schemas.BAD_PAYLOADS, ["payload_id"], "fetched_at"
+            spark,
+            f"{root}/quarantine_payloads",
+            schemas.BAD_PAYLOADS,
+            key=["payload_id", "fetched_at"],
+            arrived="fetched_at",
         )
         self.quarantine = ArrivalFolder(
             spark, f"{root}/quarantine_reviews", schemas.QUARANTINED, schemas.ROW_KEY
         )
         self.processed = LakeTable(
-            spark,
-            f"{root}/processed",
-            schemas.PROCESSED,
-            partition_by=("platform", "year_month"),
-            sort_by=("review_date", "item_id"),
+            spark, f"{root}/processed", schemas.PROCESSED, LAKE_FOLDERS, ("review_date", "item_id")
+        )
+        self.published = publish_as and PublishedLake(
+            spark, f"{root}/published_{table_format}", publish_as, table_format
         )
+        self.repair_rejects = LakeTable(spark, f"{root}/quarantine_repairs", REPAIR_REJECTS)
         self.staging = Staging(spark, f"{root}/staging", f"{root}/archive")
         self.warehouse = Warehouse(spark, f"{root}/warehouse", prefix)
         self.day_log = LakeTable(spark, f"{root}/logs/days", DAY_LOG)
         self.run_log = LakeTable(spark, f"{root}/logs/runs", RUN_LOG)
 
 
-def scratch_lakehouse(spark: SparkSession) -> Lakehouse:
+def scratch_lakehouse(spark: SparkSession, **options) -> Lakehouse:
     """An empty lakehouse in shared scratch space, with catalog names that are nobody else's."""
-    return Lakehouse(spark, scratch_folder(spark, "lakehouse"), prefix=f"scratch_{unique_name()}_")
+    prefix = f"scratch_{unique_name()}_"
+    return Lakehouse(spark, scratch_folder(spark, "lakehouse"), prefix, **options)

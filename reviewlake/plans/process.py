@@ -11,9 +11,12 @@ from reviewlake.cleaning.audits import run_counts
 from reviewlake.cleaning.dedup import best_copies, new_reviews
 from reviewlake.cleaning.reviews import clean_reviews, quality_split
 from reviewlake.plans.lakehouse import Lakehouse
+from reviewlake.plans.relabel import label_backlog
+from reviewlake.plans.sync import sync_followers
+from reviewlake.sentiment.hosted import HostedLabeller
 from reviewlake.sentiment.labellers import Labeller, all_neutral, with_sentiment
 from reviewlake.session import checkpoint, concurrently, materialize, unique_name
-from reviewlake.sources.tables import APPEND, Load, up_to
+from reviewlake.sources.tables import Load
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +25,19 @@ def process_all(lake: Lakehouse, raw: DataFrame, labeller: Labeller = all_neutra
     """Backfill: replace the lake and the staging table. Returns each platform's row counts."""
     reviews, counts = _screen(lake, raw)
     lake.processed.replace(with_sentiment(reviews, labeller))
-    sync_staging(lake)
+    sync_followers(lake)
     return counts
 
 
 def process_day(lake: Lakehouse, day: date, labeller: Labeller = all_neutral) -> list[Row]:
-    """Daily run: append the reviews in one arrival day's raw files that are not loaded yet."""
+    """Daily run: append the reviews in one arrival day's raw files that are not loaded yet.
+
+    What a hosted model has left of its quota then goes to the reviews that still wait for a label.
+    """
     reviews, counts = _screen(lake, lake.raw.read(day))
     append_unknown(lake, reviews, labeller, day_batch(day))
+    if isinstance(labeller, HostedLabeller):
+        label_backlog(lake, labeller)
     return counts
 
 
@@ -39,10 +47,11 @@ def append_unknown(
     """Of stored, de-duplicated ``reviews``, append those that the lake lacks.
 
     Known reviews are dropped before labelling, so nobody pays for them twice and a rerun
-    appends nothing.
+    appends nothing. They are looked for only in the folders of their own platforms and months.
     """
     if lake.processed.current():
-        reviews = checkpoint(new_reviews(reviews, lake.processed.read()))
+        loaded = lake.processed.read(partitions=lake.processed.partitions_of(reviews))
+        reviews = checkpoint(new_reviews(reviews, loaded))
     append_reviews(lake, reviews, labeller, batch)
 
 
@@ -55,40 +64,7 @@ def append_reviews(
     """
     if not (lake.processed.current() and reviews.isEmpty()):
         lake.processed.append(with_sentiment(reviews, labeller), batch)
-    sync_staging(lake)
-
-
-def adopt_staged(lake: Lakehouse, staged: DataFrame) -> None:
-    """Start the lake and the staging table from reviews that were loaded elsewhere.
-
-    Staging takes them as they are. In the lake, a platform or month that is no usable folder
-    name becomes null.
-    """
-    usable = {
-        name: F.when(F.col(name).rlike(r"\A[\w-]{1,64}\z"), F.col(name))
-        for name in lake.processed.partition_by
-    }
-    lake.processed.replace(staged.withColumns(usable))
-    lake.staging.hot.replace(staged, up_to(lake.processed.current()[-1].number))
-
-
-def sync_staging(lake: Lakehouse) -> None:
-    """Bring staging up to the lake, including what a run wrote before it stopped."""
-    seen = lake.staging.hot.source_version()
-    unseen = [load for load in lake.processed.current() if load.number > seen]
-    if not unseen:
-        return
-    batch = up_to(unseen[-1].number)
-    if all(load.kind == APPEND for load in unseen):
-        added = lake.processed.read(unseen)
-        if lake.database:
-            lake.database.append_new(added)
-        lake.staging.hot.append(added, batch)
-    else:
-        everything = lake.processed.read()
-        if lake.database:
-            lake.database.overwrite(everything)
-        lake.staging.hot.replace(everything, batch)
+    sync_followers(lake)
 
 
 def day_batch(day: date) -> str:

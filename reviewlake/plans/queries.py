@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.cleaning.reconciling import reconcile
 from reviewlake.dataset import read_raw, read_raw_sources, read_table
+from reviewlake.functions.keys import REVIEW_PARTS
+from reviewlake.operators.grouping import union_all
+from reviewlake.plans.adopt import adopt_database, adopt_staged
 from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.collect import collect
 from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
-from reviewlake.plans.process import adopt_staged, loads_of, process_all, process_day
+from reviewlake.plans.process import loads_of, process_all, process_day
 from reviewlake.plans.relabel import relabel
+from reviewlake.plans.repair import repair, repair_account
 from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import LAZADA, SHOPEE, STAGING
 from reviewlake.sentiment.labellers import Labeller, lexicon_labeller, recorded_labeller
-from reviewlake.session import concurrently
+from reviewlake.session import concurrently, materialize, unique_name
+from reviewlake.sources.database import StagingDatabase
+from reviewlake.sources.jdbc import Database
 
 _REVIEW = ("rating", "comment", "reviewer_name", "review_time")
 
@@ -76,6 +83,65 @@ def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("first_review_date", "last_review_date", "total_helpful_votes")
 
 
+def compare_full_and_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that a backfill would add to, lose from or change in the day-by-day load."""
+    labeller, backfilled = _labeller(spark, data_dir), scratch_lakehouse(spark)
+    daily = _with_backlog(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: catch_up(daily, labeller),
+        lambda: process_all(backfilled, read_raw(spark, data_dir), labeller),
+    )
+    return reconcile(backfilled.staging.read(), daily.staging.read())
+
+
+def adopt_database_staging(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Put the staged reviews in a new database table, adopt that alone, and return the lake.
+
+    ``Database.configured`` says which database is used without a ``url``.
+    """
+    lake, database = scratch_lakehouse(spark), Database.configured(spark, url)
+    source = StagingDatabase(database, f"{lake.root}/unfit", table or f"reviews_{unique_name()}")
+    if not database.has(source.table.name):
+        source.overwrite(read_table(spark, data_dir, "staged_reviews"))
+    adopt_database(lake, source)
+    return lake.processed.read().select("ingest_seq", *STAGING.names)
+
+
+def publish_lake_table(
+    spark: SparkSession, data_dir: str, name: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """What SQL finds under the lake's name after adopting, after a daily load and after a backfill."""
+    name, labeller = name or f"lake_{unique_name()}.reviews", _labeller(spark, data_dir)
+
+    def figures(stage: str) -> DataFrame:
+        query = f"""
+            SELECT '{stage}' AS stage, platform, year_month, count(*) AS row_count,
+                count_if(sentiment_label = 'negative') AS negative_count,
+                sum(rating) AS rating_sum, max(review_time) AS last_review_time
+            FROM {name} GROUP BY platform, year_month"""
+        return materialize(spark.sql(query))
+
+    lake = _with_backlog(spark, data_dir, publish_as=name, table_format=table_format)
+    initial = figures("initial")
+    for day in lake.raw.days()[-1:]:
+        process_day(lake, day, labeller)
+    appended = figures("appended")
+    process_all(lake, read_raw(spark, data_dir), labeller)
+    return union_all([initial, appended, figures("replaced")])
+
+
+def repair_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the staged reviews until the checks pass, and say what became of each row."""
+    lake = scratch_lakehouse(spark)
+    adopt_staged(lake, read_table(spark, data_dir, "staged_reviews"))
+    repair(lake)
+    mended = ["rating", "comment", "sentiment_label", "review_date", "year_month"]
+    return repair_account(lake).select("ingest_seq", *REVIEW_PARTS, *mended, "copies", "outcome")
+
+
 def _collected(spark: SparkSession, data_dir: str, platform: str) -> DataFrame:
     lake = scratch_lakehouse(spark)
     lake.ledger.replace(read_table(spark, data_dir, "fetch_ledger"))
@@ -83,9 +149,9 @@ def _collected(spark: SparkSession, data_dir: str, platform: str) -> DataFrame:
     return lake.raw.platforms[platform].read()
 
 
-def _with_backlog(spark: SparkSession, data_dir: str) -> Lakehouse:
+def _with_backlog(spark: SparkSession, data_dir: str, **options) -> Lakehouse:
     """A lakehouse that has loaded the staged reviews and has the raw ones waiting."""
-    lake = scratch_lakehouse(spark)
+    lake = scratch_lakehouse(spark, **options)
     concurrently(
         spark,
         lambda: lake.raw.land(read_raw_sources(spark, data_dir)),

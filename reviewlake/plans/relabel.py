@@ -1,37 +1,48 @@
 """Giving loaded reviews the labels that they missed at the time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.plans.process import sync_staging
-from reviewlake.schemas import NEUTRAL, ROW_KEY
+from reviewlake.plans.sync import sync_followers, with_new_labels
+from reviewlake.schemas import LINEAGE, NEUTRAL, REVIEW_KEY
+from reviewlake.sentiment.calls import COUNT_MISMATCH, ERROR, OK, UNSENT
 from reviewlake.sentiment.labellers import Labeller, with_sentiment
-from reviewlake.session import checkpoint
-
-_SENTIMENT = ("sentiment_label", "sentiment_score")
+from reviewlake.session import checkpoint, unique_name
 
 
 def relabel(lake: Lakehouse, labeller: Labeller) -> int:
     """Put the lake's neutral and unlabelled reviews to ``labeller``; returns how many changed.
 
-    Loads do not wait for labels: after a failed call, past the quota or without a labeller, a
-    review is loaded as neutral. This corrects it later, rewriting only the months concerned.
-    Staging follows at once, and the models at their next run.
+    Loads do not wait for labels: after a failed call or without a labeller a review is loaded as
+    neutral, and past the quota without a label. This corrects it later, rewriting only the months
+    and arrival days concerned. Staging follows at once, in whichever tier a row is, and the models
+    at their next run.
     """
     label = F.col("sentiment_label")
-    undecided = lake.processed.read().where(label.isNull() | (label == NEUTRAL))
-    comments = undecided.select(*ROW_KEY, "ingest_ts", "year_month", "comment").distinct()
-    labelled = with_sentiment(comments.where(F.isnotnull("platform")), labeller)
-    answers = labelled.select(*ROW_KEY, "year_month", F.struct(*_SENTIMENT).alias("new"))
-    changes = checkpoint(answers).where(F.col("new.sentiment_label") != NEUTRAL)
-    changed = changes.count()
-    if changed:
-        lake.processed.upsert(changes, _with_new_labels)
-    sync_staging(lake)
+    return _label_again(lake, labeller, label.isNull() | (label == NEUTRAL))
+
+
+def label_backlog(lake: Lakehouse, labeller: Labeller) -> int:
+    """Like ``relabel``, for only the reviews that were never sent or whose call failed."""
+    return _label_again(lake, labeller, _is_waiting())
+
+
+def _label_again(lake: Lakehouse, labeller: Labeller, undecided: Column) -> int:
+    settled = F.when(~_is_waiting().eqNullSafe(True), F.col("sentiment_label")).alias("settled")
+    candidates = lake.processed.read().where(undecided & F.isnotnull("platform"))
+    comments = checkpoint(candidates.select(*REVIEW_KEY, *LINEAGE.names, "comment", settled))
+    changed, batch = 0, unique_name()
+    if not comments.isEmpty():
+        answered = F.col("label_status").isin(OK, COUNT_MISMATCH)
+        differs = ~F.col("sentiment_label").eqNullSafe(F.col("settled"))
+        answers = checkpoint(with_sentiment(comments.distinct(), labeller).drop("comment"))
+        changes = answers.where(answered & differs).withColumn("changed_in", F.lit(batch))
+        if changed := changes.count():
+            lake.processed.upsert(changes, with_new_labels, batch)
+    sync_followers(lake)
     return changed
 
 
-def _with_new_labels(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    updated = {name: F.coalesce(f"new.{name}", name) for name in _SENTIMENT}
-    return stored.join(changes.drop("year_month"), list(ROW_KEY), "left").withColumns(updated)
+def _is_waiting() -> Column:
+    return F.col("label_status").isin(UNSENT, ERROR)

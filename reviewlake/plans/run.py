@@ -89,7 +89,8 @@ class Run:
 
     def _test(self) -> tuple[str, str]:
         warehouse = self.lake.warehouse
-        return (PASSED if warehouse.check() else CHECKS_FAILED), warehouse.reports.location()
+        passed = warehouse.check() if self.mode == FULL else warehouse.check_new(self.lake.staging)
+        return (PASSED if passed else CHECKS_FAILED), warehouse.reports.location()
 
     def _record(self, step: str, status: str, detail: str, batch: str | None = None) -> None:
         log.info("Step %s of run %s: %s %s", step, self.name, status, detail)

@@ -105,7 +105,8 @@ STAGING = declare(
     year_month=TEXT,
 )
 STAGED = declare(LINEAGE, STAGING)
-PROCESSED = declare(RAW_UNION, STAGING)
+# The lake also keeps how each review's labelling went, and the batch that last changed the row.
+PROCESSED = declare(RAW_UNION, STAGING, label_status=TEXT, changed_in=TEXT)
 
 # Greatest length, in code points, of each limited text column in a staging database.
 STAGING_LENGTHS = {

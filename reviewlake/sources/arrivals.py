@@ -4,7 +4,7 @@ import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlake.functions.times import day_of
@@ -15,6 +15,13 @@ from reviewlake.sources import files
 DAY = "ingest_date"
 
 
+def appending(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that adds few, large files to a partitioned folder."""
+    writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+    # An attempt id of its own keeps this write from publishing what a crashed one left.
+    return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 class ArrivalFolder:
     """Rows identified by ``key``, stored under ``ingest_date=<date of the column arrived>``.
 
@@ -63,16 +70,8 @@ class ArrivalFolder:
             return
         stored = with_null_safe_key(self.read(days), self.key).select(NULL_SAFE_KEY)
         missing = with_null_safe_key(rows, self.key).join(stored, NULL_SAFE_KEY, "left_anti")
-        (
-            missing.select(*[name for name in self.schema.names if name in rows.columns])
-            .withColumn(DAY, day_of(self.arrived))
-            .hint("rebalance", DAY)
-            .write.mode("append")
-            # An attempt id of its own keeps this write from publishing what a crashed one left.
-            .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-            .partitionBy(DAY)
-            .parquet(self.path)
-        )
+        known = missing.select(*[name for name in self.schema.names if name in rows.columns])
+        appending(known.withColumn(DAY, day_of(self.arrived)), DAY).parquet(self.path)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which ``rows`` arrived."""

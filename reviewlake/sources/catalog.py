@@ -1,10 +1,16 @@
 """Giving files a name in the Spark catalog. Tables are external: the catalog owns no data."""
 
+from collections.abc import Sequence
+from urllib.parse import SplitResult, unquote, urlsplit
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlake.sources import files
 
+# Other table formats track their partitions themselves.
+_PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace, unless it exists."""
@@ -16,8 +22,36 @@ def publish_table(spark: SparkSession, name: str, schema: StructType, location:
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET {_at(spark, location)}")
     else:
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {_at(spark, location)}")
+        source = f"USING parquet OPTIONS (recursiveFileLookup true) {_at(spark, location)}"
+        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) {source}")
+
+
+def publish_partitioned(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    table_format: str,
+    partition_by: Sequence[str],
+) -> None:
+    """Point ``name`` at a partitioned folder, and register the partitions that it has now.
+
+    A catalog keeps a location per partition, so a table that moves is defined anew. A managed table
+    or a view of that name is refused, since its data would go with it.
+    """
+    if spark.catalog.tableExists(name):
+        about = {key: value for key, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if about.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        if _decoded(about["Location"]) != _decoded(files.qualified(spark, location)):
+            spark.sql(f"DROP TABLE {name}")
+    source = f"USING {table_format} PARTITIONED BY ({', '.join(partition_by)})"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_columns(schema)}) {source} {_at(spark, location)}"
+    )
+    if table_format in _PLAIN_FILE_FORMATS:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
@@ -25,6 +59,14 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
+def _decoded(uri: str) -> SplitResult:
+    return urlsplit(unquote(uri))
+
+
 def _at(spark: SparkSession, location: str) -> str:
     escaped = files.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"

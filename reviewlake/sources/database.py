@@ -1,75 +1,67 @@
-"""A copy of the staging table in a relational database, for tools that cannot read the lake."""
+"""The staging table in a relational database, for tools that cannot read the lake."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import logging
 from functools import reduce
 from itertools import pairwise
-from operator import and_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.cleaning.dedup import ARRIVAL_ORDER, new_reviews
-from reviewlake.operators.grouping import first_per_key
-from reviewlake.schemas import REVIEW_KEY, ROW_KEY, STAGED, STAGING, STAGING_LENGTHS, TEXT, conform
-from reviewlake.session import materialize, unique_name
+from reviewlake.cleaning.dedup import ARRIVAL_ORDER, in_periods_of, new_reviews
+from reviewlake.operators.grouping import fingerprint, first_per_key
+from reviewlake.schemas import REVIEW_KEY, ROW_KEY, STAGED, STAGING, STAGING_LENGTHS, conform
+from reviewlake.session import materialize
 from reviewlake.sources.arrivals import ArrivalFolder
+from reviewlake.sources.jdbc import UNHELD_VALUES, Database, DatabaseTable
+from reviewlake.sources.tables import LakeTable
 
-_SQL_TYPES = {
-    "smallint": "SMALLINT",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "timestamp_ntz": "TIMESTAMP",
-    "date": "DATE",
-}
+log = logging.getLogger(__name__)
 
+_TIME, _DAY = '"review_time"', '"review_date"'
 
-def fits_staging() -> Column:
-    """Whether all of a row's texts are within the staging table's lengths; nulls fit."""
-    limits = STAGING_LENGTHS.items()
-    return reduce(and_, [F.isnull(name) | (F.length(name) <= most) for name, most in limits])
+
+def report_unheld(report: LakeTable, values: DataFrame) -> None:
+    """Add the values that a database cannot hold to ``report``, once, and warn if there are any."""
+    if not values.isEmpty():
+        report.append(values, fingerprint(values))
+        log.warning("The database cannot hold some values; they are listed in %s", report.path)
 
 
 class StagingDatabase:
-    """The 18-column staging ``table`` at a JDBC ``url``, over at most ``connections`` at once.
+    """The 18-column staging ``table`` of a ``database``.
 
-    Spark commits JDBC writes task by task, so a lost executor could repeat or drop rows. Rows
-    are therefore numbered and sent to a landing table, and one transaction moves one copy of each
-    into place. Rows that do not fit are kept under ``rejects_path``. One writer is assumed.
+    Under ``rejects_path``, ``rejects`` keeps the rows that are left out for a text too long, and
+    ``unheld`` lists each such text and each number that had to be loaded as null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        rejects_path: str,
-        table: str = "staging.reviews",
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
-        self.spark = spark
-        self.url = url
-        self.table = table
-        self.connections = connections
-        self.properties = dict(properties or {})
-        self.rejects = ArrivalFolder(spark, rejects_path, STAGED, ROW_KEY)
-        # Derby has no TEXT, NaN or infinity, and counts up to two UTF-16 units per code point.
-        self._is_derby = url.startswith("jdbc:derby")
+    def __init__(self, database: Database, rejects_path: str, table: str = "staging.reviews"):
+        self.database = database
+        self.table = DatabaseTable(database, table, STAGING, STAGING_LENGTHS)
+        self.rejects = ArrivalFolder(database.spark, f"{rejects_path}/rows", STAGED, ROW_KEY)
+        self.unheld = LakeTable(database.spark, f"{rejects_path}/values", UNHELD_VALUES)
 
     def overwrite(self, staged: DataFrame) -> None:
         """Replace the table's rows, keeping its definition, indexes and grants."""
-        self._load(self._fitting(staged), replace=True)
+        self.table.replace(self._fitting(staged))
+
+    def overwrite_periods(self, staged: DataFrame, changed: DataFrame) -> None:
+        """Like ``overwrite``, for only the periods in which the ``changed`` reviews were written."""
+        rows = self._fitting(staged.where(in_periods_of(changed)))
+        self.table.load(rows, replacing=in_periods_of(changed, _TIME))
 
     def append_new(self, staged: DataFrame) -> None:
-        """Add the first copy of each review that the table lacks; doing it again adds nothing."""
-        self._create_table()
+        """Add the first copy of each review that the table lacks; doing it again adds nothing.
+
+        The database is asked only for the keys of the periods in which these were written.
+        """
+        self.table.create()
         trimmed = self._fitting(staged).withColumns(
             {"stored_name": F.col("reviewer_name"), "reviewer_name": F.trim("reviewer_name")}
         )
         reviews = materialize(first_per_key(trimmed, REVIEW_KEY, ARRIVAL_ORDER))
-        new = new_reviews(reviews, self.read())
-        self._load(new.withColumn("reviewer_name", F.col("stored_name")), replace=False)
+        new = new_reviews(reviews, self.read(in_periods_of(reviews, _TIME)))
+        self.table.load(new.withColumn("reviewer_name", F.col("stored_name")))
 
     def summary(self) -> DataFrame:
         """Rows, stars and the newest review per platform and month, to reconcile with the lake."""
@@ -83,97 +75,30 @@ class StagingDatabase:
             )
         )
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database evaluates."""
-        return self._reader().format("jdbc").options(url=self.url, query=sql).load()
-
-    def read(self) -> DataFrame:
-        """The table, read in parallel over ranges of review dates with about equal row counts."""
-        day = '"review_date"'
-        per_day = f"SELECT {day}, COUNT(*) AS n FROM {self.table} GROUP BY {day}"
-        counts = sorted(self.query(per_day).dropna().collect())
-        share = sum(count for _, count in counts) / self.connections
+    def read(self, condition: str = "1 = 1") -> DataFrame:
+        """The rows that meet a SQL ``condition``, read in parallel over even ranges of dates.
+
+        A table that lacks one of the 18 columns is refused.
+        """
+        name = self.table.name
+        if missing := set(STAGING.names) - set(self.database.read(name).columns):
+            raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+        per_day = f"SELECT {_DAY}, COUNT(*) AS n FROM {name} WHERE {condition} GROUP BY {_DAY}"
+        counts = sorted(self.database.query(per_day).dropna().collect())
+        share = sum(count for _, count in counts) / self.database.connections
         cuts, rows_so_far = [], 0
         for review_date, count in counts:
             if rows_so_far >= share * (len(cuts) + 1):
                 cuts.append(review_date)
             rows_so_far += count
-        if not cuts:
-            return self._reader().jdbc(self.url, self.table)
-        ranges = [
-            f"{day} < '{cuts[0]}' OR {day} IS NULL",
-            *[f"{day} >= '{start}' AND {day} < '{end}'" for start, end in pairwise(cuts)],
-            f"{day} >= '{cuts[-1]}'",
-        ]
-        return self._reader().jdbc(self.url, self.table, predicates=ranges)
-
-    def _reader(self):
-        return self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000, **self.properties)
+        ranges = [f"{_DAY} >= '{start}' AND {_DAY} < '{end}'" for start, end in pairwise(cuts)]
+        if cuts:
+            ranges += [f"{_DAY} < '{cuts[0]}' OR {_DAY} IS NULL", f"{_DAY} >= '{cuts[-1]}'"]
+        parts = [f"({condition}) AND ({dates})" for dates in ranges] or [condition]
+        return conform(self.database.read(name, parts), STAGING)
 
     def _fitting(self, staged: DataFrame) -> DataFrame:
-        staged = conform(staged, STAGED)
-        self.rejects.add(staged.where(~fits_staging()).distinct())
-        return staged.where(fits_staging())
-
-    def _load(self, rows: DataFrame, replace: bool) -> None:
-        self._create_table()
-        if self._is_derby:
-            finite = F.abs("sentiment_score") < float("inf")
-            rows = rows.withColumn("sentiment_score", F.when(finite, F.col("sentiment_score")))
-        numbered = conform(rows, STAGING).withColumn("row_id", F.monotonically_increasing_id())
-        numbered = materialize(numbered)
-        landing = f"{self.table}_landing_{unique_name()}"
-        bookkeeping = '"row_id" BIGINT, "copy_id" BIGINT GENERATED ALWAYS AS IDENTITY'
-        self._execute(f"CREATE TABLE {landing} ({self._definition(limited=False)}, {bookkeeping})")
-        try:
-            options = {"numPartitions": self.connections, "batchsize": 10_000, **self.properties}
-            numbered.write.options(**options).jdbc(self.url, landing, mode="append")
-            columns = ", ".join(f'"{name}"' for name in STAGING.names)
-            insert = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {landing}"
-            if self.query(f"SELECT COUNT(*) AS n FROM {landing}").first()[0] > numbered.count():
-                first_copies = f'SELECT MIN("copy_id") FROM {landing} GROUP BY "row_id"'
-                insert += f' WHERE "copy_id" IN ({first_copies})'
-            self._execute(*([f"DELETE FROM {self.table}"] if replace else []), insert)
-        finally:
-            self._execute(f"DROP TABLE {landing}")
-
-    def _create_table(self) -> None:
-        with self._transaction() as connection:
-            about = connection.getMetaData()
-            name = self.table.upper() if about.storesUpperCaseIdentifiers() else self.table.lower()
-            namespace, _, table = name.rpartition(".")
-            exists = about.getTables(None, namespace or None, table, None).next()
-        if not exists:
-            self._execute(f"CREATE TABLE {self.table} ({self._definition(limited=True)})")
-
-    def _definition(self, limited: bool) -> str:
-        long_text, units = ("CLOB", 2) if self._is_derby else ("TEXT", 1)
-
-        def sql_type(field) -> str:
-            if limited and field.name in STAGING_LENGTHS:
-                return f"VARCHAR({STAGING_LENGTHS[field.name] * units})"
-            if field.dataType == TEXT:
-                return long_text
-            return _SQL_TYPES[field.dataType.simpleString()]
-
-        return ", ".join(f'"{field.name}" {sql_type(field)}' for field in STAGING)
-
-    def _execute(self, *statements: str) -> None:
-        with self._transaction() as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
-
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
+        staged, too_long = conform(staged, STAGED), reduce(or_, self.table.too_long().values())
+        report_unheld(self.unheld, self.table.unheld_values(staged))
+        self.rejects.add(staged.where(too_long).distinct())
+        return staged.where(~too_long)

@@ -9,11 +9,10 @@ from reviewlake.schemas import PLATFORMS
 from reviewlake.session import scratch_folder, unique_name
 from reviewlake.sources import inventory
 from reviewlake.sources.database import StagingDatabase
+from reviewlake.sources.jdbc import Database
 from reviewlake.sources.raw_zone import RawZone
 from reviewlake.sources.staging import Staging
 
-JDBC_URL_SETTING = "spark.reviewlake.jdbc.url"
-
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw tables' schemas, land them by platform and day, and describe the folders."""
@@ -42,16 +41,10 @@ def archive_old_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Fill a new database table with the earlier loads, append the last day's news, and sum it up.
 
-    The database is at ``url``, or at the setting ``spark.reviewlake.jdbc.url``. With neither it is
-    an embedded one, which only this process can see: a cluster needs a real address.
+    ``Database.configured`` says which database is used without a ``url``.
     """
-    embedded = "jdbc:derby:memory:reviewlake;create=true"
-    database = StagingDatabase(
-        spark,
-        url or spark.conf.get(JDBC_URL_SETTING, embedded),
-        rejects_path=scratch_folder(spark, "database_rejects"),
-        table=f"reviews_{unique_name()}",
-    )
+    rejects = scratch_folder(spark, "database_rejects")
+    database = StagingDatabase(Database.configured(spark, url), rejects, f"reviews_{unique_name()}")
     staged = read_table(spark, data_dir, "staged_reviews")
     of_last_day = day_of("ingest_ts") == F.lit(latest_arrival_day(staged))
     database.overwrite(staged.where(~of_last_day))

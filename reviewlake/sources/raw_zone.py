@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.functions.times import day_of
 from reviewlake.operators.grouping import union_all
+from reviewlake.operators.joins import NULL_SAFE_KEY, with_null_safe_key
 from reviewlake.operators.ordering import number_rows
 from reviewlake.session import concurrently
+from reviewlake.sources import files
 from reviewlake.sources.arrivals import ArrivalFolder
 from reviewlake.sources.scans import read_sources, union_sources
 
@@ -19,18 +21,46 @@ from reviewlake.sources.scans import read_sources, union_sources
 ORIGIN = schemas.declare(payload_id=schemas.BIGINT, source_file=schemas.TEXT, pos=schemas.INT)
 
 
+class RowNumbers:
+    """The greatest ``ingest_seq`` in use, kept as the name of an empty folder under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def last(self) -> int | None:
+        """The greatest number that was reserved, if any."""
+        marks = files.matching(self.spark, f"{self.path}/upto=*")
+        return max((int(mark.rpartition("=")[2]) for mark in marks), default=None)
+
+    def reserve(self, number: int) -> None:
+        """Never give out a number up to this one."""
+        files.make_folder(self.spark, f"{self.path}/upto={number}")
+
+
+class _NumberedFolder(ArrivalFolder):
+    """Reserves the numbers of rows before it stores them, so a stop can only leave a gap."""
+
+    def __init__(self, zone: "RawZone", platform: str):
+        schema = schemas.declare(schemas.RAW[platform], ORIGIN)
+        super().__init__(zone.spark, f"{zone.root}/{platform}", schema, ["ingest_seq"])
+        self._reserve = zone.reserve
+
+    def add(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
+        last_of_day = dict(rows.groupBy(day_of("ingest_ts")).max("ingest_seq").collect())
+        if last_of_day:
+            self._reserve(max(last_of_day.values()))
+            super().add(rows, days or list(last_of_day))
+
+
 class RawZone:
     """Schema-checked raw review files of every platform."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.platforms = {
-            platform: ArrivalFolder(
-                spark, f"{root}/{platform}", schemas.declare(schema, ORIGIN), ["ingest_seq"]
-            )
-            for platform, schema in schemas.RAW.items()
-        }
+        self.platforms = {platform: _NumberedFolder(self, platform) for platform in schemas.RAW}
+        self._numbers = RowNumbers(spark, f"{root}/_numbers")
 
     def days(self) -> list[date]:
         """The days on which any platform's files arrived, oldest first."""
@@ -52,8 +82,8 @@ class RawZone:
     def land_unnumbered(self, platform: str, rows: DataFrame, origin: Sequence[str]) -> None:
         """Number rows after everything landed so far, in ``origin`` order, and store them.
 
-        ``origin`` names the columns of ``ORIGIN`` that identify a row, and rows whose origin has
-        been landed before are skipped. ``rows`` are read more than once.
+        ``origin`` names the columns of ``ORIGIN`` that identify a row among those of its item and
+        arrival time. Rows that were landed before are skipped. ``rows`` are read more than once.
         """
         origin_types = {name: ORIGIN[name].dataType for name in origin}
         declared = schemas.declare(
@@ -61,10 +91,24 @@ class RawZone:
         )
         schemas.require_schema(rows, declared, f"Collected {platform} reviews")
         folder = self.platforms[platform]
-        days, last = concurrently(self.spark, partial(folder.days_of, rows), self._last_number)
-        landed = folder.read(days).select(*origin)
-        numbered = number_rows(rows.join(landed, list(origin), "left_anti"), origin, "ingest_seq")
-        folder.add(numbered.withColumn("ingest_seq", F.col("ingest_seq") + last), days)
+        if folder.days():
+            key = [*origin, "ingest_ts", "item_id"]
+            landed = with_null_safe_key(folder.read(folder.days_of(rows)), key)
+            rows = with_null_safe_key(rows, key).join(landed, NULL_SAFE_KEY, "left_anti")
+        numbered = number_rows(rows.drop(*NULL_SAFE_KEY), origin, "ingest_seq")
+        folder.add(numbered.withColumn("ingest_seq", F.col("ingest_seq") + self.last_number()))
+
+    def last_number(self) -> int:
+        """The greatest ``ingest_seq`` in use. Only a zone that has no record of it is scanned."""
+        last = self._numbers.last()
+        if last is None and self.days():
+            landed = [folder.read().select("ingest_seq") for folder in self.platforms.values()]
+            last = union_all(landed).agg(F.max("ingest_seq")).first()[0]
+        return last or 0
+
+    def reserve(self, number: int) -> None:
+        """Keep the zone from giving out any ``ingest_seq`` up to ``number``."""
+        self._numbers.reserve(max(number, self.last_number()))
 
     def describe(self) -> DataFrame:
         """What each platform's folder of each day holds."""
@@ -82,7 +126,3 @@ class RawZone:
             )
             for folder in self.platforms.values()
         )
-
-    def _last_number(self) -> int:
-        landed = union_all(folder.read().select("ingest_seq") for folder in self.platforms.values())
-        return landed.agg(F.max("ingest_seq")).first()[0] or 0

@@ -1,17 +1,19 @@
 """The staging table that feeds the warehouse, and the archive of its older rows."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.times import day_of
 from reviewlake.schemas import STAGED
-from reviewlake.sources.tables import APPEND, REPLACE, LakeTable, Load
+from reviewlake.sources.tables import APPEND, PATCH, REPLACE, LakeTable, Load
 
 RETENTION_DAYS = 30
 
+_BY_ARRIVAL = {"arrival_date": "date(ingest_ts)"}
+
 
 class _Move(NamedTuple):
     """Archiving the rows before ``first_hot_day`` of the hot loads up to ``last_load``."""
@@ -32,32 +34,33 @@ class _Move(NamedTuple):
 
 
 class Staging:
-    """Staged reviews in two stores that read as one table.
+    """Staged reviews in two stores, each by arrival day, that read as one table.
 
-    Rows have the 18 staging columns and keep their lineage, by which the models break ties.
-    Loads write to ``hot``. Replacing it also supersedes all that was moved to ``archive`` before.
+    It is published with the 18 staging columns. The files also keep each row's lineage, by which
+    the models break ties. Loads write to ``hot``. Replacing it also supersedes all that was moved
+    to ``archive`` before.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive_path: str):
-        self.hot = LakeTable(spark, path, STAGED)
-        self.archive = LakeTable(spark, archive_path, STAGED)
+        self.hot = LakeTable(spark, path, STAGED, _BY_ARRIVAL)
+        self.archive = LakeTable(spark, archive_path, STAGED, _BY_ARRIVAL)
 
     def read(self) -> DataFrame:
-        """Every staged row once, with its ``tier``: hot or cold."""
+        """Every staged row once, with its lineage and its ``tier``: hot or cold."""
         hot = self.hot.read().withColumn("tier", F.lit("hot"))
-        cold = self.archive.read(self._moves(finished=True)).withColumn("tier", F.lit("cold"))
+        cold = self.archive.read(self._cold_loads()).withColumn("tier", F.lit("cold"))
         return hot.unionByName(cold)
 
     def locations(self) -> dict[str, str]:
         """Where the files of the stores that have any lie, by table name."""
         stores = {
             "reviews": (self.hot, self.hot.current()),
-            "reviews_archive": (self.archive, self._moves(finished=True)),
+            "reviews_archive": (self.archive, self._cold_loads()),
         }
         return {name: table.location(loads) for name, (table, loads) in stores.items() if loads}
 
     def version(self) -> int:
-        """A number that grows whenever the staged rows change; archiving does not change them."""
+        """A number that grows whenever the staged rows change, as opposed to their place."""
         return max((load.number for load in self._changes()), default=0)
 
     def added_since(self, version: int) -> DataFrame | None:
@@ -66,34 +69,60 @@ class Staging:
         readable = {load for load in self.hot.current() if load.kind == APPEND}
         return self.hot.read(later) if version and readable.issuperset(later) else None
 
+    def update(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: str
+    ) -> None:
+        """Rewrite the arrival days of ``changes`` as ``merge(stored rows, changes)``, tier by tier.
+
+        ``merge`` must keep every stored row, add none, and be safe to apply twice.
+        """
+        self._finish_moves()
+        days = self.hot.partitions_of(changes)
+        cold = self.archive.read(self._cold_loads(), days)
+        if not cold.isEmpty():
+            self.archive.patch(merge(cold, changes), ())
+        self.hot.patch(merge(self.hot.read(partitions=days), changes), (), batch)
+
+    def compact(self) -> None:
+        """Merge the hot loads into one; the archive stays as it is."""
+        self._finish_moves()
+        self.hot.compact()
+
+    def first_hot_day(self) -> date | None:
+        """The day before which rows have been archived, if any have."""
+        return max((_Move.of(move).first_hot_day for move in self._moves(True)), default=None)
+
     def archive_old(self, as_of: date, days: int = RETENTION_DAYS) -> None:
         """Keep the last ``days`` arrival days up to ``as_of`` hot and move the rest.
 
-        Rows leave the hot store only once the archive has them, and a move that was interrupted
-        between those two writes is finished first.
+        Days that stay are not rewritten. Rows leave the hot store only once the archive has them,
+        and a move that was interrupted between those two writes is finished first.
         """
         self._finish_moves()
         first_hot_day = as_of - timedelta(days=days - 1)
         loads = self.hot.current()
-        cold = self.hot.read(loads).where(day_of("ingest_ts") < first_hot_day)
+        cold = self.hot.read(loads).where(f"ingest_ts < '{first_hot_day}'")
         if not cold.isEmpty():
             self.archive.append(cold, _Move(first_hot_day, loads[-1].number).batch)
             self._finish_moves()
 
     def _finish_moves(self) -> None:
-        for move in map(_Move.of, self._moves(finished=False)):
-            loads = self.hot.current()
-            copied = self.hot.read([load for load in loads if load.number <= move.last_load])
-            later = self.hot.read([load for load in loads if load.number > move.last_load])
-            kept = copied.where(day_of("ingest_ts") >= move.first_hot_day)
-            self.hot.replace(kept.unionByName(later), move.batch)
+        for copied in self._moves(finished=False):
+            days = self.hot.partitions_of(self.archive.read([copied]))
+            later = [load for load in self.hot.current() if load.number > _Move.of(copied).last_load]
+            self.hot.patch(self.hot.read(later, days), days, copied.batch)
 
     def _moves(self, finished: bool) -> list[Load]:
         """The live archive loads whose rows have left the hot store, or those whose have not."""
         replaced = max((load.number for load in self._changes() if load.kind == REPLACE), default=0)
         done = {load.batch for load in self.hot.history()}
-        live = [load for load in self.archive.current() if _Move.of(load).last_load >= replaced]
-        return [load for load in live if (load.batch in done) == finished]
+        moves = [load for load in self.archive.current() if (load.batch in done) == finished]
+        return [load for load in moves if (move := _Move.of(load)) and move.last_load >= replaced]
+
+    def _cold_loads(self) -> list[Load]:
+        moves = self._moves(finished=True)
+        updates = [load for load in self.archive.current() if load.kind == PATCH]
+        return sorted(moves + [load for load in updates if moves and load > moves[0]])
 
     def _changes(self) -> list[Load]:
-        return [load for load in self.hot.history() if not _Move.of(load)]
+        return [load for load in self.hot.history() if not (_Move.of(load) or load.is_compaction)]

@@ -8,15 +8,17 @@ Nothing is ever deleted here. Expire the data files of ``superseded`` loads by y
 rules, but keep their markers: they record which batches are done. One writer at a time is assumed.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlake.schemas import conform, no_rows
+from reviewlake.schemas import TEXT, conform, declare, no_rows
 from reviewlake.session import checkpoint, unique_name
 from reviewlake.sources import files
 
@@ -25,6 +27,10 @@ REPLACE, APPEND, PATCH = "replace", "append", "patch"
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _LOAD_FOLDER = re.compile(r".*/load=(\d+)-([a-z]+)-([^/]+)")
 _UP_TO = re.compile(r"upto-(\d+)-")
+_COMPACTED = "compacted_"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+MAX_UNMERGED_LOADS = 50
 
 
 def up_to(version: int) -> str:
@@ -46,16 +52,31 @@ class Load(NamedTuple):
         number, kind, batch = _LOAD_FOLDER.fullmatch(folder).groups()
         return cls(int(number), kind, batch, folder)
 
+    @property
+    def version(self) -> int | None:
+        """The version of its source that an ``up_to`` batch brought the table to."""
+        mark = _UP_TO.match(self.batch)
+        return mark and int(mark[1])
+
+    @property
+    def is_compaction(self) -> bool:
+        """Whether the load only stored the table's content anew."""
+        return self.batch.startswith(_COMPACTED)
+
 
 class LakeTable:
-    """A table of ``schema`` under ``path``; files are sorted by ``sort_by`` so scans can skip."""
+    """A table of ``schema`` under ``path``; files are sorted by ``sort_by`` so scans can skip.
+
+    ``partition_by`` names columns, or maps folder names to the SQL that derives them. A column
+    that shares its name with a derived folder keeps its exact value inside the files.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] | Mapping[str, str] = (),
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -63,15 +84,22 @@ class LakeTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
+        self._in_files = {n: f"exact_{n}" if n in self._derived else n for n in schema.names}
         self._seen_finished: set[Load] = set()
 
     def history(self) -> list[Load]:
         """All finished loads, oldest first."""
         return [load for load in self._attempts() if self._is_finished(load)]
 
-    def current(self) -> list[Load]:
-        """The loads that make up the table now: the last replacement and all after it."""
+    def current(self, as_of: int | None = None) -> list[Load]:
+        """The loads that make up the table: the last replacement and all after it.
+
+        With ``as_of``, the table is taken as it was at that version of its source.
+        """
         loads = self.history()
+        if as_of is not None:
+            loads = list(takewhile(lambda load: (load.version or 0) <= as_of, loads))
         start = max((load.number for load in loads if load.kind == REPLACE), default=0)
         return [load for load in loads if load.number >= start]
 
@@ -85,23 +113,38 @@ class LakeTable:
 
     def source_version(self) -> int:
         """How far this table has followed its source, by its ``up_to`` batches; 0 if not at all."""
-        marks = [_UP_TO.match(load.batch) for load in reversed(self.history())]
-        return next((int(mark[1]) for mark in marks if mark), 0)
+        versions = [load.version for load in self.history() if load.version is not None]
+        return versions[-1] if versions else 0
 
     def location(self, loads: Sequence[Load] | None = None) -> str:
-        """One glob over the folders of an unpartitioned table, for a catalog or another reader."""
-        loads = self.current() if loads is None else loads
-        names = [load.folder.rpartition("/")[2] for load in loads]
+        """One glob over the table's folders, for a catalog or a reader that searches below them."""
+        folders = self._live_folders(self.current() if loads is None else loads)
+        names = [folder[folder.rindex("/load=") + 1 :] for folder in folders]
         pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
         return f"{self.path}/{pattern}"
 
-    def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
-        """The table's rows now, or only those of ``loads``."""
+    def partition(self) -> Column:
+        """The name of the partition that a row falls into."""
+        return F.to_json(F.struct(*map(F.expr, self._folder_values())))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` fall into."""
+        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+
+    def read(
+        self, loads: Sequence[Load] | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table's rows now, or only those of ``loads`` and in ``partitions``."""
         folders = self._live_folders(self.current() if loads is None else loads)
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        types = {self._in_files[field.name]: field.dataType for field in self.schema}
+        reader = self.spark.read.schema(declare(**types, **dict.fromkeys(self._derived, TEXT)))
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if partitions is not None:
+            folder = F.struct(*[F.col(name).cast(TEXT).alias(name) for name in self.partition_by])
+            rows = rows.where(F.to_json(folder).isin(sorted(partitions)))
+        return rows.selectExpr(*[f"`{self._in_files[name]}` AS `{name}`" for name in self._in_files])
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -111,6 +154,13 @@ class LakeTable:
         """Add ``rows`` to the table."""
         self._write(APPEND, rows, batch)
 
+    def patch(self, rows: DataFrame, partitions: Collection[str], batch: str | None = None) -> None:
+        """Make ``rows`` the whole of their partitions, and empty the rest of ``partitions``.
+
+        Those must have plain values, such as numbers and dates.
+        """
+        self._write(PATCH, rows, batch, partitions)
+
     def upsert(
         self,
         changes: DataFrame,
@@ -126,15 +176,14 @@ class LakeTable:
         if batch and self.has(batch):
             return
         changes = checkpoint(changes)
-        partition = F.to_json(F.struct(*self.partition_by))
-        touched = changes.select(*self.partition_by).distinct().select(partition).collect()
-        stored = self.read().where(partition.isin([name for (name,) in touched]))
-        self._write(PATCH, merge(stored, changes), batch)
+        self._write(PATCH, merge(self.read(partitions=self.partitions_of(changes)), changes), batch)
 
-    def compact(self) -> None:
-        """Rewrite many loads as one, so that readers open fewer and larger files."""
-        if len(self.current()) > 1:
-            self.replace(self.read())
+    def compact(
+        self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_loads: int = 1
+    ) -> None:
+        """Rewrite over ``max_loads`` loads as one, so that readers open fewer and larger files."""
+        if len(self.current()) > max_loads:
+            self.replace(merge(self.read()), _COMPACTED + unique_name())
 
     def _attempts(self) -> list[Load]:
         return sorted(map(Load.at, files.matching(self.spark, f"{self.path}/load=*")))
@@ -144,7 +193,9 @@ class LakeTable:
             self._seen_finished.add(load)
         return load in self._seen_finished
 
-    def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
+    def _write(
+        self, kind: str, rows: DataFrame, batch: str | None, partitions: Collection[str] = ()
+    ) -> None:
         if batch is None:
             batch = unique_name()
         elif not _BATCH_NAME.fullmatch(batch):
@@ -152,17 +203,24 @@ class LakeTable:
         elif self.has(batch):
             return
         rows = conform(rows, self.schema)
+        if self._derived:
+            exact = [f"`{name}` AS `{stored}`" for name, stored in self._in_files.items()]
+            rows = rows.selectExpr(*exact, *self._folder_values())
         if self.partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         number = 1 + max((load.number for load in self._attempts()), default=0)
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/load={number:06d}-{kind}-{batch}")
-        )
+        folder = f"{self.path}/load={number:06d}-{kind}-{batch}"
+        for values in map(json.loads, partitions):
+            names = [f"{name}={values.get(name, _NULL_FOLDER)}" for name in self.partition_by]
+            files.make_folder(self.spark, "/".join([folder, *names]))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(folder, mode="append")
+
+    def _folder_values(self) -> list[str]:
+        return [f"string({self._derived.get(name, name)}) AS {name}" for name in self.partition_by]
 
     def _live_folders(self, loads: Sequence[Load]) -> list[str]:
         """The folders of ``loads``, less the partitions that a later patch rewrote."""
@@ -175,4 +233,4 @@ class LakeTable:
                 partition = folder.removeprefix(load.folder)
                 earlier = [] if load.kind == PATCH else live.get(partition, [])
                 live[partition] = [*earlier, folder]
-        return [folder for folders in live.values() for folder in folders]
+        return [folder for folders in live.values() for folder in folders] or [loads[-1].folder]

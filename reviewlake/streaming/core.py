@@ -11,20 +11,22 @@ from reviewlake.schemas import RAW
 from reviewlake.sources import files
 from reviewlake.sources.scans import union_sources
 
-MAX_FILES_PER_BATCH = 10_000
-
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, oldest first, as a stream."""
+    """The Parquet files that appear anywhere under ``folder``, as a stream.
+
+    A batch takes all files that have arrived. Those of one arrival are in no order, so
+    ``max_files`` per batch suits only jobs whose result does not depend on the order of rows.
+    """
     files.make_folder(spark, folder)
     # By default Spark would pass over a file that is a week older than the newest it has seen.
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
-def watch_raw(spark: SparkSession, root: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def watch_raw(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The raw reviews that appear under ``<root>/<platform>``, as one stream."""
     streams = [watch(spark, f"{root}/{name}", schema, max_files) for name, schema in RAW.items()]
     return union_sources(*streams)

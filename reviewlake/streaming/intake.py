@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.cleaning.dedup import best_copies, new_reviews
+from reviewlake.cleaning.dedup import best_copies, in_periods_of, new_reviews
 from reviewlake.cleaning.reviews import clean_reviews, good_rows, is_good, quality_split
 from reviewlake.functions.times import hour_of, interval
 from reviewlake.plans.lakehouse import Lakehouse
@@ -73,12 +73,12 @@ class Deduplicator:
     """Appends to ``output`` one good copy of each review that is not in ``loaded``.
 
     Copies can arrive years apart, which no watermark allows for. So rather than keep every key in
-    streaming state, each batch is checked against the key columns of what has been written.
+    streaming state, each batch is checked against the stored keys of its own review months.
     """
 
     def __init__(self, spark: SparkSession, root: str, loaded: DataFrame):
         self.progress = f"{root}/_progress"
-        self.output = LakeTable(spark, f"{root}/new_reviews", CLEANED)
+        self.output = LakeTable(spark, f"{root}/new_reviews", CLEANED, ["platform", "year_month"])
         self.loaded = loaded.select(*REVIEW_KEY)
 
     def start(self, raw: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -86,22 +86,10 @@ class Deduplicator:
         return for_each_batch(good_rows(clean_reviews(raw)), self._pass_on, self.progress, every)
 
     def _pass_on(self, good: DataFrame, batch: str) -> None:
-        known = self.loaded.unionByName(self.output.read().select(*REVIEW_KEY))
-        self.output.append(new_reviews(checkpoint(best_copies(good)), known), batch)
-
-
-def drop_recent_copies(cleaned: DataFrame, horizon: timedelta) -> DataFrame:
-    """A stream without the copies that arrive within ``horizon`` of their review's first.
-
-    This needs only bounded streaming state and suits sinks that cannot be read back. Files must
-    come in arrival order, give or take ``horizon``: Spark drops rows that are later than that.
-    """
-    return (
-        cleaned.withColumn("_arrived", F.col("ingest_ts").cast("timestamp"))
-        .withWatermark("_arrived", f"{horizon.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(list(REVIEW_KEY))
-        .drop("_arrived")
-    )
+        reviews = checkpoint(best_copies(good))
+        passed_on = self.output.read(partitions=self.output.partitions_of(reviews))
+        loaded = self.loaded.where(in_periods_of(reviews))
+        self.output.append(new_reviews(reviews, loaded.union(passed_on.select(*REVIEW_KEY))), batch)
 
 
 class ArrivalMonitor:

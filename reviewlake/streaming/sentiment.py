@@ -12,18 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.functions.times import interval, period_number
 from reviewlake.insights.complaints import counterfeit_hits
-from reviewlake.operators.merging import product_bucket
-from reviewlake.schemas import BIGINT, INT, PRODUCT_KEY, TEXT, TIME, declare
-from reviewlake.sources.tables import LakeTable
+from reviewlake.schemas import BIGINT, PRODUCT_KEY, TEXT, TIME, declare
+from reviewlake.sources.tables import MAX_UNMERGED_LOADS, LakeTable
 from reviewlake.streaming.core import for_each_batch
 from reviewlake.warehouse.incremental import DailyMart
 from reviewlake.warehouse.models import valid_reviews
 
 INCIDENT_GAP = timedelta(hours=24)
 
-INCIDENTS = declare(
-    platform=TEXT, item_id=BIGINT, started_at=TIME, last_hit_at=TIME, hits=BIGINT, bucket=INT
-)
+INCIDENTS = declare(platform=TEXT, item_id=BIGINT, started_at=TIME, last_hit_at=TIME, hits=BIGINT)
 
 
 class LiveDailyMart:
@@ -39,11 +36,14 @@ class LiveDailyMart:
 
 
 class IncidentTracker:
-    """Groups a product's reports of fakes into incidents, while each follows within ``gap``."""
+    """Groups a product's reports of fakes into incidents, while each follows within ``gap``.
+
+    A batch only appends its own spans of hits. Reading joins them with those they extend or bridge.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = INCIDENT_GAP):
         self.progress = f"{root}/_progress"
-        self.table = LakeTable(spark, f"{root}/incidents", INCIDENTS, ["bucket"])
+        self.table = LakeTable(spark, f"{root}/incidents", INCIDENTS)
         self.gap = gap
 
     def start(self, staged: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -52,7 +52,7 @@ class IncidentTracker:
 
     def read(self, min_hits: int = 2) -> DataFrame:
         """The incidents so far. Smaller ones are stored too, as a late hit can make them grow."""
-        return self.table.read().where(F.col("hits") >= min_hits).drop("bucket")
+        return self._join_spans(self.table.read()).where(F.col("hits") >= min_hits)
 
     def _track(self, staged: DataFrame, batch: str) -> None:
         # Hits in one period as long as the gap always belong together, so they become one span
@@ -64,22 +64,22 @@ class IncidentTracker:
                 F.min("review_time").alias("started_at"),
                 F.max("review_time").alias("last_hit_at"),
                 F.count("*").alias("hits"),
-                product_bucket(),
             )
         )
-        self.table.upsert(spans.select(INCIDENTS.names), self._join_spans, batch)
+        self.table.append(spans, batch)
+        self.table.compact(self._join_spans, MAX_UNMERGED_LOADS)
 
-    def _join_spans(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _join_spans(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*PRODUCT_KEY).orderBy("started_at")
         reach = F.max("last_hit_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            stored.unionByName(new)
-            .withColumn("opens", F.col("started_at") > reach + interval(self.gap))
+            spans.withColumn("opens", F.col("started_at") > reach + interval(self.gap))
             .withColumn("incident", F.count_if("opens").over(in_order))
-            .groupBy(*PRODUCT_KEY, "bucket", "incident")
+            .groupBy(*PRODUCT_KEY, "incident")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("last_hit_at").alias("last_hit_at"),
                 F.sum("hits").alias("hits"),
             )
+            .select(INCIDENTS.names)
         )

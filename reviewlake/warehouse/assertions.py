@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.grouping import sums, union_all
 from reviewlake.operators.joins import NULL_SAFE_KEY, Salting, with_null_safe_key
-from reviewlake.schemas import BIGINT, FLAG, LABELS, PLATFORMS, RATINGS, REVIEW_KEY, TEXT, declare
+from reviewlake.schemas import (
+    BIGINT,
+    FLAG,
+    INT,
+    LABELS,
+    PLATFORMS,
+    RATINGS,
+    REVIEW_KEY,
+    TEXT,
+    declare,
+)
 
 Tables = Mapping[str, DataFrame]
 
 REPORT = declare(table_name=TEXT, column_name=TEXT, check_name=TEXT, violations=BIGINT, passed=FLAG)
 
+# What the check at place ``number`` found: one bad ``value``, or without one, ``count`` bad rows.
+FINDINGS = declare(number=INT, value=TEXT, count=BIGINT)
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -33,8 +46,8 @@ class Check(ABC):
         """One row per violation."""
 
     def tally(self, tables: Tables) -> DataFrame:
-        """A column ``count`` that sums to the number of violations."""
-        return self.violations(tables).select(F.lit(1).alias("count"))
+        """The ``value`` and ``count`` of each finding."""
+        return self.violations(tables).select(F.col(self.column).cast(TEXT), "count")
 
 
 class RowCheck(Check):
@@ -91,16 +104,19 @@ class Relationship(Check):
     parent: str
 
     def tally(self, tables: Tables) -> DataFrame:
-        """The values that the parent lacks, each with the ``count`` of its rows."""
-        values = tables[self.table].where(F.isnotnull(self.column)).groupBy(self.column).count()
-        known = tables[self.parent].select(self.column).distinct()
-        return values.join(known, self.column, "left_anti")
+        return self._missing(tables).select(F.lit(None).cast(TEXT), "count")
 
     def violations(self, tables: Tables) -> DataFrame:
-        rows, missing = tables[self.table], self.tally(tables)
+        rows, missing = tables[self.table], self._missing(tables)
         salting = Salting.measure(rows, [self.column])
         return salting.join(rows, missing, "left_semi", spread_by=rows.columns)
 
+    def _missing(self, tables: Tables) -> DataFrame:
+        """The values that the parent lacks, each with the ``count`` of its rows."""
+        values = tables[self.table].where(F.isnotnull(self.column)).groupBy(self.column).count()
+        known = tables[self.parent].select(self.column).distinct()
+        return values.join(known, self.column, "left_anti")
+
 
 WAREHOUSE_CHECKS = (
     NotNull("stg_reviews", "platform"),
@@ -123,19 +139,40 @@ WAREHOUSE_CHECKS = (
 
 
 def quality_report(tables: Tables, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per check, whatever the others find. A table's row-by-row checks share one scan."""
+    """One row per check, whatever the others find."""
+    return summarize(findings(tables, checks, checks), checks)
+
+
+def findings(
+    tables: Tables,
+    chosen: Collection[Check] = WAREHOUSE_CHECKS,
+    checks: Sequence[Check] = WAREHOUSE_CHECKS,
+) -> DataFrame:
+    """What the ``chosen`` of ``checks`` find. A table's row-by-row checks share one scan."""
     by_row: dict[str, dict[int, RowCheck]] = defaultdict(dict)
-    counts = []
+    found = []
     for number, check in enumerate(checks):
-        if isinstance(check, RowCheck):
+        if check in chosen and isinstance(check, RowCheck):
             by_row[check.table][number] = check
-        else:
-            counts.append(check.tally(tables).select(F.lit(number), "count"))
-    counts += [_count_in_one_scan(tables[table], group) for table, group in by_row.items()]
-    counts.append(counts[0].sparkSession.range(len(checks), numPartitions=1).select("id", F.lit(0)))
+        elif check in chosen:
+            found.append(check.tally(tables).select(F.lit(number), "*"))
+    found += [_count_in_one_scan(tables[table], group) for table, group in by_row.items()]
+    return union_all(part.toDF(*FINDINGS.names) for part in found)
+
+
+def merge_findings(*parts: DataFrame) -> DataFrame:
+    """The findings of several loads, with each bad value once."""
+    return union_all(parts).groupBy("number", "value").agg(*sums("count"))
+
+
+def summarize(found: DataFrame, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+    """The report on ``checks``, from their findings."""
+    violations = F.when(F.isnull("value"), F.col("count")).otherwise(1).alias("violations")
+    nothing = found.sparkSession.range(len(checks), numPartitions=1).select("id", F.lit(0))
     names = F.lit([[check.table, check.column, check.name] for check in checks])[F.col("number")]
     return (
-        union_all(part.toDF("number", "violations") for part in counts)
+        found.select("number", violations)
+        .union(nothing)
         .groupBy("number")
         .agg(*sums("violations"))
         .select(names[0], names[1], names[2], "violations", F.col("violations") == 0)
@@ -166,7 +203,6 @@ def failing_rows(reviews: DataFrame) -> DataFrame:
 
 
 def _count_in_one_scan(table: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
-    """Violations by check and value: each null row counts, any other value counts once."""
     fails = {number: check.fails() for number, check in checks.items()}
     failures = [
         F.when(fails[number], F.expr(f"({number} AS number, string(`{check.column}`) AS value)"))
@@ -177,7 +213,6 @@ def _count_in_one_scan(table: DataFrame, checks: Mapping[int, RowCheck]) -> Data
         .select(F.inline(F.array_compact(F.array(*failures))))
         .groupBy("number", "value")
         .count()
-        .select("number", F.when(F.isnull("value"), F.col("count")).otherwise(1))
     )
 
 

@@ -1,21 +1,12 @@
 """Stored models that absorb new reviews without reading the earlier ones again."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.times import day_of, month_of
-from reviewlake.operators.merging import (
-    INSERTED,
-    UNCHANGED,
-    UPDATED,
-    action_in,
-    pair_versions,
-    product_bucket,
-)
-from reviewlake.schemas import PRODUCT_KEY, STAGED, TEXT, conform, declare, no_rows
-from reviewlake.sources.tables import APPEND, LakeTable
+from reviewlake.operators.merging import INSERTED, UNCHANGED, UPDATED, pair_versions
+from reviewlake.schemas import PRODUCT_KEY, STAGED, conform, no_rows
+from reviewlake.sources.tables import APPEND, MAX_UNMERGED_LOADS, LakeTable
 from reviewlake.warehouse.figures import (
     PRODUCT_ATTRIBUTES,
     combine,
@@ -25,8 +16,6 @@ from reviewlake.warehouse.figures import (
 from reviewlake.warehouse.marts import daily_sentiment
 from reviewlake.warehouse.models import valid_reviews
 
-MAX_UNMERGED_LOADS = 50
-
 
 class DailyMart:
     """Figures per product and review date, by month. Old dates stay open for late reviews."""
@@ -56,8 +45,7 @@ class DailyMart:
         ``max_loads`` the stored figures are merged for good.
         """
         self.table.append(self._summarize(staged), batch)
-        if len(self.table.current()) > max_loads:
-            self.table.replace(combine(self.table.read(), self._GRAIN))
+        self.table.compact(lambda figures: combine(figures, self._GRAIN), max_loads)
 
     def by_item(self) -> DataFrame:
         """The measures per date and product, with the arrival day that last changed them."""
@@ -84,61 +72,57 @@ class DailyMart:
 
 
 class ProductDimension:
-    """The product dimension, with the recency of each row so that late reviews cannot undo it."""
+    """The product dimension, with the recency of each row so that late reviews cannot undo it.
+
+    A merge stores only the products that it brings; reading picks among their versions.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        products = self._summarize(no_rows(spark, STAGED)).schema
-        schema = declare(products, action=TEXT, merged_in=TEXT)
-        self.table = LakeTable(spark, path, schema, partition_by=["bucket"])
+        self.table = LakeTable(spark, path, _versions(no_rows(spark, STAGED), 0).schema)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Start over from cleaned or staged ``rows``."""
-        self.table.replace(self._summarize(rows))
+        self.table.replace(_versions(rows, 0))
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Take in more rows, with the same outcome as a rebuild from all of them."""
-        self.table.upsert(self._summarize(rows), partial(_merge_products, batch=batch), batch)
+    def merge(self, rows: DataFrame, batch: str, max_loads: int = MAX_UNMERGED_LOADS) -> None:
+        """Take in more rows, once, with the same outcome as a rebuild from all of them."""
+        if not self.table.has(batch):
+            self.table.compact(_merged, max_loads)
+            self.table.append(_versions(rows, len(self.table.history())), batch)
 
     def read(self, batch: str) -> DataFrame:
-        """All products, with the ``action`` that the merge called ``batch`` took on each."""
-        return self.table.read().select(
-            "platform",
-            "item_id",
-            *[f"latest.{name}" for name in PRODUCT_ATTRIBUTES],
-            F.col("first_date").alias("first_seen_date"),
-            F.col("last_date").alias("last_seen_date"),
-            action_in(batch),
-        )
-
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        figures = product_figures(conform(valid_reviews(rows), STAGED), *PRODUCT_ATTRIBUTES)
-        return combine(figures, PRODUCT_KEY).select(
-            *PRODUCT_KEY, "latest", "first_date", "last_date", product_bucket()
-        )
-
-
-def _merge_products(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFrame:
-    keys = [*PRODUCT_KEY, "bucket"]
-    old, new = F.col("old"), F.col("new")
-    keeps_old = new.isNull() | (_recency(old) > _recency(new))
-    merged = F.struct(
-        F.when(keeps_old, old["latest"]).otherwise(new["latest"]).alias("latest"),
-        F.least(old["first_date"], new["first_date"]).alias("first_date"),
-        F.greatest(old["last_date"], new["last_date"]).alias("last_date"),
-    )
-    changed = _visible(old) != _visible(F.col("merged"))
-    action = F.when(old.isNull(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
-    return (
-        pair_versions(stored, incoming, keys)
-        .withColumn("merged", merged)
-        .select(*keys, "merged.*", action.alias("action"), F.lit(batch).alias("merged_in"))
+        """All products, with the ``action`` of the latest merge if that was called ``batch``."""
+        loads = self.table.current()
+        earlier = loads[:-1] if loads and loads[-1].batch == batch else loads
+        before, after = (_visible(_merged(self.table.read(part))) for part in (earlier, loads))
+        old, new = F.col("old"), F.col("new")
+        action = F.when(old.isNull(), INSERTED).when(old != new, UPDATED).otherwise(UNCHANGED)
+        paired = pair_versions(before, after, PRODUCT_KEY)
+        return paired.select("platform", "item_id", "new.*", action.alias("action"))
+
+
+def _versions(rows: DataFrame, merge_no: int) -> DataFrame:
+    figures = product_figures(conform(valid_reviews(rows), STAGED), *PRODUCT_ATTRIBUTES)
+    return combine(figures, PRODUCT_KEY).select(
+        *PRODUCT_KEY, "latest", "first_date", "last_date", F.lit(merge_no).alias("merge_no")
     )
 
 
-def _recency(product: Column) -> Column:
-    return product["latest"].dropFields(*PRODUCT_ATTRIBUTES)
+def _merged(versions: DataFrame) -> DataFrame:
+    """One version per product. The most recent review decides, and in a tie the later merge."""
+    recency = F.struct(F.col("latest").dropFields(*PRODUCT_ATTRIBUTES), "merge_no")
+    return versions.groupBy(*PRODUCT_KEY).agg(
+        F.max_by("latest", recency).alias("latest"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.max("merge_no").alias("merge_no"),
+    )
 
 
-def _visible(product: Column) -> Column:
-    attributes = [product["latest"][name] for name in PRODUCT_ATTRIBUTES]
-    return F.struct(*attributes, product["first_date"], product["last_date"])
+def _visible(products: DataFrame) -> DataFrame:
+    return products.select(
+        *PRODUCT_KEY,
+        *[f"latest.{name}" for name in PRODUCT_ATTRIBUTES],
+        F.col("first_date").alias("first_seen_date"),
+        F.col("last_date").alias("last_seen_date"),
+    )

@@ -1,18 +1,18 @@
 """Building the six models as tables and publishing them for SQL users and dashboards."""
 
-from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake import schemas
-from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
-from reviewlake.session import checkpoint, concurrently
+from reviewlake.cleaning.dedup import in_periods_of
+from reviewlake.operators.joins import prune_to_keys
+from reviewlake.schemas import STAGED, STAGING
 from reviewlake.sources import catalog, files
 from reviewlake.sources.staging import Staging
-from reviewlake.sources.tables import LakeTable, up_to
-from reviewlake.warehouse import assertions, marts, models
-from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, combine, review_figures
+from reviewlake.sources.tables import LakeTable
+from reviewlake.warehouse import assertions, models
+from reviewlake.warehouse.assertions import WAREHOUSE_CHECKS, Unique
+from reviewlake.warehouse.building import BUCKETS, ModelStore, Source
 
 # Each model's layer, and the SQL for the number of reviews that it stands for.
 MODELS = {
@@ -24,43 +24,26 @@ MODELS = {
     "mart_rating_distribution": ("marts", "coalesce(sum(review_count), 0)"),
 }
 
-# The schema of each stored model, and the columns that its files are sorted by.
-_STORED = {
-    "dim_product": (schemas.DIM_PRODUCT, ()),
-    "fact_reviews": (schemas.FACT_REVIEWS, ("review_date", "item_id")),
-    "mart_daily_sentiment": (schemas.MART_DAILY_SENTIMENT, ("report_date",)),
-    "mart_product_summary": (schemas.MART_PRODUCT_SUMMARY, ()),
-    "mart_rating_distribution": (schemas.MART_RATING_DISTRIBUTION, ()),
-}
-
-Derivation = Callable[[DataFrame], DataFrame]
+_PER_REVIEW = ("stg_reviews", "fact_reviews")
 
 
 class Warehouse:
     """Models stored under ``root`` and named ``<prefix><layer>.<model>`` in the catalog.
 
-    Only two tables read reviews, and both can grow by appending: the fact, and the figures per
-    product and day from which the dimension and the marts are built. Names are published once
-    everything is built, so after a failure they still lead to the last complete build.
+    Names are published once everything is built, so after a failure they still lead to the last
+    complete build.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int = BUCKETS):
         if not f"{prefix}staging".isidentifier():
             raise ValueError(f"A namespace cannot start with {prefix!r}")
         self.spark = spark
         self.root = root
         self.prefix = prefix
+        self.store = ModelStore(spark, root, buckets)
+        self.tables = self.store.tables
         self.reports = LakeTable(spark, f"{root}/quality_report", assertions.REPORT)
-        self.tables = {
-            model: LakeTable(spark, f"{root}/{model}", schema, sort_by=order)
-            for model, (schema, order) in _STORED.items()
-        }
-
-    @cached_property
-    def product_days(self) -> LakeTable:
-        """Review figures per product and review date, with one such row for each load."""
-        schema = _product_days(no_rows(self.spark, STAGED)).schema
-        return LakeTable(self.spark, f"{self.root}/product_days", schema)
+        self.findings = LakeTable(spark, f"{root}/review_findings", assertions.FINDINGS)
 
     def name(self, model: str) -> str:
         """A model's name in the catalog."""
@@ -73,11 +56,13 @@ class Warehouse:
 
     def rebuild(self, locations: Mapping[str, str], version: int = 0) -> None:
         """Build everything from the staged rows in ``locations``, a map of table names to paths."""
-        self._build(locations, version, added_since=lambda _: None)
+        self.store.build(Source(self._staged(locations), version, added_since=lambda _: None))
+        self.publish(locations)
 
     def refresh(self, staging: Staging) -> None:
         """Catch up with ``staging``, reading only its new rows if it has merely grown."""
-        self._build(staging.locations(), staging.version(), staging.added_since)
+        self.store.build(self._source(staging))
+        self.publish(staging.locations())
 
     def publish(self, locations: Mapping[str, str]) -> None:
         """Name the built tables in this session's catalog, and the view over ``locations``."""
@@ -87,7 +72,7 @@ class Warehouse:
             catalog.create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}.db")
         sources = {f"{self.prefix}staging.{name}": path for name, path in locations.items()}
         for name, path in sources.items():
-            catalog.publish_table(self.spark, name, STAGED, path)
+            catalog.publish_table(self.spark, name, STAGING, path)
         view = " UNION ALL ".join(map(models.staging_view_sql, sources))
         catalog.publish_view(self.spark, self.name("stg_reviews"), view)
         for model, table in self.tables.items():
@@ -95,9 +80,29 @@ class Warehouse:
 
     def check(self) -> bool:
         """Run every assertion on the published models, store the report and say if all passed."""
-        tables = {check.table for check in assertions.WAREHOUSE_CHECKS}
-        self.reports.replace(assertions.quality_report({name: self.read(name) for name in tables}))
-        return self.reports.read().where("NOT passed").isEmpty()
+        return self._report(assertions.findings(self._checked_models()))
+
+    def check_new(self, staging: Staging) -> bool:
+        """Like ``check`` after a ``refresh``, reading only the reviews that are new to it.
+
+        What the checks found in earlier reviews is kept. A key can only repeat within its period.
+        """
+        published = self._checked_models()
+        of_reviews = {check for check in WAREHOUSE_CHECKS if check.table in _PER_REVIEW}
+        unique = {check for check in of_reviews if isinstance(check, Unique)}
+
+        def add_findings(reviews: DataFrame, batch: str) -> None:
+            facts = models.review_facts(reviews)
+            new = published | dict(zip(_PER_REVIEW, [reviews, facts]))
+            rivals = published["fact_reviews"].where(in_periods_of(facts))
+            near = {"fact_reviews": prune_to_keys(rivals, facts, ["review_key"])}
+            found = [assertions.findings(new, of_reviews - unique), assertions.findings(near, unique)]
+            self.findings.replace(assertions.merge_findings(self.findings.read(), *found), batch)
+
+        source = self._source(staging)
+        source.feed(self.findings, lambda _: assertions.findings(published, of_reviews), add_findings)
+        of_summaries = assertions.findings(published, set(WAREHOUSE_CHECKS) - of_reviews)
+        return self._report(self.findings.read().union(of_summaries))
 
     def counts(self) -> DataFrame:
         """Per published model, its rows and the reviews they stand for."""
@@ -108,58 +113,18 @@ class Warehouse:
         ]
         return self.spark.sql(" UNION ALL ".join(queries))
 
-    def _build(
-        self,
-        locations: Mapping[str, str],
-        version: int,
-        added_since: Callable[[int], DataFrame | None],
-    ) -> None:
+    def _source(self, staging: Staging) -> Source:
+        return Source(self._staged(staging.locations()), staging.version(), staging.added_since)
+
+    def _staged(self, locations: Mapping[str, str]) -> DataFrame:
         paths = [path for glob in locations.values() for path in files.matching(self.spark, glob)]
         if not paths:
             raise FileNotFoundError("Nothing is staged yet; process some reviews first")
-        staged = self.spark.read.schema(STAGED).parquet(*paths)
-
-        def take_in(table: LakeTable, derive: Derivation) -> None:
-            seen = table.source_version()
-            added = added_since(seen)
-            if added is None:
-                table.replace(derive(models.valid_reviews(staged)), up_to(version))
-            elif seen < version:
-                table.append(derive(models.valid_reviews(added)), up_to(version))
-
-        concurrently(
-            self.spark,
-            partial(take_in, self.tables["fact_reviews"], models.review_facts),
-            partial(take_in, self.product_days, _product_days),
-        )
-        self._summarize()
-        self.publish(locations)
+        return self.spark.read.schema(STAGED).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _summarize(self) -> None:
-        """Rebuild the dimension and the marts, unless they have all seen the latest figures."""
-        loads = self.product_days.current()
-        version = loads[-1].number
-        summaries = [table for model, table in self.tables.items() if model != "fact_reviews"]
-        if all(table.source_version() == version for table in summaries):
-            return
-
-        def store(model: str, derive: Derivation, figures: DataFrame) -> None:
-            self.tables[model].replace(derive(figures), up_to(version))
-
-        def store_product_models() -> None:
-            products = checkpoint(combine(days, PRODUCT_KEY))
-            concurrently(
-                self.spark,
-                partial(store, "dim_product", models.product_dimension, products),
-                partial(store, "mart_product_summary", marts.product_summary, products),
-                partial(store, "mart_rating_distribution", marts.rating_distribution, products),
-            )
-
-        days = self.product_days.read(loads)
-        store_daily_mart = partial(store, "mart_daily_sentiment", marts.daily_sentiment, days)
-        concurrently(self.spark, store_daily_mart, store_product_models)
-
-
-def _product_days(reviews: DataFrame) -> DataFrame:
-    figures = review_figures(reviews.where("item_id IS NOT NULL"), PRODUCT_ATTRIBUTES)
-    return combine(figures, [*PRODUCT_KEY, "review_date"])
+    def _checked_models(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in {check.table for check in WAREHOUSE_CHECKS}}
+
+    def _report(self, findings: DataFrame) -> bool:
+        self.reports.replace(assertions.summarize(findings))
+        return self.reports.read().where("NOT passed").isEmpty()

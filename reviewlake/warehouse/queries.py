@@ -17,9 +17,11 @@ from reviewlake.plans.lakehouse import Lakehouse, scratch_lakehouse
 from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import STAGING
 from reviewlake.session import scratch_folder
+from reviewlake.sources.jdbc import Database
 from reviewlake.warehouse import assertions, marts, models
 from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, product_figures, review_figures
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension
+from reviewlake.warehouse.serving import ServedWarehouse
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,18 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.warehouse.reports.read()
 
 
+def publish_warehouse_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Build the models, replace them in a database, and audit its product mart against the rest.
+
+    ``Database.configured`` says which database is used without a ``url``.
+    """
+    served = ServedWarehouse(_with_models(spark, data_dir).warehouse, Database.configured(spark, url))
+    served.publish()
+    return served.product_audit()
+
+
 def assertion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows to repair before the assertions can pass."""
     return assertions.failing_rows(read_valid_reviews(spark, data_dir))

@@ -51,6 +51,17 @@ def test_adopted_reviews_are_caught_up_compacted_and_exported(spark, lake, tmp_p
     assert values_of(spark.read.orc(str(tmp_path / "copy")), "ingest_seq") == [1, 2, 3]
 
 
+def test_a_run_can_choose_its_prompt_and_be_compared_with_a_backfill(spark, lake, tmp_path):
+    # This stand-in for a model answers with the prompt, whose first line then labels the review.
+    options = ["--root", lake.root, "--model", "builtins:str", "--pause", "0"]
+    options += ["--instruction", "negative"]
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], [review(1)])})
+    assert cli.main(["run", *options, "--step", "process", "--day", "2026-03-01"]) == 0
+    assert values_of(lake.staging.read(), "sentiment_label") == ["negative"]
+    assert cli.main(["compare", *options, "--output", str(tmp_path / "differences")]) == 0
+    assert spark.read.parquet(str(tmp_path / "differences")).isEmpty()
+
+
 def test_a_query_can_be_listed_and_written(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "data_health: " in capsys.readouterr().out

@@ -2,12 +2,14 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from reviewlake.collection.throttle import replay_throttle
+from reviewlake.collection import throttle
 from reviewlake.dataset import read_raw
 from reviewlake.plans.collect import collect
-from reviewlake.schemas import FETCH_LEDGER, PAYLOADS
-from tests.builders import ARRIVED, files_under, rows_of, table, values_of
+from reviewlake.schemas import FETCH_LEDGER, PAYLOADS, RAW_UNION
+from reviewlake.session import materialize
+from tests.builders import ARRIVED, files_under, review, rows_of, table, values_of
 from tests.comparison import assert_matches, stated
 
 HOUR = timedelta(hours=1)
@@ -73,11 +75,35 @@ def test_a_stopped_collection_sets_no_checkpoint_and_can_be_restarted(spark, fre
     assert_collected(fresh_lake)
 
 
+def test_a_later_capture_with_the_same_ids_lands_without_opening_older_files(spark, fresh_lake):
+    collect(fresh_lake, captured(spark))
+    # The first day's files are corrupted on purpose, so that reading them would fail the job.
+    for path in files_under(fresh_lake.raw.root):
+        path.write_text("not a Parquet file")
+    collect(fresh_lake, captured(spark).withColumn("fetched_at", F.col("fetched_at") + 48 * HOUR))
+    landed = fresh_lake.raw.read((ARRIVED + 48 * HOUR).date())
+    expected = [(4, "first"), (5, "second"), (6, "still fresh"), (7, "third")]
+    assert rows_of(landed, "ingest_seq", "comment") == expected
+
+
 def test_no_reviews_means_no_raw_files(spark, lake):
     collect(lake, captured(spark).where("kind <> 'reviews'"), ["shopee"])
     assert files_under(lake.raw.root) == set()
 
 
 def test_busy_products_are_throttled_like_quiet_ones(spark, awkward_dir, like_a_cluster):
-    replayed = replay_throttle(read_raw(spark, awkward_dir), max_in_one_row=6)
+    replayed = throttle.replay_throttle(read_raw(spark, awkward_dir), max_in_one_row=6)
     assert_matches(replayed, stated(awkward_dir, "replay_fetch_throttle"))
+
+
+def test_a_year_of_a_busy_product_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
+    def counted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored, hours = [], range(365 * 24)
+    monkeypatch.setattr(throttle, "materialize", counted)
+    raw = table(spark, RAW_UNION, [review(hour, ingest_ts=ARRIVED + hour * HOUR) for hour in hours])
+    due = throttle.replay_throttle(raw, max_in_one_row=100).where("due")
+    assert values_of(due, "ingest_ts") == [ARRIVED + hour * HOUR for hour in hours[::23]]
+    assert len(stored) < 25

@@ -1,39 +1,46 @@
-"""The JDBC staging table, on a database that is embedded in the test's own process."""
+"""Tables over JDBC, on a database that is embedded in the test's own process."""
 
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from reviewlake.plans.adopt import adopt_database
 from reviewlake.plans.process import process_all, process_day
-from reviewlake.schemas import RAW, RAW_UNION, STAGED, STAGING
+from reviewlake.plans.queries import adopt_database_staging
+from reviewlake.plans.relabel import relabel
+from reviewlake.schemas import RAW, RAW_UNION, SENTIMENT_LEXICON, STAGED, STAGING, STAGING_LENGTHS
+from reviewlake.sentiment.labellers import lexicon_labeller
 from reviewlake.session import unique_name
 from reviewlake.sources.database import StagingDatabase
-from tests.builders import ARRIVED, WRITTEN, review, rows_of, table, values_of
+from reviewlake.sources.jdbc import Database
+from reviewlake.warehouse.serving import ServedWarehouse
+from tests.builders import ARRIVED, WRITTEN, files_under, review, rows_of, table, values_of
+from tests.comparison import assert_matches, stated
 
 
 @pytest.fixture
 def database(spark, tmp_path):
-    url = "jdbc:derby:memory:tests;create=true"
-    return StagingDatabase(spark, url, str(tmp_path / "rejects"), f"staging.t{unique_name()}")
+    embedded = Database(spark, "jdbc:derby:memory:tests;create=true")
+    return StagingDatabase(embedded, str(tmp_path / "rejects"), f"staging.t{unique_name()}")
 
 
 def test_rows_survive_a_round_trip_over_several_connections(spark, database):
     rows = [review(n, review_time=WRITTEN + timedelta(days=n, microseconds=n)) for n in range(20)]
-    rows += [review(20, review_time=None, reviewer_name="👍" * 200, comment="x" * 50_000)] * 2
+    rows += [review(20, review_time=None, reviewer_name="👍" * 100, comment="x" * 50_000)] * 2
     staged = table(spark, STAGED, rows)
     database.overwrite(staged)
     assert rows_of(database.read()) == rows_of(staged, *STAGING.names)
-    assert 1 < database.read().rdd.getNumPartitions() <= database.connections
+    assert 1 < database.read().rdd.getNumPartitions() <= database.database.connections
 
 
 def test_overwriting_keeps_the_table_and_sets_long_rows_aside(spark, database):
-    name = database.table.removeprefix("staging.").upper()
+    name = database.table.name.removeprefix("staging.").upper()
     identity = f"SELECT tableid FROM sys.systables WHERE tablename LIKE '{name}%'"
     database.overwrite(table(spark, STAGED, [review(1)]))
-    (before,) = rows_of(database.query(identity))
+    (before,) = rows_of(database.database.query(identity))
     database.overwrite(table(spark, STAGED, [review(2), review(3, price="9" * 51)]))
-    assert rows_of(database.query(identity)) == [before]
+    assert rows_of(database.database.query(identity)) == [before]
     assert values_of(database.read(), "reviewer_name") == ["buyer 2"]
     assert values_of(database.rejects.read(), "ingest_seq") == [3]
 
@@ -66,3 +73,89 @@ def test_loads_stage_in_the_database_too(spark, lake, database):
     process_day(lake, ARRIVED.date())
     assert rows_of(database.read()) == rows_of(lake.staging.read(), *STAGING.names)
     assert database.read().count() == 2
+
+    terms = table(spark, SENTIMENT_LEXICON, [{"term": "good", "kind": "positive"}])
+    relabel(lake, lexicon_labeller(terms))
+    assert values_of(database.read(), "sentiment_label") == ["positive"] * 2
+
+
+def test_lengths_are_declared_as_stated_and_unheld_values_are_reported(spark, database):
+    rows = [review(1, sentiment_score=float("nan")), review(2, flash_sale="👍" * 6)]
+    for _ in range(2):
+        database.overwrite(table(spark, STAGED, rows))
+    assert rows_of(database.read(), "reviewer_name", "sentiment_score") == [("buyer 1", None)]
+    unheld = rows_of(database.unheld.read(), "column_name", "value")
+    assert unheld == [("flash_sale", "👍" * 6), ("sentiment_score", "NaN")]
+
+    declared = database.database.query(
+        "SELECT columnname, CAST(columndatatype AS VARCHAR(40)) AS kind "
+        "FROM sys.syscolumns JOIN sys.systables ON referenceid = tableid "
+        f"WHERE tablename = '{database.table.name.removeprefix('staging.').upper()}'"
+    )
+    types = dict(declared.collect())
+    assert len(types) == 18
+    assert all(types[name] == f"VARCHAR({most})" for name, most in STAGING_LENGTHS.items())
+
+
+def test_an_append_fetches_only_the_keys_of_its_own_periods(spark, database, monkeypatch):
+    def recording(self, name, *parts):
+        fetched.append(read(self, name, *parts))
+        return fetched[-1]
+
+    stored = [review(1), review(2, review_time=None), review(3, review_time=ARRIVED)]
+    database.overwrite(table(spark, STAGED, stored))
+    read, fetched = Database.read, []
+    monkeypatch.setattr(Database, "read", recording)
+    database.append_new(table(spark, STAGED, stored[:2]))
+    assert values_of(fetched[-1], "reviewer_name") == ["buyer 1", "buyer 2"]
+    assert database.read().count() == 3
+
+
+def test_an_adopted_table_keeps_every_value_under_numbers_of_its_own(spark, data_dir):
+    adopted = adopt_database_staging(spark, data_dir)
+    assert_matches(adopted.drop("ingest_seq"), stated(data_dir, "database_rows"))
+    numbers = values_of(adopted, "ingest_seq")
+    assert len(set(numbers) - {None}) == len(numbers)
+
+
+def test_adopting_survives_a_stop_and_happens_once(spark, lake, database, stops_at):
+    database.overwrite(table(spark, STAGED, [review(1), review(1)]))
+    lake.database = database
+    with stops_at(lake.staging.hot, "replace"):
+        adopt_database(lake, database)
+    adopt_database(lake, database)
+    before = files_under(lake.root)
+    adopt_database(lake, database)
+    assert files_under(lake.root) == before
+    assert values_of(lake.warehouse.read("mart_product_summary"), "total_reviews") == [2]
+    assert lake.raw.last_number() == max(values_of(lake.processed.read(), "ingest_seq"))
+
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], [review(7, reviewer_name="buyer 1")])})
+    process_day(lake, ARRIVED.date())
+    assert lake.staging.read().count() == database.read().count() == 2
+
+
+def test_a_table_without_all_columns_is_not_adopted(lake, database):
+    database.database.execute(f'CREATE TABLE {database.table.name} ("platform" VARCHAR(20))')
+    with pytest.raises(ValueError, match="lacks the columns"):
+        adopt_database(lake, database)
+
+
+def test_served_models_replace_the_last_build_whole_or_not_at_all(spark, lake, database, stops_at):
+    def build(*rows) -> None:
+        lake.staging.hot.replace(table(spark, STAGED, rows))
+        lake.warehouse.refresh(lake.staging)
+
+    served = ServedWarehouse(lake.warehouse, database.database)
+    build(review(1, sentiment_score=float("inf")))
+    served.publish()
+    assert rows_of(served.unheld.read(), "column_name", "value") == [("sentiment_score", "Infinity")]
+
+    build(review(2, item_id=2, product_name="x" * 40_000, price=""))
+    with stops_at(DataFrameWriter, "jdbc"):
+        served.publish()
+    assert values_of(served.read("dim_product"), "item_id") == [1]
+    for _ in range(2):
+        served.publish()
+    for model in served.tables:
+        assert rows_of(served.read(model)) == rows_of(lake.warehouse.read(model))

@@ -5,15 +5,23 @@ from datetime import timedelta
 import pytest
 
 from reviewlake.cleaning.dedup import CONTENT_KEY, best_copies, new_reviews, new_rows
+from reviewlake.cleaning.reconciling import reconcile
 from reviewlake.cleaning.reviews import clean_reviews, quality_split
+from reviewlake.plans.adopt import adopt_staged
 from reviewlake.plans.catch_up import catch_up
-from reviewlake.plans.process import adopt_staged, process_all, process_day
+from reviewlake.plans.lakehouse import Lakehouse
+from reviewlake.plans.process import process_all, process_day
 from reviewlake.plans.relabel import relabel
+from reviewlake.plans.repair import repair, set_aside
 from reviewlake.plans.run import FULL, Run
+from reviewlake.plans.sync import compact
 from reviewlake.schemas import PAYLOADS, RAW, RAW_UNION, SENTIMENT_LEXICON, STAGED, TEXT, declare
 from reviewlake.sentiment.classifier import label_store
+from reviewlake.sentiment.hosted import HostedLabeller
 from reviewlake.sentiment.labellers import classifier_labeller, lexicon_labeller
-from reviewlake.sentiment.limits import UNPACED
+from reviewlake.sentiment.limits import UNPACED, CallLimits
+from reviewlake.session import unique_name
+from reviewlake.sources import files
 from reviewlake.sources.scans import union_sources
 from tests.builders import ARRIVED, files_under, review, rows_of, table, values_of
 
@@ -120,7 +128,7 @@ def test_late_labels_reach_the_marts_and_leave_earlier_labels_alone(spark, lake,
     adopt_staged(lake, table(spark, STAGED, rows))
     lake.warehouse.refresh(lake.staging)
     terms = table(spark, SENTIMENT_LEXICON, [{"term": "good", "kind": "positive"}])
-    with stops_at(lake.staging.hot, "replace"):
+    with stops_at(lake.staging.hot, "patch"):
         relabel(lake, lexicon_labeller(terms))
     assert relabel(lake, lexicon_labeller(terms)) == 0
 
@@ -169,3 +177,110 @@ def test_failed_assertions_fail_the_run_but_leave_the_models_readable(spark, lak
     failed = lake.warehouse.reports.read().where("NOT passed")
     assert rows_of(failed) == [("fact_reviews", "product_key", "not_null", 1, False)]
     assert values_of(lake.warehouse.read("mart_product_summary"), "total_reviews") == [1]
+
+
+def test_a_daily_run_opens_only_the_months_of_its_own_reviews(spark, lake, tmp_path):
+    known = [review(1, year_month="1999-01"), review(2, review_time=None, year_month="2026-02")]
+    adopt_staged(lake, table(spark, STAGED, [*known, review(3, review_time=LATER)]))
+    # The other month's file is corrupted on purpose, so that reading it would fail the run.
+    (other_month,) = tmp_path.glob("lake/processed/*/*/year_month=2026-03/*.parquet")
+    other_month.write_text("not a Parquet file")
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], [*known, review(4)])})
+    process_day(lake, FIRST_DAY)
+    assert values_of(lake.staging.read(), "ingest_seq") == [1, 2, 3, 4]
+
+
+def test_reviews_past_the_quota_wait_unlabelled_for_a_later_daily_run(spark, lake, tmp_path):
+    def labeller(quota: int) -> HostedLabeller:
+        limits = CallLimits(batch_size=1, pause=timedelta(0), calls_per_day=quota)
+        return HostedLabeller(spark, str(tmp_path / "calls"), lambda prompt: "neutral", limits)
+
+    rows = [review(1), review(2), review(3, reviewer_name="buyer 1", ingest_ts=LATER)]
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], rows)})
+    outcome = ["ingest_seq", "sentiment_label", "sentiment_score", "label_status"]
+    first = (1, "neutral", 0, "ok")
+    process_day(lake, FIRST_DAY, labeller(quota=1))
+    assert rows_of(lake.processed.read(), *outcome) == [first, (2, None, None, "unsent")]
+    process_day(lake, SECOND_DAY, labeller(quota=2))
+    assert rows_of(lake.processed.read(), *outcome) == [first, (2, "neutral", 0, "ok")]
+    assert loaded(lake) == [1, 2]
+
+
+def test_relabelling_and_compacting_leave_other_reviews_and_all_tiers_alone(spark, lake):
+    rows = [
+        review(1, reviewer_name="an", comment="awful stuff", sentiment_label="negative"),
+        review(1, sentiment_label="neutral"),
+        review(2, sentiment_label="neutral", ingest_ts=LATER),
+    ]
+    adopt_staged(lake, table(spark, STAGED, rows))
+    assert lake.raw.last_number() == 2
+    lake.staging.archive_old(SECOND_DAY, days=1)
+    terms = table(spark, SENTIMENT_LEXICON, [{"term": "good", "kind": "positive"}])
+    assert relabel(lake, lexicon_labeller(terms)) == 2
+    for _ in range(2):
+        assert rows_of(lake.staging.read(), "reviewer_name", "sentiment_label", "tier") == [
+            ("an", "negative", "cold"),
+            ("buyer 1", "positive", "cold"),
+            ("buyer 2", "positive", "hot"),
+        ]
+        compact(lake)
+
+
+def test_reconciling_reports_planted_differences_and_nothing_else(spark):
+    full = [review(number) for number in range(5)]
+    incremental = [review(9, reviewer_name=" buyer 0"), review(1, rating=1, brand=""), review(5)]
+    incremental += [review(2), review(8, reviewer_name="buyer 2", rating=1), review(3)]
+    one, other = table(spark, STAGED, full), table(spark, STAGED, incremental)
+    assert reconcile(one, one).collect() == []
+    assert rows_of(reconcile(one, other).drop("platform", "item_id", "review_time")) == [
+        ("buyer 1", "changed", "brand,rating", 1, 1, 1, 1),
+        ("buyer 2", "repeated", None, 1, 2, 2, 2),
+        ("buyer 4", "only_full", None, 1, 0, 4, None),
+        ("buyer 5", "only_incremental", None, 0, 1, None, 5),
+    ]
+
+
+def test_a_repair_survives_a_stop_keeps_originals_and_is_final(spark, lake, stops_at):
+    shouted = review(1, platform=" Shopee", sentiment_label="NEGATIVE!", year_month=None)
+    rows = [shouted, shouted, review(2, reviewer_name="buyer 1 "), review(3, review_time=None)]
+    adopt_staged(lake, table(spark, STAGED, rows))
+    with stops_at(lake.processed, "replace"):
+        repair(lake)
+    assert loaded(lake) == [1, 1, 2, 3] and set_aside(lake).isEmpty()
+
+    assert repair(lake)
+    mended = ["platform", "sentiment_label", "year_month"]
+    assert rows_of(lake.staging.read(), *mended) == [("shopee", "negative", "2026-02")]
+    assert rows_of(set_aside(lake), "ingest_seq", "platform", "reason") == [
+        (1, " Shopee", "surplus_copy"),
+        (2, "shopee", "repeated"),
+        (3, "shopee", "missing_time"),
+    ]
+    before = files_under(lake.root)
+    assert repair(lake) and files_under(lake.root) == before
+
+
+def test_the_published_lake_is_a_plain_table_through_stops(spark, tmp_path, stops_at, monkeypatch):
+    def names_for_any_reader() -> list[str]:
+        plain = spark.read.orc(lake.published.state()[1])
+        assert rows_of(spark.table(name), *plain.columns) == rows_of(plain)
+        return values_of(plain, "reviewer_name")
+
+    def make_all_but_marks(session, folder: str) -> None:
+        if "_upto-" in folder:
+            raise OSError("stopped by the test")
+        make_folder(session, folder)
+
+    name, make_folder = f"lake_{unique_name()}.reviews", files.make_folder
+    lake = Lakehouse(spark, str(tmp_path / "a lake"), publish_as=name, table_format="orc")
+    adopt_staged(lake, table(spark, STAGED, [review(9)]))
+    lake.raw.land({"shopee": table(spark, RAW["shopee"], TWO_DAYS)})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "make_folder", make_all_but_marks)
+        process_day(lake, FIRST_DAY)
+    process_day(lake, FIRST_DAY)
+    with stops_at(lake.published, "replace"):
+        process_all(lake, lake.raw.read())
+    assert names_for_any_reader() == ["an", "buyer 9"]
+    compact(lake)
+    assert names_for_any_reader() == ["an", "bo"] and len(spark.table(name).columns) == 18

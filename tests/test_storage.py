@@ -175,7 +175,7 @@ def aged(spark, *ages: int):
 def test_an_interrupted_archiving_neither_repeats_nor_loses_rows(spark, lake, stops_at):
     staging = lake.staging
     staging.hot.replace(aged(spark, 0, 29, 30, 30))
-    with stops_at(staging.hot, "replace"):
+    with stops_at(staging.hot, "patch"):
         staging.archive_old(ARRIVED.date())
     assert values_of(staging.read(), "ingest_seq") == [0, 29, 30, 30]
 
@@ -189,6 +189,13 @@ def test_an_interrupted_archiving_neither_repeats_nor_loses_rows(spark, lake, st
     assert files_under(lake.root) == before
 
 
+def test_archiving_rewrites_no_day_that_stays(spark, lake):
+    lake.staging.hot.replace(aged(spark, 0, 40))
+    before = set(lake.staging.hot.read().inputFiles())
+    lake.staging.archive_old(ARRIVED.date())
+    assert set() < set(lake.staging.hot.read().inputFiles()) < before
+
+
 def test_a_backfill_supersedes_the_archive(spark, lake):
     lake.staging.hot.replace(aged(spark, 0, 40))
     lake.staging.archive_old(ARRIVED.date())

@@ -6,8 +6,8 @@ from itertools import count
 
 import pytest
 
-from reviewlake.cleaning.reviews import clean_reviews
 from reviewlake.schemas import LABEL_REQUESTS, LABEL_RESPONSES, RAW, STAGED
+from reviewlake.session import overriding
 from reviewlake.streaming import intake
 from reviewlake.streaming.core import for_each_batch, watch, watch_raw
 from reviewlake.streaming.sentiment import IncidentTracker, LiveDailyMart
@@ -105,14 +105,15 @@ def test_distant_copies_are_dropped_and_old_reviews_are_kept(spark, inbox, root,
     assert values_of(job.output.read(), "ingest_seq") == [2, 4]
 
 
-def test_bounded_state_forgets_a_review_after_the_horizon(inbox, root):
-    passed = []
-    for number, name, hours in [(1, "an", 0), (2, "an", 1), (3, "bo", 48), (4, "an", 49)]:
-        inbox.drop("shopee", review(number, reviewer_name=name, ingest_ts=ARRIVED + hours * HOUR))
-        stream = intake.drop_recent_copies(clean_reviews(inbox.raw()), horizon=2 * HOUR)
-        query = for_each_batch(stream, lambda rows, _: passed.extend(rows.collect()), root)
+def test_an_arrival_is_one_batch_however_many_files_it_has(inbox, root):
+    inbox.drop("staged")
+    for number in range(1, 10_002):
+        os.link(inbox.folder / "staged/0.parquet", inbox.folder / f"staged/{number}.parquet")
+    batches = []
+    with overriding(inbox.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "20000"}):
+        query = for_each_batch(inbox.stream("staged"), lambda _, name: batches.append(name), root)
         query.awaitTermination()
-    assert [row.ingest_seq for row in passed] == [1, 3, 4]
+    assert len(batches) == 1
 
 
 def test_hourly_counts_survive_a_replay_and_take_late_files(spark, inbox, root, run_twice):
@@ -153,8 +154,9 @@ def test_a_late_hit_joins_two_incidents(spark, inbox, root, run_twice):
     assert values_of(tracker.read(), "hits") == [2, 2]
 
     inbox.drop("staged", *hits(48, 1))
-    run_twice(lambda: tracker.start(inbox.stream("staged")), tracker.table, "upsert")
+    run_twice(lambda: tracker.start(inbox.stream("staged")), tracker.table, "append")
     assert rows_of(tracker.read()) == [("shopee", 1, WRITTEN, WRITTEN + 73 * HOUR, 6)]
+    assert sum(values_of(tracker.table.read(tracker.table.current()[1:]), "hits")) == 2
 
 
 def test_calls_are_settled_once_whichever_stream_runs_ahead(spark, inbox, root, run_twice):
@@ -193,6 +195,7 @@ def test_the_warehouse_follows_arrivals_and_rests_without_them(spark, inbox, lak
     def start():
         return intake.refresh_as_files_arrive(lake, inbox.raw())
 
+    inbox.drop("shopee", review(9, reviewer_name="buyer 1", rating=2, ingest_ts=ARRIVED + HOUR))
     inbox.drop("shopee", review(1), review(2, comment=None))
     run_twice(start, lake.processed, "append")
     inbox.drop("shopee", review(3, reviewer_name="buyer 1"), review(4, rating=1))

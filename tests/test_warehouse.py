@@ -1,10 +1,12 @@
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from reviewlake.cleaning.updates import CurrentReviews
 from reviewlake.dataset import latest_arrival_day, read_table
-from reviewlake.schemas import STAGED
+from reviewlake.schemas import STAGED, STAGING
 from reviewlake.warehouse import marts
 from reviewlake.warehouse.assertions import (
     AcceptedValues,
@@ -15,7 +17,7 @@ from reviewlake.warehouse.assertions import (
 )
 from reviewlake.warehouse.figures import product_figures
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension
-from reviewlake.warehouse.publishing import MODELS
+from reviewlake.warehouse.publishing import MODELS, Warehouse
 from tests.builders import ARRIVED, WRITTEN, files_under, review, rows_of, table, values_of
 from tests.comparison import assert_matches, stated
 
@@ -26,6 +28,7 @@ def test_refreshed_models_equal_a_rebuild_from_both_stores(spark, lake, awkward_
     staged = read_table(spark, awkward_dir, "staged_reviews")
     lake.staging.hot.append(staged.where("ingest_seq < 500"))
     lake.warehouse.refresh(lake.staging)
+    lake.warehouse.check_new(lake.staging)
     lake.staging.archive_old(latest_arrival_day(staged))
     lake.staging.hot.append(staged.where("ingest_seq >= 500"))
     lake.warehouse.refresh(lake.staging)
@@ -35,18 +38,48 @@ def test_refreshed_models_equal_a_rebuild_from_both_stores(spark, lake, awkward_
     assert spark.catalog.getTable(lake.warehouse.name("stg_reviews")).tableType == "VIEW"
     for model in MODELS:
         assert_matches(lake.warehouse.read(model), stated(awkward_dir, model))
+    assert not lake.warehouse.check_new(lake.staging)
+    assert_matches(lake.warehouse.reports.read(), stated(awkward_dir, "warehouse_quality_report"))
+    for name in lake.staging.locations():
+        assert spark.table(f"{lake.warehouse.prefix}staging.{name}").columns == STAGING.names
 
     before = files_under(lake.root)
     lake.warehouse.refresh(lake.staging)
     assert files_under(lake.root) == before
 
 
+def test_one_review_rewrites_only_what_it_touches_even_if_it_renames(spark, lake, stops_at):
+    def latest_folders() -> dict[str, int]:
+        loads = {model: stored.current()[-1] for model, stored in warehouse.tables.items()}
+        return {model: len(list(Path(urlsplit(loads[model].folder).path).glob("*=*"))) for model in loads}
+
+    warehouse = lake.warehouse
+    rows = [review(n, item_id=n, product_name=str(n), review_time=WRITTEN - 31 * n * DAY) for n in range(6)]
+    lake.staging.hot.append(table(spark, STAGED, rows))
+    warehouse.refresh(lake.staging)
+    lake.staging.hot.append(table(spark, STAGED, [review(7, item_id=0, product_name="0")]))
+    warehouse.refresh(lake.staging)
+    assert latest_folders() == dict.fromkeys(warehouse.tables, 1) | {"fact_reviews": 0}
+
+    lake.staging.hot.append(table(spark, STAGED, [review(8, item_id=3, product_name="renamed")]))
+    with stops_at(warehouse.tables["mart_product_summary"], "patch"):
+        warehouse.refresh(lake.staging)
+    assert latest_folders()["mart_daily_sentiment"] == 2
+    lake.staging.hot.append(table(spark, STAGED, [review(9 + n, item_id=n) for n in range(5)]))
+    warehouse.refresh(lake.staging)
+
+    rebuilt = Warehouse(spark, f"{lake.root}/rebuilt", f"{warehouse.prefix}rebuilt_")
+    rebuilt.rebuild(lake.staging.locations())
+    for model in MODELS:
+        assert rows_of(warehouse.read(model)) == rows_of(rebuilt.read(model))
+
+
 def test_a_failed_model_stops_the_build_and_a_retry_counts_nothing_twice(spark, lake, stops_at):
     warehouse = lake.warehouse
     lake.staging.hot.append(table(spark, STAGED, [review(1)]))
     warehouse.refresh(lake.staging)
     lake.staging.hot.append(table(spark, STAGED, [review(2)]))
-    with stops_at(warehouse.product_days, "append"):
+    with stops_at(warehouse.store.product_days, "append"):
         warehouse.refresh(lake.staging)
     assert len(warehouse.tables["mart_product_summary"].history()) == 1
     assert values_of(warehouse.counts(), "review_total") == [None, 1, 1, 1, 1, 1]
@@ -130,7 +163,8 @@ def test_a_late_review_does_not_undo_newer_product_attributes(spark, tmp_path):
         (3, "gel", "unchanged"),
         (4, "gel", "inserted"),
     ]
-    dimension.merge(table(spark, STAGED, incoming), "again")
+    assert dimension.table.read(dimension.table.current()[1:]).count() == len(incoming)
+    dimension.merge(table(spark, STAGED, incoming), "again", max_loads=1)
     assert values_of(dimension.read("again"), "action") == ["unchanged"] * 4
 
 
