@@ -36,11 +36,11 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """The one at ``url`` or the setting ``spark.reviewlake.jdbc.url``, or else an embedded one.
+        """The one at ``url`` or at ``spark.reviewlake.jdbc.url``, or else a new embedded one.
 
         Only this process can see an embedded database, so a cluster needs a real address.
         """
-        embedded = "jdbc:derby:memory:reviewlake;create=true"
+        embedded = f"jdbc:derby:memory:{unique_name()};create=true"
         return cls(spark, url or spark.conf.get(URL_SETTING, embedded))
 
     @property
