@@ -41,7 +41,8 @@ def judge_rows(staged: DataFrame) -> DataFrame:
     arrival = F.struct(*ARRIVAL_ORDER, F.xxhash64("original").alias("tie_break"))
     keyed = with_null_safe_key(mended, REVIEW_KEY)
     rows = materialize(keyed.withColumns({"broken": _first_broken_rule(), "arrival": arrival}))
-    firsts = rows.where(F.isnull("broken")).groupBy(NULL_SAFE_KEY).agg(F.min("arrival").alias("first"))
+    sound = rows.where(F.isnull("broken"))
+    firsts = sound.groupBy(NULL_SAFE_KEY).agg(F.min("arrival").alias("first"))
     place = F.when(F.col("arrival") == F.col("first"), KEPT).otherwise(REPEATED)
     return salted_join(rows, firsts, NULL_SAFE_KEY, "left", spread_by=["ingest_seq"]).select(
         *staged.columns, "original", "copies", F.coalesce("broken", place).alias("outcome")
@@ -49,7 +50,7 @@ def judge_rows(staged: DataFrame) -> DataFrame:
 
 
 def leaving_rows(judged: DataFrame) -> DataFrame:
-    """Every original row that is not kept, surplus copies of kept ones included, and its ``reason``."""
+    """Every original row that has to go, surplus copies included, with the ``reason``."""
     kept = F.col("outcome") == KEPT
     reason = F.when(kept, SURPLUS_COPY).otherwise(F.col("outcome"))
     each = F.array_repeat(reason, (F.col("copies") - kept.cast("int")).cast("int"))

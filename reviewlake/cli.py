@@ -172,7 +172,8 @@ def _database(url: str) -> Database:
 def _lakehouse(args: Namespace) -> Lakehouse:
     rejects = f"{args.root}/quarantine_database"
     staging = args.jdbc_url and StagingDatabase(_database(args.jdbc_url), rejects, args.jdbc_table)
-    return Lakehouse(_session(), args.root, args.prefix, staging, args.publish_as, args.table_format)
+    published = args.publish_as, args.table_format
+    return Lakehouse(_session(), args.root, args.prefix, staging, *published)
 
 
 def _labeller(lake: Lakehouse, args: Namespace) -> labellers.Labeller:

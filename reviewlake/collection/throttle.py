@@ -27,9 +27,8 @@ def replay_throttle(
     raw: DataFrame, fresh_for: timedelta = FRESH_FOR, max_in_one_row: int = MAX_UPLOADS_IN_ONE_ROW
 ) -> DataFrame:
     """Each upload of a product, whether it was ``due``, and the checkpoint that it met."""
-    uploads = checkpoint(
-        raw.where(F.col("item_id").isNotNull()).groupBy(_UPLOAD).agg(F.count("*").alias("row_count"))
-    )
+    of_products = raw.where(F.col("item_id").isNotNull())
+    uploads = checkpoint(of_products.groupBy(_UPLOAD).agg(F.count("*").alias("row_count")))
     counts = uploads.groupBy(*PRODUCT_KEY).count()
     busy = checkpoint(counts.where(F.col("count") > max_in_one_row).drop("count"))
     if busy.isEmpty():

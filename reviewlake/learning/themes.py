@@ -104,10 +104,11 @@ def _cluster(weighted: DataFrame, themes: int, seed: int, max_passes: int) -> Da
         F.flatten(F.collect_list(F.array_repeat("term", times))).alias("bag"),
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
     )
-    hashed = HashingTF(numFeatures=_VECTOR_WIDTH, inputCol="bag", outputCol="counts").transform(bags)
-    unit = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+    hashing = HashingTF(numFeatures=_VECTOR_WIDTH, inputCol="bag", outputCol="counts")
+    unit = Normalizer(inputCol="counts", outputCol="features").transform(hashing.transform(bags))
     vectors = materialize(unit.select("_id", "norm", "features").sortWithinPartitions("_id"))
-    clusters = KMeans(k=themes, seed=seed, maxIter=max_passes, distanceMeasure="cosine").fit(vectors)
+    k_means = KMeans(k=themes, seed=seed, maxIter=max_passes, distanceMeasure="cosine")
+    clusters = k_means.fit(vectors)
     if clusters.summary.numIter >= max_passes:
         log.warning("The themes may not have converged after %d passes", max_passes)
     return clusters.transform(vectors).selectExpr("_id", "norm", "prediction + 1 AS theme")

@@ -5,9 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.grouping import sums, union_all
+
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
+def weighted(rows: DataFrame, weight: int = 1) -> DataFrame:
+    """``rows`` as changes: a ``weight`` of 1 adds a row, and one of -1 takes it away."""
+    return rows.withColumn("weight", F.lit(weight).cast("bigint"))
+
+
+def net_changes(*changes: DataFrame) -> DataFrame:
+    """Each distinct row of ``changes`` whose weights do not cancel out, with their sum."""
+    rows = union_all(changes)
+    return rows.groupBy(rows.drop("weight").columns).agg(*sums("weight")).where("weight <> 0")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` with the rows that ``changes`` add, and without those that they take away."""
+    copies = F.explode(F.sequence(F.lit(1), "weight"))
+    return net_changes(weighted(stored), changes).withColumn("weight", copies).drop("weight")
+
+
 def pair_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either side, with the structs ``old`` and ``new`` (null if absent).
 

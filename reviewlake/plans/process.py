@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from reviewlake.cleaning.audits import run_counts
 from reviewlake.cleaning.dedup import best_copies, new_reviews

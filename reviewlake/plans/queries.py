@@ -113,7 +113,7 @@ def adopt_database_staging(
 def publish_lake_table(
     spark: SparkSession, data_dir: str, name: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
-    """What SQL finds under the lake's name after adopting, after a daily load and after a backfill."""
+    """What SQL finds under the lake's name after an adoption, a daily load and a backfill."""
     name, labeller = name or f"lake_{unique_name()}.reviews", _labeller(spark, data_dir)
 
     def figures(stage: str) -> DataFrame:
@@ -134,7 +134,7 @@ def publish_lake_table(
 
 
 def repair_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a copy of the staged reviews until the checks pass, and say what became of each row."""
+    """Repair a copy of staging until the checks pass, and say what became of each row."""
     lake = scratch_lakehouse(spark)
     adopt_staged(lake, read_table(spark, data_dir, "staged_reviews"))
     repair(lake)

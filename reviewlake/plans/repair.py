@@ -39,7 +39,7 @@ def set_aside(lake: Lakehouse) -> DataFrame:
 
 
 def repair_account(lake: Lakehouse) -> DataFrame:
-    """Each distinct row that is staged or set aside, mended, with its ``copies`` and ``outcome``."""
+    """Each distinct row that is staged or set aside, mended, with ``copies`` and ``outcome``."""
     staged = lake.staging.read().select(*STAGED.names, F.lit(KEPT).alias("reason"))
     outcome = F.when(F.col("reason") == SURPLUS_COPY, KEPT).otherwise(F.col("reason"))
     rows = staged.unionByName(mend(set_aside(lake)).select(staged.columns))

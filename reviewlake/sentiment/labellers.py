@@ -51,7 +51,7 @@ def with_sentiment(reviews: DataFrame, labeller: Labeller) -> DataFrame:
     labelled = labeller(reviews)
     status = F.col("label_status") if "label_status" in labelled.columns else F.lit(OK)
     label = F.when(status != UNSENT, F.col("sentiment_label"))
-    score = F.when(label == POSITIVE, 1.0).when(label == NEGATIVE, -1.0).when(label.isNotNull(), 0.0)
+    score = (label == POSITIVE).cast("double") - (label == NEGATIVE).cast("double")
     return labelled.withColumns(
         {"sentiment_label": label, "sentiment_score": score, "label_status": status}
     )

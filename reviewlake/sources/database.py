@@ -46,7 +46,7 @@ class StagingDatabase:
         self.table.replace(self._fitting(staged))
 
     def overwrite_periods(self, staged: DataFrame, changed: DataFrame) -> None:
-        """Like ``overwrite``, for only the periods in which the ``changed`` reviews were written."""
+        """Like ``overwrite``, for only the periods of the ``changed`` reviews."""
         rows = self._fitting(staged.where(in_periods_of(changed)))
         self.table.load(rows, replacing=in_periods_of(changed, _TIME))
 

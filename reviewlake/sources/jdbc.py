@@ -124,10 +124,10 @@ class DatabaseTable:
     def unheld_values(self, rows: DataFrame) -> DataFrame:
         """Each value in ``rows`` that the database cannot hold, with its whole row as JSON."""
         failures = [
-            F.when(fails, F.struct(F.lit(name).alias("name"), F.col(name).cast(TEXT).alias("value")))
+            F.when(fails, F.struct(F.lit(name), F.col(name).cast(TEXT).alias("value")))
             for name, fails in (self.too_long() | self._not_finite()).items()
         ]
-        each = F.array_compact(F.array(*failures).cast("array<struct<name: string, value: string>>"))
+        each = F.array_compact(F.array(*failures).cast("array<struct<name string, value string>>"))
         row = F.to_json(F.struct(*rows.columns))
         return rows.select(F.lit(self.name), F.inline(each), row).toDF(*UNHELD_VALUES.names)
 
@@ -139,9 +139,8 @@ class DatabaseTable:
         """
         self.create()
         held = {name: F.when(~fails, F.col(name)) for name, fails in self._not_finite().items()}
-        numbered = materialize(
-            conform(rows, self.schema).withColumns(held | {"row_id": F.monotonically_increasing_id()})
-        )
+        rows = conform(rows, self.schema).withColumns(held)
+        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
         database, landing = self.database, f"{self.name}_landing_{unique_name()}"
         bookkeeping = '"row_id" BIGINT, "copy_id" BIGINT GENERATED ALWAYS AS IDENTITY'
         database.execute(f"CREATE TABLE {landing} ({self._definition({})}, {bookkeeping})")

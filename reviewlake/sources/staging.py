@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.schemas import STAGED
+from reviewlake.operators.merging import net_changes, weighted
+from reviewlake.schemas import BIGINT, STAGED, conform, declare
 from reviewlake.sources.tables import APPEND, PATCH, REPLACE, LakeTable, Load
 
 RETENTION_DAYS = 30
@@ -44,6 +45,7 @@ class Staging:
     def __init__(self, spark: SparkSession, path: str, archive_path: str):
         self.hot = LakeTable(spark, path, STAGED, _BY_ARRIVAL)
         self.archive = LakeTable(spark, archive_path, STAGED, _BY_ARRIVAL)
+        self._corrections = LakeTable(spark, f"{path}/corrections", declare(STAGED, weight=BIGINT))
 
     def read(self) -> DataFrame:
         """Every staged row once, with its lineage and its ``tier``: hot or cold."""
@@ -63,11 +65,19 @@ class Staging:
         """A number that grows whenever the staged rows change, as opposed to their place."""
         return max((load.number for load in self._changes()), default=0)
 
-    def added_since(self, version: int) -> DataFrame | None:
-        """The rows appended after ``version``, or None if a reader has to start over."""
-        later = [load for load in self._changes() if load.number > version]
+    def changed_since(self, version: int) -> DataFrame | None:
+        """The changes after ``version``, or None if a reader has to start over.
+
+        An appended row has the ``weight`` 1. An updated one has it too, after its old form with -1.
+        """
+        changes = [load for load in self._changes() if load.number >= version]
+        appended = [load for load in changes[1:] if load.kind != PATCH]
         readable = {load for load in self.hot.current() if load.kind == APPEND}
-        return self.hot.read(later) if version and readable.issuperset(later) else None
+        if not version or not readable.issuperset(appended):
+            return None
+        batches = {f"after_{load.number}" for load in changes[:-1]}
+        corrected = [load for load in self._corrections.history() if load.batch in batches]
+        return weighted(self.hot.read(appended)).union(self._corrections.read(corrected))
 
     def update(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: str
@@ -78,10 +88,13 @@ class Staging:
         """
         self._finish_moves()
         days = self.hot.partitions_of(changes)
-        cold = self.archive.read(self._cold_loads(), days)
+        hot, cold = self.hot.read(partitions=days), self.archive.read(self._cold_loads(), days)
+        old, new = hot.union(cold), conform(merge(hot.union(cold), changes), STAGED)
+        corrections = net_changes(weighted(old, -1), weighted(new))
+        self._corrections.append(corrections, f"after_{self.version()}")
         if not cold.isEmpty():
             self.archive.patch(merge(cold, changes), ())
-        self.hot.patch(merge(self.hot.read(partitions=days), changes), (), batch)
+        self.hot.patch(merge(hot, changes), (), batch)
 
     def compact(self) -> None:
         """Merge the hot loads into one; the archive stays as it is."""
@@ -109,7 +122,8 @@ class Staging:
     def _finish_moves(self) -> None:
         for copied in self._moves(finished=False):
             days = self.hot.partitions_of(self.archive.read([copied]))
-            later = [load for load in self.hot.current() if load.number > _Move.of(copied).last_load]
+            last_load = _Move.of(copied).last_load
+            later = [load for load in self.hot.current() if load.number > last_load]
             self.hot.patch(self.hot.read(later, days), days, copied.batch)
 
     def _moves(self, finished: bool) -> list[Load]:

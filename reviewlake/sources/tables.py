@@ -2,7 +2,8 @@
 
 Every write goes to a new subfolder, ``load=<number>-<kind>-<batch>``, and counts only once Spark
 has put its ``_SUCCESS`` marker there. So a failed write leaves the table as it was, a reader
-keeps the files it started with, and a batch that was already written is not written again.
+keeps the files it started with, and a batch that was already written is not written again. Loads
+lie in blocks of a thousand, so that a long-running job lists only the latest ones again.
 
 Nothing is ever deleted here. Expire the data files of ``superseded`` loads by your own retention
 rules, but keep their markers: they record which batches are done. One writer at a time is assumed.
@@ -30,6 +31,7 @@ _UP_TO = re.compile(r"upto-(\d+)-")
 _COMPACTED = "compacted_"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+LOADS_PER_BLOCK = 1000
 MAX_UNMERGED_LOADS = 50
 
 
@@ -87,6 +89,7 @@ class LakeTable:
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
         self._in_files = {n: f"exact_{n}" if n in self._derived else n for n in schema.names}
         self._seen_finished: set[Load] = set()
+        self._full_blocks: list[Load] = []
 
     def history(self) -> list[Load]:
         """All finished loads, oldest first."""
@@ -119,7 +122,7 @@ class LakeTable:
     def location(self, loads: Sequence[Load] | None = None) -> str:
         """One glob over the table's folders, for a catalog or a reader that searches below them."""
         folders = self._live_folders(self.current() if loads is None else loads)
-        names = [folder[folder.rindex("/load=") + 1 :] for folder in folders]
+        names = [folder[folder.rindex("/block=") + 1 :] for folder in folders]
         pattern = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
         return f"{self.path}/{pattern}"
 
@@ -144,7 +147,7 @@ class LakeTable:
         if partitions is not None:
             folder = F.struct(*[F.col(name).cast(TEXT).alias(name) for name in self.partition_by])
             rows = rows.where(F.to_json(folder).isin(sorted(partitions)))
-        return rows.selectExpr(*[f"`{self._in_files[name]}` AS `{name}`" for name in self._in_files])
+        return rows.selectExpr([f"`{kept}` AS `{name}`" for name, kept in self._in_files.items()])
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -186,7 +189,17 @@ class LakeTable:
             self.replace(merge(self.read()), _COMPACTED + unique_name())
 
     def _attempts(self) -> list[Load]:
-        return sorted(map(Load.at, files.matching(self.spark, f"{self.path}/load=*")))
+        known = self._full_blocks
+        while True:
+            block = self._block_of(known[-1].number + 1 if known else 1)
+            loads = sorted(map(Load.at, files.matching(self.spark, f"{block}/load=*")))
+            known = known + loads
+            if not loads or loads[-1].number % LOADS_PER_BLOCK:
+                return known
+            self._full_blocks = known
+
+    def _block_of(self, number: int) -> str:
+        return f"{self.path}/block={(number - 1) // LOADS_PER_BLOCK}"
 
     def _is_finished(self, load: Load) -> bool:
         if load not in self._seen_finished and files.exists(self.spark, f"{load.folder}/_SUCCESS"):
@@ -212,7 +225,7 @@ class LakeTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         number = 1 + max((load.number for load in self._attempts()), default=0)
-        folder = f"{self.path}/load={number:06d}-{kind}-{batch}"
+        folder = f"{self._block_of(number)}/load={number:06d}-{kind}-{batch}"
         for values in map(json.loads, partitions):
             names = [f"{name}={values.get(name, _NULL_FOLDER)}" for name in self.partition_by]
             files.make_folder(self.spark, "/".join([folder, *names]))

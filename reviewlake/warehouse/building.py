@@ -1,8 +1,8 @@
-"""The stored models, built from staging as a whole or from just the rows that it has gained.
+"""The stored models, built from staging as a whole or from just its changes.
 
-The fact and the figures per product and day grow by appending. The figures per product, the
-dimension and the marts are rewritten only in the buckets and months that new rows touch. Every
-table records how far it has followed staging, so a build that stops is simply run again.
+The figures per product and day grow by appending, and so does the fact unless labels change. All
+else is rewritten only in the buckets and months that the changes touch. Every table records how
+far it has followed staging, so a build that stops is simply run again.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.operators.merging import apply_changes
 from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
 from reviewlake.session import concurrently
 from reviewlake.sources.tables import MAX_UNMERGED_LOADS, LakeTable, up_to
 from reviewlake.warehouse import marts, models
-from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, combine, review_figures
+from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, combine, review_figures, times_weight
 
 BUCKETS = 8
 
@@ -30,34 +31,29 @@ _NAME_MARTS = {
 
 @dataclass(frozen=True)
 class Source:
-    """Staged ``rows`` at a ``version``; ``added_since`` gives the newer ones, or None if it cannot."""
+    """Staged ``rows`` at a ``version``, and ``Staging.changed_since`` or its like."""
 
     rows: DataFrame
     version: int
-    added_since: Callable[[int], DataFrame | None]
+    changed_since: Callable[[int], DataFrame | None]
 
     def feed(
         self,
         table: LakeTable,
         whole: Callable[[DataFrame], DataFrame],
-        more: Callable[[DataFrame, str], None] | None = None,
+        take_in: Callable[[DataFrame, str], None],
     ) -> None:
-        """Bring ``table`` up to date: as ``whole(reviews)``, or by ``more(new reviews, batch)``.
-
-        Without ``more``, ``whole`` of the new reviews is appended.
-        """
+        """Bring ``table`` up to date by ``take_in(changes, batch)``, or as ``whole(reviews)``."""
         seen, batch = table.source_version(), up_to(self.version)
-        added = self.added_since(seen)
-        if added is None:
+        changes = self.changed_since(seen)
+        if changes is None:
             table.replace(whole(models.valid_reviews(self.rows)), batch)
-        elif seen < self.version and more:
-            more(models.valid_reviews(added), batch)
         elif seen < self.version:
-            table.append(whole(models.valid_reviews(added)), batch)
+            take_in(models.valid_reviews(changes), batch)
 
 
 class ModelStore:
-    """The model ``tables`` under ``root``. Rebuild them after changing the number of ``buckets``."""
+    """The model ``tables`` under ``root``. Rebuild them after changing ``buckets``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
@@ -65,9 +61,10 @@ class ModelStore:
         self._by_product = {"bucket": f"pmod(xxhash64(item_id, platform), {buckets})"}
         by_name = {"bucket": f"pmod(xxhash64(product_name), {buckets})"}
         by_month = {"month": "date_format(report_date, 'yyyy-MM')"}
+        by_review_month = {"month": "date_format(date(review_time), 'yyyy-MM')"}
         layouts = {
             "dim_product": (schemas.DIM_PRODUCT, self._by_product),
-            "fact_reviews": (schemas.FACT_REVIEWS, (), ("review_date", "item_id")),
+            "fact_reviews": (schemas.FACT_REVIEWS, by_review_month, ("review_date", "item_id")),
             "mart_daily_sentiment": (schemas.MART_DAILY_SENTIMENT, by_month, ("report_date",)),
             "mart_product_summary": (schemas.MART_PRODUCT_SUMMARY, by_name),
             "mart_rating_distribution": (schemas.MART_RATING_DISTRIBUTION, by_name),
@@ -89,11 +86,20 @@ class ModelStore:
     def build(self, source: Source) -> None:
         """Bring every table up to ``source``."""
         concurrently(
-            self.spark,
-            partial(source.feed, self.tables["fact_reviews"], models.review_facts),
-            partial(self._build_summaries, source),
+            self.spark, partial(self._build_fact, source), partial(self._build_summaries, source)
         )
 
+    def _build_fact(self, source: Source) -> None:
+        def take_in(changes: DataFrame, batch: str) -> None:
+            facts = models.review_facts(changes, "weight")
+            if changes.where("weight <> 1").isEmpty():
+                table.append(facts, batch)
+            else:
+                table.upsert(facts, apply_changes, batch)
+
+        table = self.tables["fact_reviews"]
+        source.feed(table, models.review_facts, take_in)
+
     def _build_summaries(self, source: Source) -> None:
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             return combine(stored.unionByName(new), PRODUCT_KEY)
@@ -101,8 +107,11 @@ class ModelStore:
         def add_products(reviews: DataFrame, batch: str) -> None:
             self.products.upsert(combine(_figures(reviews), PRODUCT_KEY), merge, batch)
 
+        def add_days(reviews: DataFrame, batch: str) -> None:
+            days.append(_product_days(reviews), batch)
+
         days = self.product_days
-        source.feed(days, _product_days)
+        source.feed(days, _product_days, add_days)
         days.compact(lambda figures: combine(figures, _DAY), MAX_UNMERGED_LOADS)
         source.feed(self.products, lambda _: combine(days.read(), PRODUCT_KEY), add_products)
         concurrently(
@@ -112,7 +121,7 @@ class ModelStore:
             *[partial(self._build_name_mart, source, model) for model in _NAME_MARTS],
         )
         for table in (self.products, *self.tables.values()):
-            if table.partition_by:
+            if table is not self.tables["fact_reviews"]:
                 table.compact(max_loads=MAX_UNMERGED_LOADS)
 
     def _build_dimension(self, source: Source) -> None:
@@ -144,8 +153,8 @@ class ModelStore:
             renamed = days.join(after.subtract(before), list(PRODUCT_KEY), "left_semi")
             dates = renamed.select("report_date").union(reviews.select("review_date"))
             latest = self.products.read().select(*PRODUCT_KEY, "latest")
-            touched = days.where(_in_months_of(dates)).drop("latest").join(latest, list(PRODUCT_KEY))
-            table.patch(marts.daily_sentiment(touched), (), batch)
+            touched = days.where(_in_months_of(dates)).drop("latest")
+            table.patch(marts.daily_sentiment(touched.join(latest, list(PRODUCT_KEY))), (), batch)
 
         table = self.tables["mart_daily_sentiment"]
         source.feed(table, lambda _: marts.daily_sentiment(self.product_days.read()), patch)
@@ -163,7 +172,8 @@ class ModelStore:
 
 
 def _figures(reviews: DataFrame) -> DataFrame:
-    return review_figures(reviews.where("item_id IS NOT NULL"), PRODUCT_ATTRIBUTES)
+    figures = review_figures(reviews.where("item_id IS NOT NULL"), PRODUCT_ATTRIBUTES)
+    return times_weight(figures) if "weight" in reviews.columns else figures
 
 
 def _product_days(reviews: DataFrame) -> DataFrame:
@@ -177,6 +187,7 @@ def _named(products: DataFrame) -> DataFrame:
 def _in_months_of(dates: DataFrame) -> str:
     """A condition on ``review_date`` that a scan can use to skip all other months."""
     first = F.trunc("report_date", "month")
-    months = dates.select(first.cast("string"), F.last_day(first).cast("string")).distinct().collect()
+    ends = [day.cast("string") for day in (first, F.last_day(first))]
+    months = dates.select(ends).distinct().collect()
     ranges = [f"BETWEEN '{start}' AND '{end}'" if start else "IS NULL" for start, end in months]
     return " OR ".join(f"review_date {condition}" for condition in ranges) or "false"

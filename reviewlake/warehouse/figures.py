@@ -47,6 +47,13 @@ def review_figures(reviews: DataFrame, attributes: Sequence[str] = ()) -> DataFr
     return reviews.selectExpr("*", *values).select("*", latest)
 
 
+def times_weight(figures: DataFrame) -> DataFrame:
+    """Count each row ``weight`` times in all sums, so that -1 takes a former label back."""
+    summed = [name for name, (_, merge) in _FIGURES.items() if merge == "sum"]
+    others = [f"`{name}`" for name in figures.columns if name not in summed]
+    return figures.selectExpr(*others, *[f"{name} * weight AS {name}" for name in summed])
+
+
 def product_figures(reviews: DataFrame, *attributes: str) -> DataFrame:
     """The figures of each review that belongs to a product."""
     return review_figures(of_products(reviews), attributes)

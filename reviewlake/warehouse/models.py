@@ -33,14 +33,14 @@ def product_dimension(figures: DataFrame) -> DataFrame:
     )
 
 
-def review_facts(reviews: DataFrame) -> DataFrame:
+def review_facts(reviews: DataFrame, *carried: str) -> DataFrame:
     """Every valid review with its own key and its product's, which is null if it has no product.
 
     The dimension is built from the same rows and its key is a hash, so no join is needed.
     """
     has_product = F.expr("item_id IS NOT NULL AND platform IS NOT NULL")
     keys = {"review_key": review_key(), "product_key": F.when(has_product, product_key())}
-    return reviews.withColumns(keys).select(FACT_REVIEWS.names)
+    return reviews.withColumns(keys).select(*FACT_REVIEWS.names, *carried)
 
 
 def with_product(facts: DataFrame, dimension: DataFrame) -> DataFrame:

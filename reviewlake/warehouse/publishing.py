@@ -11,7 +11,7 @@ from reviewlake.sources import catalog, files
 from reviewlake.sources.staging import Staging
 from reviewlake.sources.tables import LakeTable
 from reviewlake.warehouse import assertions, models
-from reviewlake.warehouse.assertions import WAREHOUSE_CHECKS, Unique
+from reviewlake.warehouse.assertions import WAREHOUSE_CHECKS, Unique, findings
 from reviewlake.warehouse.building import BUCKETS, ModelStore, Source
 
 # Each model's layer, and the SQL for the number of reviews that it stands for.
@@ -56,7 +56,7 @@ class Warehouse:
 
     def rebuild(self, locations: Mapping[str, str], version: int = 0) -> None:
         """Build everything from the staged rows in ``locations``, a map of table names to paths."""
-        self.store.build(Source(self._staged(locations), version, added_since=lambda _: None))
+        self.store.build(Source(self._staged(locations), version, changed_since=lambda _: None))
         self.publish(locations)
 
     def refresh(self, staging: Staging) -> None:
@@ -80,28 +80,35 @@ class Warehouse:
 
     def check(self) -> bool:
         """Run every assertion on the published models, store the report and say if all passed."""
-        return self._report(assertions.findings(self._checked_models()))
+        return self._report(findings(self._checked_models()))
 
     def check_new(self, staging: Staging) -> bool:
         """Like ``check`` after a ``refresh``, reading only the reviews that are new to it.
 
         What the checks found in earlier reviews is kept. A key can only repeat within its period.
+        After reviews were changed in place, all are read again.
         """
         published = self._checked_models()
         of_reviews = {check for check in WAREHOUSE_CHECKS if check.table in _PER_REVIEW}
         unique = {check for check in of_reviews if isinstance(check, Unique)}
 
-        def add_findings(reviews: DataFrame, batch: str) -> None:
+        def in_all(_: DataFrame) -> DataFrame:
+            return findings(published, of_reviews)
+
+        def with_new(reviews: DataFrame) -> DataFrame:
             facts = models.review_facts(reviews)
             new = published | dict(zip(_PER_REVIEW, [reviews, facts]))
             rivals = published["fact_reviews"].where(in_periods_of(facts))
             near = {"fact_reviews": prune_to_keys(rivals, facts, ["review_key"])}
-            found = [assertions.findings(new, of_reviews - unique), assertions.findings(near, unique)]
-            self.findings.replace(assertions.merge_findings(self.findings.read(), *found), batch)
+            found = findings(new, of_reviews - unique), findings(near, unique)
+            return assertions.merge_findings(self.findings.read(), *found)
+
+        def take_in(changes: DataFrame, batch: str) -> None:
+            find = with_new if changes.where("weight <> 1").isEmpty() else in_all
+            self.findings.replace(find(changes), batch)
 
-        source = self._source(staging)
-        source.feed(self.findings, lambda _: assertions.findings(published, of_reviews), add_findings)
-        of_summaries = assertions.findings(published, set(WAREHOUSE_CHECKS) - of_reviews)
+        self._source(staging).feed(self.findings, in_all, take_in)
+        of_summaries = findings(published, set(WAREHOUSE_CHECKS) - of_reviews)
         return self._report(self.findings.read().union(of_summaries))
 
     def counts(self) -> DataFrame:
@@ -114,7 +121,7 @@ class Warehouse:
         return self.spark.sql(" UNION ALL ".join(queries))
 
     def _source(self, staging: Staging) -> Source:
-        return Source(self._staged(staging.locations()), staging.version(), staging.added_since)
+        return Source(self._staged(staging.locations()), staging.version(), staging.changed_since)
 
     def _staged(self, locations: Mapping[str, str]) -> DataFrame:
         paths = [path for glob in locations.values() for path in files.matching(self.spark, glob)]

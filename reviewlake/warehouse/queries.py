@@ -79,7 +79,8 @@ def publish_warehouse_to_database(
 
     ``Database.configured`` says which database is used without a ``url``.
     """
-    served = ServedWarehouse(_with_models(spark, data_dir).warehouse, Database.configured(spark, url))
+    database = Database.configured(spark, url)
+    served = ServedWarehouse(_with_models(spark, data_dir).warehouse, database)
     served.publish()
     return served.product_audit()
 

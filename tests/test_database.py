@@ -149,7 +149,8 @@ def test_served_models_replace_the_last_build_whole_or_not_at_all(spark, lake, d
     served = ServedWarehouse(lake.warehouse, database.database)
     build(review(1, sentiment_score=float("inf")))
     served.publish()
-    assert rows_of(served.unheld.read(), "column_name", "value") == [("sentiment_score", "Infinity")]
+    unheld = rows_of(served.unheld.read(), "column_name", "value")
+    assert unheld == [("sentiment_score", "Infinity")]
 
     build(review(2, item_id=2, product_name="x" * 40_000, price=""))
     with stops_at(DataFrameWriter, "jdbc"):

@@ -105,8 +105,8 @@ def test_no_ending_lets_a_body_escape_strict_parsing(evaluate):
             return False
 
     # Endings that try to close whatever surrounds the body, made up for the test.
-    pieces = ["", " ", "]", "}", ",", "{}", '],"x":[1', '],"closed":true}', "<html>", '{"_seal":""}']
-    pieces += ['],"values":[{},{}', ',{"a":"', ',{"b":[1']
+    pieces = ["", " ", "]", "}", ",", "{}", '],"x":[1', '],"closed":true}', "<html>"]
+    pieces += ['{"_seal":""}', '],"values":[{},{}', ',{"a":"', ',{"b":[1']
     bodies = ['{"a":"1"}' + "".join(ending) for ending in product(pieces, repeat=3)]
     expected = list(map(is_object, bodies))
     assert evaluate(documents.is_json_object, bodies) == expected

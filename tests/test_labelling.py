@@ -52,8 +52,8 @@ def test_a_job_that_stops_keeps_the_slices_it_has_paid_for(spark, tmp_path, monk
         label_rows(rows, lambda texts: ["positive"] * len(texts), store, limits)
     paid = store.read().count()
     labelled = label_rows(rows, lambda texts: ["negative"] * len(texts), store, limits)
-    assert 0 < paid < 12
-    assert values_of(labelled, "sentiment_label") == ["negative"] * (12 - paid) + ["positive"] * paid
+    expected = ["negative"] * (12 - paid) + ["positive"] * paid
+    assert 0 < paid < 12 and values_of(labelled, "sentiment_label") == expected
 
 
 def test_an_empty_lexicon_finds_everything_neutral(spark):

@@ -89,7 +89,7 @@ def test_a_backfill_can_be_rerun_and_reports_its_counts(landed, tmp_path):
     assert set(rows_of(landed.processed.read(), "sentiment_label", "sentiment_score")) == {
         ("neutral", 0.0)
     }
-    assert list(tmp_path.glob("lake/processed/*/platform=shopee/year_month=2026-02/*.parquet"))
+    assert list(tmp_path.glob("lake/processed/*/*/platform=shopee/year_month=2026-02/*.parquet"))
 
 
 def test_a_backfill_that_cannot_quarantine_fails_and_keeps_the_lake(spark, landed, stops_at):
@@ -183,7 +183,7 @@ def test_a_daily_run_opens_only_the_months_of_its_own_reviews(spark, lake, tmp_p
     known = [review(1, year_month="1999-01"), review(2, review_time=None, year_month="2026-02")]
     adopt_staged(lake, table(spark, STAGED, [*known, review(3, review_time=LATER)]))
     # The other month's file is corrupted on purpose, so that reading it would fail the run.
-    (other_month,) = tmp_path.glob("lake/processed/*/*/year_month=2026-03/*.parquet")
+    (other_month,) = tmp_path.glob("lake/processed/*/*/*/year_month=2026-03/*.parquet")
     other_month.write_text("not a Parquet file")
     lake.raw.land({"shopee": table(spark, RAW["shopee"], [*known, review(4)])})
     process_day(lake, FIRST_DAY)

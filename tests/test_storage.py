@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas, session
 from reviewlake.dataset import read_raw
 from reviewlake.schemas import BIGINT, COLLECTED, RAW, STAGED, TEXT, declare
-from reviewlake.sources import inventory
+from reviewlake.sources import files, inventory, tables
 from reviewlake.sources.run_folders import import_run_folders, read_run_folders, summarize_runs
 from reviewlake.sources.scans import spread
 from reviewlake.sources.tables import LakeTable
@@ -60,11 +60,23 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(stored, numbers, tmp_pa
 
 
 def test_files_of_an_unfinished_write_are_ignored(stored, numbers, tmp_path):
-    write_file(tmp_path / "a table/load=000001-append-x/part=a/f.parquet", NUMBERS, [{"n": 9}])
+    unfinished = tmp_path / "a table/block=0/load=000001-append-x"
+    write_file(unfinished / "part=a/f.parquet", NUMBERS, [{"n": 9}])
     stored.append(numbers((1, "a")), "x")
     assert rows_of(stored.read()) == [(1, "a")]
 
 
+def test_a_full_block_of_loads_is_listed_only_once(spark, stored, numbers, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_BLOCK", 2)
+    for number in range(3):
+        stored.append(numbers((number, "a")))
+    assert LakeTable(spark, stored.path, NUMBERS).history() == stored.history()
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *call: listed.append(call[1]) or matching(*call))
+    assert values_of(stored.read(), "n") == [0, 1, 2]
+    assert listed == [f"{stored.path}/block=1/load=*"]
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(stored, numbers):
     def add_up(old, new):
         return old.unionByName(new).groupBy("part").agg(F.sum("n").alias("n"))

@@ -109,8 +109,8 @@ def test_an_arrival_is_one_batch_however_many_files_it_has(inbox, root):
     inbox.drop("staged")
     for number in range(1, 10_002):
         os.link(inbox.folder / "staged/0.parquet", inbox.folder / f"staged/{number}.parquet")
-    batches = []
-    with overriding(inbox.spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "20000"}):
+    batches, quick_listing = [], {"spark.sql.sources.parallelPartitionDiscovery.threshold": "20000"}
+    with overriding(inbox.spark, quick_listing):
         query = for_each_batch(inbox.stream("staged"), lambda _, name: batches.append(name), root)
         query.awaitTermination()
     assert len(batches) == 1

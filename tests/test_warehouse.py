@@ -1,12 +1,12 @@
 from datetime import timedelta
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
 
 from reviewlake.cleaning.updates import CurrentReviews
 from reviewlake.dataset import latest_arrival_day, read_table
+from reviewlake.plans.sync import with_new_labels
 from reviewlake.schemas import STAGED, STAGING
+from reviewlake.sources import files
 from reviewlake.warehouse import marts
 from reviewlake.warehouse.assertions import (
     AcceptedValues,
@@ -48,24 +48,31 @@ def test_refreshed_models_equal_a_rebuild_from_both_stores(spark, lake, awkward_
     assert files_under(lake.root) == before
 
 
-def test_one_review_rewrites_only_what_it_touches_even_if_it_renames(spark, lake, stops_at):
+def test_one_review_rewrites_only_what_it_touches_whatever_it_changes(spark, lake, stops_at):
     def latest_folders() -> dict[str, int]:
-        loads = {model: stored.current()[-1] for model, stored in warehouse.tables.items()}
-        return {model: len(list(Path(urlsplit(loads[model].folder).path).glob("*=*"))) for model in loads}
+        loads = {model: stored.current()[-1].folder for model, stored in warehouse.tables.items()}
+        return {model: len(files.matching(spark, f"{loads[model]}/*=*")) for model in loads}
 
     warehouse = lake.warehouse
-    rows = [review(n, item_id=n, product_name=str(n), review_time=WRITTEN - 31 * n * DAY) for n in range(6)]
-    lake.staging.hot.append(table(spark, STAGED, rows))
+    times = [WRITTEN - 31 * months * DAY for months in range(6)]
+    rows = [review(n, item_id=n, product_name=str(n), review_time=times[n]) for n in range(6)]
+    lake.staging.hot.append(table(spark, STAGED, rows + rows))
     warehouse.refresh(lake.staging)
     lake.staging.hot.append(table(spark, STAGED, [review(7, item_id=0, product_name="0")]))
     warehouse.refresh(lake.staging)
-    assert latest_folders() == dict.fromkeys(warehouse.tables, 1) | {"fact_reviews": 0}
+    assert latest_folders() == dict.fromkeys(warehouse.tables, 1)
+
+    corrected = [row | {"sentiment_label": "negative", "sentiment_score": -1.0} for row in rows]
+    lake.staging.update(table(spark, STAGED, corrected[:1]), with_new_labels, "one-label")
+    warehouse.refresh(lake.staging)
+    assert latest_folders() == dict.fromkeys(warehouse.tables, 1)
 
     lake.staging.hot.append(table(spark, STAGED, [review(8, item_id=3, product_name="renamed")]))
     with stops_at(warehouse.tables["mart_product_summary"], "patch"):
         warehouse.refresh(lake.staging)
     assert latest_folders()["mart_daily_sentiment"] == 2
     lake.staging.hot.append(table(spark, STAGED, [review(9 + n, item_id=n) for n in range(5)]))
+    lake.staging.update(table(spark, STAGED, corrected), with_new_labels, "all-labels")
     warehouse.refresh(lake.staging)
 
     rebuilt = Warehouse(spark, f"{lake.root}/rebuilt", f"{warehouse.prefix}rebuilt_")
