@@ -28,7 +28,13 @@ _CACHE_BYTES = 32 << 20
 _NEW_CHUNK_BYTES = 128 << 10
 _CHUNKS_PER_CALL = 100
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
 _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip")
 
 # Byte-level vocabularies spell the 68 invisible Latin-1 bytes as U+0100 onwards.
@@ -105,7 +111,8 @@ class Encoder:
         cuts[1:-1] |= ~self._joinable[letters[:-1], letters[1:]]
 
         places = np.flatnonzero(cuts)
-        fragments = Words.from_arrow(_pack(places, symbols), places.searchsorted(word_bounds[bounds]))
+        chunk_bounds = np.searchsorted(places, word_bounds[bounds])
+        fragments = Words.from_arrow(_pack(places, symbols), chunk_bounds)
         distinct = Texts.from_arrow(fragments.vocabulary)
         merged = self._merges.apply(distinct.bounds // ID.itemsize, distinct.data.view(ID))
         return fragments.substitute(_pack(*merged)).to_arrow()
@@ -132,9 +139,9 @@ class Encoder:
         ]
         words, starts = [], []
         for first, end in pairwise([0, *breaks, len(chunks)]):
-            found, offset = self._splitter.pre_tokenize_str("".join(chunks[first:end])), offsets[first]
+            found = self._splitter.pre_tokenize_str("".join(chunks[first:end]))
             words += [word for word, _ in found]
-            starts.append(np.array([start for _, (start, _) in found], np.int64) + offset)
+            starts.append(np.array([start for _, (start, _) in found], np.int64) + offsets[first])
         return words, np.searchsorted(np.concatenate(starts), offsets)
 
 
@@ -146,10 +153,7 @@ class Decoder:
         to_bytes = spec["decoder"] is not None
         if to_bytes and spec["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"Unsupported decoder: {spec['decoder']['type']}")
-
-        def spell(token: str) -> bytes:
-            return token.translate(_BYTE_OF_LETTER).encode("latin-1") if to_bytes else token.encode()
-
+        spell = _bytes_of if to_bytes else str.encode
         spelling = {number: spell(token) for token, number in spec["model"]["vocab"].items()}
         spelling |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self._tokens = pa.array(map(spelling.get, range(max(spelling) + 2)), pa.large_binary())
@@ -183,6 +187,10 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, *, ids_col: str = "token
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_BYTE_OF_LETTER).encode("latin-1")
+
+
 def _pack(bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
     return Texts(ids.astype(ID).view(np.uint8), bounds * ID.itemsize).to_arrow()
 

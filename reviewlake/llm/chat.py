@@ -81,7 +81,7 @@ class ChatTemplate:
             role = F.coalesce(*known, self.unescape(spelled)).alias("role")
             openers = [body, self.separator, *(opener for opener, _ in self.marks.values())]
             texts = F.filter(F.split(block, _any_of(openers)), lambda _, at: at > 0)
-            return F.transform(texts, lambda text: F.struct(role, self.unescape(text).alias("text")))
+            return F.transform(texts, lambda one: F.struct(role, self.unescape(one).alias("text")))
 
         blocks = F.split(F.substr(formatted, F.lit(len(self.begin) + 1)), _any_of(self._closers))
         return F.flatten(F.transform(F.array_remove(blocks, ""), turns_of))
@@ -114,11 +114,12 @@ def format_conversations(
     trained_role: str = "assistant",
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """From ``(conv_id, turn, role, text)``: ``conv_id``, ``segment``, ``formatted``, ``loss_spans``.
+    """Format rows of ``(conv_id, turn, role, text)``: one per ``conv_id`` and ``segment``.
 
-    The spans, in code points from 0 with an exclusive ``end``, cover each text of ``trained_role``
-    and no mark. A segment holds ``segment_turns`` consecutive turn numbers, so that an endless
-    conversation is spread over rows and tasks; an ordinary one is segment 0 alone.
+    ``formatted`` is the text. ``loss_spans``, in code points from 0 with an exclusive ``end``,
+    cover each turn of ``trained_role`` and no mark. A segment holds ``segment_turns`` consecutive
+    turn numbers, so that an endless conversation is spread over rows and tasks; an ordinary one is
+    segment 0 alone.
 
     Turns are ordered by number, ties by role and text, and repeated rows are all kept. Turns
     without a number come last, in a null segment. A null role or text is empty, and rows without

@@ -63,8 +63,9 @@ def restore(texts: Texts, model: CharacterModel) -> Texts:
     """Restore a block of valid UTF-8, decoding each distinct word once."""
     words = _join_spaced_letters(characters.lower_words(texts))
     parts = Texts.from_arrow(words.vocabulary).blocks(_VOCABULARY_BYTES)
-    restored = [words.vocabulary[:0], *(_restore_words(part.to_arrow(), model) for _, part in parts)]
-    return Texts.from_arrow(_join(words.bounds, pa.concat_arrays(restored).take(words.codes)))
+    decoded = [_restore_words(part.to_arrow(), model) for _, part in parts]
+    restored = pa.concat_arrays(decoded or [words.vocabulary])
+    return Texts.from_arrow(_join(words.bounds, restored.take(words.codes)))
 
 
 def _join(bounds: np.ndarray, words: pa.Array) -> pa.Array:

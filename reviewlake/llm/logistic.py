@@ -12,11 +12,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_sparse(
-    entries: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray, size: int, penalty: float
+    entries: tuple[np.ndarray, ...], labels: np.ndarray, size: int, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """``size`` weights under an L1 ``penalty``, and the bias, from ``(row, feature, value)`` entries.
+    """The weights of ``size`` features under an L1 ``penalty``, and the bias.
 
-    It takes projected Adam steps (Kingma and Ba, 2015) whose length shrinks to nothing.
+    ``entries`` are the rows, features and values of a sparse matrix. The fit takes projected Adam
+    steps (Kingma and Ba, 2015) whose length shrinks to nothing.
     """
     rows, features, values = entries
     weights = np.append(np.zeros(size), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
@@ -24,7 +25,8 @@ def fit_sparse(
     for length in np.linspace(_FIRST_STEP, 0, _STEPS):
         log_odds = weights[-1] + np.bincount(rows, values * weights[features], len(labels))
         errors = sigmoid(log_odds) - labels
-        slopes = np.append(np.bincount(features, values * errors[rows], size) + penalty, errors.sum())
+        of_features = np.bincount(features, values * errors[rows], size) + penalty
+        slopes = np.append(of_features, errors.sum())
         mean += 0.1 * (slopes - mean)
         square += 0.05 * (slopes**2 - square)
         weights -= length * mean / (np.sqrt(square) + 1e-8)

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from reviewlake.llm import arrays
-
 _NO_TOKEN = -1
 _SHORT = 32
 
 
 class MergeTable:
-    """``merges`` are ``(left, right, merged)`` ids by rank; the lowest, then leftmost, goes first."""
+    """Ids ``(left, right, merged)`` by rank. The lowest rank goes first, and then the leftmost."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         lefts, rights, self._merged = np.array(merges, np.int64).reshape(-1, 3).T.copy()

@@ -4,9 +4,9 @@ Documents with equal shingle sets count as one *node*. In each bucket every node
 one hub, so a bucket of any size costs one pair per member.
 
 A hub can be unlike members that are like each other. The members of buckets that still hold several
-groups are therefore settled exactly: they are dealt out again by their rarest shingles (Xiao et al.,
-"Efficient similarity joins for near duplicate detection", 2008), and get further stars until no
-two groups can be linked.
+groups are therefore settled exactly: they are dealt out again by their rarest shingles (Xiao et
+al., "Efficient similarity joins for near duplicate detection", 2008), and get further stars until
+no two groups can be linked.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from reviewlake.llm.blocks import annotate
 from reviewlake.llm.minhash import SKETCH_FIELDS, MinHash
 from reviewlake.operators.components import connected_components
-from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import Salting, prune_to_keys, salted_join
-from reviewlake.session import materialize
+from reviewlake.session import materialize, unique_name
 
 # Hubs per bucket and side in the further passes. Up to 1,000, Spark picks them before the shuffle.
 _FIRST_HUBS, _HUB_GROWTH, _MOST_HUBS = 3, 8, 1000
@@ -70,13 +69,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each group, with all its columns, and all rows without an id.
 
-    Of several rows with a kept id, the one with the least text stays.
+    Of several rows with a kept id, one with the least text stays.
     """
     groups = near_duplicate_groups(
         docs, minhash, min_percent=min_percent, id_col=id_col, text_col=text_col
     )
     firsts = groups.where("kept").select(F.col("doc_id").alias(id_col))
-    kept = first_per_key(docs, [id_col], [text_col]).join(firsts, id_col, "left_semi")
+    place, of_id = f"_{unique_name()}", Window.partitionBy(id_col).orderBy(text_col)
+    once = docs.withColumn(place, F.row_number().over(of_id)).where(F.col(place) == 1).drop(place)
+    kept = once.join(firsts, id_col, "left_semi")
     return docs.where(F.col(id_col).isNull()).unionByName(kept)
 
 
@@ -160,7 +161,7 @@ def _settle(waiting: DataFrame, sets: DataFrame, roots: DataFrame, percent: int)
 
 
 def _within_reach(members: DataFrame, by_bucket: Salting) -> DataFrame:
-    """The members that another group reaches; the ``leading`` group is the one that reaches most."""
+    """The members that another group reaches; the ``leading`` group reaches farthest."""
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "root"))
     best_two = (
         members.groupBy("bucket", "root")

@@ -155,7 +155,7 @@ def _measure(text: Column) -> Column:
 
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+    return F.transform(firsts, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, REPEAT_WINDOW)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -174,6 +174,6 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)

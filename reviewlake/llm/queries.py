@@ -33,7 +33,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def digest_conversations(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCT) -> DataFrame:
+def digest_conversations(
+    turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCT
+) -> DataFrame:
     """Format ``turns`` and digest, per conversation, what can be read back from the output."""
     formatted = F.col("formatted")
     segments = chat.format_conversations(turns, template).withColumns(
@@ -43,9 +45,9 @@ def digest_conversations(turns: DataFrame, template: chat.ChatTemplate = chat.IN
             "unnumbered": F.col("segment").isNull(),
         }
     )
+    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "segment", "turns", "loss")))
     whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("unnumbered", "segment", "turns", "loss"))).alias("all"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+        in_order.alias("all"), F.sum(F.length(formatted)).alias("formatted_chars")
     )
     read, loss = F.flatten("all.turns"), F.concat_ws("", "all.loss")
     lines = F.transform(read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))

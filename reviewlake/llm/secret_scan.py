@@ -136,7 +136,8 @@ def _matches(text: Column, detector: Detector) -> Column:
         return F.regexp_extract_all(text, F.lit(detector.pattern), group)
 
     def describe(parts: Column, number: Column) -> Column:
-        match, value, passed = parts["match"], parts["value"], F.concat(parts["gap"], parts["match"])
+        match, value = parts["match"], parts["value"]
+        passed = F.concat(parts["gap"], match)
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             number.alias("number"),

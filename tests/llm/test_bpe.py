@@ -16,8 +16,9 @@ from tests.builders import rows_of
 from tests.llm.texts import ODD_ROWS, block, documents, many_examples, prose, with_clashes
 
 WORD_LEVEL, BYTE_LEVEL = FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-PIECES = ["<|endoftext|>", "<|startoftext|>", "<|", "|>", "'s", "'LL", " ", "  ", "\n", "\r\n", "\t"]
-PIECES += ["\xa0", "　", "\x1c", "\x85", "́", "e", "ΑΣ", "İ", "The", "12", "</w>", "\U000f0000"]
+PIECES = ["<|endoftext|>", "<|startoftext|>", "<|", "|>", "'s", "'LL", "</w>", "\U000f0000"]
+PIECES += [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x1c", "\x85"]
+PIECES += ["\u0301", "e", "ΑΣ", "İ", "The", "12"]
 
 
 def path_of(name: str) -> str:
@@ -48,7 +49,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_words_without_a_forced_boundary_can_be_very_long(name):
-    assert_like_the_library(name, ["a" * 20_001, prose(1, 3000).replace(" ", ""), "=" * 33, " " * 99])
+    unspaced = prose(1, 3000).replace(" ", "")
+    assert_like_the_library(name, ["a" * 20_001, unspaced, "=" * 33, " " * 99])
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
@@ -78,7 +80,8 @@ def test_other_kinds_of_tokenizer_are_refused(tmp_path):
 def test_a_byte_level_round_trip_restores_every_row(spark, rows):
     docs = with_clashes(documents(spark, rows), "token_ids", "n_tokens", "decoded")
     path, library = path_of(BYTE_LEVEL), codecs(BYTE_LEVEL)[2]
-    found = rows_of(bpe.decode_tokens(bpe.encode_texts(docs, path), path), "text", "decoded", "n_tokens")
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, path), path)
+    found = rows_of(decoded, "text", "decoded", "n_tokens")
     assert len(found) == len(rows)
     for text, decoded, n_tokens in found:
         assert (decoded, n_tokens) == (text or "", len(library.encode(text or "")))

@@ -52,9 +52,9 @@ def test_no_text_or_role_can_forge_a_mark(spark, template):
 
 
 def test_odd_turns_and_an_endless_conversation_are_all_read_back(spark, tmp_path):
-    turns = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
+    turns = [(1, None, "user", "z"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     turns += [(None, 0, "assistant", "x")] * 2 + [(2, -1, "assistant", LONG), (2, 0, "user", "")]
-    turns += [(3, turn, "assistant" if turn % 3 else "user", f"[INST]{turn}") for turn in range(1500)]
+    turns += [(3, n, "assistant" if n % 3 else "user", f"[INST]{n}") for n in range(1500)]
     write_file(tmp_path / "conversations.parquet", TURNS, as_rows(turns))
     given = with_clashes(table(spark, TURNS, as_rows(turns)), "segment", "turns", "formatted")
     assert_matches(digest_conversations(given), stated(str(tmp_path), "conversation_digests"))

@@ -11,7 +11,15 @@ from reviewlake.llm.licenses import scan_licenses
 from reviewlake.llm.token_automata import TokenAutomaton
 from reviewlake.llm.words import ALPHANUMERIC, split_words
 from tests.builders import rows_of
-from tests.llm.texts import LONG, ODD_ROWS, block, documents, many_examples, plain_words, with_clashes
+from tests.llm.texts import (
+    LONG,
+    ODD_ROWS,
+    block,
+    documents,
+    many_examples,
+    plain_words,
+    with_clashes,
+)
 
 ISC = """Copyright (c) 2031 Ada Invented and friends
 
@@ -89,7 +97,8 @@ def test_malformed_templates_are_refused(markup):
 def test_odd_rows_are_scanned_to_their_end_and_no_match_crosses_them(spark):
     rows = [*ODD_ROWS, (20, "cc"), (21, "by"), (22, "x CC-BY, cc by"), (23, LONG + " cc by")]
     docs = with_clashes(documents(spark, rows), "n_words", "license_matches").coalesce(1)
-    found = rows_of(scan_licenses(docs), "doc_id", "text", "n_words", "license_matches", "license_share")
+    scanned = scan_licenses(docs)
+    found = rows_of(scanned, "doc_id", "text", "n_words", "license_matches", "license_share")
     assert len(found) == len(rows) and all(row[2] == len(plain_words(row[1])) for row in found)
     size = len(plain_words(LONG))
     assert [(row[0], *row[3:]) for row in found if row[3] or row[4]] == [

@@ -51,11 +51,11 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
 
 
 def test_no_link_is_lost_where_hubs_are_unlike_their_buckets(spark, like_a_cluster):
-    """With one bin per band, the smallest ids are the hubs of nearly every bucket, and link to none."""
-    rng, core = random.Random(2), prose(1, 60).split()
+    """With one bin per band, the smallest ids are the hubs of most buckets and link to nothing."""
+    rng, core, chain = random.Random(2), prose(1, 60).split(), prose(2, 200).split()
     rows = [(number, " ".join([*core, prose(100 + number, 20)])) for number in range(30)]
     rows += [(100 + number, " ".join(rng.sample(core, 50))) for number in range(40)]
-    rows += [(200 + number, " ".join(prose(2, 200).split()[4 * number :][:50])) for number in range(25)]
+    rows += [(200 + number, " ".join(chain[4 * number :][:50])) for number in range(25)]
     rows += [(300 + number, prose(3, 30)) for number in range(60)]
     minhash = MinHash(shingle_words=1, bands=12, band_size=1)
     expected = group_by_brute_force(rows, 1)

@@ -18,7 +18,8 @@ def folder(tmp_path):
     labels = [{"doc_id": number, "toxic": int(number % 4 == 0)} for number, _ in EXAMPLES]
     write_file(tmp_path / "labels.parquet", LABELS, labels)
     write_file(tmp_path / "documents.parquet", DOCUMENTS, [])
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(15, 20)]}), tmp_path / "benchmark.parquet")
+    benchmark = pa.table({"item_id": [1], "text": [prose(15, 20)]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
     return str(tmp_path)
 
 
@@ -47,7 +48,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_all_else(spark, folder):
         "secrets": [],
     }
     masked = "password=[SECRET] here"
-    assert rows_of(docs.where("doc_id = 14"), "text", "n_chars", "length") == [(masked, 22, "clash")]
+    with_secret = docs.where("doc_id = 14")
+    assert rows_of(with_secret, "text", "n_chars", "length") == [(masked, 22, "clash")]
     tokens = dict(rows_of(corpus_pipeline.tokenize(spark, docs, folder), "doc_id", "token_ids"))
     assert tokens[1] == tokens[2] == b""
     assert tokens[14] == bpe.Encoder(default_tokenizer()).encode(block([masked]))[0][0].as_py()

@@ -35,7 +35,8 @@ def test_every_row_gets_an_entry_and_only_prose_is_kept(spark, rows):
 
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     digits = " ".join(map(str, range(100, 120)))
-    texts = [prose(1, 30), prose(2, 30).upper(), "SHORT", digits, digits.replace(" ", "0" * 20 + " ")]
+    long_numbers = digits.replace(" ", "0" * 20 + " ")
+    texts = [prose(1, 30), prose(2, 30).upper(), "SHORT", digits, long_numbers]
     quality.build_ledger(documents(spark, enumerate(texts)), path=str(tmp_path / "ledger"))
     ledger = spark.read.parquet(str(tmp_path / "ledger"))
 

@@ -113,6 +113,7 @@ def test_toxic_held_out_documents_are_recognised(spark):
     found = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert all(row.predicted == (row.score >= 0.3) for row in found)
-    tested = [(row.predicted, labels[row.doc_id]) for row in found if row.held_out and row[0] in labels]
+    held_out = [row for row in found if row.held_out and row.doc_id in labels]
+    tested = [(row.predicted, labels[row.doc_id]) for row in held_out]
     assert fmean(predicted for predicted, toxic in tested if toxic) >= 0.85
     assert fmean(toxic for predicted, toxic in tested if predicted) >= 0.9

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (5, prose(6, 40)),
     (None, prose(4, 40)),
     (None, None),
-    (-(2**63), "\x00👍́"),
+    (-(2**63), "\x00👍\u0301"),
     (2**63 - 1, LONG),
 ]
 
