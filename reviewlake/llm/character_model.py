@@ -49,7 +49,7 @@ class CharacterModel:
 
 
 def fit_characters(docs: DataFrame, *, text_col: str = "text") -> CharacterModel:
-    """Count the 4-grams of every text; the driver receives one sum per possible 4-gram at most.
+    """Count the 4-grams of every text; at most one sum per possible 4-gram is collected.
 
     Null and empty texts add nothing, and without any text all characters are equally likely.
     """

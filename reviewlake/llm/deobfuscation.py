@@ -109,8 +109,9 @@ def _restore_words(words: pa.Array, model: CharacterModel) -> pa.Array:
 
     chosen = readings[arcs, np.arange(len(typed))][arcs != LEFT_OUT]
     data = np.frombuffer(chosen.tobytes().decode("utf-32-le").encode(), np.uint8)
-    ends = np.flatnonzero(data == characters.WORD_END)
-    return Texts(np.delete(data, ends), np.append(0, ends - np.arange(len(ends)))).to_arrow()
+    is_end = data == characters.WORD_END
+    ends = np.flatnonzero(is_end)
+    return Texts(data[~is_end], np.append(0, ends - np.arange(len(ends)))).to_arrow()
 
 
 def lattice(typed: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
