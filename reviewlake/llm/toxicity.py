@@ -19,8 +19,9 @@ from reviewlake.llm.blocks import Texts, annotate, map_blocks
 from reviewlake.llm.character_model import CharacterModel, fit_characters
 from reviewlake.llm.deobfuscation import restore, restore_texts
 from reviewlake.llm.logistic import fit_sparse, sigmoid
+from reviewlake.llm.minhash import SKETCH_FIELDS, MinHash
 from reviewlake.llm.words import ALPHANUMERIC, Words, split_words
-from reviewlake.operators.grouping import sums
+from reviewlake.operators.grouping import first_per_key, sums
 from reviewlake.session import materialize
 
 THRESHOLD = 0.3
@@ -28,6 +29,7 @@ THRESHOLD = 0.3
 # A word is followed by a space before it is cut, so the longest cue is the whole word.
 CUE_LENGTHS = (4, 5, 6, 7, 9, 64)
 
+_THINNING_PASSES = 2
 _MIN_Z_SCORE = 2.8
 _SPARSITY = 0.5
 _NEVER = -10.0
@@ -69,7 +71,7 @@ def fit_toxicity(
     ``labels`` has the id column and ``toxic``, 0 or 1. The classifier sees at most ``sample_rows``
     of them, drawn by a hash of the id, and chooses among the ``max_cues`` most telling cues.
 
-    Null ids, labels and texts teach nothing, and equal examples count once. A document with both
+    Null ids, labels and texts teach nothing, and copies count about once. A document with both
     labels counts as toxic. Without any toxic example, every text scores close to 0.
     """
     characters = fit_characters(docs, text_col=text_col)
@@ -82,7 +84,7 @@ def fit_toxicity(
         .limit(sample_rows)
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).dropna()
-    labelled = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct()
+    labelled = _without_copies(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
     examples = materialize(restore_texts(labelled, characters).selectExpr("restored text", "toxic"))
 
     cues = _telling_cues(examples, max_cues)
@@ -105,6 +107,16 @@ def score_toxicity(
     return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example per label and MinHash value, or every word of a much-copied text is a cue."""
+    minhash = MinHash(bands=_THINNING_PASSES, band_size=1)
+    sketched = annotate(examples, F.col("text"), SKETCH_FIELDS, minhash.sketch)
+    for band in range(minhash.bands):
+        keyed = sketched.withColumn("bucket", F.col("buckets")[band])
+        sketched = first_per_key(keyed, ["bucket", "toxic"], ["set_digest"])
+    return sketched.select(examples.columns)
+
+
 def _stems(words: Words) -> list[pa.Array]:
     """For each cue length, the vocabulary's cues; null where a shorter one is the whole word."""
     space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
@@ -135,8 +147,8 @@ def _features(texts: Texts, cues: pa.Array) -> tuple:
 def _count_cues(texts: Texts, rows: pa.RecordBatch) -> tuple:
     """Each cue of a block, and how many toxic and how many clean texts have it."""
     words, is_toxic = split_words(texts, ALPHANUMERIC), np.asarray(rows["toxic"])
-    stems, owners = pa.concat_arrays(_stems(words)).dictionary_encode(), arrays.rows_of(words.bounds)
-    size = len(stems.dictionary)
+    stems = pa.concat_arrays(_stems(words)).dictionary_encode()
+    owners, size = arrays.rows_of(words.bounds), len(stems.dictionary)
     counts = np.zeros(2 * size, np.int64)
     for numbers in np.split(stems.indices.fill_null(-1).to_numpy(), len(CUE_LENGTHS)):
         keys = np.sort((owners << 32 | numbers[words.codes])[numbers[words.codes] >= 0])
