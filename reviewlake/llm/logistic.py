@@ -11,6 +11,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def log_odds_of(labels: np.ndarray) -> float:
+    """The smoothed log odds that one of ``labels`` is 1."""
+    return float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+
+
 def fit_sparse(
     entries: tuple[np.ndarray, ...], labels: np.ndarray, size: int, penalty: float
 ) -> tuple[np.ndarray, float]:
@@ -20,7 +25,7 @@ def fit_sparse(
     steps (Kingma and Ba, 2015) whose length shrinks to nothing.
     """
     rows, features, values = entries
-    weights = np.append(np.zeros(size), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    weights = np.append(np.zeros(size), log_odds_of(labels))
     mean, square = np.zeros((2, size + 1))
     for length in np.linspace(_FIRST_STEP, 0, _STEPS):
         log_odds = weights[-1] + np.bincount(rows, values * weights[features], len(labels))

@@ -18,7 +18,7 @@ from reviewlake.llm import arrays
 from reviewlake.llm.blocks import Texts, annotate, map_blocks
 from reviewlake.llm.character_model import CharacterModel, fit_characters
 from reviewlake.llm.deobfuscation import restore, restore_texts
-from reviewlake.llm.logistic import fit_sparse, sigmoid
+from reviewlake.llm.logistic import fit_sparse, log_odds_of, sigmoid
 from reviewlake.llm.minhash import SKETCH_FIELDS, MinHash
 from reviewlake.llm.words import ALPHANUMERIC, Words, split_words
 from reviewlake.operators.grouping import first_per_key, sums
@@ -29,6 +29,7 @@ THRESHOLD = 0.3
 # A word is followed by a space before it is cut, so the longest cue is the whole word.
 CUE_LENGTHS = (4, 5, 6, 7, 9, 64)
 
+_SHORT_TEXT_WORDS = 100
 _THINNING_PASSES = 2
 _MIN_Z_SCORE = 2.8
 _SPARSITY = 0.5
@@ -39,8 +40,8 @@ _NEVER = -10.0
 class ToxicityModel:
     """A character model to restore texts with, and a classifier to score them.
 
-    The log odds are ``bias``, plus each cue's weight times the root of its occurrences, less
-    ``dilution`` times the logarithm of the text's length in words.
+    The log odds start at ``bias`` less ``dilution`` times the text's log length, but no higher than
+    those of an ``average`` text. Each cue adds its weight times the root of its occurrences.
     """
 
     characters: CharacterModel
@@ -48,13 +49,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     dilution: float
+    average: float
 
     def score(self, texts: Texts) -> tuple:
         """The chance that each text of a block is toxic."""
         words = split_words(restore(texts, self.characters), ALPHANUMERIC)
         rows, cues, strengths = _cue_strengths(words, self.cues)
         evidence = np.bincount(rows, strengths * self.weights[cues], len(texts))
-        return (sigmoid(self.bias + evidence - self.dilution * np.log1p(words.counts)),)
+        start = np.minimum(self.bias - self.dilution * _length(words.counts), self.average)
+        return (sigmoid(start + evidence),)
 
 
 def fit_toxicity(
@@ -91,8 +94,8 @@ def fit_toxicity(
     fields = "n_words long, cues array<int>, strengths array<float>"
     features = annotate(examples, F.col("text"), fields, partial(_features, cues=cues))
     in_order = features.withColumn("text", F.xxhash64("text", "toxic")).toArrow().sort_by("text")
-    weights, bias, dilution = _fit_weights(in_order, len(cues))
-    return ToxicityModel(characters, cues.filter(weights > 0), weights[weights > 0], bias, dilution)
+    weights, *terms = _fit_weights(in_order, len(cues))
+    return ToxicityModel(characters, cues.filter(weights > 0), weights[weights > 0], *terms)
 
 
 def score_toxicity(
@@ -100,8 +103,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity``, from 0 to 1 for the whole text, and ``is_toxic``: at least ``threshold``.
 
-    A null text scores like an empty one, which has no cue. Rows are independent, so repeated ones
-    get equal results. Input columns named like a result are replaced.
+    A null text scores like an empty one, no higher than the share of toxic examples. Rows are
+    independent, so repeated ones get equal results. Input columns named like a result are replaced.
     """
     scored = annotate(docs, F.make_valid_utf8(F.col(text_col)), "toxicity double", model.score)
     return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)
@@ -117,6 +120,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return sketched.select(examples.columns)
 
 
+def _length(n_words: np.ndarray) -> np.ndarray:
+    return np.log1p(n_words / _SHORT_TEXT_WORDS)
+
+
 def _stems(words: Words) -> list[pa.Array]:
     """For each cue length, the vocabulary's cues; null where a shorter one is the whole word."""
     space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
@@ -173,15 +180,15 @@ def _telling_cues(examples: DataFrame, count: int) -> pa.Array:
     return pa.array([row.cue for row in best], pa.large_string())
 
 
-def _fit_weights(examples: pa.Table, size: int) -> tuple[np.ndarray, float, float]:
-    """The cues' weights, the bias and the dilution, which is the weight of being short."""
+def _fit_weights(examples: pa.Table, size: int) -> tuple[np.ndarray, float, float, float]:
+    """The cues' weights, the bias, the dilution (the weight of being short) and the average."""
     toxic = np.asarray(examples["toxic"], np.float64)
     if not toxic.any():
-        return np.zeros(size), _NEVER, 0.0
+        return np.zeros(size), _NEVER, 0.0, _NEVER
     rows = np.asarray(pc.list_parent_indices(examples["cues"].combine_chunks()))
     cues, values = (np.asarray(pc.list_flatten(examples[name])) for name in ("cues", "strengths"))
-    length = np.log1p(np.asarray(examples["n_words"]))
+    length = _length(np.asarray(examples["n_words"]))
     shortness = np.arange(len(toxic)), np.full(len(toxic), size), length.mean() - length
     entries = tuple(map(np.append, (rows, cues, values), shortness))
     weights, bias = fit_sparse(entries, toxic, size + 1, _SPARSITY)
-    return weights[:-1], bias + weights[-1] * length.mean(), weights[-1]
+    return weights[:-1], bias + weights[-1] * length.mean(), weights[-1], log_odds_of(toxic)

@@ -93,3 +93,11 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert values_of(score_toxicity(documents(spark, [(1, "1d10t")]), model), "is_toxic") == [False]
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_an_empty_text_is_clean_even_if_the_toxic_examples_are_the_short_ones(spark):
+    examples = [(n, prose(n, 400)) if n % 8 else (n, f"{prose(n, 150)} x{n}") for n in range(200)]
+    examples += [(n, prose(n, 150)) for n in range(201, 900, 2)]
+    labels = labels_of(spark, [(number, int(number % 8 == 0)) for number, _ in examples])
+    model = fit_toxicity(documents(spark, examples), labels)
+    assert model.dilution > 0 and model.score(block([""]))[0][0] < 0.1
