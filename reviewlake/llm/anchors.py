@@ -7,6 +7,7 @@ anchor without ever parting two equal ones. A hash collision only lets more wind
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +24,8 @@ MIN_WINDOW = 8
 # Windows are hashed this many at a time, which also bounds the length of a run.
 _STRIDE = 1 << 15
 
-# A run of consecutive windows with one anchor. The byte orders put the zeros side by side.
-_RUN = np.dtype([("anchor", "<i4"), ("windows", "<u2"), ("start", "<i4"), ("doc_id", ">i8")])
+# A run of consecutive windows with one anchor.
+_RUN = np.dtype([("anchor", "<i4"), ("windows", "<u2"), ("start", "<i4"), ("doc_id", "<i8")])
 _RUN_FIELDS = "anchor int, windows int, start int, doc_id long"
 
 
@@ -105,14 +106,32 @@ def _deal_runs(length: int, buckets: int, texts: Texts, rows: pa.RecordBatch) ->
     stand_ins["windows"] = 0
 
     targets = np.append(np.where(shared, -1 - runs["doc_id"] % buckets, home), home[first_shared])
-    order = np.argsort(targets)
-    packed = np.concatenate([runs, stand_ins], dtype=_RUN).take(order).view(np.uint8)
+    runs = np.concatenate([runs, stand_ins])
     used, sizes = np.unique(targets, return_counts=True)
-    return used, Texts(packed, arrays.bounds_of(sizes) * _RUN.itemsize).to_arrow()
+    return used, _pack(runs.take(np.lexsort((runs["doc_id"], targets))), arrays.bounds_of(sizes))
+
+
+def _pack(runs: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary per group of runs, byte plane by byte plane, so that the shuffle compresses it."""
+    data = np.empty(runs.nbytes, np.uint8)
+    for plane, places in enumerate(_plane_places(bounds)):
+        data[places] = runs.view(np.uint8)[plane :: _RUN.itemsize]
+    return Texts(data, bounds * _RUN.itemsize).to_arrow()
+
+
+def _unpack(packed: Texts) -> np.ndarray:
+    planes = [packed.data[places] for places in _plane_places(packed.bounds // _RUN.itemsize)]
+    return np.column_stack(planes).ravel().view(_RUN)
+
+
+def _plane_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(bounds)
+    first, step = arrays.ranges(bounds[:-1] * _RUN.itemsize, sizes), np.repeat(sizes, sizes)
+    return (first + plane * step for plane in range(_RUN.itemsize))
 
 
 def _shared_runs(bucket: pa.Table) -> pa.Table:
-    runs = Texts.from_arrow(bucket["runs"].combine_chunks()).data.view(_RUN)
+    runs = _unpack(Texts.from_arrow(bucket["runs"].combine_chunks()))
     if bucket["bucket"][0].as_py() >= 0:
         runs = runs.take(np.argsort(runs["anchor"]))
         runs = runs[_in_several_documents(runs["anchor"], runs["doc_id"]) & (runs["windows"] > 0)]
