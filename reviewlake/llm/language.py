@@ -6,11 +6,12 @@ the least wins.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm import arrays
@@ -77,30 +78,30 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from a bounded sample: the model's size does not depend on the corpus.
 
-    Per language, ``sample_texts`` distinct texts are cut into passages of ``PASSAGE_CHARS``, of
-    which ``sample_passages`` distinct ones form the reference. Both are chosen by a hash of their
-    content, so copies, row order and ids change nothing. Rows without a language or a letter teach
-    nothing.
+    Per language, up to ``sample_texts`` distinct texts are cut into passages of ``PASSAGE_CHARS``,
+    of which up to ``sample_passages`` distinct ones form the reference. Both are chosen by a hash
+    of their content, so copies, row order and ids change nothing. Rows without a language or a
+    letter teach nothing.
     """
     text = _lettered(F.col(text_col))
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), text.alias("text"))
-    texts = texts.dropna().withColumn("draw", F.xxhash64("text"))
-    drawn = broadcast_if_small(_first_drawn(texts.select("lang", "draw"), sample_texts))
+    texts = texts.dropna().withColumn("digest", F.xxhash64("text"))
+    drawn = broadcast_if_small(_draw(texts, "digest", sample_texts))
     if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values, so it is not a language")
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = (
-        texts.join(drawn, ["lang", "draw"], "left_semi")
-        .select("lang", F.explode(cut).alias("passage"))
-        .withColumn("draw", F.xxhash64("passage"))
-    )
-    reference = F.concat_ws(" ", F.sort_array(F.collect_list("passage")))
-    references = _first_drawn(passages, sample_passages).groupBy("lang").agg(reference)
-    return LanguageModel(dict(references.collect()))
+    sample = texts.join(drawn, ["lang", "digest"], "left_semi")
+    passages = _draw(sample.withColumn("passage", F.explode(cut)), "passage", sample_passages)
+    references = defaultdict(str)
+    for lang, passage in sorted(passages.collect()):
+        references[lang] += f"{passage} "
+    return LanguageModel(references)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, from 0 for a tie to 1 for no rival at all.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the
@@ -115,10 +116,11 @@ def _lettered(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), F.make_valid_utf8(text))
 
 
-def _first_drawn(rows: DataFrame, count: int) -> DataFrame:
-    """Per language, the distinct rows with the least ``draw``; each task passes on ``count``."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
+def _draw(rows: DataFrame, column: str, slots: int) -> DataFrame:
+    """Per language, hash the values of ``column`` into ``slots`` and keep one value of each."""
+    draw = F.xxhash64(column)
+    by_slot = rows.groupBy("lang", F.pmod(draw, F.lit(slots)))
+    return by_slot.agg(F.min_by(column, draw).alias(column)).select("lang", column)
 
 
 def _normalise(texts: Texts) -> Texts:
