@@ -29,9 +29,10 @@ def attach_lists(
     docs: DataFrame, lists: DataFrame, name: str, id_col: str, text_col: str
 ) -> DataFrame:
     """Give every row of ``docs`` its text's array ``name`` from ``lists``, or an empty one."""
-    found = f"_{unique_name()}"
-    same_id = F.col(id_col).eqNullSafe(F.col(f"{found}_id"))
-    same_text = text_key(F.col(text_col)) == F.col(f"{found}_key")
-    apart = lists.select(*TEXT, name).toDF(f"{found}_id", f"{found}_key", found)
-    joined = docs.join(apart, same_id & same_text, "left")
-    return joined.withColumn(name, or_empty(F.col(found))).drop(*apart.columns)
+    own_key, their_id, their_key, found = (f"_{unique_name()}" for _ in range(4))
+    # As a column of its own, the key spares the shuffle of texts that the caller goes on to drop.
+    keyed = docs.withColumn(own_key, text_key(F.col(text_col)))
+    theirs = lists.select(*TEXT, name).toDF(their_id, their_key, found)
+    same = F.col(id_col).eqNullSafe(F.col(their_id)) & (F.col(own_key) == F.col(their_key))
+    joined = keyed.join(theirs, same, "left")
+    return joined.withColumn(name, or_empty(F.col(found))).drop(own_key, *theirs.columns)
