@@ -20,6 +20,7 @@ from reviewlake.llm.near_duplicates import near_duplicate_groups
 from reviewlake.llm.repeats import remove_repeats
 from reviewlake.llm.spans import TEXT, attach_lists
 from reviewlake.llm.toxicity import fit_toxicity, score_toxicity
+from reviewlake.sources.scans import spread
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, and its verdicts under the minimal and standard policies."""
-    ledger = quality.build_ledger(read_table(spark, data_dir, "documents"))
-    return quality.apply_policy(ledger).select(
+    return quality.apply_policy(_ledger(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -112,7 +112,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality rule rejects, and what the standard policy would regain without it."""
-    return quality.ablations(quality.build_ledger(read_table(spark, data_dir, "documents")))
+    return quality.ablations(_ledger(spark, data_dir))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     rank = F.array_position(F.lit(kinds), F.col("kind")).alias("rank")
     in_order = F.sort_array(F.collect_set(F.struct("start", rank, "kind", "end", "verdict")))
     lists = (
-        secret_scan.find_secrets(docs)
+        secret_scan.find_secrets(spread(docs))
         .where(F.col("kind").isin(generic) | (F.col("verdict") == secret_scan.LIVE))
         .groupBy(*TEXT)
         .agg(in_order.alias("found"))
@@ -183,5 +183,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.build_ledger(spread(read_table(spark, data_dir, "documents")))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
