@@ -1,6 +1,6 @@
 """Language identification by cross-parsing entropy.
 
-A text of ``n`` bytes that splits into ``c`` longest matches with a reference of ``m`` bytes has a
+A text of ``n`` bytes that splits into ``c`` longest matches with an exemplar of ``m`` bytes has a
 cross entropy of about ``c * log2(m) / n`` bits per byte (Ziv and Merhav, 1993). The language with
 the least wins.
 """
@@ -30,15 +30,15 @@ _LETTERS_OR_SPACE = bytes(b if b > 0x7F or chr(b).isalpha() else _SPACE for b in
 
 
 class LanguageModel:
-    """One suffix automaton per language, each over that language's reference text."""
+    """One suffix automaton per language, each over that language's exemplar text."""
 
-    def __init__(self, references: Mapping[str, str]):
-        self.languages = sorted(references)
-        texts = pa.array([references[language] for language in self.languages], pa.string())
+    def __init__(self, exemplars: Mapping[str, str]):
+        self.languages = sorted(exemplars)
+        texts = pa.array([exemplars[language] for language in self.languages], pa.string())
         normal = _normalise(Texts.from_arrow(texts)).to_arrow().to_pylist()
-        self._automata = [SuffixAutomaton(reference) for reference in normal]
-        # A phrase names a place in the reference or one of the 256 bytes.
-        self._phrase_bits = [math.log2(len(reference) + 256) for reference in normal]
+        self._automata = [SuffixAutomaton(exemplar) for exemplar in normal]
+        # A phrase names a place in the exemplar or one of the 256 bytes.
+        self._phrase_bits = [math.log2(len(exemplar) + 256) for exemplar in normal]
 
     def costs(self, texts: Texts) -> np.ndarray:
         """The bits that each language (row) needs for each text (column).
@@ -79,7 +79,7 @@ def fit_languages(
     """Learn from a bounded sample: the model's size does not depend on the corpus.
 
     Per language, up to ``sample_texts`` distinct texts are cut into passages of ``PASSAGE_CHARS``,
-    of which up to ``sample_passages`` distinct ones form the reference. Both are chosen by a hash
+    of which up to ``sample_passages`` distinct ones form the exemplar. Both are chosen by a hash
     of their content, so copies, row order and ids change nothing. Rows without a language or a
     letter teach nothing.
     """
@@ -93,10 +93,10 @@ def fit_languages(
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     sample = texts.join(drawn, ["lang", "digest"], "left_semi")
     passages = _draw(sample.withColumn("passage", F.explode(cut)), "passage", sample_passages)
-    references = defaultdict(str)
+    exemplars = defaultdict(str)
     for lang, passage in sorted(passages.collect()):
-        references[lang] += f"{passage} "
-    return LanguageModel(references)
+        exemplars[lang] += f"{passage} "
+    return LanguageModel(exemplars)
 
 
 def identify_languages(

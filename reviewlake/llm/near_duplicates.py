@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
-Documents with equal shingle sets count as one *node*. In each bucket every node is compared with
-one hub, so a bucket of any size costs one pair per member.
+Documents with equal shingle sets count as one *node*. A bucket's members are compared only with
+its hub, so a bucket of any size costs at most one pair per member.
 
 A hub can be unlike members that are like each other. The members of buckets that still hold several
 groups are therefore settled exactly: they are dealt out again by their rarest shingles (Xiao et

@@ -10,10 +10,10 @@ PADDING = 0xFF
 
 
 class SuffixAutomaton:
-    """Accepts exactly the substrings of ``reference``. Only its sparse moves are kept."""
+    """Accepts exactly the substrings of ``exemplar``. Only its sparse moves are kept."""
 
-    def __init__(self, reference: bytes):
-        moves = _build(reference)
+    def __init__(self, exemplar: bytes):
+        moves = _build(exemplar)
         alphabet = sorted(moves[0])
         self._symbols = np.zeros(256, np.uint8)
         self._symbols[alphabet] = np.arange(2, len(alphabet) + 2)
@@ -26,7 +26,7 @@ class SuffixAutomaton:
     def count_phrases(self, steps: np.ndarray) -> np.ndarray:
         """How many longest matches each lane splits into; ``steps[i]`` is every lane's i-th byte.
 
-        A byte that the reference lacks is a phrase of its own.
+        A byte that the exemplar lacks is a phrase of its own.
         """
         table, first_ordinary = self._table(), self._width**2
         states = np.zeros(steps.shape[1], np.int32)
@@ -51,7 +51,7 @@ class SuffixAutomaton:
         return table.ravel()
 
 
-def _build(reference: bytes) -> list[dict[int, int]]:
+def _build(exemplar: bytes) -> list[dict[int, int]]:
     """Each state's moves, by the online construction with suffix links."""
     moves, links, lengths, last = [{}], [-1], [0], 0
 
@@ -61,7 +61,7 @@ def _build(reference: bytes) -> list[dict[int, int]]:
         lengths.append(length)
         return len(moves) - 1
 
-    for letter in reference:
+    for letter in exemplar:
         state, last = last, add_state({}, 0, lengths[last] + 1)
         while state >= 0 and letter not in moves[state]:
             moves[state][letter] = last

@@ -14,17 +14,17 @@ OTHER = "ab ek ol im un ar es it ov éz"
 
 @many_examples
 @given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=20), min_size=1))
-def test_phrases_are_the_longest_substrings_of_the_reference(reference, texts):
+def test_phrases_are_the_longest_substrings_of_the_exemplar(exemplar, texts):
     def phrases(text: str) -> int:
         count, phrase = 0, "?"
         for letter in text:
             phrase += letter
-            if phrase not in reference:
+            if phrase not in exemplar:
                 count, phrase = count + 1, letter
         return count
 
     lanes = np.array([list(text.encode().ljust(20, bytes([PADDING]))) for text in texts], np.uint8)
-    found = SuffixAutomaton(reference.encode()).count_phrases(lanes.T)
+    found = SuffixAutomaton(exemplar.encode()).count_phrases(lanes.T)
     assert found.tolist() == list(map(phrases, texts))
 
 
