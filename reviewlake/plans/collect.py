@@ -12,6 +12,7 @@ from reviewlake.operators.grouping import fingerprint
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import BAD_PAYLOADS, COLLECTED, PAYLOADS, PLATFORMS
 from reviewlake.session import concurrently, materialize
+from reviewlake.sources.scans import spread
 
 
 def collect(lake: Lakehouse, payloads: DataFrame, platforms: Sequence[str] = PLATFORMS) -> None:
@@ -24,7 +25,7 @@ def collect(lake: Lakehouse, payloads: DataFrame, platforms: Sequence[str] = PLA
     capture = fingerprint(payloads.select(PAYLOADS.names))
     if lake.ledger.has(capture):
         return
-    ledger, decoded = lake.ledger.read(), materialize(decode_payloads(payloads))
+    ledger, decoded = lake.ledger.read(), materialize(decode_payloads(spread(payloads)))
     rejected = decoded.where(F.isnotnull("reason")).select(BAD_PAYLOADS.names).distinct()
     fetches, _ = concurrently(
         lake.spark,

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening files dominates a small partitioned write, so even that is left to several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat the same few hundred plans for every day or batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -45,9 +45,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to keep all cores busy, ahead of costly per-row work."""
     spark, inputs = scan.sparkSession, [unquote(uri) for uri in scan.inputFiles()]
     cores = spark.sparkContext.defaultParallelism
-    if len(inputs) < cores and all(files.size(spark, path) < _ROW_GROUP_BYTES for path in inputs):
-        return scan.repartition(cores)
-    return scan
+    small = (files.size(spark, path) < _ROW_GROUP_BYTES for path in inputs)
+    return scan.repartition(cores) if 0 < len(inputs) < cores and all(small) else scan
 
 
 def _read_numbers(source: DataFrame) -> DataFrame:
