@@ -3,15 +3,20 @@
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.expressions import let
+from reviewlake.operators.joins import NULL_SAFE_KEY, Salting, with_null_safe_key
+from reviewlake.operators.ordering import number_rows
+from reviewlake.session import materialize
 
 SEGMENT_TURNS = 512
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _SPANS = "array<struct<start: int, end: int>>"
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 
@@ -117,18 +122,19 @@ def format_conversations(
     """Format rows of ``(conv_id, turn, role, text)``: one per ``conv_id`` and ``segment``.
 
     ``formatted`` is the text. ``loss_spans``, in code points from 0 with an exclusive ``end``,
-    cover each turn of ``trained_role`` and no mark. A segment holds ``segment_turns`` consecutive
-    turn numbers, so that an endless conversation is spread over rows and tasks; an ordinary one is
-    segment 0 alone.
+    cover each turn of ``trained_role`` and no mark. A conversation of over ``segment_turns`` turns
+    is cut into ``n_segments`` of that many, so that even an endless one is spread over rows and
+    tasks. Any other is segment 0 alone, however its turns are numbered.
 
     Turns are ordered by number, ties by role and text, and repeated rows are all kept. Turns
-    without a number come last, in a null segment. A null role or text is empty, and rows without
-    a ``conv_id`` form one conversation. Other input columns are ignored.
+    without a number come last. A null role or text is empty, and rows without a ``conv_id`` form
+    one conversation. Other input columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    collected = turns.groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    filled = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text)
+    keys = ["conv_id", "segment", "n_segments"]
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    collected = _in_segments(filled, segment_turns).groupBy(keys).agg(in_order.alias("turns"))
 
     def laid_out(pieces: Column) -> Column:
         formatted = F.concat_ws("", F.lit(template.begin), pieces["text"]).alias("formatted")
@@ -136,7 +142,21 @@ def format_conversations(
 
     blocks = _merge_same_role(F.col("turns"))
     pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, template, trained_role)))
-    return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, laid_out))))
+    return collected.select(*keys, F.inline(F.array(let(pieces, laid_out))))
+
+
+def _in_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``segment`` and ``n_segments``. Only conversations of over ``size`` turns are ranked."""
+    whole = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    keyed = with_null_safe_key(turns, ["conv_id"])
+    sizes = keyed.groupBy(NULL_SAFE_KEY).agg(F.ceil(F.count("*") / size).alias("n_segments"))
+    long = materialize(sizes.where("n_segments > 1"))
+    if long.isEmpty():
+        return turns.withColumns(whole)
+    join = partial(Salting.measure(keyed, NULL_SAFE_KEY).join, keyed, long, spread_by=_TURN_ORDER)
+    ranked = number_rows(join("inner"), _TURN_ORDER, "place", within=["conv_id"])
+    cut = ranked.withColumn("segment", F.floor((F.col("place") - 1) / size)).drop("place")
+    return join("left_anti").withColumns(whole).unionByName(cut)
 
 
 def _merge_same_role(turns: Column) -> Column:

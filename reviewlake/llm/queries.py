@@ -12,6 +12,7 @@ from reviewlake.llm.corpus import (
     read_training_labels,
 )
 from reviewlake.llm.decontamination import mark_contamination
+from reviewlake.llm.digests import digest_segments
 from reviewlake.llm.language import fit_languages, identify_languages
 from reviewlake.llm.license_templates import PHRASE
 from reviewlake.llm.licenses import scan_licenses
@@ -39,27 +40,25 @@ def digest_conversations(
 ) -> DataFrame:
     """Format ``turns`` and digest, per conversation, what can be read back from the output."""
     formatted = F.col("formatted")
-    segments = chat.format_conversations(turns, template).withColumns(
+    read = chat.format_conversations(turns, template).withColumns(
         {
             "turns": template.read_turns(formatted),
             "loss": F.concat_ws("", template.read_spans(formatted, F.col("loss_spans"))),
-            "unnumbered": F.col("segment").isNull(),
         }
     )
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "segment", "turns", "loss")))
-    whole = segments.groupBy("conv_id").agg(
-        in_order.alias("all"), F.sum(F.length(formatted)).alias("formatted_chars")
-    )
-    read, loss = F.flatten("all.turns"), F.concat_ws("", "all.loss")
-    lines = F.transform(read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    return whole.select(
+    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+    segments = read.select(
         "conv_id",
-        _count(read).alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        "segment",
+        "n_segments",
+        _count(F.col("turns")).alias("n_turns"),
+        F.concat_ws("", lines).alias("turns"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        "loss",
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
+    digests = {"turns": "turns_sha256", "loss": "loss_sha256"}
+    return digest_segments(segments, "conv_id", list(digests)).withColumnsRenamed(digests)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

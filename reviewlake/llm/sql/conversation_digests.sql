@@ -1,14 +1,14 @@
 -- The length counts the default template's marks, and a backslash for each thing it escapes.
 WITH filled AS (
-    SELECT conv_id, turn, floor(turn / 512) AS segment, coalesce(role, '') AS role,
-        coalesce(text, '') AS text
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
     FROM conversations
 ), placed AS (
     SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) AS place,
         '\\|</?s>|\[(/?SYS|/?INST|/?ROLE|REPLY|TEXT|MORE)\]' AS escaped
     FROM filled
 ), sized AS (
-    SELECT *, lag(role) OVER (PARTITION BY conv_id, segment ORDER BY place) AS role_before,
+    SELECT *,
+        lag(role) OVER (PARTITION BY conv_id, (place - 1) // 512 ORDER BY place) AS role_before,
         length(text) + len(regexp_extract_all(text, escaped)) + if(role_before IS NULL, 3, 0) + CASE
             WHEN role = role_before THEN length('[MORE]')
             WHEN role = 'system' THEN length('[SYS][/SYS]')

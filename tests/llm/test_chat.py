@@ -26,7 +26,7 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     turns += [(1, 4, "tool", None)]
     formatted = r"<s>[INST]<\/s>[/INST][REPLY]👍[MORE]b\\</s>[ROLE]tool[TEXT][/ROLE]"
     found = format_conversations(table(spark, TURNS, as_rows(turns)))
-    assert rows_of(found) == [(1, 0, formatted, [(28, 29), (35, 38)])]
+    assert rows_of(found) == [(1, 0, 1, formatted, [(28, 29), (35, 38)])]
 
 
 @pytest.mark.parametrize("template", [INSTRUCT, ALL_NAMED], ids=["instruct", "named"])
@@ -62,6 +62,30 @@ def test_odd_turns_and_an_endless_conversation_are_all_read_back(spark, tmp_path
     assert digest_conversations(table(spark, TURNS, [])).collect() == []
 
 
+def test_a_short_conversation_stays_whole_however_it_is_numbered(spark):
+    turns = [(1, -1, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")]
+    found = format_conversations(table(spark, TURNS, as_rows(turns)))
+    whole = "<s>[INST]a[MORE]b[MORE]c[/INST]"
+    assert rows_of(found, "segment", "n_segments", "formatted") == [(0, 1, whole)]
+
+
+def test_no_segment_outgrows_its_size_when_ids_or_numbers_are_lost(spark, like_a_cluster, tmp_path):
+    turns = [(None, n % 2, "assistant" if n % 2 else "user", f"é{n}") for n in range(1100)]
+    turns += [(1, None, "assistant", "again")] * 513 + [(2, 7, "user", "alone")]
+    given = table(spark, TURNS, as_rows(turns)).repartition(5)
+    size = F.size(INSTRUCT.read_turns(F.col("formatted")))
+    assert rows_of(format_conversations(given).select("conv_id", "segment", size)) == [
+        (None, 0, 512),
+        (None, 1, 512),
+        (None, 2, 76),
+        (1, 0, 512),
+        (1, 1, 1),
+        (2, 0, 1),
+    ]
+    write_file(tmp_path / "conversations.parquet", TURNS, as_rows(turns))
+    assert_matches(digest_conversations(given), stated(str(tmp_path), "conversation_digests"))
+
+
 @pytest.mark.parametrize("separator", ["[INST]", "]x", "a\\b", "|", "xx", "INST"])
 def test_ambiguous_control_strings_are_refused(separator):
     with pytest.raises(ValueError):
