@@ -47,10 +47,12 @@ def shared_fragments(docs: DataFrame, length: int, total_bytes: int) -> DataFram
 
         return F.transform("runs", with_fragment)
 
+    # Texts that share an id get each other's runs too, and those may lie beyond their end.
     return (
         docs.join(shared.groupBy("doc_id").agg(runs), "doc_id")
         .select("doc_id", text_key(F.col("text")), let(F.col("text"), cut).alias("fragments"))
         .select("doc_id", "text_key", F.inline_outer("fragments"))
+        .where(F.length("fragment") >= length)
     )
 
 

@@ -84,5 +84,14 @@ def test_many_shards_and_hot_anchors_change_nothing(spark, like_a_cluster):
     assert found == remove_by_brute_force(rows, 24)
 
 
+@pytest.mark.parametrize("shard_bytes", [4, 60], ids=["hot anchors", "small shards"])
+def test_a_short_text_takes_no_spans_from_a_long_one_under_its_id(spark, shard_bytes):
+    shared = prose(1, 30)
+    rows = [(n, text) for n in (1, 2) for text in (f"{n} {shared}", prose(10 + n, 12))]
+    cleaned = remove_repeats(documents(spark, rows), shard_bytes=shard_bytes)
+    found = rows_of(cleaned, "doc_id", "removed_spans", "kept_bytes")
+    assert found == remove_by_brute_force(rows, 50)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
