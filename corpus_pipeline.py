@@ -8,7 +8,6 @@ second stage as one, and a row without an id is never taken for a copy. Columns
 ``doc_id``, ``text``, ``source`` and ``n_chars`` are carried along untouched, whatever their names.
 """
 
-from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,9 @@ from reviewlake.llm.corpus import default_tokenizer, read_table, read_training_l
 from reviewlake.llm.decontamination import mark_contamination
 from reviewlake.llm.near_duplicates import drop_near_duplicates
 from reviewlake.llm.secret_scan import EXAMPLE, find_secrets, redact_secrets
+from reviewlake.llm.stages import Stage, run_stages
 from reviewlake.llm.toxicity import fit_toxicity, score_toxicity
-from reviewlake.session import materialize
-
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+from reviewlake.session import scratch_folder
 
 _USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -81,9 +79,11 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, passing Parquet in shared scratch space between them."""
+def run(spark: SparkSession, sf_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, passing Parquet between them.
+
+    The stages' results go to shared scratch space. With a ``stage_dir`` they are kept there
+    instead, and a run that stopped goes on after the last stage that it finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(STAGES, docs, sf_dir, stage_dir or scratch_folder(spark, "stages"))
