@@ -18,7 +18,13 @@ from reviewlake.schemas import PRODUCT_KEY, STAGED, no_rows
 from reviewlake.session import concurrently
 from reviewlake.sources.tables import MAX_UNMERGED_LOADS, LakeTable, up_to
 from reviewlake.warehouse import marts, models
-from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, combine, review_figures, times_weight
+from reviewlake.warehouse.figures import (
+    PRODUCT_ATTRIBUTES,
+    combine,
+    review_figures,
+    times_weight,
+    with_latest,
+)
 
 BUCKETS = 8
 
@@ -37,6 +43,10 @@ class Source:
     version: int
     changed_since: Callable[[int], DataFrame | None]
 
+    def rebuilds(self, table: LakeTable) -> bool:
+        """Whether ``feed`` has to build ``table`` as a whole."""
+        return self.changed_since(table.source_version()) is None
+
     def feed(
         self,
         table: LakeTable,
@@ -101,28 +111,39 @@ class ModelStore:
         source.feed(table, models.review_facts, take_in)
 
     def _build_summaries(self, source: Source) -> None:
-        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(new), PRODUCT_KEY)
-
-        def add_products(reviews: DataFrame, batch: str) -> None:
-            self.products.upsert(combine(_figures(reviews), PRODUCT_KEY), merge, batch)
-
         def add_days(reviews: DataFrame, batch: str) -> None:
             days.append(_product_days(reviews), batch)
 
-        days = self.product_days
+        days, daily_mart = self.product_days, partial(self._build_daily_mart, source)
         source.feed(days, _product_days, add_days)
         days.compact(lambda figures: combine(figures, _DAY), MAX_UNMERGED_LOADS)
-        source.feed(self.products, lambda _: combine(days.read(), PRODUCT_KEY), add_products)
+        # Only a patch of the daily mart has to wait for the products' new names.
+        if source.rebuilds(self.tables["mart_daily_sentiment"]):
+            concurrently(self.spark, partial(self._build_products, source), daily_mart)
+        else:
+            self._build_products(source, daily_mart)
+        for table in (self.products, *self.tables.values()):
+            if table is not self.tables["fact_reviews"]:
+                table.compact(max_loads=MAX_UNMERGED_LOADS)
+
+    def _build_products(self, source: Source, *followers: Callable[[], None]) -> None:
+        """Build the products' figures, then the models that come from them and ``followers``."""
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(new), PRODUCT_KEY)
+
+        def take_in(reviews: DataFrame, batch: str) -> None:
+            self.products.upsert(combine(_figures(reviews), PRODUCT_KEY), merge, batch)
+
+        source.feed(
+            self.products, lambda _: combine(self.product_days.read(), PRODUCT_KEY), take_in
+        )
         concurrently(
             self.spark,
             partial(self._build_dimension, source),
-            partial(self._build_daily_mart, source),
             *[partial(self._build_name_mart, source, model) for model in _NAME_MARTS],
+            *followers,
         )
-        for table in (self.products, *self.tables.values()):
-            if table is not self.tables["fact_reviews"]:
-                table.compact(max_loads=MAX_UNMERGED_LOADS)
 
     def _build_dimension(self, source: Source) -> None:
         def patch(reviews: DataFrame, batch: str) -> None:
@@ -181,7 +202,7 @@ def _product_days(reviews: DataFrame) -> DataFrame:
 
 
 def _named(products: DataFrame) -> DataFrame:
-    return products.withColumn("product_name", F.col("latest.product_name"))
+    return with_latest(products, "product_name")
 
 
 def _in_months_of(dates: DataFrame) -> str:

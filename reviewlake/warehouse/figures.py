@@ -72,7 +72,12 @@ def combine(figures: DataFrame, keys: Sequence[Column | str], *extra: Column) ->
 
 def per_product(figures: DataFrame, *attributes: str) -> DataFrame:
     """Each product's figures, and its latest ``attributes`` as columns."""
-    return combine(figures, PRODUCT_KEY).select("*", *[f"latest.{name}" for name in attributes])
+    return with_latest(combine(figures, PRODUCT_KEY), *attributes)
+
+
+def with_latest(figures: DataFrame, *attributes: str) -> DataFrame:
+    """Add the ``attributes`` of each row's latest review as columns."""
+    return figures.withColumns({name: F.col(f"latest.{name}") for name in attributes})
 
 
 def per_product_and(period: str, figures: DataFrame, attribute: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three marts, from review figures of any grain down to one row per product and day.
+"""The three marts, from figures per product and day or finer, or from those ``per_product``.
 
 They group by a product's latest name, so namesakes merge and a rename moves all its history; pass
 ``by="item_id"`` to keep products apart. ``ordered`` sorts a mart for display.
@@ -12,9 +12,9 @@ from reviewlake.schemas import RATINGS
 from reviewlake.warehouse.figures import (
     combine,
     of_products,
-    per_product,
     per_product_and,
     sentiment_measures,
+    with_latest,
 )
 
 
@@ -31,10 +31,10 @@ def daily_sentiment(
 
 
 def product_summary(
-    figures: DataFrame, by: str = "product_name", ordered: bool = False
+    products: DataFrame, by: str = "product_name", ordered: bool = False
 ) -> DataFrame:
     """One scorecard per product and platform."""
-    mart = _per_name(figures, by).select(
+    mart = _per_name(products, by).select(
         by,
         "platform",
         *sentiment_measures(),
@@ -46,13 +46,13 @@ def product_summary(
 
 
 def rating_distribution(
-    figures: DataFrame, by: str = "product_name", ordered: bool = False
+    products: DataFrame, by: str = "product_name", ordered: bool = False
 ) -> DataFrame:
     """The count and share of each star rating that a product was given."""
     count = F.col("review_count")
     stars = F.posexplode(F.array(*[f"stars_{rating}" for rating in RATINGS]))
     mart = (
-        _per_name(figures, by)
+        _per_name(products, by)
         .select(by, "platform", "total_reviews", stars.alias("pos", "review_count"))
         .where(count > 0)
         .select(
@@ -66,5 +66,5 @@ def rating_distribution(
     return mart.orderBy(F.asc_nulls_last(by), "platform", F.desc("rating")) if ordered else mart
 
 
-def _per_name(figures: DataFrame, by: str) -> DataFrame:
-    return combine(per_product(of_products(figures), "product_name"), [by, "platform"])
+def _per_name(products: DataFrame, by: str) -> DataFrame:
+    return combine(with_latest(of_products(products), "product_name"), [by, "platform"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.keys import product_key, review_key
 from reviewlake.operators.joins import salted_join
 from reviewlake.schemas import FACT_REVIEWS, PRODUCT_KEY, STAGING
-from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, per_product
+from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, with_latest
 
 _TRIMMED = ("product_name", "comment", "reviewer_name")
 _IS_VALID = "rating BETWEEN 1 AND 5 AND length(trim(comment)) > 3"
@@ -22,9 +22,9 @@ def staging_view_sql(table: str) -> str:
     return f"SELECT {', '.join(_view_columns(STAGING.names))} FROM {table} WHERE {_IS_VALID}"
 
 
-def product_dimension(figures: DataFrame) -> DataFrame:
-    """One row per item and platform, with the attributes of its latest review."""
-    return per_product(figures.where("item_id IS NOT NULL"), *PRODUCT_ATTRIBUTES).select(
+def product_dimension(products: DataFrame) -> DataFrame:
+    """From figures ``per_product``, each item and platform with its latest review's attributes."""
+    return with_latest(products.where("item_id IS NOT NULL"), *PRODUCT_ATTRIBUTES).select(
         product_key().alias("product_key"),
         *PRODUCT_KEY,
         *PRODUCT_ATTRIBUTES,

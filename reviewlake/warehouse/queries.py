@@ -19,7 +19,12 @@ from reviewlake.schemas import STAGING
 from reviewlake.session import scratch_folder
 from reviewlake.sources.jdbc import Database
 from reviewlake.warehouse import assertions, marts, models
-from reviewlake.warehouse.figures import PRODUCT_ATTRIBUTES, product_figures, review_figures
+from reviewlake.warehouse.figures import (
+    PRODUCT_ATTRIBUTES,
+    per_product,
+    product_figures,
+    review_figures,
+)
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension
 from reviewlake.warehouse.serving import ServedWarehouse
 
@@ -32,7 +37,7 @@ def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension."""
     figures = review_figures(read_valid_reviews(spark, data_dir), PRODUCT_ATTRIBUTES)
-    return models.product_dimension(figures)
+    return models.product_dimension(per_product(figures))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +57,12 @@ def mart_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart, most reviewed first."""
-    return marts.product_summary(_named_figures(spark, data_dir), ordered=True)
+    return marts.product_summary(per_product(_named_figures(spark, data_dir)), ordered=True)
 
 
 def mart_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating mart, by product and from five stars down."""
-    return marts.rating_distribution(_named_figures(spark, data_dir), ordered=True)
+    return marts.rating_distribution(per_product(_named_figures(spark, data_dir)), ordered=True)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

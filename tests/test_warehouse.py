@@ -15,7 +15,7 @@ from reviewlake.warehouse.assertions import (
     Unique,
     quality_report,
 )
-from reviewlake.warehouse.figures import product_figures
+from reviewlake.warehouse.figures import per_product, product_figures
 from reviewlake.warehouse.incremental import DailyMart, ProductDimension
 from reviewlake.warehouse.publishing import MODELS, Warehouse
 from tests.builders import ARRIVED, WRITTEN, files_under, review, rows_of, table, values_of
@@ -108,7 +108,7 @@ def test_namesakes_merge_and_a_rename_moves_all_history(spark):
         review(2, item_id=1, product_name="new", review_time=None),
         review(3, item_id=2, product_name="new", sentiment_label=None),
     ]
-    figures = product_figures(table(spark, STAGED, rows), "product_name")
+    figures = per_product(product_figures(table(spark, STAGED, rows), "product_name"))
     measures = ["total_reviews", "avg_sentiment", "positive_pct"]
     by_name, by_item = marts.product_summary(figures), marts.product_summary(figures, by="item_id")
     assert rows_of(by_name, "product_name", *measures) == [("new", 3, None, 66.67)]
