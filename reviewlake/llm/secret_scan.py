@@ -7,6 +7,8 @@ where they are found, so no secret is shuffled or stored.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +25,19 @@ EXAMPLE, PLACEHOLDER, WEAK, LIVE = "example", "placeholder", "weak", "live"
 class Detector:
     """Leftmost, non-overlapping matches whose value has at least ``min_length`` characters.
 
-    The value is the regex ``group`` and must end the match.
+    The value is the regex ``group`` and must end the match. Every match must contain one of the
+    ``literals``, if any are given, so that a text without them needs no regex search.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    literals: tuple[str, ...] = ()
+
+    def may_match(self, text: Column) -> Column:
+        """False only for a text that cannot hold a match."""
+        return reduce(or_, map(text.contains, self.literals), F.lit(not self.literals))
 
 
 GENERIC = (
@@ -38,17 +46,28 @@ GENERIC = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        literals=(":", "="),
     ),
-    Detector("access", "AKIA[A-Z0-9]{16,}"),
+    Detector("access", "AKIA[A-Z0-9]{16,}", literals=("AKIA",)),
     Detector("hex", "[0-9a-f]{24,}"),
 )
 
 # Published token prefixes and credential formats.
 FORMATS = (
-    Detector("token", r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"),
-    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
-    Detector("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)", 1, 32),
+    Detector(
+        "token",
+        r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}",
+        literals=("_", "glpat-", "xox", "AIza"),
+    ),
+    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", literals=(".eyJ",)),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6, literals=("://",)),
+    Detector(
+        "pem",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]+)",
+        group=1,
+        min_length=32,
+        literals=("-----BEGIN ",),
+    ),
 )
 
 DETECTORS = (*GENERIC, *FORMATS)
@@ -153,7 +172,7 @@ def _matches(text: Column, detector: Detector) -> Column:
         parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
         return F.when(F.size(matches) > 0, F.transform(parts, describe)).otherwise(F.array())
 
-    return let(extract(0), described)
+    return let(F.when(detector.may_match(text), extract(0)), described)
 
 
 def _locate(matches: DataFrame) -> DataFrame:
