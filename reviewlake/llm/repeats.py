@@ -141,7 +141,8 @@ def _repeats_of_hot_anchors(fragments: DataFrame, length: int) -> DataFrame:
 
 def _with_first_doc(pieces: DataFrame, content: str) -> DataFrame:
     firsts = pieces.groupBy(content).agg(F.min("doc_id").alias("first_doc"))
-    return salted_join(pieces, firsts, [content], spread_by=["doc_id", "start"])
+    # Repeated text is so small as Parquet that Spark would broadcast all the windows cut from it.
+    return salted_join(pieces, firsts.hint("merge"), [content], spread_by=["doc_id", "start"])
 
 
 def _is_later() -> Column:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reviewlake.llm.anchors import window_anchors
-from reviewlake.llm.repeats import remove_repeats
+from reviewlake.llm.repeats import _repeats_of_hot_anchors, remove_repeats
 from reviewlake.llm.suffix_arrays import WindowIndex, common_prefixes, suffix_array
 from tests.builders import rows_of
 from tests.llm.texts import LONG, ODD_ROWS, documents, in_order, many_examples, prose, with_clashes
@@ -93,5 +93,13 @@ def test_a_short_text_takes_no_spans_from_a_long_one_under_its_id(spark, shard_b
     assert found == remove_by_brute_force(rows, 50)
 
 
+def test_the_windows_of_a_common_passage_are_never_broadcast(spark, capsys):
+    rows = [(n, n, 0, f"{prose(1, 12)} {n}".encode()) for n in range(20)]
+    fields = "doc_id long, text_key long, start int, fragment binary"
+    _repeats_of_hot_anchors(spark.createDataFrame(rows, fields), 50).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
