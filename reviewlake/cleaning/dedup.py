@@ -14,6 +14,7 @@ from reviewlake.functions.times import month_of
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import NULL_SAFE_KEY, prune_to_keys, salted_join, with_null_safe_key
 from reviewlake.operators.ordering import fill_forward
+from reviewlake.operators.sieve import split_repeated
 from reviewlake.schemas import RAW_UNION, REVIEW_KEY, conform, pick
 
 ARRIVAL_ORDER = ("ingest_ts", "ingest_seq")
@@ -27,7 +28,9 @@ def best_copies(cleaned: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFram
 
     That is also the copy that day-by-day loading keeps, so full and incremental runs agree.
     """
-    return first_per_key(cleaned, key, [~is_good(), *ARRIVAL_ORDER], F.count("*").alias("copies"))
+    rivals, alone = split_repeated(cleaned, key)
+    best = first_per_key(rivals, key, [~is_good(), *ARRIVAL_ORDER], F.count("*").alias("copies"))
+    return best.unionByName(alone.withColumn("copies", F.lit(1)))
 
 
 def collapse_refetches(cleaned: DataFrame) -> DataFrame:
@@ -55,6 +58,12 @@ def in_periods_of(reviews: DataFrame, column: str = "review_time") -> str:
     return " OR ".join(f"{column} {condition}" for condition in sorted(ranges)) or "1 = 0"
 
 
+def key_parts(loaded: DataFrame, key: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    """The ``key`` of every loaded row, typed and trimmed like that of a cleaned one."""
+    typed = conform(loaded.select(*key), pick(RAW_UNION, *key))
+    return typed.withColumns({name: F.trim(name) for name in TRIMMED if name in key})
+
+
 def loaded_keys(
     loaded: DataFrame, key: Sequence[str] = REVIEW_KEY, among: DataFrame | None = None
 ) -> DataFrame:
@@ -63,8 +72,7 @@ def loaded_keys(
     A caller that only asks about the rows ``among`` spares the shuffle of the whole history
     whenever they are few; some other keys may still be returned.
     """
-    typed = conform(loaded.select(*key), pick(RAW_UNION, *key))
-    parts = typed.withColumns({name: F.trim(name) for name in TRIMMED if name in key})
+    parts = key_parts(loaded, key)
     if among is not None:
         parts = prune_to_keys(parts, among, key)
     return with_null_safe_key(parts, key).select(NULL_SAFE_KEY).distinct()
@@ -81,8 +89,9 @@ def new_reviews(
     reviews: DataFrame, loaded: DataFrame, key: Sequence[str] = REVIEW_KEY
 ) -> DataFrame:
     """Of stored, de-duplicated ``reviews``, those that are not in ``loaded``."""
-    rows, known = with_null_safe_key(reviews, key), loaded_keys(loaded, key, among=reviews)
-    return rows.join(known, NULL_SAFE_KEY, "left_anti").drop(*NULL_SAFE_KEY)
+    doubtful, new = split_repeated(reviews, key, key_parts(loaded, key))
+    rows, known = with_null_safe_key(doubtful, key), loaded_keys(loaded, key, among=doubtful)
+    return rows.join(known, NULL_SAFE_KEY, "left_anti").drop(*NULL_SAFE_KEY).unionByName(new)
 
 
 def recovered_rejects(cleaned: DataFrame) -> DataFrame:

@@ -65,7 +65,12 @@ class Lakehouse:
             spark, f"{root}/quarantine_reviews", schemas.QUARANTINED, schemas.ROW_KEY
         )
         self.processed = LakeTable(
-            spark, f"{root}/processed", schemas.PROCESSED, LAKE_FOLDERS, ("review_date", "item_id")
+            spark,
+            f"{root}/processed",
+            schemas.PROCESSED,
+            LAKE_FOLDERS,
+            sort_by=("review_date", "item_id"),
+            bulk=True,
         )
         self.published = publish_as and PublishedLake(
             spark, f"{root}/published_{table_format}", publish_as, table_format

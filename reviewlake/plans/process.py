@@ -14,7 +14,8 @@ from reviewlake.plans.relabel import label_backlog
 from reviewlake.plans.sync import sync_followers
 from reviewlake.sentiment.hosted import HostedLabeller
 from reviewlake.sentiment.labellers import Labeller, all_neutral, with_sentiment
-from reviewlake.session import checkpoint, concurrently, materialize, unique_name
+from reviewlake.session import concurrently, unique_name
+from reviewlake.sources.bulk import hold, materialize_dense
 from reviewlake.sources.tables import Load
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def append_unknown(
     """
     if lake.processed.current():
         loaded = lake.processed.read(partitions=lake.processed.partitions_of(reviews))
-        reviews = checkpoint(new_reviews(reviews, loaded))
+        reviews = hold(new_reviews(reviews, loaded), reviews)
     append_reviews(lake, reviews, labeller, batch)
 
 
@@ -79,7 +80,7 @@ def loads_of(lake: Lakehouse, days: Sequence[date]) -> list[Load]:
 
 def _screen(lake: Lakehouse, raw: DataFrame) -> tuple[DataFrame, list[Row]]:
     """De-duplicate ``raw`` and quarantine reviews without a good copy; the rest, and the counts."""
-    reviews = materialize(best_copies(clean_reviews(raw)))
+    reviews = materialize_dense(best_copies(clean_reviews(raw)))
     good, rejected = quality_split(reviews)
     counts, _ = concurrently(
         lake.spark, run_counts(reviews).collect, lambda: lake.quarantine.add(rejected)

@@ -86,11 +86,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and Spark knows the true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path).select([f"`{c}`" for c in rows.columns])
 
 

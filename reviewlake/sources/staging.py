@@ -43,7 +43,7 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession, path: str, archive_path: str):
-        self.hot = LakeTable(spark, path, STAGED, _BY_ARRIVAL)
+        self.hot = LakeTable(spark, path, STAGED, _BY_ARRIVAL, bulk=True)
         self.archive = LakeTable(spark, archive_path, STAGED, _BY_ARRIVAL)
         self._corrections = LakeTable(spark, f"{path}/corrections", declare(STAGED, weight=BIGINT))
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from reviewlake.schemas import TEXT, conform, declare, no_rows
 from reviewlake.session import checkpoint, unique_name
 from reviewlake.sources import files
+from reviewlake.sources.bulk import COMPRESSION, for_folders, hold
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
 
@@ -71,6 +72,7 @@ class LakeTable:
 
     ``partition_by`` names columns, or maps folder names to the SQL that derives them. A column
     that shares its name with a derived folder keeps its exact value inside the files.
+    A ``bulk`` table is given about as many rows as were read, and does not shuffle a large load.
     """
 
     def __init__(
@@ -80,12 +82,14 @@ class LakeTable:
         schema: StructType,
         partition_by: Sequence[str] | Mapping[str, str] = (),
         sort_by: Sequence[str] = (),
+        bulk: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self.bulk = bulk
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
         self._in_files = {n: f"exact_{n}" if n in self._derived else n for n in schema.names}
         self._seen_finished: set[Load] = set()
@@ -178,7 +182,7 @@ class LakeTable:
             raise ValueError(f"{self.path} has no partitions to rewrite; use replace")
         if batch and self.has(batch):
             return
-        changes = checkpoint(changes)
+        changes = hold(changes, changes) if self.bulk else checkpoint(changes)
         self._write(PATCH, merge(self.read(partitions=self.partitions_of(changes)), changes), batch)
 
     def compact(
@@ -220,8 +224,7 @@ class LakeTable:
             exact = [f"`{name}` AS `{stored}`" for name, stored in self._in_files.items()]
             rows = rows.selectExpr(*exact, *self._folder_values())
         if self.partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = for_folders(rows, self.partition_by, rows if self.bulk else None)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         number = 1 + max((load.number for load in self._attempts()), default=0)
@@ -230,7 +233,7 @@ class LakeTable:
             names = [f"{name}={values.get(name, _NULL_FOLDER)}" for name in self.partition_by]
             files.make_folder(self.spark, "/".join([folder, *names]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(folder, mode="append")
+        writer.partitionBy(*self.partition_by).parquet(folder, "append", compression=COMPRESSION)
 
     def _folder_values(self) -> list[str]:
         return [f"string({self._derived.get(name, name)}) AS {name}" for name in self.partition_by]
