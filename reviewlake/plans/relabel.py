@@ -1,14 +1,18 @@
 """Giving loaded reviews the labels that they missed at the time."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sieve import split_among, split_repeated
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.sync import sync_followers, with_new_labels
 from reviewlake.schemas import LINEAGE, NEUTRAL, REVIEW_KEY
 from reviewlake.sentiment.calls import COUNT_MISMATCH, ERROR, OK, UNSENT
 from reviewlake.sentiment.labellers import Labeller, with_sentiment
-from reviewlake.session import checkpoint, unique_name
+from reviewlake.session import unique_name
+from reviewlake.sources.bulk import hold
+
+_ANSWER = ("settled", "sentiment_label", "sentiment_score", "label_status")
 
 
 def relabel(lake: Lakehouse, labeller: Labeller) -> int:
@@ -31,18 +35,26 @@ def label_backlog(lake: Lakehouse, labeller: Labeller) -> int:
 def _label_again(lake: Lakehouse, labeller: Labeller, undecided: Column) -> int:
     settled = F.when(~_is_waiting().eqNullSafe(True), F.col("sentiment_label")).alias("settled")
     candidates = lake.processed.read().where(undecided & F.isnotnull("platform"))
-    comments = checkpoint(candidates.select(*REVIEW_KEY, *LINEAGE.names, "comment", settled))
+    comments = candidates.select(*REVIEW_KEY, *LINEAGE.names, "comment", settled)
     changed, batch = 0, unique_name()
     if not comments.isEmpty():
         answered = F.col("label_status").isin(OK, COUNT_MISMATCH)
         differs = ~F.col("sentiment_label").eqNullSafe(F.col("settled"))
-        answers = checkpoint(with_sentiment(comments.distinct(), labeller).drop("comment"))
+        copies, alone = split_repeated(comments, ["ingest_seq"])
+        asked = hold(copies.distinct().union(alone), comments)
+        labelled = with_sentiment(asked, labeller)
+        answers = hold(labelled.select(*REVIEW_KEY, *LINEAGE.names, *_ANSWER), asked)
         changes = answers.where(answered & differs).withColumn("changed_in", F.lit(batch))
         if changed := changes.count():
-            lake.processed.upsert(changes, with_new_labels, batch)
+            lake.processed.upsert(changes, _relabelled, batch)
     sync_followers(lake)
     return changed
 
 
+def _relabelled(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    touched, others = split_among(stored, ["ingest_seq"], changes)
+    return with_new_labels(touched, changes).select(stored.columns).union(others)
+
+
 def _is_waiting() -> Column:
     return F.col("label_status").isin(UNSENT, ERROR)

@@ -12,7 +12,9 @@ from reviewlake.cleaning.reconciling import reconcile
 from reviewlake.operators import sieve
 from reviewlake.plans.adopt import adopt_staged
 from reviewlake.plans.process import process_all
+from reviewlake.plans.relabel import relabel
 from reviewlake.schemas import RAW, STAGED
+from reviewlake.sentiment.labellers import lexicon_labeller
 from reviewlake.sources import bulk
 from reviewlake.sources.scans import union_sources
 from tests.builders import review, rows_of, values_of, write_file
@@ -104,3 +106,15 @@ def test_a_backfill_and_its_comparison_move_only_what_repeats_or_differs(spark,
             (2, "repeated"),
             (REVIEWS - 1, "only_full"),
         ]
+
+
+def test_relabelling_moves_only_the_reviews_that_change(spark, lake, stored):
+    rows = [wordy(n, sentiment_label="neutral") for n in NUMBERS]
+    rows[3]["comment"] = "good value"
+    adopt_staged(lake, stored("staged", STAGED, [*rows, rows[3]]))
+    terms = spark.createDataFrame([("good", "positive")], "term string, kind string")
+    with comments_stay_in_place(spark):
+        assert relabel(lake, lexicon_labeller(terms)) == 1
+    for loaded in (lake.processed.read(), lake.staging.read()):
+        assert values_of(loaded, "ingest_seq") == sorted([*NUMBERS, 3])
+        assert values_of(loaded.where("sentiment_label = 'positive'"), "ingest_seq") == [3, 3]
