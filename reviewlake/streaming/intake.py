@@ -25,6 +25,7 @@ from reviewlake.schemas import (
 from reviewlake.sentiment.labellers import Labeller, all_neutral
 from reviewlake.session import checkpoint, concurrently, overriding
 from reviewlake.sources.arrivals import ArrivalFolder
+from reviewlake.sources.bulk import hold, stored_if_bulk
 from reviewlake.sources.tables import LakeTable
 from reviewlake.streaming.core import for_each_batch
 
@@ -134,13 +135,13 @@ def refresh_as_files_arrive(
 ) -> StreamingQuery:
     """Load each batch's new reviews, bring the models up to date and log the assertions' result."""
 
+    def load(good: DataFrame, batch: str) -> None:
+        good = stored_if_bulk(good)
+        append_unknown(lake, hold(best_copies(good), good), labeller, batch)
+
     def refresh(cleaned: DataFrame, batch: str) -> None:
         good, rejected = quality_split(cleaned)
-        concurrently(
-            lake.spark,
-            lambda: append_unknown(lake, checkpoint(best_copies(good)), labeller, batch),
-            lambda: lake.quarantine.add(rejected),
-        )
+        concurrently(lake.spark, lambda: load(good, batch), lambda: lake.quarantine.add(rejected))
         Run(lake, name=batch).execute(MODEL)
 
     return for_each_batch(clean_reviews(raw), refresh, f"{lake.root}/_progress", every)

@@ -17,6 +17,8 @@ from reviewlake.schemas import RAW, STAGED
 from reviewlake.sentiment.labellers import lexicon_labeller
 from reviewlake.sources import bulk
 from reviewlake.sources.scans import union_sources
+from reviewlake.streaming.core import watch_raw
+from reviewlake.streaming.intake import refresh_as_files_arrive
 from tests.builders import review, rows_of, values_of, write_file
 from tests.comparison import assert_matches, stated
 
@@ -118,3 +120,12 @@ def test_relabelling_moves_only_the_reviews_that_change(spark, lake, stored):
     for loaded in (lake.processed.read(), lake.staging.read()):
         assert values_of(loaded, "ingest_seq") == sorted([*NUMBERS, 3])
         assert values_of(loaded.where("sentiment_label = 'positive'"), "ingest_seq") == [3, 3]
+
+
+def test_arriving_files_move_only_the_reviews_that_repeat(spark, lake, tmp_path):
+    rows, inbox = with_one_repeat(), tmp_path / "inbox"
+    for number, arrival in enumerate([rows[:10], rows[10:]]):
+        write_file(inbox / f"shopee/{number}.parquet", RAW["shopee"], arrival)
+        with comments_stay_in_place(spark):
+            refresh_as_files_arrive(lake, watch_raw(spark, str(inbox))).awaitTermination()
+    assert values_of(lake.staging.read(), "ingest_seq") == NUMBERS
