@@ -11,13 +11,16 @@ from reviewlake.functions.times import day_of
 from reviewlake.operators.joins import NULL_SAFE_KEY, with_null_safe_key
 from reviewlake.schemas import no_rows
 from reviewlake.sources import files
+from reviewlake.sources.bulk import COMPRESSION, for_folders
 
 DAY = "ingest_date"
 
 
-def appending(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that adds few, large files to a partitioned folder."""
-    writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+def appending(
+    rows: DataFrame, *partition_by: str, source: DataFrame | None = None
+) -> DataFrameWriter:
+    """A writer that adds few, large files to a partitioned folder; see ``for_folders``."""
+    writer = for_folders(rows, partition_by, source).write.mode("append").partitionBy(*partition_by)
     # An attempt id of its own keeps this write from publishing what a crashed one left.
     return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
 
@@ -26,6 +29,7 @@ class ArrivalFolder:
     """Rows identified by ``key``, stored under ``ingest_date=<date of the column arrived>``.
 
     Files are never rewritten, so a stream that watches the folder sees each row once.
+    A ``bulk`` folder is given about as many rows as were read, and does not gather a large load.
     """
 
     def __init__(
@@ -35,12 +39,14 @@ class ArrivalFolder:
         schema: StructType,
         key: Sequence[str],
         arrived: str = "ingest_ts",
+        bulk: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.arrived = arrived
+        self.bulk = bulk
 
     def folder(self, day: date | None = None) -> str:
         """The folder of one day, or a glob over all days."""
@@ -71,7 +77,9 @@ class ArrivalFolder:
         stored = with_null_safe_key(self.read(days), self.key).select(NULL_SAFE_KEY)
         missing = with_null_safe_key(rows, self.key).join(stored, NULL_SAFE_KEY, "left_anti")
         known = missing.select(*[name for name in self.schema.names if name in rows.columns])
-        appending(known.withColumn(DAY, day_of(self.arrived)), DAY).parquet(self.path)
+        dated = known.withColumn(DAY, day_of(self.arrived))
+        writer = appending(dated, DAY, source=rows if self.bulk else None)
+        writer.parquet(self.path, compression=COMPRESSION)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which ``rows`` arrived."""

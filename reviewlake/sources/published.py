@@ -10,6 +10,7 @@ from reviewlake.schemas import STAGING, conform
 from reviewlake.session import materialize, unique_name
 from reviewlake.sources import catalog, files
 from reviewlake.sources.arrivals import appending
+from reviewlake.sources.bulk import COMPRESSION
 
 _PARTITIONS = ("platform", "year_month")
 _MARK = re.compile(r"(.*)/_upto-(\d+)")
@@ -67,6 +68,8 @@ class PublishedLake:
         )
 
     def _write(self, rows: DataFrame, folder: str, version: int) -> None:
-        writer = appending(with_safe_partitions(conform(rows, STAGING)), *_PARTITIONS)
+        writer = appending(with_safe_partitions(conform(rows, STAGING)), *_PARTITIONS, source=rows)
+        if self.table_format == "parquet":
+            writer = writer.option("compression", COMPRESSION)
         writer.format(self.table_format).save(folder)
         files.make_folder(self.spark, f"{folder}/_upto-{version}")

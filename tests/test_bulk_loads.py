@@ -16,6 +16,7 @@ from reviewlake.plans.relabel import relabel
 from reviewlake.schemas import RAW, STAGED
 from reviewlake.sentiment.labellers import lexicon_labeller
 from reviewlake.sources import bulk
+from reviewlake.sources.published import PublishedLake
 from reviewlake.sources.scans import union_sources
 from reviewlake.streaming.core import watch_raw
 from reviewlake.streaming.intake import refresh_as_files_arrive
@@ -129,3 +130,11 @@ def test_arriving_files_move_only_the_reviews_that_repeat(spark, lake, tmp_path)
         with comments_stay_in_place(spark):
             refresh_as_files_arrive(lake, watch_raw(spark, str(inbox))).awaitTermination()
     assert values_of(lake.staging.read(), "ingest_seq") == NUMBERS
+
+
+def test_publishing_moves_no_review(spark, lake, stored):
+    published = PublishedLake(spark, f"{lake.root}/published", f"{lake.warehouse.prefix}db.reviews")
+    with comments_stay_in_place(spark):
+        published.replace(stored("staged", STAGED, map(wordy, NUMBERS)), 1)
+    published.publish()
+    assert spark.table(published.name).count() == REVIEWS
