@@ -43,7 +43,7 @@ class _NumberedFolder(ArrivalFolder):
 
     def __init__(self, zone: "RawZone", platform: str):
         schema = schemas.declare(schemas.RAW[platform], ORIGIN)
-        super().__init__(zone.spark, f"{zone.root}/{platform}", schema, ["ingest_seq"])
+        super().__init__(zone.spark, f"{zone.root}/{platform}", schema, ["ingest_seq"], bulk=True)
         self._reserve = zone.reserve
 
     def add(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:

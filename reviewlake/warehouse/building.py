@@ -79,7 +79,10 @@ class ModelStore:
             "mart_product_summary": (schemas.MART_PRODUCT_SUMMARY, by_name),
             "mart_rating_distribution": (schemas.MART_RATING_DISTRIBUTION, by_name),
         }
-        self.tables = {name: LakeTable(spark, f"{root}/{name}", *layouts[name]) for name in layouts}
+        self.tables = {
+            name: LakeTable(spark, f"{root}/{name}", *layout, bulk=name == "fact_reviews")
+            for name, layout in layouts.items()
+        }
 
     @cached_property
     def product_days(self) -> LakeTable:

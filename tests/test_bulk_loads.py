@@ -13,6 +13,7 @@ from reviewlake.operators import sieve
 from reviewlake.plans.adopt import adopt_staged
 from reviewlake.plans.process import process_all
 from reviewlake.plans.relabel import relabel
+from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import RAW, STAGED
 from reviewlake.sentiment.labellers import lexicon_labeller
 from reviewlake.sources import bulk
@@ -138,3 +139,10 @@ def test_publishing_moves_no_review(spark, lake, stored):
         published.replace(stored("staged", STAGED, map(wordy, NUMBERS)), 1)
     published.publish()
     assert spark.table(published.name).count() == REVIEWS
+
+
+def test_a_full_run_moves_no_review_to_land_it_or_to_build_the_fact(spark, lake, stored):
+    with comments_stay_in_place(spark):
+        lake.raw.land({"shopee": stored("raw", RAW["shopee"], with_one_repeat())})
+        assert Run(lake, FULL).execute("process") and Run(lake, FULL).execute("model")
+    assert lake.warehouse.read("fact_reviews").count() == REVIEWS
