@@ -8,7 +8,7 @@ from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.run import MODEL, Run
 from reviewlake.plans.sync import sync_followers
 from reviewlake.schemas import STAGED
-from reviewlake.session import materialize
+from reviewlake.sources.bulk import materialize_dense
 
 
 def repair(lake: Lakehouse) -> bool:
@@ -19,7 +19,7 @@ def repair(lake: Lakehouse) -> bool:
     """
     sync_followers(lake)
     first_hot_day, loaded = lake.staging.first_hot_day(), lake.processed.read()
-    judged = materialize(judge_rows(loaded))
+    judged = materialize_dense(judge_rows(loaded))
     kept = F.col("outcome") == KEPT
     untouched = kept & (F.col("copies") == 1) & (F.struct(*loaded.columns) == F.col("original"))
     if not judged.where(~untouched).isEmpty():

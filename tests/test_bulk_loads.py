@@ -13,6 +13,7 @@ from reviewlake.operators import sieve
 from reviewlake.plans.adopt import adopt_staged
 from reviewlake.plans.process import process_all
 from reviewlake.plans.relabel import relabel
+from reviewlake.plans.repair import repair, set_aside
 from reviewlake.plans.run import FULL, Run
 from reviewlake.schemas import RAW, STAGED
 from reviewlake.sentiment.labellers import lexicon_labeller
@@ -146,3 +147,16 @@ def test_a_full_run_moves_no_review_to_land_it_or_to_build_the_fact(spark, lake,
         lake.raw.land({"shopee": stored("raw", RAW["shopee"], with_one_repeat())})
         assert Run(lake, FULL).execute("process") and Run(lake, FULL).execute("model")
     assert lake.warehouse.read("fact_reviews").count() == REVIEWS
+
+
+def test_a_repair_moves_only_the_reviews_that_repeat(spark, lake, stored):
+    rows = [*with_one_repeat(), wordy(1), wordy(REVIEWS + 1, rating=9)]
+    adopt_staged(lake, stored("staged", STAGED, rows))
+    with comments_stay_in_place(spark):
+        assert repair(lake)
+    assert values_of(lake.staging.read(), "ingest_seq") == NUMBERS
+    assert rows_of(set_aside(lake), "ingest_seq", "reason") == [
+        (1, "surplus_copy"),
+        (REVIEWS, "repeated"),
+        (REVIEWS + 1, "bad_rating"),
+    ]
