@@ -5,16 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.cleaning.dedup import ARRIVAL_ORDER, loaded_keys, new_reviews
+from reviewlake.cleaning.dedup import ARRIVAL_ORDER, key_parts, loaded_keys, new_reviews
 from reviewlake.cleaning.reviews import clean_reviews, good_rows, is_good, rejected_rows
 from reviewlake.functions.times import day_of
 from reviewlake.operators.grouping import first_per_key
 from reviewlake.operators.joins import NULL_SAFE_KEY, with_null_safe_key
+from reviewlake.operators.sieve import split_repeated
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.process import append_reviews, day_batch, loads_of
 from reviewlake.schemas import REVIEW_KEY
 from reviewlake.sentiment.labellers import Labeller, all_neutral
-from reviewlake.session import checkpoint, concurrently, materialize
+from reviewlake.session import checkpoint, concurrently
+from reviewlake.sources.bulk import materialize_dense
 
 
 def catch_up(lake: Lakehouse, labeller: Labeller = all_neutral) -> DataFrame:
@@ -32,14 +34,14 @@ def catch_up(lake: Lakehouse, labeller: Labeller = all_neutral) -> DataFrame:
     begun = loads_of(lake, days)
     earlier = lake.processed.read([load for load in lake.processed.current() if load not in begun])
     backlog = clean_reviews(lake.raw.read(*days)).withColumn("arrival_date", day_of("ingest_ts"))
-    arrivals = materialize(_daily_first_copies(backlog, earlier), ["arrival_date"])
+    arrivals = materialize_dense(_daily_first_copies(backlog, earlier), ["arrival_date"])
     accounts = checkpoint(_accounts(backlog, arrivals))
 
     for day in days:
         of_day = F.col("arrival_date") == day
         reviews = arrivals.where(of_day & ~F.col("known"))
         if begun:
-            reviews = materialize(new_reviews(reviews, lake.processed.read(begun)))
+            reviews = materialize_dense(new_reviews(reviews, lake.processed.read(begun)))
         rejected = rejected_rows(clean_reviews(lake.raw.read(day)))
         concurrently(
             lake.spark,
@@ -52,8 +54,9 @@ def catch_up(lake: Lakehouse, labeller: Labeller = all_neutral) -> DataFrame:
 
 def _daily_first_copies(backlog: DataFrame, loaded: DataFrame) -> DataFrame:
     """Each review's first good copy per day, with its ``copies`` and if it was ``known`` before."""
+    rivals, alone = split_repeated(good_rows(backlog), REVIEW_KEY, key_parts(loaded))
     daily = first_per_key(
-        good_rows(backlog),
+        rivals,
         [*REVIEW_KEY, "arrival_date"],
         ARRIVAL_ORDER,
         F.count("*").alias("copies"),
@@ -64,6 +67,7 @@ def _daily_first_copies(backlog: DataFrame, loaded: DataFrame) -> DataFrame:
         .join(loaded_keys(loaded).withColumn("in_lake", F.lit(True)), NULL_SAFE_KEY, "left")
         .withColumn("known", F.isnotnull("in_lake") | (F.col("arrival_date") > first_day))
         .drop(*NULL_SAFE_KEY, "in_lake")
+        .unionByName(alone.withColumns({"copies": F.lit(1), "known": F.lit(False)}))
     )
 
 

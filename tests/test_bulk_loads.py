@@ -11,6 +11,7 @@ from reviewlake import queries
 from reviewlake.cleaning.reconciling import reconcile
 from reviewlake.operators import sieve
 from reviewlake.plans.adopt import adopt_staged
+from reviewlake.plans.catch_up import catch_up
 from reviewlake.plans.process import process_all
 from reviewlake.plans.relabel import relabel
 from reviewlake.plans.repair import repair, set_aside
@@ -160,3 +161,11 @@ def test_a_repair_moves_only_the_reviews_that_repeat(spark, lake, stored):
         (REVIEWS, "repeated"),
         (REVIEWS + 1, "bad_rating"),
     ]
+
+
+def test_catching_up_moves_only_the_reviews_that_repeat_or_are_known(spark, lake, stored):
+    adopt_staged(lake, stored("staged", STAGED, [review(999, reviewer_name=" buyer 5")]))
+    lake.raw.land({"shopee": stored("raw", RAW["shopee"], with_one_repeat())})
+    with comments_stay_in_place(spark):
+        account = rows_of(catch_up(lake), "rows_read", "rejected", "known", "repeated", "loaded")
+    assert account == [(REVIEWS + 1, 0, 1, 1, REVIEWS - 1)]
