@@ -66,6 +66,22 @@ def test_rows_repeated_by_a_retried_task_never_reach_the_table(spark, database,
     assert values_of(database.read(), "reviewer_name") == ["buyer 1", "buyer 1", "buyer 2"]
 
 
+def test_writers_do_not_compete_for_a_counter_in_the_database(spark, database, monkeypatch):
+    def twice_while_counters_are_locked(*args, **kwargs):
+        with database.database._transaction() as connection:
+            lock = "SELECT COUNT(currentvalue) FROM sys.syssequences WITH RR"
+            connection.createStatement().executeQuery(lock).next()
+            for _ in range(2):
+                write(*args, **kwargs)
+
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_while_counters_are_locked)
+    rows = [review(n) for n in range(250)] + [review(250, comment="x" * 50_000)] * 2
+    staged = table(spark, STAGED, rows)
+    database.overwrite(staged)
+    assert rows_of(database.read()) == rows_of(staged, *STAGING.names)
+
+
 def test_loads_stage_in_the_database_too(spark, lake, database):
     lake.database = database
     process_all(lake, table(spark, RAW_UNION, [review(1)]))
